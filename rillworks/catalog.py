@@ -7,6 +7,7 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillworks.plans import recording
 from rillworks.plans.crime import clusters, convictions, forecast, history, reports, totals
 from rillworks.plans.crime import quality as crime_quality
 from rillworks.plans.people import lateness, linking, messages, profiles, records
@@ -38,6 +39,9 @@ JOBS: dict[str, StreamJob] = {
         traffic.traffic_job,
         traffic.delay_quantiles_job,
         sessions.sessions_job,
+        sessions.closed_sessions_job,
+        recording.text_recording_job,
+        recording.person_recording_job,
         counts.word_counts_job,
         counts.count_history_job,
         counts.count_table_job,
@@ -67,6 +71,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         reports.crime_rolling_year,
         crime_quality.crime_drop_file_audit,
         crime_quality.crime_reporting_gaps,
+        history.crime_restated_totals,
         forecast.crime_area_forecast,
         clusters.crime_area_clusters,
         positions.topic_reader_lag,

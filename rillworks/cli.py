@@ -11,7 +11,9 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from rillworks.catalog import JOBS, REPORTS, run_jobs
+from rillworks.plans.recording import take_in_lines
 from rillworks.settings import Settings, SettingsError, parse_credentials, parse_settings
+from rillworks.sources.tables import CRIME_DROP_LINES
 from rillworks.streaming.versions import NoOutputYet
 
 
@@ -44,6 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("run", _run, started)
     command("watch", _watch, started, printed)
     command("show", _show, configured, printed).add_argument("job", choices=JOBS, metavar="JOB")
+    command("intake", _intake, configured)
     report = command("report", _report, configured, printed)
     report.add_argument("report", choices=REPORTS, metavar="REPORT")
     report.add_argument("--output", help="a new folder to write Parquet to, instead of printing")
@@ -92,11 +95,14 @@ def _show(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
     JOBS[args.job].result(spark, settings).show(args.rows or 20, bool(args.truncate))
 
 
+def _intake(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """add the lines of newly dropped files to the table crime_drop_lines"""
+    take_in_lines(spark, settings.drop_folder(), settings.table_path(CRIME_DROP_LINES))
+
+
 def _report(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """compute a report over the stored tables"""
-    if not settings.folders.tables:
-        raise SettingsError("reports read the stored tables, but folders.tables is not set")
-    result = REPORTS[args.report](spark, settings.folders.tables)
+    result = REPORTS[args.report](spark, settings.tables_folder())
     if args.output:
         result.write.parquet(args.output)
     else:

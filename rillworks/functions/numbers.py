@@ -12,24 +12,35 @@ _YEAR = r"\A[0-9]{4}\z"
 _MONTH = r"\A(?:0?[1-9]|1[0-2])\z"
 
 
-def finite_number(text: Column) -> Column:
-    """A decimal number with optional sign, fraction, exponent and surrounding spaces.
+def is_finite_number(text: Column) -> Column:
+    """Whether text is a decimal number, with optional sign, fraction, exponent and outer spaces.
 
     A cast alone would also accept ``NaN``, ``Infinity`` and ``1d``; one of the first two would
     spoil a running total for good.
     """
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
+    return text.rlike(_DECIMAL) & (F.abs(text.try_cast("double")) < math.inf)
+
+
+def is_year(text: Column) -> Column:
+    """Whether text is exactly four ASCII digits."""
+    return text.rlike(_YEAR)
+
+
+def is_month(text: Column) -> Column:
+    """Whether text is a number from 1 to 12, with or without a leading zero."""
+    return text.rlike(_MONTH)
+
+
+def finite_number(text: Column) -> Column:
+    return F.when(is_finite_number(text), text.try_cast("double"))
 
 
 def year_number(text: Column) -> Column:
-    """A year written as exactly four ASCII digits."""
-    return F.when(text.rlike(_YEAR), text.try_cast("int"))
+    return F.when(is_year(text), text.try_cast("int"))
 
 
 def month_number(text: Column) -> Column:
-    """A month from 1 to 12, written with or without a leading zero."""
-    return F.when(text.rlike(_MONTH), text.try_cast("int"))
+    return F.when(is_month(text), text.try_cast("int"))
 
 
 def floor_divide(number: Column, divisor: int) -> Column:

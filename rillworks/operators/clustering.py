@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.functions.evaluation import once_per_row
+from rillworks.operators.parallelism import side_by_side
 
 RESTARTS = 8
 MAX_PASSES = 100
@@ -39,10 +40,10 @@ def _best_start(rows: DataFrame, point: str, clusters: int) -> list[np.ndarray]:
         return model.summary.trainingCost, model.clusterCenters()
 
     try:
-        with ThreadPoolExecutor(RESTARTS) as threads:
-            _, centres = min(threads.map(fit, range(RESTARTS)), key=lambda run: run[0])
+        runs = side_by_side(rows.sparkSession, *(partial(fit, seed) for seed in range(RESTARTS)))
     finally:
         vectors.unpersist()
+    _, centres = min(runs, key=lambda run: run[0])
     return sorted(centres, key=tuple)
 
 

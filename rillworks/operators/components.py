@@ -6,7 +6,7 @@ grows, and the number of passes grows with the logarithm of a component's size,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.operators.ordered import SlicedOrder, min_overall
@@ -25,13 +25,11 @@ def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
     )
     current = store(downward.distinct(), folder)
     while True:
-        change = Observation()
-        contracted = _contract(current).observe(change, F.bool_or("moved").alias("moved"))
         spent, folder = folder, work.new_folder("edges")
-        current = store(contracted.drop("moved"), folder)
+        current = store(_contract(current), folder)
         spent.remove()
-        if not change.get["moved"]:
-            return current.withColumnRenamed("peer", "root")
+        if current.where("moved").isEmpty():
+            return current.select("node", F.col("peer").alias("root"))
 
 
 def _contract(edges: DataFrame) -> DataFrame:

@@ -63,23 +63,25 @@ def memberships(ids: Column, counts: np.ndarray) -> Column:
     @F.arrow_udf("array<double>")
     def probabilities(documents: pa.Array) -> pa.Array:
         shares, _ = score(documents)
-        starts = np.arange(len(documents) + 1) * shares.shape[1]
-        return pa.ListArray.from_arrays(starts, pa.array(shares.ravel()))
+        starts = np.arange(len(documents) + 1) * len(shares)
+        return pa.ListArray.from_arrays(starts, pa.array(shares.T.ravel()))
 
     return probabilities(ids)
 
 
-def _scorer(counts: np.ndarray) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """A function from encoded documents to their component probabilities and log-likelihoods."""
+def _scorer(counts: np.ndarray) -> Callable[[pa.Array], tuple[np.ndarray, float]]:
+    """A function of encoded documents: each component's share of each, and their log-likelihood."""
     sizes, terms = counts[:1] + SMOOTHING, counts[1:] + SMOOTHING
-    log_weights = np.log(np.vstack([sizes / sizes.sum(), terms / terms.sum(axis=0)]))
+    log_weights = np.log(np.vstack([sizes / sizes.sum(), terms / terms.sum(axis=0)])).T.copy()
 
-    def score(documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lengths = documents.value_lengths().to_numpy()
-        weights = log_weights[documents.flatten().to_numpy()]
-        joint = np.add.reduceat(weights, np.cumsum(lengths) - lengths)
-        likelihood = np.logaddexp.reduce(joint, axis=1)
-        return np.exp(joint - likelihood[:, None]), likelihood
+    def score(documents: pa.Array) -> tuple[np.ndarray, float]:
+        ids, lengths = documents.flatten().to_numpy(), documents.value_lengths().to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        joint = np.array([np.add.reduceat(weights.take(ids), starts) for weights in log_weights])
+        best = joint.max(axis=0)
+        odds = np.exp(joint - best)
+        total = odds.sum(axis=0)
+        return odds / total, float(np.sum(best + np.log(total)))
 
     return score
 
@@ -106,9 +108,9 @@ def _expected_counts(documents: DataFrame, counts: np.ndarray) -> tuple[np.ndarr
         for batch in batches:
             shares, likelihood = score(batch["ids"])
             ids, lengths = batch["ids"].flatten().to_numpy(), batch["ids"].value_lengths()
-            for total, share in zip(sums, shares.T, strict=True):
+            for total, share in zip(sums, shares, strict=True):
                 total += np.bincount(ids, np.repeat(share, lengths), size)
-            fit[0] += likelihood.sum()
+            fit[0] += likelihood
         yield pa.record_batch([np.arange(size), fit, *sums], names=["id", "fit", *names])
 
     schema = ", ".join(["id long", *(f"{name} double" for name in ["fit", *names])])

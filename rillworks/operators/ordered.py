@@ -12,6 +12,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -150,11 +151,14 @@ class SlicedOrder:
             .agg(*(fold.aggregate(fold.column).alias(name) for name, fold in folds.items()))
         )
         key = Window.partitionBy(*(F.col("_slice")[name] for name in self._keys))
-        outside = (
-            fold.aggregate(F.col(name)).over(fold.frame(key, ["_slice._no"])).alias(name)
-            for name, fold in folds.items()
-        )
-        return per_slice.select("_slice", F.struct(*outside).alias("_outside"))
+
+        def outside(name: str, fold: Fold) -> Column:
+            sides = (_before, _after) if fold.frame is _overall else (fold.frame,)
+            parts = (fold.aggregate(F.col(name)).over(side(key, ["_slice._no"])) for side in sides)
+            return reduce(fold.combine, parts).alias(name)
+
+        others = F.struct(*(outside(name, fold) for name, fold in folds.items()))
+        return per_slice.select("_slice", others.alias("_outside"))
 
 
 def _sample_cuts(places: DataFrame) -> list[Row]:

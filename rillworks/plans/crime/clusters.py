@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillworks.functions.numbers import finite_number
 from rillworks.operators.clustering import with_clusters
-from rillworks.plans.crime.records import having
+from rillworks.plans.crime.records import having, numbered
 from rillworks.sources.tables import CRIME_RECORDS
 from rillworks.storage import materialize
 
@@ -19,10 +18,9 @@ MAX_CATEGORIES = 20_000
 
 def area_profiles(records: DataFrame) -> DataFrame:
     """Each area's ``convictions`` and its ``profile``: every major category's share of them."""
-    number = finite_number(F.col("value"))
     keys = ["city_code", "major_category"]
-    counted = having(records, keys).where(number > 0).groupBy(*keys)
-    sums = materialize(counted.agg(F.sum(number).alias("sum")), "area-categories")
+    counted = numbered(having(records, keys)).where(F.col("convictions") > 0).groupBy(*keys)
+    sums = materialize(counted.agg(F.sum("convictions").alias("sum")), "area-categories")
 
     names = sums.select("major_category").distinct().take(MAX_CATEGORIES + 1)
     if len(names) > MAX_CATEGORIES:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from datetime import UTC, datetime
 from typing import Any
 
@@ -21,6 +22,9 @@ from rillworks.streaming.sinks import Append
 CRIME_VIEW = "crime_feed"
 YEAR_SELECTION = "SELECT major_category, value FROM IDENTIFIER(:view) WHERE year = :year"
 
+# Jobs that start side by side use the same view name, each for its own stream.
+_NAMING_VIEW = threading.Lock()
+
 
 def convictions(records: DataFrame, *extra: Column) -> DataFrame:
     """The city, period and convictions of every record, all as unchanged text."""
@@ -31,8 +35,9 @@ def select_by_sql(
     records: DataFrame, sql: str = YEAR_SELECTION, view: str = CRIME_VIEW, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Offer ``records`` under the name ``view`` and run ``sql``, which may use ``:year``."""
-    records.createOrReplaceTempView(view)
-    selected = records.sparkSession.sql(sql, args={"view": view, "year": str(year)})
+    with _NAMING_VIEW:
+        records.createOrReplaceTempView(view)
+        selected = records.sparkSession.sql(sql, args={"view": view, "year": str(year)})
     if records.isStreaming and not selected.isStreaming:
         raise ValueError(f"the SQL does not select from the stream {view}: {sql}")
     return selected

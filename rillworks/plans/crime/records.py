@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.functions.evaluation import once_per_row
-from rillworks.functions.numbers import finite_number, month_number, year_number
+from rillworks.functions.numbers import is_finite_number, is_month, is_year
 from rillworks.functions.text import csv_fields, csv_value, is_blank
 from rillworks.sources.tables import CRIME_FIELDS
 
@@ -28,17 +28,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return cut.select(*lines.columns, *values, F.size("fields").alias("field_count"))
 
 
-def with_numbers(records: DataFrame) -> DataFrame:
-    """Turn ``year`` and ``month`` into numbers and add ``convictions``; null where unreadable."""
-    return records.withColumns(
-        {
-            "year": year_number(F.col("year")),
-            "month": month_number(F.col("month")),
-            "convictions": finite_number(F.col("value")),
-        }
-    )
-
-
 def having(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the rows in which none of the named columns is null, in a way that reaches the scan."""
     for name in names:
@@ -46,6 +35,19 @@ def having(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows
 
 
+def dated(records: DataFrame) -> DataFrame:
+    """The records that name a calendar month, with ``year`` and ``month`` as numbers."""
+    year, month = F.col("year"), F.col("month")
+    readable = records.where(is_year(year) & is_month(month))
+    return readable.withColumns({"year": year.try_cast("int"), "month": month.try_cast("int")})
+
+
+def numbered(records: DataFrame) -> DataFrame:
+    """The records whose value is a number, with that number as ``convictions``."""
+    value = F.col("value")
+    return records.where(is_finite_number(value)).withColumn("convictions", value.try_cast("double"))
+
+
 def monthly_figures(records: DataFrame) -> DataFrame:
     """The records that state a number for a whole series and a calendar month."""
-    return having(with_numbers(records), [*SERIES, "year", "month", "convictions"])
+    return numbered(dated(having(records, SERIES)))

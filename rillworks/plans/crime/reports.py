@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillworks.functions.numbers import finite_number
+from rillworks.functions.numbers import finite_number, is_year
 from rillworks.operators.ranking import top_per_group
-from rillworks.plans.crime.records import REPORT_YEAR, having, with_numbers
+from rillworks.plans.crime.records import REPORT_YEAR, dated, having, numbered
 from rillworks.sources.tables import CRIME_RECORDS
 
 
 def _sums(records: DataFrame, *keys: str) -> DataFrame:
     """The convictions of each group that has a number."""
-    sums = with_numbers(records).groupBy(*keys).agg(F.sum("convictions").alias("convictions"))
-    return having(sums, ["convictions"])
+    return numbered(records).groupBy(*keys).agg(F.sum("convictions").alias("convictions"))
 
 
 def year_trend(records: DataFrame) -> DataFrame:
     """Each category's convictions per year, its share of the year, and its change on the last."""
-    totals = having(_sums(records, "major_category", "year"), ["year"])
+    year = F.col("year")
+    in_years = records.where(is_year(year)).withColumn("year", year.try_cast("int"))
+    totals = _sums(in_years, "major_category", "year")
     # Years have four digits, so there are at most 10,000 of them to broadcast or to sort.
     years = totals.groupBy("year").agg(F.sum("convictions").alias("year_total"))
     year_before = Window.partitionBy("major_category").orderBy("year").rangeBetween(-1, -1)
@@ -78,10 +79,10 @@ def crime_top_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_year(records: DataFrame) -> DataFrame:
     """Each area's monthly convictions, and their sum over the twelve calendar months up to then."""
-    keys = ("city_code", "year", "month")
+    months = _sums(dated(having(records, ["city_code"])), "city_code", "year", "month")
     month_no = F.col("year") * 12 + F.col("month")
     twelve_months = Window.partitionBy("city_code").orderBy(month_no).rangeBetween(-11, 0)
-    return having(_sums(records, *keys), keys).withColumns(
+    return months.withColumns(
         {
             "trailing_convictions": F.sum("convictions").over(twelve_months),
             "months_reported": F.count("*").over(twelve_months).cast("int"),

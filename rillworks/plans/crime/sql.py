@@ -72,6 +72,20 @@ SELECT {_SERIES}, y AS year, m AS month, coalesce(number, highest) AS conviction
        file_name AS source_file
 FROM restated FULL JOIN earlier USING ({_SERIES}, y, m)"""
 
+RESTATED_TOTALS_SQL = f"""
+WITH {_DROPPED}, stated AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY {_SERIES}, m ORDER BY dropped_at DESC, file_name DESC, line_no DESC) = 1 AS wins
+    FROM dropped WHERE {_IS_FIGURE} AND y = 2016)
+SELECT major_category, count(*) FILTER (wins) AS figures, count(*) AS statements,
+       sum(number) AS delivered, sum(number) FILTER (wins) AS restated,
+       delivered - restated AS overcount
+FROM stated GROUP BY major_category"""
+
+NUMBERED_LINES_SQL = """
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS line_no, csv_line
+FROM crime_drop_lines"""
+
 USUAL_CITY_SQL = f"""
 WITH {_DROPPED}, usual AS (
     SELECT city_code, city AS usual_city FROM crime_records WHERE city IS NOT NULL

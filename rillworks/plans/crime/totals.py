@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillworks.functions.numbers import finite_number
 from rillworks.plans.crime.convictions import select_by_sql
-from rillworks.plans.crime.records import REPORT_YEAR, having, with_numbers
+from rillworks.plans.crime.records import REPORT_YEAR, dated
 from rillworks.sources.tables import CRIME_RECORDS
 from rillworks.streaming.console import Console
 from rillworks.streaming.feeds import Feeds
@@ -31,6 +31,7 @@ def largest_first(totals: DataFrame) -> DataFrame:
     Replace(),
     view=largest_first,
     console=Console(30, truncate=False),
+    few_groups=True,
 )
 def category_totals_job(feeds: Feeds, year: int = REPORT_YEAR) -> DataFrame:
     """Maintain one year's convictions per major category from the drop folder, largest first."""
@@ -43,7 +44,7 @@ def crime_category_totals_stream(spark: SparkSession, data_dir: str) -> DataFram
     return replay.run(category_totals_job, replay.drop_files())
 
 
-@stream_job("crime_category_totals_by_batch", History())
+@stream_job("crime_category_totals_by_batch", History(), few_groups=True)
 def category_history_job(feeds: Feeds, year: int = REPORT_YEAR) -> DataFrame:
     """Keep one year's category totals as they stood after every batch of dropped files."""
     return category_totals(feeds.crime_files(), year)
@@ -55,7 +56,7 @@ def crime_category_totals_by_batch(spark: SparkSession, data_dir: str) -> DataFr
     return replay.run(category_history_job, replay.drop_files_in_order())
 
 
-@stream_job("crime_totals_snapshot_table", Replace())
+@stream_job("crime_totals_snapshot_table", Replace(), few_groups=True)
 def year_totals_job(feeds: Feeds) -> DataFrame:
     """Keep a table of records and convictions per year and major category, both as written."""
     groups = feeds.table_stream(CRIME_RECORDS).groupBy("year", "major_category")
@@ -72,8 +73,8 @@ def crime_totals_snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame
 
 def city_month_totals(records: DataFrame) -> DataFrame:
     """Records, unreadable values and convictions per city and calendar month."""
-    months = having(with_numbers(records), ["year", "month"]).groupBy("city", "year", "month")
-    return months.agg(
+    figures = dated(records).withColumn("convictions", finite_number(F.col("value")))
+    return figures.groupBy("city", "year", "month").agg(
         F.count("*").alias("records"),
         (F.count("*") - F.count("convictions")).alias("unread_values"),
         F.sum("convictions").alias("convictions"),

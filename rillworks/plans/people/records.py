@@ -66,7 +66,7 @@ def person_json_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return Replay(spark, data_dir).run(person_job)
 
 
-@stream_job("person_birth_year_counts_stream", Replace())
+@stream_job("person_birth_year_counts_stream", Replace(), few_groups=True)
 def birth_year_job(feeds: Feeds) -> DataFrame:
     """Count person records per UTC year of birth; those without a readable date count as null."""
     birth_year = F.year(utc_date(F.col("birthDate"))).alias("birth_year")

@@ -64,7 +64,7 @@ def delay_quantiles(records: DataFrame) -> DataFrame:
     return days.select("topic", "arrival_date", "records", *quantiles, "max_ms")
 
 
-@stream_job("topic_delay_quantiles_approx", Replace())
+@stream_job("topic_delay_quantiles_approx", Replace(), few_groups=True)
 def delay_quantiles_job(feeds: Feeds) -> DataFrame:
     """Monitor how late records reach each topic: median, 95th and 99th percentile per day."""
     return delay_quantiles(feeds.topic(TEXT_MESSAGES, PERSON_MESSAGES))

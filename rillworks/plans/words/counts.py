@@ -62,6 +62,19 @@ def word_counts_resume(
     )
 
 
+def word_counts_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the word count, then read the counts that a restart would resume from, word by word.
+
+    ``n`` comes from the checkpoint's state and ``n_published`` from the output. A row in which they
+    differ shows that the two folders do not belong together.
+    """
+    replay = Replay(spark, data_dir)
+    published = replay.run(word_counts_job).withColumnRenamed("n", "n_published")
+    state = word_counts_job.state(spark, replay.settings)
+    kept = state.select("key.value", F.col("value.count").alias("n"))
+    return kept.join(published, "value", "full")
+
+
 def _only_words(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("value").isNotNull())
 

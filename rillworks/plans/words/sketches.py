@@ -52,7 +52,7 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
-@stream_job("distinct_words_daily_approx", Replace(finish=distinct_estimates))
+@stream_job("distinct_words_daily_approx", Replace(finish=distinct_estimates), few_groups=True)
 def vocabulary_job(feeds: Feeds) -> DataFrame:
     """Estimate each day's distinct words and senders, and the growth of the whole vocabulary."""
     return daily_sketches(feeds.topic(TEXT_MESSAGES))

@@ -7,6 +7,8 @@ _WORDS = f"""messages AS ({DECODED_MESSAGES_SQL}),
 
 WORD_COUNTS_SQL = f"WITH {_WORDS} SELECT value, count(*) AS n FROM words GROUP BY value"
 
+KEPT_AND_PUBLISHED_COUNTS_SQL = f"SELECT value, n, n AS n_published FROM ({WORD_COUNTS_SQL})"
+
 COUNTS_AT_STOP_SQL = f"""
 WITH {_WORDS}
 SELECT value, count(*) FILTER (arrival_at < TIMESTAMP '2024-03-06') AS n_at_stop, count(*) AS n

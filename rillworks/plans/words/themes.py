@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rillworks.functions.text import utf8
 from rillworks.operators.mixture import SMOOTHING, fit_counts, memberships, term_ids
+from rillworks.operators.parallelism import over_all_cores
 from rillworks.sources.tables import TEXT_MESSAGES
 from rillworks.storage import materialize
 from rillworks.streaming.feeds import Feeds
@@ -78,7 +79,7 @@ def learn_themes(
     records: DataFrame, themes: int = THEMES, vocabulary_size: int = VOCABULARY_SIZE
 ) -> Themes:
     """Learn from all ``records``, over the terms that occur in the most messages."""
-    messages = records.select(terms(F.col("value")).alias("terms"))
+    messages = over_all_cores(records.select("value")).select(terms(F.col("value")).alias("terms"))
     usage = messages.select(F.explode("terms").alias("term")).groupBy("term").count()
     usual = usage.where(F.col("count") >= MIN_MESSAGES_PER_TERM).orderBy(F.desc("count"), "term")
     frequencies = dict(usual.limit(vocabulary_size).collect())

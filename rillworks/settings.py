@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
 from typing import Any
 
+from rillworks.sources.tables import Table
+
 START_POSITIONS = ("latest", "earliest")
 
 # Entries of a credentials file, and the Hadoop S3A setting that each one fills.
@@ -96,6 +98,19 @@ class Settings:
             raise SettingsError("folders.output and folders.checkpoints must differ")
         _refuse_secrets(self.spark)
 
+    def drop_folder(self) -> str:
+        if not self.folders.drop:
+            raise SettingsError("the drop folder is needed, but folders.drop is not set")
+        return self.folders.drop
+
+    def tables_folder(self) -> str:
+        if not self.folders.tables:
+            raise SettingsError("a stored table is needed, but folders.tables is not set")
+        return self.folders.tables
+
+    def table_path(self, table: Table) -> str:
+        return self.tables.get(table.name) or table.path_in(self.tables_folder())
+
 
 def parse_settings(text: str) -> Settings:
     """Read settings from TOML text. An unknown name is an error, so that typing slips show."""

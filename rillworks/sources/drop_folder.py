@@ -1,17 +1,22 @@
 """The drop folder: headerless CSV files of crime records, read as a stream.
 
-A file is dropped either whole, under its own name, or in pieces inside a folder that
-``pieces_folder_key`` names. Pieces let many tasks write one very large file.
+A file is dropped either whole, under its own name, or in pieces as ``pieces_of=KEY/piece=N/*``,
+where KEY comes from ``pieces_folder_key``. Pieces let many tasks write one very large file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillworks.operators.lookup import Lookup
 from rillworks.sources.tables import CRIME_SCHEMA, FILE_STREAM_OPTIONS
+from rillworks.storage import materialize
 
-PIECES_COLUMN = "pieces_of"
+WHOLE_COLUMN = "pieces_of"
+PIECE_COLUMN = "piece"
+
+_SPLIT = ("file_name", "piece", "path", "start")
 
 _CSV_OPTIONS = {
     "header": "false",
@@ -34,21 +39,53 @@ def crime_csv_stream(spark: SparkSession, folder: str, max_files: int = 2) -> Da
     )
 
 
+def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files in ``folder``, each with its split and a ``row_id`` that counts up."""
+    path = F.col("_metadata.file_path")
+    piece = F.regexp_extract(path, rf"/{PIECE_COLUMN}=(-?[0-9]+)/", 1).try_cast("long")
+    text = spark.read.option("recursiveFileLookup", "true").text(folder)
+    return text.select(
+        dropped_file_name().alias("file_name"),
+        F.coalesce(piece, F.lit(0)).alias("piece"),
+        path.alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_modification_time").alias("dropped_at"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("csv_line"),
+    )
+
+
+def numbered_lines(raw: DataFrame) -> DataFrame:
+    """Turn the ``raw_lines`` of whole files into rows of the table ``crime_drop_lines``.
+
+    Many tasks read a large file, so none knows its first line's number. The lines of every split
+    are counted, and those of the earlier splits added. The lines are stored first, because Spark
+    splits files by the number of cores and could do so differently when it reads them again.
+    """
+    lines = materialize(raw, "raw-lines")
+    sizes = lines.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.min("row_id").alias("first"))
+    earlier = F.sum("size").over(Window.partitionBy("file_name").orderBy(*_SPLIT)) - F.col("size")
+    shifts = sizes.select(*_SPLIT, (earlier - F.col("first") + 1).alias("shift"))
+    shifted = Lookup(materialize(shifts, "line-shifts"), _SPLIT).join(lines, spread_by=["row_id"])
+    line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
+    return shifted.select("file_name", line_no, "dropped_at", "csv_line")
+
+
 def describe_source(source: DataFrame) -> str:
     """The schema of a source and whether it is a stream, as text for the operator."""
     return f"{source.schema.treeString()}The source is a stream: {source.isStreaming}"
 
 
 def pieces_folder_key(file_name: Column) -> Column:
-    """The value of ``PIECES_COLUMN`` for a file: its name in a form that any file system takes."""
+    """The value of ``WHOLE_COLUMN`` for a file: its name in a form that any file system takes."""
     return F.concat(F.lit("x"), F.hex(file_name))
 
 
 def dropped_file_name() -> Column:
-    """The name of the file that a record of ``crime_csv_stream`` came from."""
+    """The name of the file that a row of the drop folder came from."""
     path = F.col("_metadata.file_path")
-    in_pieces = rf"/{PIECES_COLUMN}=x([0-9A-F]*)/"
+    in_pieces = rf"/{WHOLE_COLUMN}=x([0-9A-F]*)/"
     # Spark reports the name as part of a URI, in which a plus sign stands for itself.
     own_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     name_of_whole = F.unhex(F.regexp_extract(path, in_pieces, 1)).cast("string")
-    return F.when(path.contains(f"/{PIECES_COLUMN}=x"), name_of_whole).otherwise(own_name)
+    return F.when(path.contains(f"/{WHOLE_COLUMN}=x"), name_of_whole).otherwise(own_name)

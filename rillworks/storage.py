@@ -98,7 +98,7 @@ class OwnedLocation(Location):
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def scratch_root(spark: SparkSession) -> Location:

@@ -47,19 +47,17 @@ class Feeds:
 
     def table(self, table: Table) -> DataFrame:
         """A stored table at rest."""
-        return table.read_path(self.spark, self._path(table))
+        return table.read_path(self.spark, self.settings.table_path(table))
 
     def table_stream(self, table: Table) -> DataFrame:
         """A stored table as a stream of its files."""
-        return table.stream(self.spark, self._path(table), self.settings.batches.max_bytes)
+        path = self.settings.table_path(table)
+        return table.stream(self.spark, path, self.settings.batches.max_bytes)
 
     def crime_files(self) -> DataFrame:
         """The records of the drop folder. Prints their schema and that they are a stream."""
-        if not self.settings.folders.drop:
-            raise SettingsError("this job reads the drop folder, but folders.drop is not set")
-        stream = crime_csv_stream(
-            self.spark, self.settings.folders.drop, self.settings.batches.max_files
-        )
+        folder = self.settings.drop_folder()
+        stream = crime_csv_stream(self.spark, folder, self.settings.batches.max_files)
         print(describe_source(stream), flush=True)
         return stream
 
@@ -109,10 +107,3 @@ class Feeds:
     def _topic_name(self, table: Table) -> str:
         names = self.settings.topics
         return {TEXT_MESSAGES: names.text, PERSON_MESSAGES: names.person}[table]
-
-    def _path(self, table: Table) -> str:
-        if table.name in self.settings.tables:
-            return self.settings.tables[table.name]
-        if not self.settings.folders.tables:
-            raise SettingsError(f"this job reads {table.name}, but folders.tables is not set")
-        return table.path_in(self.settings.folders.tables)

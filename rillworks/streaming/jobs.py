@@ -20,13 +20,13 @@ from rillworks.storage import Location
 from rillworks.streaming.console import Console
 from rillworks.streaming.feeds import Feeds
 from rillworks.streaming.sinks import Sink, Transform, unchanged
-from rillworks.streaming.tuning import defaults_applied, stream_defaults
+from rillworks.streaming.tuning import conf_applied, stream_conf
 
 log = logging.getLogger(__name__)
 
 REPORT_SECONDS = 5
 
-# Starting a job names views and changes settings in the shared session for a moment.
+# A stream copies the session as it starts, so the shared session has its settings for a moment.
 _STARTING = threading.Lock()
 
 
@@ -35,8 +35,9 @@ class StreamJob:
     """A streaming job. Its output and its checkpoint each lie in a folder of its name.
 
     ``plan`` builds the stream from ``Feeds`` and the job's parameters in the settings. ``view``
-    turns the stored rows into the published result. ``console`` is the job's usual console view,
-    ``conf`` holds session defaults, and ``figures`` derives counters from a batch's progress.
+    turns the stored rows into the published result. ``console`` is the job's usual console view.
+    ``conf`` holds session defaults, and ``few_groups`` says that the job's state stays small.
+    ``figures`` derives counters from the progress of a batch.
     """
 
     name: str
@@ -45,6 +46,7 @@ class StreamJob:
     view: Transform = unchanged
     console: Console = Console()
     conf: Mapping[str, str] = field(default_factory=dict)
+    few_groups: bool = False
     figures: Callable[[StreamingQueryProgress], Mapping[str, int]] | None = None
 
     def watched(self, rows: int | None = None, truncate: bool | None = None) -> StreamJob:
@@ -70,6 +72,10 @@ class StreamJob:
         """The job's published result as of its last finished batch."""
         return self.view(self.stored(spark, settings))
 
+    def state(self, spark: SparkSession, settings: Settings) -> DataFrame:
+        """What the checkpoint holds for the job's aggregation: key, value and ``partition_id``."""
+        return spark.read.format("statestore").load(self.checkpoint(spark, settings).path)
+
     def start(
         self, spark: SparkSession, settings: Settings, until_drained: bool = False
     ) -> RunningJob:
@@ -78,14 +84,15 @@ class StreamJob:
         feeds = Feeds(spark, settings, checkpoint)
         parameters = self._parameters(settings)
         _claim_folders(output, checkpoint, feeds.is_restart)
-        with _STARTING, defaults_applied(spark, {**stream_defaults(spark, checkpoint), **self.conf}):
-            stream = self.plan(feeds, **parameters)
-            self.sink.prepare(output, feeds)
-            writer = self.sink.writer(stream, output).outputMode(self.sink.mode)
-            if until_drained:
-                writer = writer.trigger(availableNow=True)
-            elif settings.batches.interval:
-                writer = writer.trigger(processingTime=settings.batches.interval)
+
+        stream = self.plan(feeds, **parameters)
+        self.sink.prepare(output, feeds)
+        writer = self.sink.writer(stream, output).outputMode(self.sink.mode)
+        if until_drained:
+            writer = writer.trigger(availableNow=True)
+        elif settings.batches.interval:
+            writer = writer.trigger(processingTime=settings.batches.interval)
+        with _STARTING, conf_applied(spark, stream_conf(checkpoint, self.conf, self.few_groups)):
             return RunningJob(self, writer.start(checkpointLocation=checkpoint.path))
 
     @property

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from rillworks.functions.instants import DAY, period_start
+from rillworks.operators.parallelism import side_by_side
 from rillworks.storage import Location
 from rillworks.streaming.sinks import Sink, Transform, unchanged
 from rillworks.streaming.versions import VersionedTable
@@ -22,6 +23,9 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 # With this setting it uses the current one, so a day takes no more records once it can be closed.
 CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
+# Spark normally runs an extra batch as soon as the watermark has moved, to close days without delay.
+ONLY_DATA_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 _EVENT_DAYS = "event_days"
 # The sketch counts exactly while a batch has fewer event days than this: 2,700 years' worth.
 _TRACKED_DAYS = 1_000_000
@@ -91,8 +95,11 @@ class DivertLate(Sink):
             is_late = F.coalesce(micros < newest - self.delay, F.lit(False))
             seen = Observation()
             observed = batch.observe(seen, F.greatest(F.max(micros), newest).alias("newest"))
-            timely.write(batch_no, self.finish(observed.where(~is_late)))
-            late.write(batch_no, batch.where(is_late))
+            side_by_side(
+                batch.sparkSession,
+                lambda: timely.write(batch_no, self.finish(observed.where(~is_late))),
+                lambda: late.write(batch_no, batch.where(is_late)),
+            )
             (clock / str(batch_no)).write_text(json.dumps(seen.get["newest"]))
 
         return stream.writeStream.foreachBatch(write)

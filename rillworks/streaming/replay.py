@@ -20,7 +20,7 @@ from rillworks.functions.numbers import floor_divide
 from rillworks.operators.lookup import Lookup
 from rillworks.operators.ordered import SlicedOrder, sum_before
 from rillworks.settings import Folders, Settings, Topics
-from rillworks.sources.drop_folder import PIECES_COLUMN, pieces_folder_key
+from rillworks.sources.drop_folder import PIECE_COLUMN, WHOLE_COLUMN, pieces_folder_key
 from rillworks.sources.tables import CRIME_DROP_LINES, Table
 from rillworks.storage import Location, scratch_folder, store
 from rillworks.streaming.jobs import RunningJob, StreamJob, wait_for
@@ -48,6 +48,11 @@ class Delivery:
         else:
             (self.target / "empty").write_text("")
 
+    def empty_successor(self) -> Delivery:
+        """A delivery without rows, to the same input folder."""
+        target = Location(self.target.spark, f"{self.target.path}-next")
+        return Delivery(self.staged / "nothing", target)
+
 
 class Replay:
     """Runs jobs over the tables in ``data_dir``, from their first row to their last.
@@ -152,9 +157,10 @@ class Replay:
         """Write one CSV file per file name. A very long one is written in pieces, by many tasks."""
         staged = self.work / "staged" / "drop"
         piece = floor_divide(F.col("line_no"), LINES_PER_PIECE)
-        folders = [_DELIVERY, PIECES_COLUMN, "piece"]
+        folders = [_DELIVERY, WHOLE_COLUMN, PIECE_COLUMN]
         (
-            lines.withColumns({PIECES_COLUMN: pieces_folder_key(lines.file_name), "piece": piece})
+            lines.withColumn(WHOLE_COLUMN, pieces_folder_key(F.col("file_name")))
+            .withColumn(PIECE_COLUMN, piece)
             .repartition(*folders)
             .sortWithinPartitions(*folders, "line_no")
             .select(*folders, "csv_line")

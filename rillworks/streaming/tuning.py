@@ -1,7 +1,8 @@
-"""Session settings that a stream takes along when it starts. The user's own always win."""
+"""Session settings that a stream takes along when it starts."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -28,32 +29,47 @@ _LOCAL_CHECKPOINT = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _MIN_CLUSTER_PARTITIONS = 200
+_FEW_GROUPS_DIVISOR = 8
 
 
-def stream_defaults(spark: SparkSession, checkpoint: Location) -> dict[str, str]:
-    """Defaults for every stream.
+def stream_conf(
+    checkpoint: Location, job_defaults: Mapping[str, str], few_groups: bool
+) -> dict[str, str]:
+    """The defaults that the session leaves open, and the stream's number of partitions.
 
-    The number of shuffle partitions also fixes the number of state stores for the life of a
-    checkpoint, and adaptive execution cannot change it, so it follows the size of the cluster.
+    That number fixes the number of state stores for the life of a checkpoint, and every store
+    writes a file in every batch. Adaptive execution cannot change it, so it follows the size of
+    the cluster, and a job that aggregates to ``few_groups`` takes a fraction of it.
     """
-    cores = spark.sparkContext.defaultParallelism
-    partitions = cores if runs_on_one_machine(spark) else max(2 * cores, _MIN_CLUSTER_PARTITIONS)
-    return {
-        "spark.sql.shuffle.partitions": str(partitions),
+    spark = checkpoint.spark
+    defaults = {
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         **(_LOCAL_CHECKPOINT if checkpoint.scheme == "file" else {}),
+        **job_defaults,
     }
+    conf = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+    cores = spark.sparkContext.defaultParallelism
+    usual = cores if runs_on_one_machine(spark) else max(2 * cores, _MIN_CLUSTER_PARTITIONS)
+    partitions = int(spark.conf.get(_PARTITIONS, None) or usual)
+    if few_groups:
+        partitions = math.ceil(partitions / _FEW_GROUPS_DIVISOR)
+    return {**conf, _PARTITIONS: str(partitions)}
 
 
 @contextmanager
-def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Set those ``defaults`` that the session leaves open, for the length of the block."""
-    open_names = [name for name in defaults if spark.conf.get(name, None) is None]
+def conf_applied(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings for the length of the block."""
+    earlier = {name: spark.conf.get(name, None) for name in conf}
     try:
-        for name in open_names:
-            spark.conf.set(name, defaults[name])
+        for name, value in conf.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in open_names:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

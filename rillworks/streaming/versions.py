@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from rillworks.storage import Location, OwnedLocation
 
 BEFORE_FIRST_BATCH = -1
-SMALL_VERSION_BYTES = 16 * 2**20
+SMALL_VERSION_BYTES = 256 * 2**10
 WRITES_BEFORE_REMOVAL = 3
 
 _FOLDER_NAME = re.compile(r"batches_(-?\d+)_to_(-?\d+)-[0-9a-f]+")
