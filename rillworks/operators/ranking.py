@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], places: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], places: int, name: str = "place"
 ) -> DataFrame:
-    """Keep the first ``places`` rows of each group and number them from 1 in ``place``.
+    """Keep the first ``places`` rows of each group and number them from 1 in the column ``name``.
 
     Spark plans a filter on ``row_number`` as a group limit on both sides of the shuffle, so a task
     sends at most ``places`` rows per group. It does so for up to a thousand places.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= places)
+    return rows.withColumn(name, place).where(F.col(name) <= places)
 
 
 def winners(rows: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> DataFrame:
     """Keep one row per key: the greatest in the ``rank`` columns, where null is the smallest."""
-    return top_per_group(rows, keys, [F.desc(name) for name in rank], 1).drop("place")
+    return top_per_group(rows, keys, [F.desc(name) for name in rank], 1, "_place").drop("_place")
