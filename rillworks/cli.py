@@ -14,6 +14,7 @@ from rillworks.catalog import JOBS, REPORTS, run_jobs
 from rillworks.plans.recording import take_in_lines
 from rillworks.settings import Settings, SettingsError, parse_credentials, parse_settings
 from rillworks.sources.tables import CRIME_DROP_LINES
+from rillworks.streaming.tuning import SESSION_DEFAULTS
 from rillworks.streaming.versions import NoOutputYet
 
 
@@ -65,7 +66,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings = parse_settings(args.settings.read_text())
         credentials = parse_credentials(args.credentials.read_text()) if args.credentials else {}
         builder = SparkSession.builder.appName(f"rillworks {args.command}")
-        spark = builder.config(map={**settings.spark, **credentials}).getOrCreate()
+        conf = {**SESSION_DEFAULTS, **settings.spark, **credentials}
+        spark = builder.config(map=conf).getOrCreate()
         args.action(spark, settings, args)
     except (SettingsError, NoOutputYet, FileNotFoundError) as error:
         parser.exit(2, f"rillworks: {error}\n")
@@ -97,7 +99,8 @@ def _show(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
 
 def _intake(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """add the lines of newly dropped files to the table crime_drop_lines"""
-    take_in_lines(spark, settings.drop_folder(), settings.table_path(CRIME_DROP_LINES))
+    table_path = settings.table_path(CRIME_DROP_LINES)
+    take_in_lines(spark, settings.drop_folder(), table_path, settings.patterns.get("drop"))
 
 
 def _report(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:

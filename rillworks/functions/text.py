@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quoted or a plain field up to its comma. Possessive quantifiers keep long lines linear.
-_CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+# A field up to its comma, with its text as group 1. Possessive quantifiers keep long lines linear.
+_BETWEEN_QUOTES = r'(?<=")[^"]*+(?:""[^"]*+)*+(?=")'
+_PLAIN = r'(?<!")[^,]*+'
+_CSV_FIELD = f'"?({_BETWEEN_QUOTES}|{_PLAIN})"?,'
 
 
 def utf8(raw: Column) -> Column:
@@ -34,7 +36,7 @@ def is_blank(line: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """Cut a CSV line at the commas outside double quotes, leaving the quotes in place.
+    """Cut a CSV line at the commas outside double quotes, and remove the quotes around fields.
 
     Unlike ``from_csv``, this tells how many fields there are and accepts any number of them.
     """
@@ -42,12 +44,6 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def csv_value(raw_field: Column) -> Column:
-    """The text of one of the ``csv_fields``: enclosing quotes removed, null if empty."""
-    inside = F.substring(raw_field, 2, F.length(raw_field) - 2)
-    quoted = raw_field.startswith('"') & raw_field.endswith('"')
-    return (
-        F.when(raw_field.isin("", '""'), None)
-        .when(quoted, F.replace(inside, F.lit('""'), F.lit('"')))
-        .otherwise(raw_field)
-    )
+def csv_value(field: Column) -> Column:
+    """The value of one of the ``csv_fields``: null if empty, and a doubled quote read as one."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rillworks.storage import materialize
+
 BROADCAST_BYTES_SETTING = "spark.rillworks.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 SALTS_SETTING = "spark.rillworks.joinSalts"
@@ -15,25 +17,34 @@ DEFAULT_SALTS = 16
 _BYTES_PER_HASHED_ROW = 48
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """Size ``table`` by its uncompressed content, as file sizes and plan estimates can mislead."""
+def content_bytes(table: DataFrame) -> Column:
+    """An aggregate of the uncompressed size of ``table``; file sizes and estimates can mislead."""
     row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + _BYTES_PER_HASHED_ROW
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
 
 
 class Lookup:
-    """A static table with one row per key, measured once and then joined to streams or tables.
-
-    The table is read to measure it and again in every join, so store one that is costly to compute.
-    """
+    """A static ``table`` of known ``size`` with one row per key, to join to streams or tables."""
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], size: int):
         conf = table.sparkSession.conf
-        self._table = table
+        self.table = table
+        self.size = size
         self._keys = list(keys)
         self._salts = int(conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
-        limit = int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self._is_small = measured_bytes(table) <= limit
+        self._limit = int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+    @classmethod
+    def measured(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
+        """For a table that is cheap to read: once now, and again in every join."""
+        return cls(table, keys, table.agg(content_bytes(table)).first().bytes)
+
+    @classmethod
+    def stored(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
+        """For a table that is costly to compute: it is written once, and measured on the way."""
+        written = Observation()
+        stored = materialize(table.observe(written, content_bytes(table)), "lookup")
+        return cls(stored, keys, written.get["bytes"])
 
     def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         """Add the table's columns to ``rows``; ``how`` is ``inner`` or one of the left joins.
@@ -41,8 +52,8 @@ class Lookup:
         A large table is copied once per salt, and the rows of each key are dealt over the copies
         by the columns ``spread_by``. Adaptive execution splits further what is still too large.
         """
-        if self._is_small:
-            return rows.join(F.broadcast(self._table), self._keys, how)
+        if self.size <= self._limit:
+            return rows.join(F.broadcast(self.table), self._keys, how)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(self._salts)))
-        copies = self._table.withColumn("_salt", F.explode(F.lit(list(range(self._salts)))))
+        copies = self.table.withColumn("_salt", F.explode(F.lit(list(range(self._salts)))))
         return salted.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")

@@ -2,12 +2,14 @@
 
 Each document belongs to one component, which suits texts too short to have several subjects (Nigam
 et al., 2000). In every pass each task scores its own documents and returns expected term counts,
-which Spark adds up. Only those sums leave the cluster: one row per term of a bounded vocabulary.
+which Spark adds up to one row per term of a bounded vocabulary. The passes start from a fit to a
+small sample, so that all documents are read two or three times and not thirty.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -22,8 +24,14 @@ MAX_PASSES = 30
 # Fitting stops when a pass gains less log-likelihood per term than this.
 TOLERANCE = 0.002
 
+# The starting point is fitted to about this many occurrences of terms.
+SAMPLE_TERMS = 300_000
+
 # Passes in which components that start out alike must be given time to move apart.
-_OPENING_PASSES = 6
+_OPENING_PASSES = 10
+
+# The counts that a model expects in some documents, and the log-likelihood of those documents.
+Expectation = tuple[np.ndarray, float]
 
 
 def term_ids(terms: Column, vocabulary: Sequence[str]) -> Column:
@@ -45,14 +53,11 @@ def fit_counts(documents: DataFrame, frequencies: Sequence[int], components: int
     """Fit the mixture to the column ``ids`` of ``documents``, given each term's frequency.
 
     Returns the expected counts, with one row per id and the largest component in the first column.
-    It starts with twice the components and merges the closest, which avoids most local optima.
     """
-    overall = np.array([1, *frequencies], dtype=float)[:, None]
-    start = overall * np.random.default_rng(0).gamma(4.0, 0.25, (len(overall), 2 * components))
-    counts = _improve(documents, start, _OPENING_PASSES)
-    while counts.shape[1] > components:
-        counts = _merge_closest(counts)
-    counts = _improve(documents, counts, min_passes=0)
+    encoded = documents.select("ids")
+    sample = encoded.sample(fraction=min(SAMPLE_TERMS / sum(frequencies), 1.0), seed=0).toArrow()
+    start = _starting_counts(sample.combine_chunks().to_batches(), frequencies, components)
+    counts = _improve(partial(_expect_in_tasks, encoded), start)
     return counts[:, np.argsort(-counts[0], kind="stable")]
 
 
@@ -86,10 +91,47 @@ def _scorer(counts: np.ndarray) -> Callable[[pa.Array], tuple[np.ndarray, float]
     return score
 
 
-def _improve(documents: DataFrame, counts: np.ndarray, min_passes: int) -> np.ndarray:
+def _expectation(counts: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Expectation]:
+    """A function that adds up what the model ``counts`` expects in batches of documents."""
+    score, shape = _scorer(counts), counts.shape
+
+    def expect(batches: Iterable[pa.RecordBatch]) -> Expectation:
+        expected, likelihood = np.zeros(shape), 0.0
+        for batch in batches:
+            shares, batch_likelihood = score(batch["ids"])
+            ids, lengths = batch["ids"].flatten().to_numpy(), batch["ids"].value_lengths()
+            for component, share in enumerate(shares):
+                expected[:, component] += np.bincount(ids, np.repeat(share, lengths), len(expected))
+            likelihood += batch_likelihood
+        return expected, likelihood
+
+    return expect
+
+
+def _expect_in_tasks(documents: DataFrame, counts: np.ndarray) -> Expectation:
+    """One pass over all documents. A task's log-likelihood travels in its row for id 0."""
+    expect = _expectation(counts)
+    names = [f"component_{no}" for no in range(counts.shape[1])]
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expected, likelihood = expect(batches)
+        ids = np.arange(len(expected))
+        columns = [ids, np.where(ids == 0, likelihood, 0.0), *expected.T]
+        yield pa.record_batch(columns, names=["id", "fit", *names])
+
+    schema = ", ".join(["id long", *(f"{name} double" for name in ["fit", *names])])
+    per_task = documents.mapInArrow(count_partition, schema)
+    summed = per_task.groupBy("id").sum("fit", *names).toArrow().sort_by("id")
+    _, fit, *columns = (column.to_numpy() for column in summed.columns)
+    return np.column_stack(columns), float(fit.sum())
+
+
+def _improve(
+    one_pass: Callable[[np.ndarray], Expectation], counts: np.ndarray, min_passes: int = 0
+) -> np.ndarray:
     last_fit = -np.inf
     for passes in range(1, MAX_PASSES + 1):
-        counts, likelihood = _expected_counts(documents, counts)
+        counts, likelihood = one_pass(counts)
         fit = likelihood / max(counts[1:].sum(), 1)
         if passes >= min_passes and fit - last_fit < TOLERANCE:
             break
@@ -97,27 +139,20 @@ def _improve(documents: DataFrame, counts: np.ndarray, min_passes: int) -> np.nd
     return counts
 
 
-def _expected_counts(documents: DataFrame, counts: np.ndarray) -> tuple[np.ndarray, float]:
-    """One pass: the counts that the model expects in the documents, and their log-likelihood."""
-    score = _scorer(counts)
-    size, components = counts.shape
-    names = [f"component_{no}" for no in range(components)]
+def _starting_counts(
+    sample: Sequence[pa.RecordBatch], frequencies: Sequence[int], components: int
+) -> np.ndarray:
+    """Fit twice the components and merge the closest, which avoids most local optima."""
 
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, fit = np.zeros((components, size)), np.zeros(size)
-        for batch in batches:
-            shares, likelihood = score(batch["ids"])
-            ids, lengths = batch["ids"].flatten().to_numpy(), batch["ids"].value_lengths()
-            for total, share in zip(sums, shares, strict=True):
-                total += np.bincount(ids, np.repeat(share, lengths), size)
-            fit[0] += likelihood
-        yield pa.record_batch([np.arange(size), fit, *sums], names=["id", "fit", *names])
+    def one_pass(counts: np.ndarray) -> Expectation:
+        return _expectation(counts)(sample)
 
-    schema = ", ".join(["id long", *(f"{name} double" for name in ["fit", *names])])
-    partial = documents.select("ids").mapInArrow(count_partition, schema)
-    summed = partial.groupBy("id").sum("fit", *names).toArrow().sort_by("id")
-    _, fit, *columns = (column.to_numpy() for column in summed.columns)
-    return np.column_stack(columns), float(fit.sum())
+    overall = np.array([1, *frequencies], dtype=float)[:, None]
+    noise = np.random.default_rng(0).gamma(4.0, 0.25, (len(overall), 2 * components))
+    counts = _improve(one_pass, overall * noise, _OPENING_PASSES)
+    while counts.shape[1] > components:
+        counts = _merge_closest(counts)
+    return _improve(one_pass, counts)
 
 
 def _merge_closest(counts: np.ndarray) -> np.ndarray:

@@ -9,19 +9,25 @@ The sample only decides where the cuts lie; results are exact for any cuts.
 from __future__ import annotations
 
 import json
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from rillworks.functions.evaluation import with_value
+from rillworks.storage import materialize
+
+# Slices have about this many rows, and more once there would be over ``MAX_CUTS`` of them.
 SLICE_ROWS_SETTING = "spark.rillworks.sliceRows"
-DEFAULT_SLICE_ROWS = 200_000
+DEFAULT_SLICE_ROWS = 30_000
 MAX_CUTS = 16_383
 
+_DRAWS_PER_SLICE = 8
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -83,7 +89,7 @@ def min_overall(column: Column) -> Fold:
 class SlicedOrder:
     """The order of rows within each key, cut into slices where a key is large.
 
-    Creating one runs a sampling job over ``rows``. It can then ``scan`` any frame whose ``keys``
+    Creating one counts and samples ``rows``. It can then ``scan`` any frame whose ``keys``
     and ``order`` columns are distributed like those, such as ``rows`` after a costly filter. The
     ``order`` columns hold whole numbers or text, and together tell the rows of a key apart.
     """
@@ -106,15 +112,21 @@ class SlicedOrder:
         if not self._cuts:
             return F.lit(0)
         as_json = F.lit(json.dumps([cut.asDict() for cut in self._cuts]))
-        cuts = F.sort_array(F.from_json(as_json, ArrayType(self._place_type)))
+        cuts = F.from_json(as_json, ArrayType(self._place_type))
+        halving_steps = F.lit([2**bit for bit in reversed(range(len(self._cuts).bit_length()))])
+
+        def binary_search(place: Column) -> Column:
+            def advance(passed: Column, step: Column) -> Column:
+                reached = F.get(cuts, passed + step - 1) <= place
+                return F.when(reached, passed + step).otherwise(passed)
+
+            return F.aggregate(halving_steps, F.lit(0), advance)
 
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(cuts, passed + step - 1) <= self._place
-            return F.when(reached, passed + step).otherwise(passed)
+        return F.when(self._is_cut(), with_value(self._place, binary_search)).otherwise(0)
 
-        halving_steps = [2**bit for bit in reversed(range(len(self._cuts).bit_length()))]
-        binary_search = F.aggregate(F.lit(halving_steps), F.lit(0), advance)
-        return F.when(self._is_cut(), binary_search).otherwise(0)
+    def prepared(self, rows: DataFrame) -> DataFrame:
+        """Costly ``rows``, stored first if there are cuts, since a ``scan`` then reads them twice."""
+        return materialize(rows, "sliced") if self._cuts else rows
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold to ``rows``, shuffling them once."""
@@ -130,7 +142,7 @@ class SlicedOrder:
         whole = {
             name: fold.combine(F.col(name), F.col("_outside")[name]) for name, fold in folds.items()
         }
-        # The broadcast side has one row per slice of a cut key: at most 1.5 * MAX_CUTS rows.
+        # The broadcast side has one row per slice of a cut key: at most 2 * MAX_CUTS rows.
         return (
             sliced.withColumns(inside)
             .join(F.broadcast(self._from_other_slices(sliced, folds)), "_slice", "left")
@@ -162,9 +174,15 @@ class SlicedOrder:
 
 
 def _sample_cuts(places: DataFrame) -> list[Row]:
-    """Draw about one place per slice. A key that is drawn only once is small and stays whole."""
+    """Evenly spaced places of a sample, in order. A key with less than a slice gets none."""
     slice_rows = int(places.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    sample = places.sample(fraction=1 / slice_rows, seed=0)
-    drawn = sample.orderBy(F.xxhash64(*places.columns)).limit(MAX_CUTS).collect()
-    draws = Counter(place.key_hash for place in drawn)
-    return [place for place in drawn if draws[place.key_hash] > 1]
+    size = places.count()
+    slices = min(size // slice_rows, MAX_CUTS + 1)
+    if slices < 2:
+        return []
+    wanted = slices * _DRAWS_PER_SLICE
+    enough = places.sample(fraction=min(2 * wanted / size, 1.0), seed=0)
+    sample = enough.orderBy(F.xxhash64(*places.columns)).limit(wanted)
+    drawn = sample.orderBy(*places.columns).collect()
+    keys = (list(draws) for _, draws in groupby(drawn, key=lambda place: place.key_hash))
+    return [place for draws in keys for place in draws[_DRAWS_PER_SLICE::_DRAWS_PER_SLICE]]

@@ -20,9 +20,9 @@ _JOB_PROPERTIES = (
 
 
 def over_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a ``scan`` that has fewer partitions than there are cores; leave any other alone."""
+    """Deal out a ``scan`` that would leave half the cores idle; leave any other alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from rillworks.operators.lookup import Lookup
 from rillworks.plans.crime.records import REPORT_YEAR, SERIES, monthly_figures
 from rillworks.sources.tables import CRIME_RECORDS
-from rillworks.storage import materialize
 
 # The weight of a year, relative to the next. It stops falling at the given age, short of zero.
 YEARLY_DECAY = 0.7
@@ -77,7 +76,7 @@ def forecast_year(records: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Twelve forecasts for each series with a figure before ``year``. Later rows are not used."""
     held = F.least(F.greatest("convictions", F.lit(0.0)), F.lit(_LARGEST_FIGURE))
     figures = monthly_figures(records).where(F.col("year") < year).withColumn("convictions", held)
-    by_category = Lookup(materialize(seasons(figures), "seasons"), ["major_category"])
+    by_category = Lookup.stored(seasons(figures), ["major_category"])
     lines = trend_lines(by_category.join(figures, spread_by=[*SERIES, "year", "month"]), year)
 
     months = by_category.join(lines, spread_by=SERIES).withColumn(

@@ -67,8 +67,7 @@ def year_totals_job(feeds: Feeds) -> DataFrame:
 
 def crime_totals_snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the crime history in several batches, each of which replaces the table of totals."""
-    replay = Replay(spark, data_dir)
-    return replay.run(year_totals_job, replay.in_parts(CRIME_RECORDS))
+    return Replay(spark, data_dir).run_in_batches(year_totals_job, CRIME_RECORDS)
 
 
 def city_month_totals(records: DataFrame) -> DataFrame:
@@ -90,5 +89,4 @@ def city_month_totals_job(feeds: Feeds) -> DataFrame:
 
 def crime_city_month_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the crime history in several batches and return the table of monthly city totals."""
-    replay = Replay(spark, data_dir)
-    return replay.run(city_month_totals_job, replay.in_parts(CRIME_RECORDS))
+    return Replay(spark, data_dir).run_in_batches(city_month_totals_job, CRIME_RECORDS)

@@ -2,7 +2,7 @@
 
 Neither pairs records, which for a busy sender would take quadratic work in one task. Both put the
 two topics on one timeline per sender and read their answer off running aggregates along it. A
-record counts however late it comes, so results are revised from the earliest time a batch touches.
+record counts however late it comes, so each batch revises the earlier results that it bears on.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillworks.functions.instants import HOUR
+from rillworks.functions.instants import DAY, HOUR
+from rillworks.functions.numbers import floor_divide
 from rillworks.functions.text import utf8
 from rillworks.operators.lookup import Lookup
 from rillworks.operators.ordered import SlicedOrder, min_after, sum_after
@@ -19,7 +20,7 @@ from rillworks.sources.tables import PERSON_MESSAGES, TEXT_MESSAGES
 from rillworks.streaming.feeds import Feeds
 from rillworks.streaming.jobs import stream_job
 from rillworks.streaming.replay import Replay
-from rillworks.streaming.sinks import Revise
+from rillworks.streaming.revision import IS_NEW, PERIOD, Revise, TouchedPeriods
 
 FOLLOW_UP_PERIOD = HOUR
 
@@ -30,14 +31,15 @@ _OPENS, _MESSAGE, _CLOSES = range(3)
 
 
 def _events(records: DataFrame, is_message: bool, *kept: str) -> DataFrame:
-    at = F.unix_micros("timestamp").alias("at")
-    return records.select("sender", at, F.lit(is_message).alias("is_message"), *RECORD, *kept)
-
-
-def _of_touched_senders(events: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The events of the senders in ``arrived``, with the span ``since``..``until`` of their news."""
-    spans = arrived.groupBy("sender").agg(F.min("at").alias("since"), F.max("at").alias("until"))
-    return Lookup(spans, ["sender"]).join(events, spread_by=RECORD)
+    at = F.unix_micros("timestamp")
+    return records.select(
+        "sender",
+        at.alias("at"),
+        floor_divide(at, DAY).alias(PERIOD),
+        F.lit(is_message).alias("is_message"),
+        *RECORD,
+        *kept,
+    )
 
 
 def naming_events(messages: DataFrame, people: DataFrame) -> DataFrame:
@@ -48,24 +50,34 @@ def naming_events(messages: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def label_messages(events: DataFrame) -> DataFrame:
-    """Give each message the names in its sender's last person record at or before its time."""
+    """Give each message the names in its sender's last person record at or before its time.
+
+    A message gets no row if both it and that record are old, as it has its label already.
+    """
     timeline = SlicedOrder(events, ["sender"], ["at", "is_message", *RECORD])
-    names = F.when(~F.col("is_message"), F.struct(*_NAMES))
-    labelled = timeline.scan(events, known=timeline.previous(names)).where("is_message")
-    return labelled.select(*RECORD, "sender", "known.value.*")
+    names = F.when(~F.col("is_message"), F.struct(*_NAMES, IS_NEW))
+    known = F.col("known.value")
+    return (
+        timeline.scan(events, known=timeline.previous(names))
+        .where(F.col("is_message") & (F.col(IS_NEW) | known[IS_NEW]))
+        .select(*RECORD, "sender", *(known[name].alias(name) for name in _NAMES))
+    )
+
 
+def relabel(events: DataFrame) -> DataFrame:
+    """Label the new messages, and again the old ones that come after a new person record."""
+    is_message = F.col("is_message")
+    arrived, old = events.where(IS_NEW), events.where(~F.col(IS_NEW))
+    since = F.min(F.when(~is_message, F.col("at"))).alias("since")
+    senders = Lookup.measured(arrived.groupBy("sender").agg(since), ["sender"])
+    first_period = arrived.where(~is_message).agg(F.min(PERIOD)).first()[0]
 
-def relabel(events: DataFrame, arrived: DataFrame | None) -> DataFrame:
-    """Label the new messages, and again those that a new person record may come before."""
-    if arrived is None:
-        return label_messages(events)
-    in_reach = ~F.col("is_message") | (F.col("at") >= F.col("since"))
-    affected = _of_touched_senders(events, arrived).where(in_reach).select(events.columns)
-    anonymous = arrived.where(F.col("sender").isNull()).select(events.columns)
-    return label_messages(affected.union(anonymous))
+    readable = old.where(~is_message | (F.col(PERIOD) >= F.lit(first_period)))
+    in_reach = senders.join(readable, RECORD).where(~is_message | (F.col("at") >= F.col("since")))
+    return label_messages(arrived.unionByName(in_reach.drop("since")))
 
 
-@stream_job("messages_with_sender_name", Revise(RECORD, refresh=relabel))
+@stream_job("messages_with_sender_name", Revise(RECORD, label_messages, relabel))
 def sender_names_job(feeds: Feeds) -> DataFrame:
     """Label every text message with the name that its sender had when it was written."""
     return naming_events(feeds.topic(TEXT_MESSAGES), feeds.topic(PERSON_MESSAGES))
@@ -102,16 +114,23 @@ def count_follow_ups(events: DataFrame) -> DataFrame:
     return periods.agg(inside.alias("messages"), first_at.alias("first_message_at"))
 
 
-def recount(events: DataFrame, arrived: DataFrame | None) -> DataFrame:
-    """Count for the new person records, and again for those whose period may hold a new message."""
-    if arrived is None:
-        return count_follow_ups(events)
-    last = F.col("until") + F.when(F.col("is_message"), FOLLOW_UP_PERIOD).otherwise(0)
-    in_reach = F.col("at").between(F.col("since") - FOLLOW_UP_PERIOD, last)
-    return count_follow_ups(_of_touched_senders(events, arrived).where(in_reach))
+def recount(events: DataFrame) -> DataFrame:
+    """Count for the new person records, and again for those whose period may hold a new message.
+
+    With time cut into slots of one period, those lie in the slot of a new event of their sender or
+    in the one before. Their messages reach one slot further.
+    """
+    arrived, slot = events.where(IS_NEW), floor_divide(F.col("at"), FOLLOW_UP_PERIOD)
+    nearby = arrived.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+    slots = nearby.groupBy("sender", (slot + F.col("step")).alias("slot")).agg(
+        F.bool_or(F.col("step") <= 0).alias("recounted")
+    )
+    readable = events.where(TouchedPeriods(arrived).around(1, 1)).withColumn("slot", slot)
+    in_reach = Lookup.measured(slots, ["sender", "slot"]).join(readable, spread_by=RECORD)
+    return count_follow_ups(in_reach.where(F.col("is_message") | F.col("recounted")))
 
 
-@stream_job("person_update_followups_stream", Revise(RECORD, refresh=recount))
+@stream_job("person_update_followups_stream", Revise(RECORD, count_follow_ups, recount))
 def follow_ups_job(feeds: Feeds) -> DataFrame:
     """Count the messages that a sender writes in the hour after each of its person records."""
     return follow_up_events(feeds.topic(TEXT_MESSAGES), feeds.topic(PERSON_MESSAGES))

@@ -34,8 +34,7 @@ def profiles_job(feeds: Feeds) -> DataFrame:
 
 def person_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the recorded person topic into the table, in several batches over two runs."""
-    replay = Replay(spark, data_dir)
-    return replay.run_with_stop(profiles_job, replay.in_parts(PERSON_MESSAGES))
+    return Replay(spark, data_dir).run_in_batches(profiles_job, PERSON_MESSAGES, with_stop=True)
 
 
 def change_history(records: DataFrame) -> DataFrame:
@@ -46,11 +45,11 @@ def change_history(records: DataFrame) -> DataFrame:
     # Only a deletion has three nulls here, so the fields alone tell whether anything changed.
     state = F.struct(*PERSON_FIELDS)
     updates = person_updates(timed).select("sender", "at", *RECORD, *PERSON_FIELDS, "deleted")
-    changes = timeline.scan(updates, previous=timeline.previous(state)).where(
+    changes = timeline.scan(timeline.prepared(updates), previous=timeline.previous(state)).where(
         ~state.eqNullSafe(F.col("previous.value"))
     )
     periods = timeline.scan(
-        changes.drop("previous"),
+        timeline.prepared(changes.drop("previous")),
         earlier_versions=sum_before((~F.col("deleted")).cast("int")),
         next_change=min_after(F.col("at")),
     )

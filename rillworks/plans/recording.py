@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rillworks.operators.lookup import Lookup
 from rillworks.sources.drop_folder import numbered_lines, raw_lines
 from rillworks.sources.tables import CRIME_DROP_LINES, PERSON_MESSAGES, TEXT_MESSAGES
-from rillworks.storage import Location, materialize
+from rillworks.storage import Location
 from rillworks.streaming.feeds import Feeds
 from rillworks.streaming.jobs import stream_job
 from rillworks.streaming.replay import Replay
@@ -26,12 +26,14 @@ def person_recording_job(feeds: Feeds) -> DataFrame:
     return feeds.topic(PERSON_MESSAGES)
 
 
-def take_in_lines(spark: SparkSession, drop_folder: str, table_path: str) -> None:
+def take_in_lines(
+    spark: SparkSession, drop_folder: str, table_path: str, pattern: str | None = None
+) -> None:
     """Append the numbered lines of those dropped files that the table does not have yet."""
-    lines = raw_lines(spark, drop_folder)
+    lines = raw_lines(spark, drop_folder, pattern)
     if Location(spark, table_path).exists():
         names = CRIME_DROP_LINES.read_path(spark, table_path).select("file_name").distinct()
-        known = Lookup(materialize(names, "known-files"), ["file_name"])
+        known = Lookup.stored(names, ["file_name"])
         lines = known.join(lines, spread_by=["row_id"], how="left_anti")
     numbered_lines(lines).write.mode("append").parquet(table_path)
 

@@ -99,7 +99,7 @@ def _stretches(records: DataFrame, positions: DataFrame) -> DataFrame:
     marks = positions.groupBy("partition_no").agg(F.collect_set("next_offset").alias("marks"))
     passed = F.filter("marks", lambda mark: mark <= F.col("offset_no"))
     return (
-        Lookup(marks, ["partition_no"])
+        Lookup.stored(marks, ["partition_no"])
         .join(records, spread_by=["offset_no"], how="left")
         .groupBy("partition_no", F.array_max(passed).alias("next_offset"))
         .agg(

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.functions.instants import utc_date
@@ -16,8 +19,6 @@ from rillworks.streaming.replay import Replay
 from rillworks.streaming.sinks import Append
 from rillworks.streaming.tuning import LARGE_STATE
 
-RETRY_LANES = 4096
-
 
 @stream_job("topic_text_stream", Append())
 def text_job(feeds: Feeds) -> DataFrame:
@@ -58,22 +59,32 @@ def topic_text_archive_restart(
     return replay.run(archive_job, [after])
 
 
+def message_digest() -> Column:
+    """The SHA-256 of a record's timestamp, key and value. Their lengths keep the parts apart."""
+    lengths = (F.coalesce(F.octet_length(name), F.lit(-1)) for name in ("key", "value"))
+    contents = (F.col(name).cast("string") for name in ("key", "value"))
+    return F.unhex(F.sha2(F.concat_ws(":", F.unix_micros("timestamp"), *lengths, *contents), 256))
+
+
 def without_retries(records: DataFrame) -> DataFrame:
     """One row per message: per distinct key bytes, value bytes and timestamp.
 
-    A retry may come any time later, so nothing can be forgotten; the state therefore holds a
-    SHA-256 digest of each message and not its text. A stream's ``dropDuplicates`` sends all copies
-    to one task, so they are first thinned out in lanes, which leaves at most one copy per lane.
+    A retry may come any time later, so nothing can be forgotten; the state therefore holds a digest
+    of each message and not its text. A stream's ``dropDuplicates`` sends all copies to one task, so
+    each reading task first keeps only one copy in every block of rows that passes through it.
     """
-    identity = F.to_json(F.struct("key", "value", F.unix_micros("timestamp").alias("at")))
+
+    def thin_out(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            yield block.take(pc.index_in(block["digest"].unique(), value_set=block["digest"]))
+
     messages = records.select(
-        F.unhex(F.sha2(identity, 256)).alias("digest"),
-        F.pmod(F.hash("partition_no", "offset_no"), F.lit(RETRY_LANES)).alias("lane"),
+        message_digest().alias("digest"),
         utf8(F.col("key")).alias("sender"),
         "timestamp",
         utf8(F.col("value")).alias("value"),
     )
-    thinned = messages.dropDuplicates(["digest", "lane"]).drop("lane")
+    thinned = messages.mapInArrow(thin_out, messages.schema)
     return thinned.dropDuplicates(["digest"]).drop("digest")
 
 

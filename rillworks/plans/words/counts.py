@@ -115,8 +115,7 @@ def count_table_job(feeds: Feeds) -> DataFrame:
 
 def word_counts_upsert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the recorded text topic into the word table, in several batches over two runs."""
-    replay = Replay(spark, data_dir)
-    return replay.run_with_stop(count_table_job, replay.in_parts(TEXT_MESSAGES))
+    return Replay(spark, data_dir).run_in_batches(count_table_job, TEXT_MESSAGES, with_stop=True)
 
 
 def next_top_list(touched: DataFrame, last_list: DataFrame | None) -> DataFrame:

@@ -86,5 +86,4 @@ def frequent_words_job(feeds: Feeds, one_in: int = FREQUENT_ONE_IN) -> DataFrame
 
 def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the recorded text topic in several batches and return its frequent words."""
-    replay = Replay(spark, data_dir)
-    return replay.run(frequent_words_job, replay.in_parts(TEXT_MESSAGES))
+    return Replay(spark, data_dir).run_in_batches(frequent_words_job, TEXT_MESSAGES)

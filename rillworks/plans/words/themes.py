@@ -79,15 +79,15 @@ def learn_themes(
     records: DataFrame, themes: int = THEMES, vocabulary_size: int = VOCABULARY_SIZE
 ) -> Themes:
     """Learn from all ``records``, over the terms that occur in the most messages."""
-    messages = over_all_cores(records.select("value")).select(terms(F.col("value")).alias("terms"))
-    usage = messages.select(F.explode("terms").alias("term")).groupBy("term").count()
+    messages, own_terms = over_all_cores(records.select("value")), terms(F.col("value"))
+    usage = messages.select(F.explode(own_terms).alias("term")).groupBy("term").count()
     usual = usage.where(F.col("count") >= MIN_MESSAGES_PER_TERM).orderBy(F.desc("count"), "term")
     frequencies = dict(usual.limit(vocabulary_size).collect())
     vocabulary = list(frequencies)
     if not vocabulary:
         return Themes([], np.zeros((1, themes)))
 
-    encoded = messages.select(term_ids(F.col("terms"), vocabulary).alias("ids"))
+    encoded = messages.select(term_ids(own_terms, vocabulary).alias("ids"))
     documents = materialize(encoded, "theme-documents").where(F.size("ids") > 1)
     return Themes(vocabulary, fit_counts(documents, list(frequencies.values()), themes))
 

@@ -14,17 +14,17 @@ from rillworks.streaming.feeds import Feeds
 from rillworks.streaming.jobs import stream_job
 from rillworks.streaming.lateness import CURRENT_WATERMARK, count_per_day, with_day_watermark
 from rillworks.streaming.replay import Replay
-from rillworks.streaming.sinks import Append, Revise
+from rillworks.streaming.revision import IS_NEW, PERIOD, Revise, TouchedPeriods
+from rillworks.streaming.sinks import Append
 from rillworks.streaming.tuning import LARGE_STATE
 
-# Event time is cut into panes. A window starts with every pane and has that pane's number.
-PANE = 3 * HOUR
-PANES_PER_WINDOW = 2
+# Event time is cut into periods. A window starts with every period and has that period's number.
+SLIDE = 3 * HOUR
+PERIODS_PER_WINDOW = 2
 TRENDING_PLACES = 10
 
-# A pane lies in the windows at distances up to 0 from it, and just before the other windows.
-_DISTANCES = range(1 - PANES_PER_WINDOW, PANES_PER_WINDOW + 1)
-_MAX_LISTED_PANES = 1_000
+# A period lies in the windows at distances up to 0 from it, and just before the other windows.
+_DISTANCES = range(1 - PERIODS_PER_WINDOW, PERIODS_PER_WINDOW + 1)
 
 
 @stream_job("word_counts_daily_watermark", Append(), conf={**LARGE_STATE, **CURRENT_WATERMARK})
@@ -39,25 +39,25 @@ def word_counts_daily_watermark(spark: SparkSession, data_dir: str) -> DataFrame
     return Replay(spark, data_dir).run(daily_counts_job)
 
 
-def paned_words(records: DataFrame) -> DataFrame:
-    """One row per occurrence of a word, with the number of its ``pane``."""
-    paned = records.withColumn("pane", floor_divide(F.unix_micros("timestamp"), PANE))
-    return occurrences(paned, "pane")
+def timed_words(records: DataFrame) -> DataFrame:
+    """One row per occurrence of a word, with the number of its period."""
+    timed = records.withColumn(PERIOD, floor_divide(F.unix_micros("timestamp"), SLIDE))
+    return occurrences(timed, PERIOD)
 
 
-def pane_counts(paned: DataFrame) -> DataFrame:
-    return paned.groupBy("pane", "value").count()
+def period_counts(timed: DataFrame) -> DataFrame:
+    return timed.groupBy(PERIOD, "value").count()
 
 
 def rising_words(counts: DataFrame) -> DataFrame:
     """Rank each window's words by ``lift``: their count over one more than in the time before.
 
-    ``counts`` may have several rows per pane and word. They are shuffled by word while each is
+    ``counts`` may have several rows per period and word. They are shuffled by word while each is
     still one row, and only then copied to the windows that they bear on.
     """
     spread = counts.repartition("value").withColumn("distance", F.explode(F.lit([*_DISTANCES])))
     inside = F.col("distance") <= 0
-    windows = spread.groupBy((F.col("pane") + F.col("distance")).alias("window"), "value").agg(
+    windows = spread.groupBy((F.col(PERIOD) + F.col("distance")).alias("window"), "value").agg(
         F.sum(F.when(inside, F.col("count")).otherwise(0)).alias("n"),
         F.sum(F.when(inside, 0).otherwise(F.col("count"))).alias("n_before"),
     )
@@ -65,32 +65,27 @@ def rising_words(counts: DataFrame) -> DataFrame:
     return top_per_group(lifted, ["window"], [F.desc("lift"), F.asc("value")], TRENDING_PLACES)
 
 
-def rerank(counts: DataFrame, arrived: DataFrame | None) -> DataFrame:
-    """Rank the windows that the ``arrived`` counts bear on, or all if those are very many."""
-    if arrived is None:
-        return rising_words(counts)
-    panes = arrived.select("pane").distinct().take(_MAX_LISTED_PANES + 1)
-    if len(panes) > _MAX_LISTED_PANES:
-        return rising_words(counts)
-    windows = {row.pane + distance for row in panes for distance in _DISTANCES}
-    needed = {window - distance for window in windows for distance in _DISTANCES}
-    ranked = rising_words(counts.where(F.col("pane").isin(needed)))
-    return ranked.where(F.col("window").isin(windows))
+def rerank(counts: DataFrame) -> DataFrame:
+    """Rank the windows that the new counts bear on, from the periods that those windows need."""
+    touched = TouchedPeriods(counts.where(IS_NEW))
+    before, after = -_DISTANCES[0], _DISTANCES[-1]
+    ranked = rising_words(counts.where(touched.around(before + after, before + after)))
+    return ranked.where(touched.around(before, after, "window"))
 
 
 def by_window_start(ranked: DataFrame) -> DataFrame:
-    window_start = F.timestamp_micros(F.col("window") * PANE).alias("window_start")
+    window_start = F.timestamp_micros(F.col("window") * SLIDE).alias("window_start")
     return ranked.select(window_start, "place", "value", "n", "n_before", "lift")
 
 
 @stream_job(
     "word_trending_sliding_window",
-    Revise(["window", "place"], refresh=rerank, condense=pane_counts),
+    Revise(["window", "place"], rising_words, rerank, condense=period_counts),
     view=by_window_start,
 )
 def trending_job(feeds: Feeds) -> DataFrame:
     """Keep the ten words that rise most in each sliding six-hour window, revised by late records."""
-    return paned_words(feeds.topic(TEXT_MESSAGES))
+    return timed_words(feeds.topic(TEXT_MESSAGES))
 
 
 def word_trending_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:

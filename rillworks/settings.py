@@ -82,14 +82,16 @@ class Batches:
 class Settings:
     """One settings file, section by section.
 
-    ``tables`` gives single tables a path outside ``folders.tables``, ``jobs`` holds the parameters
-    of each job under its name, and ``spark`` configures a session started by the command line.
+    ``tables`` gives single tables a path outside ``folders.tables``. ``patterns`` limits the files
+    that are streamed from ``drop`` or from a table to those whose names match. ``jobs`` holds the
+    parameters of each job, and ``spark`` configures a session started by the command line.
     """
 
     folders: Folders
     topics: Topics = field(default_factory=Topics)
     batches: Batches = field(default_factory=Batches)
     tables: Mapping[str, str] = field(default_factory=dict)
+    patterns: Mapping[str, str] = field(default_factory=dict)
     jobs: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
     spark: Mapping[str, Any] = field(default_factory=dict)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillworks.operators.lookup import Lookup
-from rillworks.sources.tables import CRIME_SCHEMA, FILE_STREAM_OPTIONS
+from rillworks.sources.tables import CRIME_SCHEMA, file_stream
 from rillworks.storage import materialize
 
 WHOLE_COLUMN = "pieces_of"
@@ -30,20 +30,19 @@ _CSV_OPTIONS = {
 }
 
 
-def crime_csv_stream(spark: SparkSession, folder: str, max_files: int = 2) -> DataFrame:
-    """Stream the records of all files in ``folder``, taking ``max_files`` new files per batch."""
-    return (
-        spark.readStream.schema(CRIME_SCHEMA)
-        .options(**FILE_STREAM_OPTIONS, **_CSV_OPTIONS, maxFilesPerTrigger=max_files)
-        .csv(folder)
-    )
+def crime_csv_stream(
+    spark: SparkSession, folder: str, max_files: int = 2, pattern: str | None = None
+) -> DataFrame:
+    """Stream the records of the files in ``folder``, taking ``max_files`` new files per batch."""
+    reader = file_stream(spark, CRIME_SCHEMA, pattern)
+    return reader.options(**_CSV_OPTIONS, maxFilesPerTrigger=max_files).csv(folder)
 
 
-def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in ``folder``, each with its split and a ``row_id`` that counts up."""
+def raw_lines(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
+    """The lines of the files in ``folder``, each with its split and a ``row_id`` that counts up."""
     path = F.col("_metadata.file_path")
     piece = F.regexp_extract(path, rf"/{PIECE_COLUMN}=(-?[0-9]+)/", 1).try_cast("long")
-    text = spark.read.option("recursiveFileLookup", "true").text(folder)
+    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
     return text.select(
         dropped_file_name().alias("file_name"),
         F.coalesce(piece, F.lit(0)).alias("piece"),
@@ -66,7 +65,7 @@ def numbered_lines(raw: DataFrame) -> DataFrame:
     sizes = lines.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.min("row_id").alias("first"))
     earlier = F.sum("size").over(Window.partitionBy("file_name").orderBy(*_SPLIT)) - F.col("size")
     shifts = sizes.select(*_SPLIT, (earlier - F.col("first") + 1).alias("shift"))
-    shifted = Lookup(materialize(shifts, "line-shifts"), _SPLIT).join(lines, spread_by=["row_id"])
+    shifted = Lookup.stored(shifts, _SPLIT).join(lines, spread_by=["row_id"])
     line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
     return shifted.select("file_name", line_no, "dropped_at", "csv_line")
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rillworks.storage import Location
 
@@ -19,9 +20,15 @@ RECORD_SCHEMA = (
     "timestamp timestamp, timestamp_type int, arrived_at timestamp"
 )
 
-# By default a file stream skips files over a week older than the newest one. A file that is copied
-# in with its old modification time must still be loaded.
-FILE_STREAM_OPTIONS = {"maxFileAge": "36500d"}
+
+def file_stream(spark: SparkSession, schema: str, pattern: str | None) -> DataStreamReader:
+    """A reader of all new files, or of those whose names match the glob ``pattern``.
+
+    By default Spark skips files over a week older than the newest one. Here a file that is copied
+    in with its old modification time is still loaded.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("pathGlobFilter", pattern) if pattern else reader
 
 
 @dataclass(frozen=True)
@@ -41,9 +48,15 @@ class Table:
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(path)
 
-    def stream(self, spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
+    def stream(
+        self,
+        spark: SparkSession,
+        path: str,
+        max_bytes: int | None = None,
+        pattern: str | None = None,
+    ) -> DataFrame:
         """Stream the files at ``path``, present and future, about ``max_bytes`` to a batch."""
-        reader = spark.readStream.schema(self.schema).options(**FILE_STREAM_OPTIONS)
+        reader = file_stream(spark, self.schema, pattern)
         if Location(spark, path).is_file():
             # Spark streams a single file only when it is not looking for partition folders.
             reader = reader.option("recursiveFileLookup", "true")

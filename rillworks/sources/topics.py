@@ -74,7 +74,7 @@ def end_positions(records: DataFrame) -> DataFrame:
 
 def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Keep the records at or after the position of their partition."""
-    lookup = Lookup(positions.select("partition_no", "next_offset"), ["partition_no"])
+    lookup = Lookup.measured(positions.select("partition_no", "next_offset"), ["partition_no"])
     return (
         lookup.join(records, spread_by=["offset_no"], how="left")
         .where(F.col("next_offset").isNull() | (F.col("offset_no") >= F.col("next_offset")))

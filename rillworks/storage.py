@@ -51,6 +51,12 @@ class Location:
         """The bytes stored at or below this path."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def file_count(self) -> int:
+        """The number of files at or below this path; 0 if it does not exist."""
+        if not self.exists():
+            return 0
+        return self._file_system.getContentSummary(self._hadoop_path).getFileCount()
+
     def names(self) -> list[str]:
         """The sorted names of the entries of this folder; none if it does not exist."""
         if not self.exists():

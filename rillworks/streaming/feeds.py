@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillworks.settings import Settings, SettingsError
+from rillworks.settings import Settings
 from rillworks.sources import topics
 from rillworks.sources.drop_folder import crime_csv_stream, describe_source
 from rillworks.sources.tables import PERSON_MESSAGES, TEXT_MESSAGES, Table
@@ -51,13 +51,13 @@ class Feeds:
 
     def table_stream(self, table: Table) -> DataFrame:
         """A stored table as a stream of its files."""
-        path = self.settings.table_path(table)
-        return table.stream(self.spark, path, self.settings.batches.max_bytes)
+        path, pattern = self.settings.table_path(table), self.settings.patterns.get(table.name)
+        return table.stream(self.spark, path, self.settings.batches.max_bytes, pattern)
 
     def crime_files(self) -> DataFrame:
         """The records of the drop folder. Prints their schema and that they are a stream."""
-        folder = self.settings.drop_folder()
-        stream = crime_csv_stream(self.spark, folder, self.settings.batches.max_files)
+        folder, pattern = self.settings.drop_folder(), self.settings.patterns.get("drop")
+        stream = crime_csv_stream(self.spark, folder, self.settings.batches.max_files, pattern)
         print(describe_source(stream), flush=True)
         return stream
 

@@ -177,12 +177,12 @@ class RunningJob:
                 figures = self.job.figures(progress) if self.job.figures else {}
                 self.totals.update(figures)
                 log.info(
-                    "%s batch %d: %d rows in %d ms, %d rows of state%s",
+                    "%s batch %d: %d rows in %d ms, %d bytes of state in memory%s",
                     self.job.name,
                     progress.batchId,
                     progress.numInputRows,
                     progress.batchDuration,
-                    sum(operator.numRowsTotal for operator in progress.stateOperators),
+                    sum(operator.memoryUsedBytes for operator in progress.stateOperators),
                     "".join(f", {name} = {value}" for name, value in figures.items()),
                 )
 

@@ -7,10 +7,13 @@ first lays the table out as deliveries, which then arrive in the job's input fol
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +28,13 @@ from rillworks.sources.tables import CRIME_DROP_LINES, Table
 from rillworks.storage import Location, scratch_folder, store
 from rillworks.streaming.jobs import RunningJob, StreamJob, wait_for
 
-LINES_PER_PIECE = 2_000_000
+LINES_PER_PIECE = 250_000
+
+# A long backlog of files is worked off in this many batches, if the result allows it. At two files
+# a batch, it would leave a cluster idle.
+BACKLOG_BATCHES = 16
 
 _DELIVERY = "delivery"
-_MAX_FILES_PER_BATCH = 2**31 - 1
 
 # File systems on which all files of a moved folder appear at once.
 _ATOMIC_MOVES = ("file", "hdfs", "viewfs")
@@ -79,6 +85,25 @@ class Replay:
         self.play(job, deliveries[:1])
         return self.run(job, deliveries[1:])
 
+    def run_in_batches(
+        self, job: StreamJob, table: Table, batches: int = 3, with_stop: bool = False
+    ) -> DataFrame:
+        """Stream ``table`` in about so many ``batches``, for a job that copes with any cuts.
+
+        A table of many files is streamed where it lies, some files at a time. Only one with too few
+        files to keep the cores busy is copied. ``with_stop`` restarts the job after its first batch.
+        """
+        source = Location(self.spark, table.path_in(self.data_dir))
+        if source.file_count() <= max(batches, self.spark.sparkContext.defaultParallelism):
+            run = self.run_with_stop if with_stop else self.run
+            return run(job, self.in_parts(table, batches))
+        self._limit_batches(max_bytes=math.ceil(source.size() / batches))
+        if with_stop:
+            for file in table.read(self.spark, self.data_dir).select("_metadata.file_name").take(1):
+                only_that_file = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file.file_name))
+                self._drain(job, replace(self.settings, patterns={table.name: only_that_file}))
+        return self.run(job)
+
     def play(
         self, job: StreamJob, deliveries: Sequence[Delivery] = (), **params: Any
     ) -> list[RunningJob]:
@@ -95,9 +120,7 @@ class Replay:
         for delivery in deliveries or [None]:
             if delivery:
                 delivery.arrive()
-            with job.start(self.spark, settings, until_drained=True) as running:
-                wait_for([running])
-            runs.append(running)
+            runs.append(self._drain(job, settings))
         return runs
 
     def lose_last_commit(self, job: StreamJob) -> None:
@@ -119,30 +142,39 @@ class Replay:
 
     def drop_files(self) -> list[Delivery]:
         """The recorded CSV files, all landing in the drop folder at once."""
-        return self._stage_files(self._lines().withColumn(_DELIVERY, F.lit(0)), count=1)
+        lines = self._lines().withColumn(_DELIVERY, F.lit(0))
+        return self._stage_files(lines, BACKLOG_BATCHES, count=1)
 
     def drop_files_split_at(self, instant: datetime) -> list[Delivery]:
         """Two deliveries: the files that landed before ``instant``, and the others."""
         files = self._files().withColumn(_DELIVERY, (F.col("landed_at") >= instant).cast("int"))
-        return self._stage_files(self._lines_of(files), count=2)
+        return self._stage_files(self._lines_of(files), BACKLOG_BATCHES, count=2)
 
     def drop_files_in_order(self) -> list[Delivery]:
         """The files by landing time and then name, as many per delivery as a batch takes."""
-        files = self._files().withColumn("landed_at", F.unix_micros("landed_at"))
+        landings = self._files().withColumn("landed_at", F.unix_micros("landed_at"))
+        files = store(landings, self.work.new_folder("files"))
         queue = SlicedOrder(files, [], ["landed_at", "file_name"])
         turn = floor_divide(F.col("ahead"), self.settings.batches.max_files)
         files = queue.scan(files, ahead=sum_before(F.lit(1))).withColumn(_DELIVERY, turn)
-        return self._stage_files(self._lines_of(files))
+        return self._stage_files(self._lines_of(files), batches=1)
+
+    def _drain(self, job: StreamJob, settings: Settings) -> RunningJob:
+        with job.start(self.spark, settings, until_drained=True) as running:
+            wait_for([running])
+        return running
+
+    def _limit_batches(self, **limits: int) -> None:
+        self.settings = replace(self.settings, batches=replace(self.settings.batches, **limits))
 
     def _lines(self) -> DataFrame:
         return CRIME_DROP_LINES.read(self.spark, self.data_dir)
 
     def _files(self) -> DataFrame:
-        files = self._lines().groupBy("file_name").agg(F.min("dropped_at").alias("landed_at"))
-        return store(files, self.work.new_folder("files"))
+        return self._lines().groupBy("file_name").agg(F.min("dropped_at").alias("landed_at"))
 
     def _lines_of(self, files: DataFrame) -> DataFrame:
-        deliveries = Lookup(files.select("file_name", _DELIVERY), ["file_name"])
+        deliveries = Lookup.stored(files.select("file_name", _DELIVERY), ["file_name"])
         return deliveries.join(self._lines(), spread_by=["line_no"])
 
     def _stage_table(self, table: Table, delivery: Column, count: int = 0) -> list[Delivery]:
@@ -153,26 +185,26 @@ class Replay:
         self.settings = replace(self.settings, tables=tables)
         return _deliveries(staged, inbox, count)
 
-    def _stage_files(self, lines: DataFrame, count: int = 0) -> list[Delivery]:
-        """Write one CSV file per file name. A very long one is written in pieces, by many tasks."""
+    def _stage_files(self, lines: DataFrame, batches: int, count: int = 0) -> list[Delivery]:
+        """Write one CSV file per file name, and let each delivery take at most so many ``batches``.
+
+        A very long file is written in pieces, by many tasks. Spark counts each piece as a file.
+        """
         staged = self.work / "staged" / "drop"
-        piece = floor_divide(F.col("line_no"), LINES_PER_PIECE)
         folders = [_DELIVERY, WHOLE_COLUMN, PIECE_COLUMN]
         (
             lines.withColumn(WHOLE_COLUMN, pieces_folder_key(F.col("file_name")))
-            .withColumn(PIECE_COLUMN, piece)
+            .withColumn(PIECE_COLUMN, floor_divide(F.col("line_no"), LINES_PER_PIECE))
             .repartition(*folders)
             .sortWithinPartitions(*folders, "line_no")
             .select(*folders, "csv_line")
             .write.partitionBy(*folders)
             .text(staged.path)
         )
-        # Spark counts pieces as files, so a batch must have room for all pieces of its files.
-        pieces = self._lines().agg(F.max(piece) - F.min(piece) + 1).first()[0] or 1
-        max_files = min(self.settings.batches.max_files * pieces, _MAX_FILES_PER_BATCH)
-        batches = replace(self.settings.batches, max_files=max_files)
-        self.settings = replace(self.settings, batches=batches)
-        return _deliveries(staged, self.work / "drop", count)
+        deliveries = _deliveries(staged, self.work / "drop", count)
+        needed = math.ceil(max(delivery.staged.file_count() for delivery in deliveries) / batches)
+        self._limit_batches(max_files=max(self.settings.batches.max_files, needed))
+        return deliveries
 
 
 def _deliveries(staged: Location, inbox: Location, count: int) -> list[Delivery]:

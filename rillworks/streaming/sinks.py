@@ -19,6 +19,7 @@ from rillworks.streaming.versions import (
     BEFORE_FIRST_BATCH,
     NoOutputYet,
     VersionedTable,
+    read_versions,
     with_versions,
     worth_rewriting,
 )
@@ -130,10 +131,7 @@ class History(Sink):
 
     def read(self, folder: Location) -> DataFrame:
         tables = [VersionedTable(folder / name) for name in folder.names()]
-        paths = [version.folder.path for table in tables for version in table.versions()]
-        if not paths:
-            raise NoOutputYet(f"no batch has been written to {folder.path}")
-        return folder.spark.read.parquet(*paths)
+        return read_versions(folder, [version for table in tables for version in table.versions()])
 
 
 @dataclass(frozen=True)
@@ -148,7 +146,7 @@ class Accumulate(Sink):
 
         def write(batch: DataFrame, batch_no: int) -> None:
             versions = table.versions(before=batch_no)
-            last = batch.sparkSession.read.parquet(versions[-1].folder.path) if versions else None
+            last = read_versions(folder, versions) if versions else None
             table.replace(batch_no, self.step(batch, last))
 
         return stream.writeStream.foreachBatch(write)
@@ -164,7 +162,7 @@ class Upsert(Sink):
     As the rank is part of the data, the order of batches does not matter. A batch is merged with
     the table's small and recent versions at once; large old ones wait until a rewrite pays, and
     until then ``read`` settles between them. ``mode`` is ``update`` for an aggregated stream and
-    ``append`` for raw rows. ``seed`` gives the rows that the table starts with.
+    ``append`` for raw rows. ``seed`` gives the rows that the table starts with, one per key.
     """
 
     keys: Sequence[str]
@@ -175,7 +173,7 @@ class Upsert(Sink):
     def prepare(self, folder: Location, feeds: Feeds) -> None:
         table = VersionedTable(folder)
         if self.seed and not table.versions():
-            table.write(BEFORE_FIRST_BATCH, winners(self.seed(feeds), self.keys, self.rank))
+            table.write(BEFORE_FIRST_BATCH, self.seed(feeds))
 
     def merge(self, table: VersionedTable, batch: DataFrame, batch_no: int) -> None:
         rewritten = worth_rewriting(table.versions(before=batch_no))
@@ -192,48 +190,5 @@ class Upsert(Sink):
 
     def read(self, folder: Location) -> DataFrame:
         versions = VersionedTable(folder).versions()
-        if not versions:
-            raise NoOutputYet(f"no batch has been written to {folder.path}")
-        rows = folder.spark.read.parquet(*(version.folder.path for version in versions))
+        rows = read_versions(folder, versions)
         return winners(rows, self.keys, self.rank) if len(versions) > 1 else rows
-
-
-@dataclass(frozen=True)
-class Revise(Sink):
-    """Keep the input, and after each batch recompute and upsert the results that it can change.
-
-    This serves results that input of any age can alter. A state store would have to hold all input
-    for them, each key in one task; here it lies in Parquet, shrunk by ``condense``.
-    ``refresh(inputs, arrived)`` returns one row per key that the newly arrived inputs affect.
-    ``arrived`` is None when all inputs are new.
-    """
-
-    keys: Sequence[str]
-    refresh: Callable[[DataFrame, DataFrame | None], DataFrame]
-    condense: Transform = unchanged
-    mode = "append"
-
-    @property
-    def _results(self) -> Upsert:
-        return Upsert(self.keys, rank=["_batch_no"])
-
-    def writer(self, stream: DataFrame, folder: Location) -> DataStreamWriter:
-        inputs, results = VersionedTable(folder / "inputs"), VersionedTable(folder / "results")
-
-        def write(batch: DataFrame, batch_no: int) -> None:
-            this_batch = F.lit(batch_no).cast("long")
-            earlier = inputs.versions(before=batch_no)
-            rewritten = worth_rewriting(earlier)
-            new = self.condense(batch).withColumn("_batch_no", this_batch)
-            inputs.write(batch_no, with_versions(new, rewritten), replacing=rewritten)
-
-            paths = [version.folder.path for version in inputs.versions()]
-            kept = batch.sparkSession.read.schema(new.schema).parquet(*paths)
-            arrived = kept.where(F.col("_batch_no") == this_batch) if earlier else None
-            revised = self.refresh(kept.drop("_batch_no"), arrived)
-            self._results.merge(results, revised.withColumn("_batch_no", this_batch), batch_no)
-
-        return stream.writeStream.foreachBatch(write)
-
-    def read(self, folder: Location) -> DataFrame:
-        return self._results.read(folder / "results").drop("_batch_no")

@@ -12,12 +12,20 @@ from rillworks.storage import Location, runs_on_one_machine
 
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
+SESSION_DEFAULTS = {
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # This is also the smallest split. The feeds compress so well that 4 MB hold a million rows.
+    "spark.sql.files.openCostInBytes": str(256 * 2**10),
+}
+
 # For state that grows with the data: keep it off the heap, and checkpoint only its changes.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of state would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # A local disk renames atomically and keeps checksums of its own. Spark's general way of writing
@@ -45,7 +53,7 @@ def stream_conf(
     """
     spark = checkpoint.spark
     defaults = {
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        **SESSION_DEFAULTS,
         **(_LOCAL_CHECKPOINT if checkpoint.scheme == "file" else {}),
         **job_defaults,
     }

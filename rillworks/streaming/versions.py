@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from rillworks.storage import Location, OwnedLocation
 
@@ -63,12 +64,9 @@ class VersionedTable:
                 before = version.first
         return chain[::-1]
 
-    def read(self) -> DataFrame:
+    def read(self, schema: StructType | None = None) -> DataFrame:
         """The rows of all current versions."""
-        paths = [version.folder.path for version in self.versions()]
-        if not paths:
-            raise NoOutputYet(f"no batch has been written to {self._root.path}")
-        return self._root.spark.read.parquet(*paths)
+        return read_versions(self._root, self.versions(), schema)
 
     def write(self, batch_no: int, rows: DataFrame, replacing: Sequence[Version] = ()) -> None:
         """Store a batch, in place of the newest versions if they are given in ``replacing``."""
@@ -96,12 +94,21 @@ class VersionedTable:
                     version.folder.remove()
 
 
+def read_versions(
+    root: Location, versions: Sequence[Version], schema: StructType | None = None
+) -> DataFrame:
+    """The rows of ``versions`` below ``root``. A known ``schema`` saves the job that finds it."""
+    if not versions:
+        raise NoOutputYet(f"no batch has been written to {root.path}")
+    reader = root.spark.read.schema(schema) if schema else root.spark.read
+    return reader.parquet(*(version.folder.path for version in versions))
+
+
 def with_versions(rows: DataFrame, versions: Sequence[Version]) -> DataFrame:
     """``rows`` together with those of stored ``versions`` that have the same columns."""
     if not versions:
         return rows
-    paths = [version.folder.path for version in versions]
-    return rows.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(*paths))
+    return rows.unionByName(read_versions(versions[0].folder, versions, rows.schema))
 
 
 def worth_rewriting(versions: Sequence[Version]) -> Sequence[Version]:
