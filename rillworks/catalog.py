@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +16,31 @@ from rillworks.plans.people import quality as person_quality
 from rillworks.plans.topics import positions, sessions, text, traffic
 from rillworks.plans.words import counts, sketches, themes, windows
 from rillworks.settings import Settings, SettingsError
+from rillworks.sources.tables import (
+    CRIME_DROP_LINES,
+    CRIME_RECORDS,
+    PERSON_MESSAGES,
+    READER_OFFSETS,
+    TEXT_MESSAGES,
+    TOPICS,
+    Table,
+)
 from rillworks.streaming.jobs import StreamJob, wait_for
 
+
+@dataclass(frozen=True)
+class Report:
+    """A batch result: ``plan`` applied to the stored ``tables`` and the parameters in the settings."""
+
+    name: str
+    plan: Callable[..., DataFrame]
+    tables: Sequence[Table]
+
+    def compute(self, spark: SparkSession, settings: Settings) -> DataFrame:
+        inputs = (table.read_path(spark, settings.table_path(table)) for table in self.tables)
+        return self.plan(*inputs, **settings.parameters(self.name, self.plan))
+
+
 JOBS: dict[str, StreamJob] = {
     job.name: job
     for job in (
@@ -62,33 +86,40 @@ JOBS: dict[str, StreamJob] = {
     )
 }
 
-REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    report.__name__: report
+REPORTS: dict[str, Report] = {
+    report.name: report
     for report in (
-        reports.crime_category_year_trend,
-        reports.crime_category_rollup,
-        reports.crime_top_areas,
-        reports.crime_rolling_year,
-        crime_quality.crime_drop_file_audit,
-        crime_quality.crime_reporting_gaps,
-        history.crime_restated_totals,
-        forecast.crime_area_forecast,
-        clusters.crime_area_clusters,
-        positions.topic_reader_lag,
-        positions.topic_offset_gaps,
-        traffic.watermark_delay_losses,
-        person_quality.person_field_census,
-        profiles.person_change_history,
-        linking.person_linked_senders,
+        Report("crime_category_year_trend", reports.year_trend, [CRIME_RECORDS]),
+        Report("crime_category_rollup", reports.category_rollup, [CRIME_RECORDS]),
+        Report("crime_top_areas", reports.top_areas, [CRIME_RECORDS]),
+        Report("crime_rolling_year", reports.rolling_year, [CRIME_RECORDS]),
+        Report("crime_drop_file_audit", crime_quality.audit_files, [CRIME_DROP_LINES]),
+        Report(
+            "crime_reporting_gaps", crime_quality.reporting_gaps, [CRIME_RECORDS, CRIME_DROP_LINES]
+        ),
+        Report("crime_restated_totals", history.restated_totals, [CRIME_DROP_LINES]),
+        Report("crime_area_forecast", forecast.forecast_year, [CRIME_RECORDS]),
+        Report("crime_area_clusters", clusters.area_types, [CRIME_RECORDS]),
+        Report("topic_reader_lag", positions.reader_lag, [TEXT_MESSAGES, READER_OFFSETS]),
+        Report("topic_offset_gaps", positions.offset_gaps, TOPICS),
+        Report("watermark_delay_losses", traffic.delay_losses, TOPICS),
+        Report("person_field_census", person_quality.field_census, [PERSON_MESSAGES]),
+        Report("person_change_history", profiles.change_history, [PERSON_MESSAGES]),
+        Report("person_linked_senders", linking.linked_senders, [PERSON_MESSAGES]),
     )
 }
 
 
+def check_names(settings: Settings) -> None:
+    """Refuse parameters under a name that is no job or report, as they would have no effect."""
+    if unknown := sorted(set(settings.jobs) - {*JOBS, *REPORTS}):
+        raise SettingsError(f"the settings name unknown jobs: {', '.join(unknown)}")
+
+
 def run_jobs(
     spark: SparkSession, settings: Settings, jobs: Iterable[StreamJob], until_drained: bool = False
 ) -> None:
     """Run ``jobs`` side by side. If one fails or the process is interrupted, all are stopped."""
-    if unknown := sorted(set(settings.jobs) - set(JOBS)):
-        raise SettingsError(f"the settings name unknown jobs: {', '.join(unknown)}")
+    check_names(settings)
     with ExitStack() as started:
         wait_for([started.enter_context(job.start(spark, settings, until_drained)) for job in jobs])

@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from rillworks.catalog import JOBS, REPORTS, run_jobs
+from rillworks.catalog import JOBS, REPORTS, check_names, run_jobs
 from rillworks.plans.recording import take_in_lines
 from rillworks.settings import Settings, SettingsError, parse_credentials, parse_settings
 from rillworks.sources.tables import CRIME_DROP_LINES
@@ -64,6 +64,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("rillworks").setLevel(logging.INFO)
     try:
         settings = parse_settings(args.settings.read_text())
+        check_names(settings)
         credentials = parse_credentials(args.credentials.read_text()) if args.credentials else {}
         builder = SparkSession.builder.appName(f"rillworks {args.command}")
         conf = {**SESSION_DEFAULTS, **settings.spark, **credentials}
@@ -74,11 +75,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _list() -> None:
-    plans = {name: job.plan for name, job in JOBS.items()}
-    for title, functions in (("Streaming jobs", plans), ("Reports", REPORTS)):
+    for title, entries in (("Streaming jobs", JOBS), ("Reports", REPORTS)):
         print(f"{title}:")
-        for name, function in functions.items():
-            print(f"  {name}\n      {inspect.getdoc(function).splitlines()[0]}")
+        for name, entry in entries.items():
+            print(f"  {name}\n      {inspect.getdoc(entry.plan).splitlines()[0]}")
 
 
 def _run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
@@ -105,7 +105,7 @@ def _intake(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
 
 def _report(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """compute a report over the stored tables"""
-    result = REPORTS[args.report](spark, settings.tables_folder())
+    result = REPORTS[args.report].compute(spark, settings)
     if args.output:
         result.write.parquet(args.output)
     else:

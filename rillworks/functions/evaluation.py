@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,8 +13,3 @@ def once_per_row(costly: Column) -> Column:
     parser would run once for every field that is tested. It does not push through a generator.
     """
     return F.explode(F.array(costly))
-
-
-def with_value(costly: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(costly)``, computing ``costly`` only once even if ``use`` refers to it in a loop."""
-    return F.get(F.transform(F.array(costly), use), 0)

@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from rillworks.functions.evaluation import with_value
 from rillworks.storage import materialize
 
 # Slices have about this many rows, and more once there would be over ``MAX_CUTS`` of them.
 SLICE_ROWS_SETTING = "spark.rillworks.sliceRows"
 DEFAULT_SLICE_ROWS = 30_000
 MAX_CUTS = 16_383
+SLICE_NO = "_slice_no"
 
 _DRAWS_PER_SLICE = 8
 
@@ -97,80 +97,83 @@ class SlicedOrder:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._order = list(order)
-        self._key_hash = F.xxhash64(F.lit(0), *keys)
-        self._place = F.struct(self._key_hash.alias("key_hash"), *order)
+        key_hash = F.xxhash64(F.lit(0), *keys)
+        self._place = F.struct(key_hash.alias("key_hash"), *order)
         places = rows.select(self._place.alias("place")).select("place.*")
         self._place_type: StructType = places.schema
         self._cuts = _sample_cuts(places)
+        self._is_cut = key_hash.isin(sorted({cut.key_hash for cut in self._cuts}))
 
     def previous(self, value: Column) -> Fold:
         """The nearest non-null ``value`` in the key's earlier rows, as the field ``value``."""
         return max_before(F.when(value.isNotNull(), F.struct(*self._order, value.alias("value"))))
 
-    def slice_no(self) -> Column:
-        """The slice of a row: the number of cuts at or before it, or 0 if its key is not cut."""
-        if not self._cuts:
-            return F.lit(0)
-        as_json = F.lit(json.dumps([cut.asDict() for cut in self._cuts]))
-        cuts = F.from_json(as_json, ArrayType(self._place_type))
-        halving_steps = F.lit([2**bit for bit in reversed(range(len(self._cuts).bit_length()))])
-
-        def binary_search(place: Column) -> Column:
-            def advance(passed: Column, step: Column) -> Column:
-                reached = F.get(cuts, passed + step - 1) <= place
-                return F.when(reached, passed + step).otherwise(passed)
-
-            return F.aggregate(halving_steps, F.lit(0), advance)
-
-        return F.when(self._is_cut(), with_value(self._place, binary_search)).otherwise(0)
-
     def prepared(self, rows: DataFrame) -> DataFrame:
         """Costly ``rows``, stored first if there are cuts, since a ``scan`` then reads them twice."""
         return materialize(rows, "sliced") if self._cuts else rows
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICE_NO``: the number of cuts at or before a row, or 0 if its key is not cut.
+
+        A binary search finds it bit by bit, one projection for each, so that Spark compiles it.
+        """
+        place = F.when(self._is_cut, self._place)
+        searched = rows.withColumns({"_place": place, SLICE_NO: F.lit(0)})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            midpoints = self._literal(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            passed = F.when(F.get(midpoints, SLICE_NO) <= F.col("_place"), 1).otherwise(0)
+            searched = searched.withColumn(SLICE_NO, 2 * F.col(SLICE_NO) + passed)
+        return searched.drop("_place")
+
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold to ``rows``, shuffling them once."""
-        if not self._cuts:
-            return rows.withColumns(
-                {
-                    name: fold.combine(self._within(fold, self._keys), F.lit(None))
-                    for name, fold in folds.items()
-                }
-            )
-        sliced = rows.withColumn("_slice", F.struct(self.slice_no().alias("_no"), *self._keys))
-        inside = {name: self._within(fold, ["_slice"]) for name, fold in folds.items()}
-        whole = {
-            name: fold.combine(F.col(name), F.col("_outside")[name]) for name, fold in folds.items()
-        }
-        # The broadcast side has one row per slice of a cut key: at most 2 * MAX_CUTS rows.
-        return (
-            sliced.withColumns(inside)
-            .join(F.broadcast(self._from_other_slices(sliced, folds)), "_slice", "left")
-            .withColumns(whole)
-            .drop("_slice", "_outside")
+        if self._cuts:
+            group = [SLICE_NO, *self._keys]
+            inside = self._within(self.sliced(rows), [F.xxhash64(*group), *group], folds)
+            # The broadcast side has one row per slice of a cut key: at most 2 * MAX_CUTS rows.
+            others = F.broadcast(self._from_other_slices(rows, folds))
+            scanned = inside.withColumn("_slice", self._slice()).join(others, "_slice", "left")
+            outside = {name: F.col("_outside")[name] for name in folds}
+        else:
+            scanned = self._within(rows, self._keys, folds)
+            outside = dict.fromkeys(folds, F.lit(None))
+        whole = {name: fold.combine(F.col(name), outside[name]) for name, fold in folds.items()}
+        return scanned.withColumns(whole).select(*rows.columns, *folds)
+
+    def _within(
+        self, rows: DataFrame, group: Sequence[str | Column], folds: dict[str, Fold]
+    ) -> DataFrame:
+        window = Window.partitionBy(*group)
+        return rows.withColumns(
+            {
+                name: fold.aggregate(fold.column).over(fold.frame(window, self._order))
+                for name, fold in folds.items()
+            }
         )
 
-    def _is_cut(self) -> Column:
-        return self._key_hash.isin(sorted({cut.key_hash for cut in self._cuts}))
+    def _literal(self, places: Sequence[Row]) -> Column:
+        as_json = json.dumps([place.asDict() for place in places])
+        return F.from_json(F.lit(as_json), ArrayType(self._place_type))
 
-    def _within(self, fold: Fold, group: Sequence[str]) -> Column:
-        return fold.aggregate(fold.column).over(fold.frame(Window.partitionBy(*group), self._order))
+    def _slice(self) -> Column:
+        """A slice's number and key as one value, in which a null key equals itself."""
+        return F.struct(SLICE_NO, *self._keys)
 
-    def _from_other_slices(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
+    def _from_other_slices(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         per_slice = (
-            sliced.where(self._is_cut())
-            .groupBy("_slice")
+            self.sliced(rows.where(self._is_cut))
+            .groupBy(SLICE_NO, *self._keys)
             .agg(*(fold.aggregate(fold.column).alias(name) for name, fold in folds.items()))
         )
-        key = Window.partitionBy(*(F.col("_slice")[name] for name in self._keys))
+        key = Window.partitionBy(*self._keys)
 
         def outside(name: str, fold: Fold) -> Column:
             sides = (_before, _after) if fold.frame is _overall else (fold.frame,)
-            parts = (fold.aggregate(F.col(name)).over(side(key, ["_slice._no"])) for side in sides)
+            parts = (fold.aggregate(F.col(name)).over(side(key, [SLICE_NO])) for side in sides)
             return reduce(fold.combine, parts).alias(name)
 
         others = F.struct(*(outside(name, fold) for name, fold in folds.items()))
-        return per_slice.select("_slice", others.alias("_outside"))
+        return per_slice.select(self._slice().alias("_slice"), others.alias("_outside"))
 
 
 def _sample_cuts(places: DataFrame) -> list[Row]:

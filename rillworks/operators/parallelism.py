@@ -6,10 +6,13 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
+LANES = 64
+
 # The properties by which Spark describes a thread's jobs, pools them and cancels them together.
 _JOB_PROPERTIES = (
     "spark.jobGroup.id",
@@ -25,6 +28,15 @@ def over_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def lane() -> Column:
+    """An extra grouping key that deals the reading tasks over ``LANES`` groups.
+
+    Every task passes on a sketch per group, however few its rows, and with very many tasks those
+    are too much for one task to merge. Each lane merges its share; a last step merges the lanes.
+    """
+    return F.pmod(F.spark_partition_id(), F.lit(LANES)).alias("lane")
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, in the caller's job group, and return their results."""
     context = spark.sparkContext

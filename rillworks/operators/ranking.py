@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], places: int, name: str = "place"
+    rows: DataFrame,
+    keys: Sequence[str | Column],
+    order: Sequence[Column],
+    places: int,
+    name: str = "place",
 ) -> DataFrame:
     """Keep the first ``places`` rows of each group and number them from 1 in the column ``name``.
 
@@ -20,6 +24,12 @@ def top_per_group(
     return rows.withColumn(name, place).where(F.col(name) <= places)
 
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Keep one row per key: the first in ``order``."""
+    # Spark sorts by a leading number much faster than by texts that begin alike.
+    return top_per_group(rows, [F.xxhash64(keys[0]), *keys], order, 1, "_place").drop("_place")
+
+
 def winners(rows: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> DataFrame:
     """Keep one row per key: the greatest in the ``rank`` columns, where null is the smallest."""
-    return top_per_group(rows, keys, [F.desc(name) for name in rank], 1, "_place").drop("_place")
+    return first_per_key(rows, keys, [F.desc(name) for name in rank])

@@ -51,8 +51,7 @@ def convictions_job(feeds: Feeds) -> DataFrame:
 
 def crime_convictions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the recorded CSV files and load them: one row per line that is not blank."""
-    replay = Replay(spark, data_dir)
-    return replay.run(convictions_job, replay.drop_files())
+    return Replay(spark, data_dir).with_dropped_files().run(convictions_job)
 
 
 def loads_per_file(loaded: DataFrame) -> DataFrame:

@@ -40,8 +40,7 @@ def category_totals_job(feeds: Feeds, year: int = REPORT_YEAR) -> DataFrame:
 
 def crime_category_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the recorded CSV files and return the 2016 totals as published after the last batch."""
-    replay = Replay(spark, data_dir)
-    return replay.run(category_totals_job, replay.drop_files())
+    return Replay(spark, data_dir).with_dropped_files().run(category_totals_job)
 
 
 @stream_job("crime_category_totals_by_batch", History(), few_groups=True)
@@ -81,7 +80,11 @@ def city_month_totals(records: DataFrame) -> DataFrame:
 
 
 # A month's count of records only rises, so the row with the greater count is the newer one.
-@stream_job("crime_city_month_totals_stream", Upsert(["city", "year", "month"], rank=["records"]))
+@stream_job(
+    "crime_city_month_totals_stream",
+    Upsert(["city", "year", "month"], rank=["records"]),
+    few_groups=True,
+)
 def city_month_totals_job(feeds: Feeds) -> DataFrame:
     """Maintain convictions per city and month, emitting only the totals that a batch touches."""
     return city_month_totals(feeds.table_stream(CRIME_RECORDS))

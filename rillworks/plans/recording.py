@@ -40,8 +40,7 @@ def take_in_lines(
 
 def crime_drop_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the recorded CSV files, take them in, and return every line with its file and number."""
-    replay = Replay(spark, data_dir)
-    for delivery in replay.drop_files():
-        delivery.arrive()
+    replay = Replay(spark, data_dir).with_dropped_files()
     take_in_lines(spark, replay.settings.drop_folder(), CRIME_DROP_LINES.path_in(replay.work.path))
+    replay.free_input()
     return CRIME_DROP_LINES.read(spark, replay.work.path).drop("dropped_at")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rillworks.functions.text import utf8
 from rillworks.operators.gaps import missing_runs
 from rillworks.operators.lookup import Lookup
-from rillworks.operators.ranking import top_per_group
-from rillworks.sources.tables import READER_OFFSETS, TEXT_MESSAGES, both_topics
+from rillworks.operators.ranking import first_per_key
+from rillworks.sources.tables import READER_OFFSETS, TEXT_MESSAGES, TOPICS, both_topics
 from rillworks.storage import materialize
 from rillworks.streaming.feeds import Feeds
 from rillworks.streaming.jobs import stream_job
@@ -49,7 +49,7 @@ def topic_start_latest(
 def saved_positions(saves: DataFrame) -> DataFrame:
     """Each reader's last saved position per partition; of simultaneous saves, the safer, lower."""
     order = [F.desc("saved_at"), F.asc("next_offset")]
-    latest = top_per_group(saves, ["reader", "partition_no"], order, places=1)
+    latest = first_per_key(saves, ["reader", "partition_no"], order)
     return latest.select("reader", "partition_no", "next_offset")
 
 
@@ -123,12 +123,12 @@ def topic_reader_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return reader_lag(TEXT_MESSAGES.read(spark, data_dir), READER_OFFSETS.read(spark, data_dir))
 
 
-def offset_gaps(records: DataFrame) -> DataFrame:
+def offset_gaps(messages: DataFrame, people: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between the records of each feed and partition."""
-    gaps = missing_runs(records, ["feed", "partition_no"], F.col("offset_no"))
+    gaps = missing_runs(both_topics(messages, people), ["feed", "partition_no"], F.col("offset_no"))
     return gaps.withColumn("missing", F.col("last_missing") - F.col("first_missing") + 1)
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check both topics for lost records by listing the offsets missing from each partition."""
-    return offset_gaps(both_topics(spark, data_dir))
+    return offset_gaps(*(topic.read(spark, data_dir) for topic in TOPICS))

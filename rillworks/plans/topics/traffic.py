@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rillworks.functions.instants import HOUR, MILLISECOND, MINUTE, period_start, utc_date
 from rillworks.functions.numbers import floor_divide
 from rillworks.operators.ordered import SlicedOrder, max_before
-from rillworks.sources.tables import PERSON_MESSAGES, TEXT_MESSAGES, both_topics
+from rillworks.sources.tables import TOPICS, both_topics
 from rillworks.streaming.feeds import Feeds
 from rillworks.streaming.jobs import stream_job
 from rillworks.streaming.replay import Replay
@@ -36,11 +36,13 @@ def hourly_traffic(records: DataFrame) -> DataFrame:
 
 
 @stream_job(
-    "topic_hourly_traffic_stream", Upsert(["topic", "partition_no", "hour_start"], rank=["records"])
+    "topic_hourly_traffic_stream",
+    Upsert(["topic", "partition_no", "hour_start"], rank=["records"]),
+    few_groups=True,
 )
 def traffic_job(feeds: Feeds) -> DataFrame:
     """Watch both topics in one stream and keep a table of their traffic per partition and hour."""
-    return hourly_traffic(feeds.topic(TEXT_MESSAGES, PERSON_MESSAGES))
+    return hourly_traffic(feeds.topic(*TOPICS))
 
 
 def topic_hourly_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,7 @@ def delay_quantiles(records: DataFrame) -> DataFrame:
 @stream_job("topic_delay_quantiles_approx", Replace(), few_groups=True)
 def delay_quantiles_job(feeds: Feeds) -> DataFrame:
     """Monitor how late records reach each topic: median, 95th and 99th percentile per day."""
-    return delay_quantiles(feeds.topic(TEXT_MESSAGES, PERSON_MESSAGES))
+    return delay_quantiles(feeds.topic(*TOPICS))
 
 
 def topic_delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,16 +78,15 @@ def topic_delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def delay_losses(
-    records: DataFrame, delay_minutes: Sequence[int] = CANDIDATE_DELAY_MINUTES
+    messages: DataFrame, people: DataFrame, delay_minutes: Sequence[int] = CANDIDATE_DELAY_MINUTES
 ) -> DataFrame:
     """Per feed and delay: the records more than that behind the newest event that arrived earlier.
 
     Records that arrive at the same instant are taken oldest first, so none makes another late.
     """
     order = ["arrival", "event", "partition_no", "offset_no"]
-    times = records.withColumns(
-        {"arrival": F.unix_micros("arrived_at"), "event": F.unix_micros("timestamp")}
-    ).select("feed", *order)
+    micros = {"arrival": F.unix_micros("arrived_at"), "event": F.unix_micros("timestamp")}
+    times = both_topics(messages, people).withColumns(micros).select("feed", *order)
     clocked = SlicedOrder(times, ["feed"], order).scan(times, newest=max_before(F.col("event")))
     behind = F.col("newest") - F.col("event")
     losses = (
@@ -106,4 +107,4 @@ def delay_losses(
 
 def watermark_delay_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Help choose a watermark: count the records of each topic that several delays would lose."""
-    return delay_losses(both_topics(spark, data_dir))
+    return delay_losses(*(topic.read(spark, data_dir) for topic in TOPICS))

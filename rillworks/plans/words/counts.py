@@ -55,7 +55,8 @@ def word_counts_resume(
     """
     replay = Replay(spark, data_dir)
     before, after = replay.split_at(TEXT_MESSAGES, stop_at)
-    at_stop = replay.run(word_counts_job, [before]).withColumnRenamed("n", "n_at_stop")
+    replay.play(word_counts_job, [before])
+    at_stop = replay.result(word_counts_job).withColumnRenamed("n", "n_at_stop")
     final = replay.run(word_counts_job, [after])
     return final.join(at_stop, "value", "left").select(
         "value", F.coalesce("n_at_stop", F.lit(0)).alias("n_at_stop"), "n"

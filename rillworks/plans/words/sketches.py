@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rillworks.functions.instants import utc_date
 from rillworks.functions.text import utf8, words
+from rillworks.operators.parallelism import lane
 from rillworks.plans.words.counts import occurrences
 from rillworks.sources.tables import TEXT_MESSAGES
 from rillworks.streaming.feeds import Feeds
@@ -19,6 +20,7 @@ REGISTER_BITS = 14
 
 # A word is frequent if it makes up one in this many occurrences.
 FREQUENT_ONE_IN = 1_000
+_COUNTERS = 12 * FREQUENT_ONE_IN
 
 
 def _distinct_sketch(item: Column) -> Column:
@@ -27,13 +29,13 @@ def _distinct_sketch(item: Column) -> Column:
 
 
 def daily_sketches(records: DataFrame) -> DataFrame:
-    """Per UTC date of arrival: the number of records, and sketches of their words and senders."""
+    """Per UTC date of arrival and lane: the records, and sketches of their words and senders."""
     dated = records.withColumn("arrival_date", utc_date(F.col("arrived_at")))
     spread = dated.select(
         "arrival_date", "key", F.posexplode_outer(words(utf8(F.col("value")))).alias("at", "word")
     )
     starts_record = F.coalesce("at", F.lit(0)) == 0
-    return spread.groupBy("arrival_date").agg(
+    return spread.groupBy("arrival_date", lane()).agg(
         F.count_if(starts_record).alias("records"),
         _distinct_sketch(F.col("word")).alias("words"),
         _distinct_sketch(F.when(starts_record, F.col("key"))).alias("senders"),
@@ -42,8 +44,12 @@ def daily_sketches(records: DataFrame) -> DataFrame:
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Read the estimates off the sketches. The running union sees one row per calendar day."""
+    days = sketches.groupBy("arrival_date").agg(
+        F.sum("records").alias("records"),
+        *(F.hll_union_agg(name).alias(name) for name in ("words", "senders")),
+    )
     so_far = F.hll_union_agg("words").over(Window.orderBy("arrival_date"))
-    return sketches.select(
+    return days.select(
         "arrival_date",
         "records",
         F.hll_sketch_estimate("words").alias("words"),
@@ -63,25 +69,31 @@ def distinct_words_daily_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return Replay(spark, data_dir).run(vocabulary_job)
 
 
-def frequent_words(records: DataFrame, one_in: int = FREQUENT_ONE_IN) -> DataFrame:
-    """The words that make up at least one in ``one_in`` occurrences, with estimated counts.
+def word_sketches(records: DataFrame) -> DataFrame:
+    """Per lane: the number of words, and a frequent-items sketch of them."""
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), F.lit(_COUNTERS))
+    lanes = occurrences(records).groupBy(lane())
+    return lanes.agg(sketch.alias("sketch"), F.count("*").alias("words"))
+
 
-    The state is one frequent-items sketch of at least ``12 * one_in`` counters. It never counts too
-    low, so no frequent word is missed. It counts too high by at most 3.5 occurrences per counter's
-    share of the total, which is under a third of the threshold.
+def frequent_words(sketches: DataFrame) -> DataFrame:
+    """Merge the lanes and list the frequent words with their estimated counts.
+
+    The sketch never counts too low, so no frequent word is missed. It counts too high by at most
+    3.5 times one counter's share of all words, which is under a third of the threshold.
     """
-    candidates = F.call_function(
-        "approx_top_k", F.col("value"), F.lit(2 * one_in), F.lit(12 * one_in)
-    )
-    summary = occurrences(records).agg(candidates.alias("top"), F.count("*").alias("total_words"))
-    listed = summary.select(F.inline("top").alias("value", "n"), "total_words")
-    return listed.where(F.col("n") >= F.col("total_words") / one_in)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_COUNTERS))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(2 * FREQUENT_ONE_IN))
+    # Grouping by a constant gives no row for no input, where the merge alone would fail.
+    summary = sketches.groupBy(F.lit(True)).agg(top.alias("top"), F.sum("words").alias("total"))
+    listed = summary.select(F.inline("top").alias("value", "n"), F.col("total").alias("total_words"))
+    return listed.where(F.col("n") >= F.col("total_words") / FREQUENT_ONE_IN)
 
 
-@stream_job("frequent_words_approx", Replace())
-def frequent_words_job(feeds: Feeds, one_in: int = FREQUENT_ONE_IN) -> DataFrame:
+@stream_job("frequent_words_approx", Replace(finish=frequent_words), few_groups=True)
+def frequent_words_job(feeds: Feeds) -> DataFrame:
     """Track the frequent words of the text topic in memory that does not grow with the topic."""
-    return frequent_words(feeds.topic(TEXT_MESSAGES), one_in)
+    return word_sketches(feeds.topic(TEXT_MESSAGES))
 
 
 def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:

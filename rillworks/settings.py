@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
 import re
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, fields
 from typing import Any
 
-from rillworks.sources.tables import Table
+from rillworks.sources.tables import TABLE_NAMES, Table
 
 START_POSITIONS = ("latest", "earliest")
 
@@ -84,7 +85,7 @@ class Settings:
 
     ``tables`` gives single tables a path outside ``folders.tables``. ``patterns`` limits the files
     that are streamed from ``drop`` or from a table to those whose names match. ``jobs`` holds the
-    parameters of each job, and ``spark`` configures a session started by the command line.
+    parameters of each job and report, and ``spark`` configures the command line's session.
     """
 
     folders: Folders
@@ -98,6 +99,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.folders.output.rstrip("/") == self.folders.checkpoints.rstrip("/"):
             raise SettingsError("folders.output and folders.checkpoints must differ")
+        _refuse_unknown(self.tables, set(TABLE_NAMES), "[tables]")
+        _refuse_unknown(self.patterns, {"drop", *TABLE_NAMES}, "[patterns]")
         _refuse_secrets(self.spark)
 
     def drop_folder(self) -> str:
@@ -113,6 +116,14 @@ class Settings:
     def table_path(self, table: Table) -> str:
         return self.tables.get(table.name) or table.path_in(self.tables_folder())
 
+    def parameters(self, name: str, plan: Callable[..., Any]) -> Mapping[str, Any]:
+        """What is set for the job or report ``name``: optional parameters of its ``plan``."""
+        declared = inspect.signature(plan).parameters.values()
+        optional = {each.name for each in declared if each.default is not each.empty}
+        given = self.jobs.get(name, {})
+        _refuse_unknown(given, optional, f"[jobs.{name}]")
+        return given
+
 
 def parse_settings(text: str) -> Settings:
     """Read settings from TOML text. An unknown name is an error, so that typing slips show."""

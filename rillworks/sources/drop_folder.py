@@ -1,7 +1,8 @@
 """The drop folder: headerless CSV files of crime records, read as a stream.
 
 A file is dropped either whole, under its own name, or in pieces as ``pieces_of=KEY/piece=N/*``,
-where KEY comes from ``pieces_folder_key``. Pieces let many tasks write one very large file.
+where KEY is an "x" and the name in hexadecimal, a form that any file system takes. Pieces let many
+tasks write one very large file. Each counts as a file towards the limit of a batch.
 """
 
 from __future__ import annotations
@@ -9,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillworks.functions.numbers import floor_divide
 from rillworks.operators.lookup import Lookup
 from rillworks.sources.tables import CRIME_SCHEMA, file_stream
-from rillworks.storage import materialize
+from rillworks.storage import SUCCESS_MARK_OPTION, materialize
 
-WHOLE_COLUMN = "pieces_of"
-PIECE_COLUMN = "piece"
+LINES_PER_PIECE = 250_000
 
+_WHOLE = "pieces_of"
+_PIECE = "piece"
 _SPLIT = ("file_name", "piece", "path", "start")
 
 _CSV_OPTIONS = {
@@ -41,7 +44,7 @@ def crime_csv_stream(
 def raw_lines(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
     """The lines of the files in ``folder``, each with its split and a ``row_id`` that counts up."""
     path = F.col("_metadata.file_path")
-    piece = F.regexp_extract(path, rf"/{PIECE_COLUMN}=(-?[0-9]+)/", 1).try_cast("long")
+    piece = F.regexp_extract(path, rf"/{_PIECE}=(-?[0-9]+)/", 1).try_cast("long")
     text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
     return text.select(
         dropped_file_name().alias("file_name"),
@@ -75,16 +78,29 @@ def describe_source(source: DataFrame) -> str:
     return f"{source.schema.treeString()}The source is a stream: {source.isStreaming}"
 
 
-def pieces_folder_key(file_name: Column) -> Column:
-    """The value of ``WHOLE_COLUMN`` for a file: its name in a form that any file system takes."""
-    return F.concat(F.lit("x"), F.hex(file_name))
+def write_in_pieces(lines: DataFrame, folder: str, *outer: str) -> None:
+    """Write rows of ``crime_drop_lines`` as their files, in subfolders by the columns ``outer``.
+
+    None of those may be a constant: Spark would then put its own sort in place of that by line.
+    """
+    folders = [*outer, _WHOLE, _PIECE]
+    (
+        lines.withColumn(_WHOLE, F.concat(F.lit("x"), F.hex("file_name")))
+        .withColumn(_PIECE, floor_divide(F.col("line_no"), LINES_PER_PIECE))
+        .repartition(*folders)
+        .sortWithinPartitions(*folders, "line_no")
+        .select(*folders, "csv_line")
+        .write.option(SUCCESS_MARK_OPTION, "false")
+        .partitionBy(*folders)
+        .text(folder)
+    )
 
 
 def dropped_file_name() -> Column:
     """The name of the file that a row of the drop folder came from."""
     path = F.col("_metadata.file_path")
-    in_pieces = rf"/{WHOLE_COLUMN}=x([0-9A-F]*)/"
+    in_pieces = rf"/{_WHOLE}=x([0-9A-F]*)/"
     # Spark reports the name as part of a URI, in which a plus sign stands for itself.
     own_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     name_of_whole = F.unhex(F.regexp_extract(path, in_pieces, 1)).cast("string")
-    return F.when(path.contains(f"/{WHOLE_COLUMN}=x"), name_of_whole).otherwise(own_name)
+    return F.when(path.contains(f"/{_WHOLE}=x"), name_of_whole).otherwise(own_name)

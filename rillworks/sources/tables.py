@@ -57,8 +57,9 @@ class Table:
     ) -> DataFrame:
         """Stream the files at ``path``, present and future, about ``max_bytes`` to a batch."""
         reader = file_stream(spark, self.schema, pattern)
-        if Location(spark, path).is_file():
-            # Spark streams a single file only when it is not looking for partition folders.
+        if Location(spark, path).is_flat():
+            # While it looks for partition folders, Spark cannot stream a single file, and it reads
+            # the files of a batch several times if one has a character such as "[" in its name.
             reader = reader.option("recursiveFileLookup", "true")
         if max_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", max_bytes)
@@ -75,11 +76,12 @@ READER_OFFSETS = Table(
     "reader_offsets", "reader string, partition_no bigint, next_offset bigint, saved_at timestamp"
 )
 
+TOPICS = (TEXT_MESSAGES, PERSON_MESSAGES)
+TABLE_NAMES = [table.name for table in (CRIME_RECORDS, CRIME_DROP_LINES, *TOPICS, READER_OFFSETS)]
 
-def both_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """The recorded text and person topics together, with each table's name as ``feed``."""
-    text, people = (
-        table.read(spark, folder).withColumn("feed", F.lit(table.name))
-        for table in (TEXT_MESSAGES, PERSON_MESSAGES)
+
+def both_topics(messages: DataFrame, people: DataFrame) -> DataFrame:
+    """The records of the text and the person topic together, with their table's name as ``feed``."""
+    return messages.withColumn("feed", F.lit(TEXT_MESSAGES.name)).unionByName(
+        people.withColumn("feed", F.lit(PERSON_MESSAGES.name))
     )
-    return text.unionByName(people)

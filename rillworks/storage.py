@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# The file with which Spark marks a finished write, and the option that turns it on or off.
+SUCCESS_MARK = "_SUCCESS"
+SUCCESS_MARK_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class Location:
     """A file or folder on any file system that the session can reach. It cannot be removed."""
@@ -44,18 +48,20 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
-    def is_file(self) -> bool:
-        return self._file_system.isFile(self._hadoop_path)
+    def _summary(self):
+        return self._file_system.getContentSummary(self._hadoop_path)
 
     def size(self) -> int:
         """The bytes stored at or below this path."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+        return self._summary().getLength()
 
     def file_count(self) -> int:
         """The number of files at or below this path; 0 if it does not exist."""
-        if not self.exists():
-            return 0
-        return self._file_system.getContentSummary(self._hadoop_path).getFileCount()
+        return self._summary().getFileCount() if self.exists() else 0
+
+    def is_flat(self) -> bool:
+        """Whether this is a file, or a folder that has files and no subfolders."""
+        return self.file_count() > 0 and self._summary().getDirectoryCount() <= 1
 
     def names(self) -> list[str]:
         """The sorted names of the entries of this folder; none if it does not exist."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import logging
 import threading
 import time
@@ -82,7 +81,7 @@ class StreamJob:
         """Start or resume the job: until it is stopped, or until the present input is used up."""
         output, checkpoint = self.output(spark, settings), self.checkpoint(spark, settings)
         feeds = Feeds(spark, settings, checkpoint)
-        parameters = self._parameters(settings)
+        parameters = settings.parameters(self.name, self.plan)
         _claim_folders(output, checkpoint, feeds.is_restart)
 
         stream = self.plan(feeds, **parameters)
@@ -99,13 +98,6 @@ class StreamJob:
     def _folder_name(self) -> str:
         return f"{self.name}.console" if isinstance(self.sink, Console) else self.name
 
-    def _parameters(self, settings: Settings) -> Mapping[str, Any]:
-        parameters = settings.jobs.get(self.name, {})
-        _, *known = inspect.signature(self.plan).parameters
-        if unknown := sorted(set(parameters) - set(known)):
-            raise SettingsError(f"{self.name} has no parameter {', '.join(unknown)}")
-        return parameters
-
 
 def stream_job(name: str, sink: Sink, **details: Any) -> Callable[[Callable], StreamJob]:
     """Declare the decorated function as the plan of a ``StreamJob``."""

@@ -12,7 +12,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
-from typing import Any
+from typing import Any, Self
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,13 +23,11 @@ from rillworks.functions.numbers import floor_divide
 from rillworks.operators.lookup import Lookup
 from rillworks.operators.ordered import SlicedOrder, sum_before
 from rillworks.settings import Folders, Settings, Topics
-from rillworks.sources.drop_folder import PIECE_COLUMN, WHOLE_COLUMN, pieces_folder_key
+from rillworks.sources.drop_folder import write_in_pieces
 from rillworks.sources.tables import CRIME_DROP_LINES, Table
 from rillworks.storage import Location, scratch_folder, store
 from rillworks.streaming.jobs import RunningJob, StreamJob, wait_for
 
-LINES_PER_PIECE = 250_000
-
 # A long backlog of files is worked off in this many batches, if the result allows it. At two files
 # a batch, it would leave a cluster idle.
 BACKLOG_BATCHES = 16
@@ -37,7 +35,7 @@ BACKLOG_BATCHES = 16
 _DELIVERY = "delivery"
 
 # File systems on which all files of a moved folder appear at once.
-_ATOMIC_MOVES = ("file", "hdfs", "viewfs")
+ATOMIC_MOVES = ("file", "hdfs", "viewfs")
 
 
 @dataclass(frozen=True)
@@ -70,16 +68,24 @@ class Replay:
         self.spark = spark
         self.data_dir = data_dir
         self.work = scratch_folder(spark, "replay")
-        output, checkpoints, drop = (self.work / name for name in ("output", "checkpoints", "drop"))
-        self.settings = Settings(
-            Folders(output.path, checkpoints.path, drop.path, data_dir), Topics(start=start)
-        )
+        self._input = self.work / "input"
+        own = (self.work / "output", self.work / "checkpoints", self._input / "drop")
+        folders = Folders(*(folder.path for folder in own), tables=data_dir)
+        self.settings = Settings(folders, Topics(start=start))
 
     def run(self, job: StreamJob, deliveries: Sequence[Delivery] = (), **params: Any) -> DataFrame:
-        """``play`` the job and return its result."""
+        """End the replay: ``play`` the job, free the staged input, and return the result."""
         self.play(job, deliveries, **params)
+        self.free_input()
+        return self.result(job)
+
+    def result(self, job: StreamJob) -> DataFrame:
         return job.result(self.spark, self.settings)
 
+    def free_input(self) -> None:
+        """Remove the copies of tables and the CSV files that this replay has written."""
+        self._input.remove()
+
     def run_with_stop(self, job: StreamJob, deliveries: Sequence[Delivery]) -> DataFrame:
         """Like ``run``, but stop after the first delivery and resume from the checkpoint."""
         self.play(job, deliveries[:1])
@@ -99,9 +105,8 @@ class Replay:
             return run(job, self.in_parts(table, batches))
         self._limit_batches(max_bytes=math.ceil(source.size() / batches))
         if with_stop:
-            for file in table.read(self.spark, self.data_dir).select("_metadata.file_name").take(1):
-                only_that_file = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file.file_name))
-                self._drain(job, replace(self.settings, patterns={table.name: only_that_file}))
+            first_file = _first_file_pattern(table.read(self.spark, self.data_dir))
+            self._drain(job, replace(self.settings, patterns={table.name: first_file}))
         return self.run(job)
 
     def play(
@@ -109,7 +114,7 @@ class Replay:
     ) -> list[RunningJob]:
         """Start or resume ``job``, process each delivery before the next arrives, and stop."""
         settings = replace(self.settings, jobs={job.name: params})
-        if len(deliveries) > 1 and self.work.scheme in _ATOMIC_MOVES:
+        if len(deliveries) > 1 and self.work.scheme in ATOMIC_MOVES:
             with job.start(self.spark, settings) as running:
                 for delivery in deliveries:
                     delivery.arrive()
@@ -140,10 +145,11 @@ class Replay:
         """Deal all rows over ``parts`` deliveries, for jobs that must cope with any order."""
         return self._stage_table(table, F.pmod(F.xxhash64("*"), F.lit(parts)), count=parts)
 
-    def drop_files(self) -> list[Delivery]:
-        """The recorded CSV files, all landing in the drop folder at once."""
-        lines = self._lines().withColumn(_DELIVERY, F.lit(0))
-        return self._stage_files(lines, BACKLOG_BATCHES, count=1)
+    def with_dropped_files(self) -> Self:
+        """Let all recorded CSV files land in the drop folder at once."""
+        write_in_pieces(self._lines(), self.settings.drop_folder())
+        self._allow_files(math.ceil((self._input / "drop").file_count() / BACKLOG_BATCHES))
+        return self
 
     def drop_files_split_at(self, instant: datetime) -> list[Delivery]:
         """Two deliveries: the files that landed before ``instant``, and the others."""
@@ -167,6 +173,9 @@ class Replay:
     def _limit_batches(self, **limits: int) -> None:
         self.settings = replace(self.settings, batches=replace(self.settings.batches, **limits))
 
+    def _allow_files(self, per_batch: int) -> None:
+        self._limit_batches(max_files=max(self.settings.batches.max_files, per_batch))
+
     def _lines(self) -> DataFrame:
         return CRIME_DROP_LINES.read(self.spark, self.data_dir)
 
@@ -178,7 +187,7 @@ class Replay:
         return deliveries.join(self._lines(), spread_by=["line_no"])
 
     def _stage_table(self, table: Table, delivery: Column, count: int = 0) -> list[Delivery]:
-        staged, inbox = self.work / "staged" / table.name, self.work / "inbox" / table.name
+        staged, inbox = self._input / "staged" / table.name, self._input / table.name
         rows = table.read(self.spark, self.data_dir).withColumn(_DELIVERY, delivery)
         rows.write.partitionBy(_DELIVERY).parquet(staged.path)
         tables = {**self.settings.tables, table.name: (inbox / "*").path}
@@ -186,27 +195,21 @@ class Replay:
         return _deliveries(staged, inbox, count)
 
     def _stage_files(self, lines: DataFrame, batches: int, count: int = 0) -> list[Delivery]:
-        """Write one CSV file per file name, and let each delivery take at most so many ``batches``.
-
-        A very long file is written in pieces, by many tasks. Spark counts each piece as a file.
-        """
-        staged = self.work / "staged" / "drop"
-        folders = [_DELIVERY, WHOLE_COLUMN, PIECE_COLUMN]
-        (
-            lines.withColumn(WHOLE_COLUMN, pieces_folder_key(F.col("file_name")))
-            .withColumn(PIECE_COLUMN, floor_divide(F.col("line_no"), LINES_PER_PIECE))
-            .repartition(*folders)
-            .sortWithinPartitions(*folders, "line_no")
-            .select(*folders, "csv_line")
-            .write.partitionBy(*folders)
-            .text(staged.path)
-        )
-        deliveries = _deliveries(staged, self.work / "drop", count)
-        needed = math.ceil(max(delivery.staged.file_count() for delivery in deliveries) / batches)
-        self._limit_batches(max_files=max(self.settings.batches.max_files, needed))
+        """Write the CSV files of each delivery, and let none take more than so many ``batches``."""
+        staged = self._input / "staged" / "drop"
+        write_in_pieces(lines, staged.path, _DELIVERY)
+        deliveries = _deliveries(staged, self._input / "drop", count)
+        most_files = max(delivery.staged.file_count() for delivery in deliveries)
+        self._allow_files(math.ceil(most_files / batches))
         return deliveries
 
 
+def _first_file_pattern(table: DataFrame) -> str:
+    """A glob pattern for the name of the first file that has rows, or for all if none has."""
+    first = table.select("_metadata.file_name").first()
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(first.file_name)) if first else "*"
+
+
 def _deliveries(staged: Location, inbox: Location, count: int) -> list[Delivery]:
     """The deliveries numbered below ``count`` or, without a count, those that have rows."""
     inbox.make_folder()

@@ -16,15 +16,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from rillworks.storage import Location, OwnedLocation
+from rillworks.storage import SUCCESS_MARK, SUCCESS_MARK_OPTION, Location, OwnedLocation
 
 BEFORE_FIRST_BATCH = -1
 SMALL_VERSION_BYTES = 256 * 2**10
 WRITES_BEFORE_REMOVAL = 3
 
 _FOLDER_NAME = re.compile(r"batches_(-?\d+)_to_(-?\d+)-[0-9a-f]+")
-_COMPLETE_MARK = "_SUCCESS"
-_MARK_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class NoOutputYet(LookupError):
@@ -59,7 +57,7 @@ class VersionedTable:
         chain: list[Version] = []
         for version in sorted(self._stored(), key=lambda found: (-found.last, found.first)):
             fits = before is None or version.last < before
-            if fits and (version.folder / _COMPLETE_MARK).exists():
+            if fits and (version.folder / SUCCESS_MARK).exists():
                 chain.append(version)
                 before = version.first
         return chain[::-1]
@@ -73,7 +71,7 @@ class VersionedTable:
         first = replacing[0].first if replacing else batch_no
         kept = [version for version in self.versions(before=batch_no) if version.last < first]
         folder = self._root.new_folder(f"batches_{first}_to_{batch_no}")
-        rows.write.option(_MARK_OPTION, "true").parquet(folder.path)
+        rows.write.option(SUCCESS_MARK_OPTION, "true").parquet(folder.path)
         self._written = [*kept, Version(first, batch_no, folder)]
         self._retire(replacing)
 

@@ -121,6 +121,10 @@ _FILE_NAMES = ["a.csv", "B.csv", "_hidden", ".dot", "in/sub:dir", "ü %41+[x]*.c
 _ODD_LINES = ["", " \t ", ",,,,,,", ",".join(CRIME_FIELDS), "a;b;c", "#note,x", '"",""', "x\\,y"]
 
 
+def _shuffled(rows: list[tuple]) -> list[tuple]:
+    return random.Random(0).sample(rows, len(rows))
+
+
 def _crime_record(chance: random.Random) -> tuple:
     return (
         chance.choice(["hot"] * 7 + [f"Z{no}" for no in range(13)] + ["z1", None]),
@@ -152,7 +156,7 @@ def _drop_lines(chance: random.Random) -> list[tuple]:
         step = 900_001 if name == "renumbered.csv" else 1
         for no, line in enumerate(lines):
             rows.append((name, 1 + no * step, at(landed + (no % 7 == 3)), line))
-    return rows
+    return _shuffled(rows)
 
 
 def _topic(chance: random.Random, topic: str, values: list) -> list[tuple]:
@@ -172,7 +176,7 @@ def _topic(chance: random.Random, topic: str, values: list) -> list[tuple]:
         if chance.random() < 0.2:
             key, value, timestamp = b"hot", values[0], at(2)
         rows.append(record(value, offsets[partition], key, timestamp, arrived_at, partition, topic))
-    return rows
+    return _shuffled(rows)
 
 
 def awkward_tables(folder: Path, seed: int = 0) -> str:

@@ -73,6 +73,19 @@ def test_a_restart_loads_only_new_files_however_old_they_look(spark, settings):
     assert sorted(rows_of(loads)) == [("first 100%+.csv", 1, 1, 4), ("same content.csv", 2, 1, 4)]
 
 
+def test_files_with_brackets_in_their_names_are_loaded_once(spark, settings):
+    for no, name in enumerate(["export[1].csv", "export1.csv", "{a,b}*.csv", "export[2].csv"]):
+        drop(settings, name, figure("Taking", 10**no), days=no)
+    assert rows_of(drain(spark, settings, totals.category_totals_job)) == [("Taking", 1111.0)]
+
+
+def test_files_that_do_not_match_the_pattern_are_left_alone(spark, settings):
+    drop(settings, "done.csv", figure("Taking", 4))
+    drop(settings, "uploading.csv.part", figure("Taking", 5))
+    only_csv = replace(settings, patterns={"drop": "*.csv"})
+    assert rows_of(drain(spark, only_csv, totals.category_totals_job)) == [("Taking", 4.0)]
+
+
 def test_a_user_selects_by_sql_under_a_view_name_of_their_choice(spark, tmp_path):
     history = [("Z1", city, "Taking", "Carts", "1", "2015", "5") for city in ("Aton", "Beck")]
     folder = write_tables(tmp_path, crime_records=history)

@@ -1,5 +1,6 @@
 """Settings, credentials, the command line, the console and the guards around a job's folders."""
 
+import inspect
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -15,7 +16,7 @@ from rillworks.plans.operations import console_batch_view
 from rillworks.plans.topics.text import text_job
 from rillworks.plans.words.counts import word_counts_job
 from rillworks.settings import SettingsError, parse_credentials, parse_settings
-from rillworks.sources.tables import PERSON_MESSAGES, TEXT_MESSAGES
+from rillworks.sources.tables import CRIME_RECORDS, PERSON_MESSAGES, TEXT_MESSAGES
 from rillworks.storage import scratch_root
 from tests.comparison import rows_of
 from tests.running import deliver, drain
@@ -29,7 +30,7 @@ def test_the_example_settings_are_valid():
     settings = parse_settings((Path(__file__).parents[1] / "settings.example.toml").read_text())
     assert settings.drop_folder().startswith("s3a://")
     assert settings.table_path(TEXT_MESSAGES).endswith("/text_topic_recording")
-    assert set(settings.jobs) <= set(JOBS)
+    assert set(settings.jobs) <= {*JOBS, *REPORTS}
 
 
 @pytest.mark.parametrize(
@@ -40,6 +41,7 @@ def test_the_example_settings_are_valid():
         ('[folders]\noutput = "out"\ncheckpoints = "out/"', "must differ"),
         (FOLDERS + 'dorp = "x"', "unknown entries"),
         (FOLDERS + '[topics]\nstart = "middle"', "topics.start"),
+        (FOLDERS + '[tables]\ntexts = "x"', "unknown entries"),
         (FOLDERS + "[batches]\nmax_files = 0", "positive"),
         # The key is made up for this test.
         (FOLDERS + '[spark]\n"spark.hadoop.fs.s3a.secret.key" = "made-up"', "do not belong"),
@@ -125,6 +127,24 @@ def test_the_command_line_lists_runs_watches_shows_and_reports(spark, settings,
     assert rows_of(spark.read.parquet(str(tmp_path / "gaps"))) == [("text_messages", 0, 1, 4, 4)]
 
 
+def test_a_report_takes_its_table_and_parameters_from_the_settings(spark, settings, tmp_path):
+    report = REPORTS["crime_top_areas"]
+    settings = replace(
+        settings,
+        tables={CRIME_RECORDS.name: str(tmp_path / "elsewhere")},
+        jobs={report.name: {"year": 2015, "places": 1}},
+    )
+    figures = [("Z1", "3", "2015"), ("Z2", "5", "2015"), ("Z1", "9", "2016")]
+    rows = [(area, "Aton", "Taking", "Carts", value, year, "5") for area, value, year in figures]
+    deliver(settings, CRIME_RECORDS, rows)
+    assert rows_of(report.compute(spark, settings)) == [("Taking", 1, "Z2", 5.0)]
+
+
+@pytest.mark.parametrize("report", REPORTS.values(), ids=REPORTS)
+def test_a_report_names_the_tables_that_its_plan_takes(report):
+    inspect.signature(report.plan).bind(*report.tables)
+
+
 def test_each_core_job_has_its_console_view(spark, recorded_dir, capsys):
     screens = console_batch_view(spark, recorded_dir).collect()
     printed = capsys.readouterr().out

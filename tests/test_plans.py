@@ -15,16 +15,16 @@ from rillworks.streaming.replay import Replay
 from tests.running import physical_plan
 
 
-def last_batch_plan(replay, name, capsys, deliveries=()):
-    (run,) = replay.play(JOBS[name], deliveries)
+def last_batch_plan(replay, name, capsys):
+    (run,) = replay.play(JOBS[name])
     capsys.readouterr()
     run.query.explain()
     return capsys.readouterr().out
 
 
 def test_the_year_filter_and_three_columns_reach_the_csv_scan(spark, awkward_dir, capsys):
-    replay = Replay(spark, awkward_dir)
-    plan = last_batch_plan(replay, "crime_category_totals_stream", capsys, replay.drop_files())
+    replay = Replay(spark, awkward_dir).with_dropped_files()
+    plan = last_batch_plan(replay, "crime_category_totals_stream", capsys)
     assert "EqualTo(year,2016)" in plan
     assert "ReadSchema: struct<major_category:string,value:string,year:string>" in plan
 
@@ -52,6 +52,12 @@ def test_a_value_is_parsed_once_however_many_fields_are_tested(spark, awkward_di
     assert physical_plan(figures).count("regexp_extract_all") == 1
 
 
+def test_the_line_parser_stays_small_enough_for_the_jvm_to_compile(spark, awkward_dir, capsys):
+    monthly_figures(parse_lines(CRIME_DROP_LINES.read(spark, awkward_dir))).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) <= 8_000
+
+
 def test_all_windows_of_the_change_history_share_one_shuffle(spark, awkward_dir):
     history = change_history(PERSON_MESSAGES.read(spark, awkward_dir))
     assert physical_plan(history).count("Exchange") == 1
