@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rillworks.plans import recording
 from rillworks.plans.crime import clusters, convictions, forecast, history, reports, totals
 from rillworks.plans.crime import quality as crime_quality
+from rillworks.plans.crime import repair as crime_repair
 from rillworks.plans.people import lateness, linking, messages, profiles, records
 from rillworks.plans.people import quality as person_quality
-from rillworks.plans.topics import positions, sessions, text, traffic
+from rillworks.plans.people import repair as person_repair
+from rillworks.plans.topics import positions, senders, sessions, text, traffic
 from rillworks.plans.words import counts, sketches, themes, windows
 from rillworks.settings import Settings, SettingsError
 from rillworks.sources.tables import (
@@ -30,7 +32,7 @@ from rillworks.streaming.jobs import StreamJob, wait_for
 
 @dataclass(frozen=True)
 class Report:
-    """A batch result: ``plan`` applied to the stored ``tables`` and the parameters in the settings."""
+    """A batch result: ``plan`` applied to stored ``tables`` and the configured parameters."""
 
     name: str
     plan: Callable[..., DataFrame]
@@ -55,6 +57,7 @@ JOBS: dict[str, StreamJob] = {
         history.city_lookup_job,
         history.record_high_job,
         crime_quality.validation_job,
+        crime_repair.repair_job,
         text.text_job,
         text.archive_job,
         text.retry_filter_job,
@@ -62,8 +65,10 @@ JOBS: dict[str, StreamJob] = {
         positions.takeover_job,
         traffic.traffic_job,
         traffic.delay_quantiles_job,
+        senders.clock_faults_job,
         sessions.sessions_job,
         sessions.closed_sessions_job,
+        recording.intake_job,
         recording.text_recording_job,
         recording.person_recording_job,
         counts.word_counts_job,
@@ -78,6 +83,7 @@ JOBS: dict[str, StreamJob] = {
         records.person_job,
         records.birth_year_job,
         person_quality.validation_job,
+        person_repair.repair_job,
         lateness.daily_counts_job,
         lateness.late_filter_job,
         profiles.profiles_job,
@@ -102,6 +108,7 @@ REPORTS: dict[str, Report] = {
         Report("crime_area_clusters", clusters.area_types, [CRIME_RECORDS]),
         Report("topic_reader_lag", positions.reader_lag, [TEXT_MESSAGES, READER_OFFSETS]),
         Report("topic_offset_gaps", positions.offset_gaps, TOPICS),
+        Report("topic_partition_balance", senders.partition_balance, TOPICS),
         Report("watermark_delay_losses", traffic.delay_losses, TOPICS),
         Report("person_field_census", person_quality.field_census, [PERSON_MESSAGES]),
         Report("person_change_history", profiles.change_history, [PERSON_MESSAGES]),

@@ -6,14 +6,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from rillworks.catalog import JOBS, REPORTS, check_names, run_jobs
-from rillworks.plans.recording import take_in_lines
 from rillworks.settings import Settings, SettingsError, parse_credentials, parse_settings
-from rillworks.sources.tables import CRIME_DROP_LINES
+from rillworks.storage import scratch_folder
 from rillworks.streaming.tuning import SESSION_DEFAULTS
 from rillworks.streaming.versions import NoOutputYet
 
@@ -45,9 +46,10 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command("run", _run, started)
-    command("watch", _watch, started, printed)
+    command("watch", _watch, started, printed).add_argument(
+        "--afresh", action="store_true", help="neither use nor save the progress of watching"
+    )
     command("show", _show, configured, printed).add_argument("job", choices=JOBS, metavar="JOB")
-    command("intake", _intake, configured)
     report = command("report", _report, configured, printed)
     report.add_argument("report", choices=REPORTS, metavar="REPORT")
     report.add_argument("--output", help="a new folder to write Parquet to, instead of printing")
@@ -70,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         conf = {**SESSION_DEFAULTS, **settings.spark, **credentials}
         spark = builder.config(map=conf).getOrCreate()
         args.action(spark, settings, args)
-    except (SettingsError, NoOutputYet, FileNotFoundError) as error:
+    except (SettingsError, NoOutputYet, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"rillworks: {error}\n")
 
 
@@ -88,6 +90,10 @@ def _run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> N
 
 def _watch(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """print the batches of jobs instead of storing them"""
+    if args.afresh:
+        work = scratch_folder(spark, "watch")
+        unsaved = {name: (work / name).path for name in ("output", "checkpoints")}
+        settings = replace(settings, folders=replace(settings.folders, **unsaved))
     watched = [JOBS[name].watched(args.rows, args.truncate) for name in args.jobs]
     run_jobs(spark, settings, watched, args.until_drained)
 
@@ -97,12 +103,6 @@ def _show(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
     JOBS[args.job].result(spark, settings).show(args.rows or 20, bool(args.truncate))
 
 
-def _intake(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
-    """add the lines of newly dropped files to the table crime_drop_lines"""
-    table_path = settings.table_path(CRIME_DROP_LINES)
-    take_in_lines(spark, settings.drop_folder(), table_path, settings.patterns.get("drop"))
-
-
 def _report(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """compute a report over the stored tables"""
     result = REPORTS[args.report].compute(spark, settings)

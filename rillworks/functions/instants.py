@@ -29,6 +29,11 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(floor_divide(F.unix_micros(instant), DAY).cast("int"))
 
 
+def milliseconds_between(start: Column, end: Column) -> Column:
+    """The time from one instant to another, rounded down; negative if ``end`` comes first."""
+    return floor_divide(F.unix_micros(end) - F.unix_micros(start), MILLISECOND)
+
+
 def offset_instant(text: Column) -> Column:
     """Read text in ``OFFSET_INSTANT_FORMAT``; anything else, or an impossible date, is null.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,13 @@ def is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t")) == ""
 
 
+def rewritten(text: Column, rules: Iterable[tuple[str, str]]) -> Column:
+    """Apply pairs of a regular expression and its replacement, one after the other."""
+    for pattern, replacement in rules:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
+
+
 def csv_fields(line: Column) -> Column:
     """Cut a CSV line at the commas outside double quotes, and remove the quotes around fields.
 

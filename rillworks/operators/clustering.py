@@ -24,7 +24,7 @@ _SAME_POINT = 1e-24
 def with_clusters(rows: DataFrame, point: str, clusters: int) -> DataFrame:
     """Add ``cluster`` and the squared ``distance`` of the array ``point`` to that cluster's mean.
 
-    ``rows`` is read several times. There are fewer clusters only if there are fewer distinct points.
+    ``rows`` is read several times. Only too few distinct points lead to fewer clusters.
     """
     if rows.isEmpty():
         return rows.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
@@ -50,7 +50,7 @@ def _best_start(rows: DataFrame, point: str, clusters: int) -> list[np.ndarray]:
 def _settle(
     rows: DataFrame, point: str, centres: list[np.ndarray], clusters: int
 ) -> list[np.ndarray]:
-    """Move centres to their means until they stay, restarting a missing one at the farthest point."""
+    """Move centres to their means until they stay, with a missing one put at the farthest point."""
     for _ in range(MAX_PASSES):
         groups = _assign(rows, point, centres).groupBy("cluster")
         found = groups.agg(

@@ -109,7 +109,7 @@ class SlicedOrder:
         return max_before(F.when(value.isNotNull(), F.struct(*self._order, value.alias("value"))))
 
     def prepared(self, rows: DataFrame) -> DataFrame:
-        """Costly ``rows``, stored first if there are cuts, since a ``scan`` then reads them twice."""
+        """Costly ``rows``, stored first if there are cuts, as a ``scan`` then reads them twice."""
         return materialize(rows, "sliced") if self._cuts else rows
 
     def sliced(self, rows: DataFrame) -> DataFrame:

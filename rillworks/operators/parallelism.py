@@ -38,7 +38,7 @@ def lane() -> Column:
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run independent Spark actions at once, in the caller's job group, and return their results."""
+    """The results of independent Spark actions, run at once in the caller's job group."""
     context = spark.sparkContext
     properties = {name: context.getLocalProperty(name) for name in _JOB_PROPERTIES}
 

@@ -39,7 +39,7 @@ def area_profiles(records: DataFrame) -> DataFrame:
 
 
 def area_types(records: DataFrame, types: int = AREA_TYPES) -> DataFrame:
-    """Each area's ``cluster``, and the squared ``distance`` of its profile to the cluster's mean."""
+    """Each area's ``cluster``, and the squared ``distance`` of its profile to that one's mean."""
     profiles = materialize(area_profiles(records), "area-profiles")
     return with_clusters(profiles, "profile", types).drop("profile")
 

@@ -12,6 +12,9 @@ from rillworks.functions.numbers import is_finite_number, is_month, is_year
 from rillworks.functions.text import csv_fields, csv_value, is_blank
 from rillworks.sources.tables import CRIME_FIELDS
 
+# The columns that identify a dropped line.
+LINE = ("file_name", "line_no")
+
 # The columns that identify a series of monthly figures: one kind of offence in one area.
 SERIES = ("city_code", "major_category", "minor_category")
 REPORT_YEAR = 2016
@@ -45,7 +48,8 @@ def dated(records: DataFrame) -> DataFrame:
 def numbered(records: DataFrame) -> DataFrame:
     """The records whose value is a number, with that number as ``convictions``."""
     value = F.col("value")
-    return records.where(is_finite_number(value)).withColumn("convictions", value.try_cast("double"))
+    readable = records.where(is_finite_number(value))
+    return readable.withColumn("convictions", value.try_cast("double"))
 
 
 def monthly_figures(records: DataFrame) -> DataFrame:

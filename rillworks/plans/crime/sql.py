@@ -75,7 +75,8 @@ FROM restated FULL JOIN earlier USING ({_SERIES}, y, m)"""
 RESTATED_TOTALS_SQL = f"""
 WITH {_DROPPED}, stated AS (
     SELECT *, row_number() OVER (
-        PARTITION BY {_SERIES}, m ORDER BY dropped_at DESC, file_name DESC, line_no DESC) = 1 AS wins
+        PARTITION BY {_SERIES}, m ORDER BY dropped_at DESC, file_name DESC, line_no DESC
+    ) = 1 AS wins
     FROM dropped WHERE {_IS_FIGURE} AND y = 2016)
 SELECT major_category, count(*) FILTER (wins) AS figures, count(*) AS statements,
        sum(number) AS delivered, sum(number) FILTER (wins) AS restated,
@@ -113,6 +114,22 @@ SELECT file_name, line_no, status, if(status = 'ok', y, NULL) AS year,
        if(status = 'ok', m, NULL) AS month, if(status = 'ok', number, NULL) AS convictions
 FROM checked"""
 
+REPAIRED_LINES_SQL = rf"""
+WITH {_DROPPED}, held AS (
+    SELECT file_name, line_no, status AS reason,
+           if(csv_line SIMILAR TO '([^;"]+;){{6}}[^;"]+', string_split(csv_line, ';'), f) AS g
+    FROM dropped JOIN ({LINE_STATUSES_SQL}) USING (file_name, line_no) WHERE status <> 'ok'
+), mended AS (
+    SELECT *, g[1] AS city_code, g[2] AS city, g[3] AS major_category, g[4] AS minor_category,
+           if(g[5] SIMILAR TO '[1-9]\d?\d?,\d\d\d(\.\d+)?', replace(g[5], ',', ''), g[5]) AS value,
+           if(g[6] SIMILAR TO '[0-2]\d', '20' || g[6], regexp_replace(trim(g[6], ' '), '\.0$', ''))
+               AS year,
+           g[7] AS month
+    FROM held WHERE list_count(g[:7]) = 7)
+SELECT file_name, line_no, reason, city_code, city, major_category, minor_category,
+       y AS year, m AS month, number AS convictions
+FROM (SELECT *, {_NUMBERS} FROM mended) WHERE {_IS_FIGURE}"""
+
 FILE_AUDIT_SQL = rf"""
 WITH {_FILES}, lines AS (
     SELECT *, regexp_full_match(csv_line, '[ \t]*') AS blank,

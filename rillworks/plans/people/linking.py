@@ -34,7 +34,8 @@ def linked_senders(records: DataFrame, relays: Sequence[str] = SHARED_RELAYS) ->
     # A sender's root is never after the sender itself, and senders without links have none.
     candidates = claims.select("sender", F.col("sender").alias("root")).unionByName(roots)
     members = candidates.groupBy("sender").agg(F.min("root").alias("group_sender"))
-    groups = SlicedOrder(roots.withColumnRenamed("root", "group_sender"), ["group_sender"], ["sender"])
+    linked = roots.withColumnRenamed("root", "group_sender")
+    groups = SlicedOrder(linked, ["group_sender"], ["sender"])
     return groups.scan(members, group_size=sum_overall(F.lit(1)))
 
 

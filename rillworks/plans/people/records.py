@@ -44,7 +44,7 @@ def with_sender(records: DataFrame) -> DataFrame:
 
 
 def person_updates(records: DataFrame) -> DataFrame:
-    """The records that say something about a sender: a readable field, or that it is ``deleted``."""
+    """The records that tell of a sender: a readable field, or that it is ``deleted``."""
     parsed = with_person(with_sender(records)).withColumn("deleted", F.col("value").isNull())
     has_name = F.coalesce("firstName", "lastName").isNotNull()
     return parsed.where(F.col("deleted") | has_name | F.col("birthDate").isNotNull())

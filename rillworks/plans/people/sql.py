@@ -57,6 +57,22 @@ SELECT partition_no, offset_no,
        {_FIELDS}
 FROM people"""
 
+REPAIRED_RECORDS_SQL = rf"""
+WITH {_PEOPLE}, held AS (
+    SELECT partition_no, offset_no, status AS reason, texts,
+           list_transform(names, lambda name: lower(replace(name, '_', ''))) AS names
+    FROM people JOIN ({RECORD_STATUSES_SQL}) USING (partition_no, offset_no) WHERE status <> 'ok'
+), renamed AS (
+    SELECT *, {_last_field("firstname")} AS firstName, {_last_field("lastname")} AS lastName,
+           {_last_field("birthdate")} AS born,
+           try_cast(if(len(born) = 10, born || 'T00:00:00Z', born) AS TIMESTAMPTZ) AS instant
+    FROM held)
+SELECT partition_no, offset_no, reason, firstName, lastName,
+       make_timestamp(epoch_us(instant)) AS birthDate
+FROM renamed
+WHERE trim(firstName, ' ') <> '' AND trim(lastName, ' ') <> '' AND instant IS NOT NULL
+  AND born SIMILAR TO '\d{{4}}-\d\d-\d\d(T\d\d:\d\d:\d\d(\.\d{{3}})?(Z|[+-]\d\d:?\d\d))?'"""
+
 FIELD_CENSUS_SQL = f"""
 WITH {_PEOPLE}, listed AS (
     SELECT arrival_at, names, types, unnest(list_distinct(names)) AS field_name FROM entries

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillworks.operators.lookup import Lookup
-from rillworks.sources.drop_folder import numbered_lines, raw_lines
+from rillworks.sources.drop_folder import numbered_lines
 from rillworks.sources.tables import CRIME_DROP_LINES, PERSON_MESSAGES, TEXT_MESSAGES
-from rillworks.storage import Location
 from rillworks.streaming.feeds import Feeds
 from rillworks.streaming.jobs import stream_job
 from rillworks.streaming.replay import Replay
-from rillworks.streaming.sinks import Append
+from rillworks.streaming.sinks import Append, AppendAfter
 
 
 @stream_job("text_topic_recording", Append())
@@ -26,21 +24,12 @@ def person_recording_job(feeds: Feeds) -> DataFrame:
     return feeds.topic(PERSON_MESSAGES)
 
 
-def take_in_lines(
-    spark: SparkSession, drop_folder: str, table_path: str, pattern: str | None = None
-) -> None:
-    """Append the numbered lines of those dropped files that the table does not have yet."""
-    lines = raw_lines(spark, drop_folder, pattern)
-    if Location(spark, table_path).exists():
-        names = CRIME_DROP_LINES.read_path(spark, table_path).select("file_name").distinct()
-        known = Lookup.stored(names, ["file_name"])
-        lines = known.join(lines, spread_by=["row_id"], how="left_anti")
-    numbered_lines(lines).write.mode("append").parquet(table_path)
+@stream_job("crime_drop_intake", AppendAfter(numbered_lines, CRIME_DROP_LINES.schema))
+def intake_job(feeds: Feeds, max_files: int = 1_000) -> DataFrame:
+    """Record the drop folder line by line; the output serves as the table crime_drop_lines."""
+    return feeds.dropped_lines(max_files)
 
 
 def crime_drop_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the recorded CSV files, take them in, and return every line with its file and number."""
-    replay = Replay(spark, data_dir).with_dropped_files()
-    take_in_lines(spark, replay.settings.drop_folder(), CRIME_DROP_LINES.path_in(replay.work.path))
-    replay.free_input()
-    return CRIME_DROP_LINES.read(spark, replay.work.path).drop("dropped_at")
+    return Replay(spark, data_dir).with_dropped_files().run(intake_job).drop("dropped_at")

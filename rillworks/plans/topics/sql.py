@@ -80,6 +80,23 @@ SELECT feed, delay_minutes, count(*) AS records,
        late_records / records AS late_share
 FROM tried GROUP BY feed, delay_minutes"""
 
+CLOCK_FAULTS_SQL = f"""
+WITH {_BOTH}, clocks AS (
+    SELECT *, event_at > arrival_at AS ahead, year(event_at) <= 1970 AS unset FROM both_topics)
+SELECT sender, count(*) FILTER (ahead) AS records_ahead,
+       max(epoch_us(event_at) - epoch_us(arrival_at)) FILTER (ahead) // 1000 AS greatest_lead_ms,
+       count(*) FILTER (unset) AS records_unset, max(arrival_at) AS last_fault_at
+FROM clocks WHERE ahead OR unset GROUP BY sender"""
+
+PARTITION_BALANCE_SQL = f"""
+WITH {_BOTH}, sent AS (
+    SELECT topic, partition_no, sender, count(*) AS n FROM both_topics GROUP BY ALL)
+SELECT topic, partition_no, sum(n)::BIGINT AS records,
+       sum(n) / avg(sum(n)) OVER (PARTITION BY topic) AS "load",
+       first(sender ORDER BY n DESC, sender) FILTER (sender IS NOT NULL) AS top_sender,
+       max(n) FILTER (sender IS NOT NULL) / sum(n) AS top_sender_share
+FROM sent GROUP BY topic, partition_no"""
+
 
 def _sessions(condition: str) -> str:
     return f"""

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillworks.functions.instants import HOUR, MILLISECOND, MINUTE, period_start, utc_date
-from rillworks.functions.numbers import floor_divide
+from rillworks.functions.instants import HOUR, MINUTE, milliseconds_between, period_start, utc_date
 from rillworks.operators.ordered import SlicedOrder, max_before
 from rillworks.sources.tables import TOPICS, both_topics
 from rillworks.streaming.feeds import Feeds
@@ -55,7 +54,7 @@ def delay_quantiles(records: DataFrame) -> DataFrame:
 
     Each group keeps a quantile sketch, which tasks fill on their own and merge, and not its delays.
     """
-    delay = floor_divide(F.unix_micros("arrived_at") - F.unix_micros("timestamp"), MILLISECOND)
+    delay = milliseconds_between(F.col("timestamp"), F.col("arrived_at"))
     shares = [percentile / 100 for percentile in PERCENTILES]
     days = records.groupBy("topic", utc_date(F.col("arrived_at")).alias("arrival_date")).agg(
         F.count("*").alias("records"),

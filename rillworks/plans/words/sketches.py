@@ -85,8 +85,9 @@ def frequent_words(sketches: DataFrame) -> DataFrame:
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_COUNTERS))
     top = F.call_function("approx_top_k_estimate", merged, F.lit(2 * FREQUENT_ONE_IN))
     # Grouping by a constant gives no row for no input, where the merge alone would fail.
-    summary = sketches.groupBy(F.lit(True)).agg(top.alias("top"), F.sum("words").alias("total"))
-    listed = summary.select(F.inline("top").alias("value", "n"), F.col("total").alias("total_words"))
+    all_lanes = sketches.groupBy(F.lit(True))
+    summary = all_lanes.agg(top.alias("top"), F.sum("words").alias("total_words"))
+    listed = summary.select(F.inline("top").alias("value", "n"), "total_words")
     return listed.where(F.col("n") >= F.col("total_words") / FREQUENT_ONE_IN)
 
 

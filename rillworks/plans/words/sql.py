@@ -2,8 +2,8 @@
 
 from rillworks.plans.sql import DECODED_MESSAGES_SQL
 
-_WORDS = f"""messages AS ({DECODED_MESSAGES_SQL}),
-    words AS (SELECT event_at, arrival_at, unnest(string_split(text, ' ')) AS value FROM messages)"""
+_WORDS = f"""messages AS ({DECODED_MESSAGES_SQL}), words AS (
+    SELECT event_at, arrival_at, unnest(string_split(text, ' ')) AS value FROM messages)"""
 
 WORD_COUNTS_SQL = f"WITH {_WORDS} SELECT value, count(*) AS n FROM words GROUP BY value"
 

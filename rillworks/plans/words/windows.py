@@ -84,7 +84,7 @@ def by_window_start(ranked: DataFrame) -> DataFrame:
     view=by_window_start,
 )
 def trending_job(feeds: Feeds) -> DataFrame:
-    """Keep the ten words that rise most in each sliding six-hour window, revised by late records."""
+    """Keep the ten words that rise most in each six-hour window, revised by late records."""
     return timed_words(feeds.topic(TEXT_MESSAGES))
 
 

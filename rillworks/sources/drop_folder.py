@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rillworks.functions.numbers import floor_divide
 from rillworks.operators.lookup import Lookup
 from rillworks.sources.tables import CRIME_SCHEMA, file_stream
-from rillworks.storage import SUCCESS_MARK_OPTION, materialize
+from rillworks.storage import SUCCESS_MARK_OPTION
 
 LINES_PER_PIECE = 250_000
 
@@ -41,34 +41,35 @@ def crime_csv_stream(
     return reader.options(**_CSV_OPTIONS, maxFilesPerTrigger=max_files).csv(folder)
 
 
-def raw_lines(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
-    """The lines of the files in ``folder``, each with its split and a ``row_id`` that counts up."""
+def raw_line_stream(
+    spark: SparkSession, folder: str, max_files: int, pattern: str | None = None
+) -> DataFrame:
+    """Stream the lines of the files in ``folder``, each with the split that it was read in."""
     path = F.col("_metadata.file_path")
     piece = F.regexp_extract(path, rf"/{_PIECE}=(-?[0-9]+)/", 1).try_cast("long")
-    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return text.select(
+    reader = file_stream(spark, "value string", pattern).option("maxFilesPerTrigger", max_files)
+    return reader.text(folder, recursiveFileLookup=True).select(
         dropped_file_name().alias("file_name"),
         F.coalesce(piece, F.lit(0)).alias("piece"),
         path.alias("path"),
         F.col("_metadata.file_block_start").alias("start"),
         F.col("_metadata.file_modification_time").alias("dropped_at"),
-        F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("csv_line"),
     )
 
 
-def numbered_lines(raw: DataFrame) -> DataFrame:
-    """Turn the ``raw_lines`` of whole files into rows of the table ``crime_drop_lines``.
+def numbered_lines(batch: DataFrame) -> DataFrame:
+    """Turn a batch of the ``raw_line_stream`` into rows of the table ``crime_drop_lines``.
 
     Many tasks read a large file, so none knows its first line's number. The lines of every split
-    are counted, and those of the earlier splits added. The lines are stored first, because Spark
-    splits files by the number of cores and could do so differently when it reads them again.
+    are counted, and those of the earlier splits added. A batch keeps its splits however often it is
+    read, so every reading gives a line the same ``row_id``.
     """
-    lines = materialize(raw, "raw-lines")
+    lines = batch.withColumn("row_id", F.monotonically_increasing_id())
     sizes = lines.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.min("row_id").alias("first"))
     earlier = F.sum("size").over(Window.partitionBy("file_name").orderBy(*_SPLIT)) - F.col("size")
     shifts = sizes.select(*_SPLIT, (earlier - F.col("first") + 1).alias("shift"))
-    shifted = Lookup.stored(shifts, _SPLIT).join(lines, spread_by=["row_id"])
+    shifted = Lookup.measured(shifts, _SPLIT).join(lines, spread_by=["row_id"])
     line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
     return shifted.select("file_name", line_no, "dropped_at", "csv_line")
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from rillworks.storage import Location
 
@@ -21,7 +22,9 @@ RECORD_SCHEMA = (
 )
 
 
-def file_stream(spark: SparkSession, schema: str, pattern: str | None) -> DataStreamReader:
+def file_stream(
+    spark: SparkSession, schema: str | StructType, pattern: str | None = None
+) -> DataStreamReader:
     """A reader of all new files, or of those whose names match the glob ``pattern``.
 
     By default Spark skips files over a week older than the newest one. Here a file that is copied
@@ -81,7 +84,7 @@ TABLE_NAMES = [table.name for table in (CRIME_RECORDS, CRIME_DROP_LINES, *TOPICS
 
 
 def both_topics(messages: DataFrame, people: DataFrame) -> DataFrame:
-    """The records of the text and the person topic together, with their table's name as ``feed``."""
+    """The records of the text and the person topic, with their table's name as ``feed``."""
     return messages.withColumn("feed", F.lit(TEXT_MESSAGES.name)).unionByName(
         people.withColumn("feed", F.lit(PERSON_MESSAGES.name))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rillworks.storage import Location
-from rillworks.streaming.sinks import Sink
+from rillworks.streaming.sinks import Sink, Transform, unchanged
 
 TRANSCRIPT_SCHEMA = "batch_no bigint, batch_rows bigint, shown_rows bigint, screen string"
 
@@ -28,13 +28,15 @@ class Console(Sink):
     rows: int = 20
     truncate: bool = True
     mode: str = "append"
+    finish: Transform = unchanged
 
     def writer(self, stream: DataFrame, folder: Location) -> DataStreamWriter:
         def show(batch: DataFrame, batch_no: int) -> None:
             size = Observation()
             # Taking the first rows by sorting visits every partition, as stateful streams require.
             in_order = (
-                batch.observe(size, F.count("*").alias("rows"))
+                self.finish(batch)
+                .observe(size, F.count("*").alias("rows"))
                 .withColumn("_position", F.monotonically_increasing_id())
                 .orderBy("_position")
                 .drop("_position")

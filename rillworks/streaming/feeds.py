@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillworks.settings import Settings
 from rillworks.sources import topics
-from rillworks.sources.drop_folder import crime_csv_stream, describe_source
+from rillworks.sources.drop_folder import crime_csv_stream, describe_source, raw_line_stream
 from rillworks.sources.tables import PERSON_MESSAGES, TEXT_MESSAGES, Table
 from rillworks.storage import Location
 from rillworks.streaming.versions import BEFORE_FIRST_BATCH, VersionedTable
@@ -61,6 +61,11 @@ class Feeds:
         print(describe_source(stream), flush=True)
         return stream
 
+    def dropped_lines(self, max_files: int) -> DataFrame:
+        """The lines of the drop folder as they are, from ``max_files`` new files per batch."""
+        folder, pattern = self.settings.drop_folder(), self.settings.patterns.get("drop")
+        return raw_line_stream(self.spark, folder, max_files, pattern)
+
     def topic(self, *tables: Table) -> DataFrame:
         """One or more topics as a single stream, from the configured start position."""
         if self.settings.topics.broker:

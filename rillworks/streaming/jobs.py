@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import threading
 import time
+import zlib
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -54,6 +55,7 @@ class StreamJob:
             rows=self.console.rows if rows is None else rows,
             truncate=self.console.truncate if truncate is None else truncate,
             mode=self.sink.mode,
+            finish=self.sink.preview,
         )
         return replace(self, sink=console, view=unchanged)
 
@@ -71,6 +73,10 @@ class StreamJob:
         """The job's published result as of its last finished batch."""
         return self.view(self.stored(spark, settings))
 
+    def output_stream(self, feeds: Feeds) -> DataFrame:
+        """What this job appends, as the input of the job that ``feeds`` belongs to."""
+        return self.sink.read_stream(self.output(feeds.spark, feeds.settings))
+
     def state(self, spark: SparkSession, settings: Settings) -> DataFrame:
         """What the checkpoint holds for the job's aggregation: key, value and ``partition_id``."""
         return spark.read.format("statestore").load(self.checkpoint(spark, settings).path)
@@ -87,6 +93,8 @@ class StreamJob:
         stream = self.plan(feeds, **parameters)
         self.sink.prepare(output, feeds)
         writer = self.sink.writer(stream, output).outputMode(self.sink.mode)
+        # Spark's logs and metrics go by this name, which no two running queries may share.
+        writer = writer.queryName(f"{self.name}-{zlib.crc32(checkpoint.path.encode()):08x}")
         if until_drained:
             writer = writer.trigger(availableNow=True)
         elif settings.batches.interval:

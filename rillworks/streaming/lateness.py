@@ -23,7 +23,7 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 # With this setting it uses the current one, so a day takes no more records once it can be closed.
 CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-# Spark normally runs an extra batch as soon as the watermark has moved, to close days without delay.
+# Spark normally runs an extra batch as soon as the watermark has moved, to close days at once.
 ONLY_DATA_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 _EVENT_DAYS = "event_days"
@@ -47,7 +47,7 @@ def with_day_watermark(records: DataFrame, delay: str) -> DataFrame:
 
 
 def count_per_day(rows: DataFrame, *keys: str) -> DataFrame:
-    """Count rows from ``with_day_watermark`` per day and key. A day is appended once it is final."""
+    """Count rows from ``with_day_watermark`` per day and key. A day is appended when final."""
     days = rows.groupBy(F.window("event_time", "1 day"), "window_start", *keys)
     return days.agg(F.count("*").alias("n")).drop("window")
 

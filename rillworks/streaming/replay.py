@@ -97,7 +97,7 @@ class Replay:
         """Stream ``table`` in about so many ``batches``, for a job that copes with any cuts.
 
         A table of many files is streamed where it lies, some files at a time. Only one with too few
-        files to keep the cores busy is copied. ``with_stop`` restarts the job after its first batch.
+        files to keep the cores busy is copied. ``with_stop`` restarts the job after one batch.
         """
         source = Location(self.spark, table.path_in(self.data_dir))
         if source.file_count() <= max(batches, self.spark.sparkContext.defaultParallelism):
@@ -146,9 +146,13 @@ class Replay:
         return self._stage_table(table, F.pmod(F.xxhash64("*"), F.lit(parts)), count=parts)
 
     def with_dropped_files(self) -> Self:
-        """Let all recorded CSV files land in the drop folder at once."""
-        write_in_pieces(self._lines(), self.settings.drop_folder())
-        self._allow_files(math.ceil((self._input / "drop").file_count() / BACKLOG_BATCHES))
+        """Let all recorded CSV files land in the drop folder at once, or one empty file."""
+        drop = self._input / "drop"
+        write_in_pieces(self._lines(), drop.path)
+        if files := drop.file_count():
+            self._allow_files(math.ceil(files / BACKLOG_BATCHES))
+        else:
+            (drop / "empty").write_text("")
         return self
 
     def drop_files_split_at(self, instant: datetime) -> list[Delivery]:

@@ -27,7 +27,7 @@ _BATCH_NO = "_batch_no"
 
 
 class TouchedPeriods:
-    """The periods that newly ``arrived`` rows lie in. If they are very many, all count as touched."""
+    """The periods that newly ``arrived`` rows lie in. If they are very many, all periods."""
 
     def __init__(self, arrived: DataFrame):
         found = arrived.select(PERIOD).distinct().take(MAX_LISTED_PERIODS + 1)
@@ -50,7 +50,7 @@ class TouchedPeriods:
 class Revise(Sink):
     """Keep the input, shrunk by ``condense``, and upsert the results that each batch changes.
 
-    Both functions get all input, with the column ``IS_NEW``, and return one row per key: ``compute``
+    Two functions get all input, with the column ``IS_NEW``, and return one row per key: ``compute``
     all results, for the first batch, and ``revise`` at least those that the new rows change.
     """
 

@@ -13,7 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rillworks.operators.ranking import winners
-from rillworks.storage import Location
+from rillworks.sources.tables import file_stream
+from rillworks.storage import SUCCESS_MARK, Location
 from rillworks.streaming.feeds import Feeds
 from rillworks.streaming.versions import (
     BEFORE_FIRST_BATCH,
@@ -26,6 +27,8 @@ from rillworks.streaming.versions import (
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_SCHEMA_FILE = "_schema.json"
+
 
 def unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -36,6 +39,10 @@ class Sink(ABC):
 
     mode: str
 
+    def preview(self, batch: DataFrame) -> DataFrame:
+        """What the console shows of a batch that this sink would be given."""
+        return batch
+
     def prepare(self, folder: Location, feeds: Feeds) -> None:
         """Store what must be there before the first batch. Called at every start."""
 
@@ -47,6 +54,10 @@ class Sink(ABC):
     def read(self, folder: Location) -> DataFrame:
         """Read the result as of the last finished batch."""
 
+    def read_stream(self, folder: Location) -> DataFrame:
+        """Follow the rows as they are stored, which is possible only if they never change."""
+        raise TypeError(f"the rows in {folder.path} can change, so they cannot be streamed")
+
 
 @dataclass(frozen=True)
 class Append(Sink):
@@ -57,19 +68,54 @@ class Append(Sink):
 
     def writer(self, stream: DataFrame, folder: Location) -> DataStreamWriter:
         # The stored schema keeps an empty table readable and folder values at their declared type.
-        (folder / "_schema.json").write_text(stream.schema.json())
+        (folder / _SCHEMA_FILE).write_text(stream.schema.json())
         writer = stream.writeStream.format("parquet").option("path", folder.path)
         return writer.partitionBy(*self.partition_by)
 
     def read(self, folder: Location) -> DataFrame:
-        if not (folder / "_schema.json").exists():
-            raise NoOutputYet(f"nothing has been written to {folder.path}")
-        stored = StructType.fromJson(json.loads((folder / "_schema.json").read_text()))
-        schema = StructType()
-        for column in stored:
-            schema.add(column.name, column.dataType)
+        schema = self._schema(folder)
         return folder.spark.read.schema(schema).parquet(folder.path).to(schema)
 
+    def read_stream(self, folder: Location) -> DataFrame:
+        return file_stream(folder.spark, self._schema(folder)).parquet(folder.path)
+
+    def _schema(self, folder: Location) -> StructType:
+        if not (folder / _SCHEMA_FILE).exists():
+            raise NoOutputYet(f"nothing has been written to {folder.path}")
+        stored = StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text()))
+        return stored.toNullable()
+
+
+@dataclass(frozen=True)
+class AppendAfter(Sink):
+    """Add each batch to a plain Parquet table after ``finish``, a step that no stream allows.
+
+    The rows are written aside, and their files then moved in. A batch that runs again only moves
+    the files that are left, so a job that follows the table never sees a row twice.
+    """
+
+    finish: Transform
+    schema: str
+    mode = "append"
+
+    def preview(self, batch: DataFrame) -> DataFrame:
+        return self.finish(batch)
+
+    def writer(self, stream: DataFrame, folder: Location) -> DataStreamWriter:
+        aside = VersionedTable(folder / "_aside")
+
+        def write(batch: DataFrame, batch_no: int) -> None:
+            if all(version.last < batch_no for version in aside.versions()):
+                aside.replace(batch_no, self.finish(batch))
+            (written,) = aside.versions()
+            for name in set(written.folder.names()) - {SUCCESS_MARK}:
+                (written.folder / name).move_to(folder / name)
+
+        return stream.writeStream.foreachBatch(write)
+
+    def read(self, folder: Location) -> DataFrame:
+        return folder.spark.read.schema(self.schema).parquet(folder.path)
+
 
 @dataclass(frozen=True)
 class Replace(Sink):
@@ -81,6 +127,9 @@ class Replace(Sink):
     finish: Transform = unchanged
     mode = "complete"
 
+    def preview(self, batch: DataFrame) -> DataFrame:
+        return self.finish(batch)
+
     def writer(self, stream: DataFrame, folder: Location) -> DataStreamWriter:
         table = VersionedTable(folder)
         return stream.writeStream.foreachBatch(
@@ -96,7 +145,7 @@ class History(Sink):
     """Keep the whole result of every batch, in a folder and with a column named ``label``.
 
     The label is the batch's number, or the greatest value in its column ``label_from``. A later
-    batch with the same label replaces the earlier one. ``finish`` is applied once the label is known.
+    batch with the same label replaces the earlier one. ``finish`` applies once the label is known.
     """
 
     label: str = "batch_no"

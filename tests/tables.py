@@ -160,7 +160,7 @@ def _drop_lines(chance: random.Random) -> list[tuple]:
 
 
 def _topic(chance: random.Random, topic: str, values: list) -> list[tuple]:
-    """Records with tied, late and impossible clocks, offsets out of order, and a block of copies."""
+    """Records with tied, late and impossible clocks, offsets out of order, and many copies."""
     offsets = {0: 5_000_000_000, 1: 2**22 - 40, 2: 2**44 - 40, 2**33: 0}
     odd_clocks = [datetime(year, 1, 1, tzinfo=UTC) for year in (1969, 1970)]
     rows = []

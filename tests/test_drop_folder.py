@@ -5,12 +5,13 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from rillworks.plans.crime import convictions, quality, totals
-from rillworks.plans.recording import take_in_lines
+from rillworks.plans.recording import intake_job
 from rillworks.settings import Batches
 from rillworks.sources.tables import CRIME_DROP_LINES, CRIME_FIELDS
+from rillworks.storage import Location
 from rillworks.streaming.quarantine import quarantined_rows, typed_rows
 from rillworks.streaming.sinks import Upsert
 from tests.comparison import rows_of
@@ -114,10 +115,32 @@ def test_intake_numbers_lines_across_splits_and_takes_each_file_once(spark, sett
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
     lines = ["" if no % 9 == 0 else f"line {no}" for no in range(1, 500)]
-    table = settings.table_path(CRIME_DROP_LINES)
     for name in ("a.csv", "b.csv"):
         drop(settings, name, *lines)
-        take_in_lines(session, settings.drop_folder(), table)
+        taken = drain(session, settings, intake_job)
     landed = at().replace(tzinfo=None)
     expected = [(n, no, landed, x) for n in ("a.csv", "b.csv") for no, x in enumerate(lines, 1)]
-    assert sorted(rows_of(CRIME_DROP_LINES.read_path(spark, table))) == expected
+    assert sorted(rows_of(taken)) == expected
+
+
+def test_a_job_that_follows_the_intake_gets_each_line_once_across_a_crash(
+    spark, settings, monkeypatch
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    drop(settings, "a.csv", *(figure("Taking", no) for no in range(60)))
+    recorded = intake_job.output(spark, settings)
+    settings = replace(settings, tables={CRIME_DROP_LINES.name: recorded.path})
+    move = Location.move_to
+
+    def move_one_and_fail(source, target):
+        move(source, target)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as crashing, pytest.raises(StreamingQueryException):
+        crashing.setattr(Location, "move_to", move_one_and_fail)
+        drain(session, settings, intake_job)
+    assert 0 < drain(spark, settings, quality.validation_job).count() < 60
+    drain(session, settings, intake_job)
+    loaded = drain(spark, settings, quality.validation_job).select("line_no", "convictions")
+    assert sorted(rows_of(loaded)) == [(no + 1, no) for no in range(60)]

@@ -23,7 +23,8 @@ def test_the_forecast_beats_each_series_mean_on_the_held_out_year(spark, recorde
     figures = monthly_figures(CRIME_RECORDS.read(spark, recorded_dir))
     means = figures.where("year < 2016").groupBy(*SERIES).agg(F.avg("convictions").alias("mean"))
     forecasts = crime_area_forecast(spark, recorded_dir)
-    held_out = figures.where("year = 2016").join(means, [*SERIES]).join(forecasts, [*SERIES, "month"])
+    held_out = figures.where("year = 2016").join(forecasts, [*SERIES, "month"])
+    held_out = held_out.join(means, [*SERIES])
     errors = (F.avg((F.col(name) - F.col("convictions")) ** 2) for name in ("forecast", "mean"))
     rows, forecast_error, mean_error = held_out.agg(F.count("*"), *errors).first()
     assert rows >= 1_000 and forecast_error <= 0.8 * mean_error
@@ -77,7 +78,8 @@ def test_areas_lie_with_their_nearest_mean_in_a_near_best_division(spark, reques
 
 
 def test_a_profile_holds_the_shares_of_positive_numbers(spark):
-    values = [("A", "1"), ("A", " 2 "), ("B", "1"), ("B", "-5"), ("C", "0"), (None, "9"), ("B", "x")]
+    values = [("A", "1"), ("A", " 2 "), ("B", "1"), ("B", "-5"), ("C", "0")]
+    values += [(None, "9"), ("B", "x")]
     rows = [("Z1", None, category, None, value, None, None) for category, value in values]
     profiles = area_profiles(spark.createDataFrame(rows, CRIME_SCHEMA))
     assert rows_of(profiles) == [("Z1", 4.0, [0.75, 0.25])]

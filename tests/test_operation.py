@@ -101,7 +101,8 @@ def test_a_failing_job_stops_the_others(spark, settings):
 
 
 def test_the_command_line_lists_runs_watches_shows_and_reports(spark, settings, tmp_path, capsys):
-    folders = "".join(f'{name} = "file://{path}"\n' for name, path in vars(settings.folders).items())
+    paths = vars(settings.folders)
+    folders = "".join(f'{name} = "file://{path}"\n' for name, path in paths.items())
     settings_file = tmp_path / "settings.toml"
     settings_file.write_text(f'[folders]\n{folders}[topics]\nstart = "earliest"')
     deliver(settings, TEXT_MESSAGES, [record(LONG_LINE, 0), record("second", 5)])
@@ -119,6 +120,9 @@ def test_the_command_line_lists_runs_watches_shows_and_reports(spark, settings,
     watched = printed_by("watch", "topic_text_stream", "--until-drained", "--rows", "1")
     assert "Batch: 0" in watched and "only showing top 1 row" in watched
     assert f"{LONG_LINE[:17]}..." in watched and "second" not in watched
+    assert "Batch" not in printed_by("watch", "topic_text_stream", "--until-drained")
+    assert "second" in printed_by("watch", "topic_text_stream", "--until-drained", "--afresh")
+    assert "total_words" in printed_by("watch", "frequent_words_approx", "--until-drained")
     for _ in range(2):
         printed_by("run", "topic_text_stream", "word_counts_stream", "--until-drained")
         assert printed_by("show", "topic_text_stream").count(LONG_LINE) == 1

@@ -51,7 +51,7 @@ def test_only_a_long_backlog_takes_more_than_two_files_a_batch(spark, tmp_path,
     ],
     ids=["batches", "lines"],
 )
-def test_a_file_in_pieces_keeps_its_batch_and_its_order(spark, awkward_dir, monkeypatch, query, sql):
+def test_a_file_in_pieces_keeps_its_batch_and_order(spark, awkward_dir, monkeypatch, query, sql):
     monkeypatch.setattr(drop_folder, "LINES_PER_PIECE", 25)
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
 

@@ -20,9 +20,11 @@ def test_only_the_periods_around_touched_ones_are_read(spark):
     periods = spark.range(-20, 2 * MAX_LISTED_PERIODS).toDF(PERIOD)
 
     def read_after(arrived):
-        return [period for (period,) in rows_of(periods.where(TouchedPeriods(arrived).around(1, 2)))]
+        read = periods.where(TouchedPeriods(arrived).around(1, 2))
+        return [period for (period,) in rows_of(read)]
 
-    assert read_after(periods.where(F.col(PERIOD).isin(-9, 4, 7))) == [-10, -9, -8, -7, *range(3, 10)]
+    few = periods.where(F.col(PERIOD).isin(-9, 4, 7))
+    assert read_after(few) == [-10, -9, -8, -7, *range(3, 10)]
     assert read_after(periods.limit(0)) == []
     assert len(read_after(periods.where(F.col(PERIOD) > 9))) == periods.count()
 
