@@ -8,15 +8,18 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from pathlib import Path
+from time import sleep
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rillworks.catalog import JOBS, REPORTS, check_names, run_jobs
 from rillworks.settings import Settings, SettingsError, parse_credentials, parse_settings
 from rillworks.storage import scratch_folder
 from rillworks.streaming.tuning import SESSION_DEFAULTS
-from rillworks.streaming.versions import NoOutputYet
+from rillworks.streaming.versions import NoOutput
+
+FOLLOW_SECONDS = 2
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -49,7 +52,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("watch", _watch, started, printed).add_argument(
         "--afresh", action="store_true", help="neither use nor save the progress of watching"
     )
-    command("show", _show, configured, printed).add_argument("job", choices=JOBS, metavar="JOB")
+    show = command("show", _show, configured, printed)
+    show.add_argument("job", choices=JOBS, metavar="JOB")
+    show.add_argument("--set-aside", action="store_true", help="the quarantined or late rows")
+    show.add_argument("--follow", action="store_true", help="again whenever a batch has finished")
     report = command("report", _report, configured, printed)
     report.add_argument("report", choices=REPORTS, metavar="REPORT")
     report.add_argument("--output", help="a new folder to write Parquet to, instead of printing")
@@ -72,8 +78,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         conf = {**SESSION_DEFAULTS, **settings.spark, **credentials}
         spark = builder.config(map=conf).getOrCreate()
         args.action(spark, settings, args)
-    except (SettingsError, NoOutputYet, FileNotFoundError, AnalysisException) as error:
+    except (SettingsError, NoOutput, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"rillworks: {error}\n")
+    except KeyboardInterrupt:
+        parser.exit(130, "rillworks: stopped\n")
 
 
 def _list() -> None:
@@ -99,8 +107,17 @@ def _watch(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
 
 
 def _show(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
-    """print the result that a job has published"""
-    JOBS[args.job].result(spark, settings).show(args.rows or 20, bool(args.truncate))
+    """print the result that a job has published, whether or not it is running"""
+    job, shown = JOBS[args.job], None
+    read = job.set_aside if args.set_aside else job.result
+    if not args.follow:
+        _print(read(spark, settings), args)
+    while args.follow:
+        if (batch_no := job.last_batch(spark, settings)) != shown:
+            print(f"After batch {batch_no}:")
+            _print(read(spark, settings), args)
+            shown = batch_no
+        sleep(FOLLOW_SECONDS)
 
 
 def _report(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
@@ -109,4 +126,8 @@ def _report(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.rows or 20, bool(args.truncate))
+        _print(result, args)
+
+
+def _print(rows: DataFrame, args: argparse.Namespace) -> None:
+    rows.show(args.rows or 20, bool(args.truncate))

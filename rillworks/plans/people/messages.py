@@ -22,11 +22,11 @@ from rillworks.streaming.jobs import stream_job
 from rillworks.streaming.replay import Replay
 from rillworks.streaming.revision import IS_NEW, PERIOD, Revise, TouchedPeriods
 
-FOLLOW_UP_PERIOD = HOUR
+FOLLOW_UP_SPAN = HOUR
 
 _NAMES = ("firstName", "lastName")
 
-# The order of marks at one instant, which puts a message at either end of a period inside it.
+# The order of marks at one instant, which puts a message at either end of a span inside it.
 _OPENS, _MESSAGE, _CLOSES = range(3)
 
 
@@ -49,23 +49,25 @@ def naming_events(messages: DataFrame, people: DataFrame) -> DataFrame:
     return written.unionByName(named, allowMissingColumns=True)
 
 
-def label_messages(events: DataFrame) -> DataFrame:
-    """Give each message the names in its sender's last person record at or before its time.
-
-    A message gets no row if both it and that record are old, as it has its label already.
-    """
+def _with_last_update(events: DataFrame, *carried: str) -> DataFrame:
+    """The messages, with the ``carried`` columns of the person record in force as ``update``."""
     timeline = SlicedOrder(events, ["sender"], ["at", "is_message", *RECORD])
-    names = F.when(~F.col("is_message"), F.struct(*_NAMES, IS_NEW))
-    known = F.col("known.value")
-    return (
-        timeline.scan(events, known=timeline.previous(names))
-        .where(F.col("is_message") & (F.col(IS_NEW) | known[IS_NEW]))
-        .select(*RECORD, "sender", *(known[name].alias(name) for name in _NAMES))
-    )
+    update = timeline.previous(F.when(~F.col("is_message"), F.struct(*carried)))
+    written = timeline.scan(events, update=update).where("is_message")
+    return written.withColumn("update", F.col("update.value"))
+
+
+def _labels(written: DataFrame) -> DataFrame:
+    return written.select(*RECORD, "sender", *(f"update.{name}" for name in _NAMES))
+
+
+def label_messages(events: DataFrame) -> DataFrame:
+    """Give each message the names in its sender's last person record at or before its time."""
+    return _labels(_with_last_update(events, *_NAMES))
 
 
 def relabel(events: DataFrame) -> DataFrame:
-    """Label the new messages, and again the old ones that come after a new person record."""
+    """Label the new messages, and again the old ones for which a new person record is in force."""
     is_message = F.col("is_message")
     arrived, old = events.where(IS_NEW), events.where(~F.col(IS_NEW))
     since = F.min(F.when(~is_message, F.col("at"))).alias("since")
@@ -74,7 +76,8 @@ def relabel(events: DataFrame) -> DataFrame:
 
     readable = old.where(~is_message | (F.col(PERIOD) >= F.lit(first_period)))
     in_reach = senders.join(readable, RECORD).where(~is_message | (F.col("at") >= F.col("since")))
-    return label_messages(arrived.unionByName(in_reach.drop("since")))
+    written = _with_last_update(arrived.unionByName(in_reach.drop("since")), *_NAMES, IS_NEW)
+    return _labels(written.where(F.col(IS_NEW) | F.col("update")[IS_NEW]))
 
 
 @stream_job("messages_with_sender_name", Revise(RECORD, label_messages, relabel))
@@ -95,15 +98,15 @@ def follow_up_events(messages: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def count_follow_ups(events: DataFrame) -> DataFrame:
-    """For each person record: its sender's messages in the period from its time, and the first.
+    """For each person record: its sender's messages in the span from its time, and the first.
 
-    The record marks both ends of its period on the timeline. The messages after the opening mark,
+    The record marks both ends of its span on the timeline. The messages after the opening mark,
     less those after the closing mark, are the ones inside.
     """
     at, is_message = F.col("at"), F.col("is_message")
     kinds = F.when(is_message, F.lit([_MESSAGE])).otherwise(F.lit([_OPENS, _CLOSES]))
     marks = events.withColumn("kind", F.explode(kinds)).withColumn(
-        "mark_at", F.when(F.col("kind") == _CLOSES, at + FOLLOW_UP_PERIOD).otherwise(at)
+        "mark_at", F.when(F.col("kind") == _CLOSES, at + FOLLOW_UP_SPAN).otherwise(at)
     )
     scanned = SlicedOrder(marks, ["sender"], ["mark_at", "kind", *RECORD]).scan(
         marks, later=sum_after(is_message.cast("int")), next_at=min_after(F.when(is_message, at))
@@ -115,12 +118,12 @@ def count_follow_ups(events: DataFrame) -> DataFrame:
 
 
 def recount(events: DataFrame) -> DataFrame:
-    """Count for the new person records, and again for those whose period may hold a new message.
+    """Count for the new person records, and again for those whose span may hold a new message.
 
-    With time cut into slots of one period, those lie in the slot of a new event of their sender or
+    With time cut into slots of one span, those lie in the slot of a new event of their sender or
     in the one before. Their messages reach one slot further.
     """
-    arrived, slot = events.where(IS_NEW), floor_divide(F.col("at"), FOLLOW_UP_PERIOD)
+    arrived, slot = events.where(IS_NEW), floor_divide(F.col("at"), FOLLOW_UP_SPAN)
     nearby = arrived.withColumn("step", F.explode(F.lit([-1, 0, 1])))
     slots = nearby.groupBy("sender", (slot + F.col("step")).alias("slot")).agg(
         F.bool_or(F.col("step") <= 0).alias("recounted")

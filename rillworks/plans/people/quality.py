@@ -12,9 +12,8 @@ from rillworks.plans.people.records import PERSON_FIELDS, RECORD, with_person
 from rillworks.sources.tables import PERSON_MESSAGES
 from rillworks.streaming.feeds import Feeds
 from rillworks.streaming.jobs import stream_job
-from rillworks.streaming.quarantine import OUTCOME, route
+from rillworks.streaming.quarantine import TypedOrQuarantine, route
 from rillworks.streaming.replay import Replay
-from rillworks.streaming.sinks import Append
 
 
 def with_status(records: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def record_statuses(stored: DataFrame) -> DataFrame:
     return stored.select(*RECORD, "status", *PERSON_FIELDS)
 
 
-@stream_job("person_validate_quarantine", Append([OUTCOME]), view=record_statuses)
+@stream_job("person_validate_quarantine", TypedOrQuarantine(), view=record_statuses)
 def validation_job(feeds: Feeds) -> DataFrame:
     """Load good person records into a typed table, and quarantine the rest with their raw bytes.
 

@@ -99,7 +99,7 @@ def count_history_job(feeds: Feeds) -> DataFrame:
 def word_counts_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the recorded text topic day by day and return the running counts after each day."""
     replay = Replay(spark, data_dir)
-    return replay.run(count_history_job, replay.daily(TEXT_MESSAGES))
+    return replay.run(count_history_job, replay.daily(TEXT_MESSAGES, "value", "arrived_at"))
 
 
 # The stream emits totals, which only rise. The greater is the newer, and a repeat changes nothing.

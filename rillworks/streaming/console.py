@@ -7,10 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from rillworks.storage import Location
-from rillworks.streaming.sinks import Sink, Transform, unchanged
+from rillworks.streaming.sinks import BatchSink, BatchWriter, Transform, unchanged
 
 TRANSCRIPT_SCHEMA = "batch_no bigint, batch_rows bigint, shown_rows bigint, screen string"
 
@@ -18,7 +17,7 @@ _RULE = "-" * 43
 
 
 @dataclass(frozen=True)
-class Console(Sink):
+class Console(BatchSink):
     """Print each batch's number and first ``rows`` rows, and keep a transcript of the screens.
 
     ``truncate`` shortens values to twenty characters. Spark's own console sink gathers every row
@@ -30,7 +29,7 @@ class Console(Sink):
     mode: str = "append"
     finish: Transform = unchanged
 
-    def writer(self, stream: DataFrame, folder: Location) -> DataStreamWriter:
+    def open(self, folder: Location) -> BatchWriter:
         def show(batch: DataFrame, batch_no: int) -> None:
             size = Observation()
             # Taking the first rows by sorting visits every partition, as stateful streams require.
@@ -52,7 +51,7 @@ class Console(Sink):
             }
             (folder / f"{batch_no}.json").write_text(json.dumps(entry))
 
-        return stream.writeStream.foreachBatch(show)
+        return show
 
     def read(self, folder: Location) -> DataFrame:
         return folder.spark.read.schema(TRANSCRIPT_SCHEMA).json(folder.path)

@@ -62,9 +62,10 @@ class Feeds:
         return stream
 
     def dropped_lines(self, max_files: int) -> DataFrame:
-        """The lines of the drop folder as they are, from ``max_files`` new files per batch."""
+        """The lines of the drop folder as they are. The settings can only raise ``max_files``."""
         folder, pattern = self.settings.drop_folder(), self.settings.patterns.get("drop")
-        return raw_line_stream(self.spark, folder, max_files, pattern)
+        per_batch = max(max_files, self.settings.batches.max_files)
+        return raw_line_stream(self.spark, folder, per_batch, pattern)
 
     def topic(self, *tables: Table) -> DataFrame:
         """One or more topics as a single stream, from the configured start position."""

@@ -73,6 +73,15 @@ class StreamJob:
         """The job's published result as of its last finished batch."""
         return self.view(self.stored(spark, settings))
 
+    def set_aside(self, spark: SparkSession, settings: Settings) -> DataFrame:
+        """The rows that the job has quarantined or held back as late."""
+        return self.sink.read_aside(self.output(spark, settings))
+
+    def last_batch(self, spark: SparkSession, settings: Settings) -> int | None:
+        """The number of the last batch that the job has finished, in this or another process."""
+        commits = (self.checkpoint(spark, settings) / "commits").names()
+        return max(map(int, filter(str.isdigit, commits)), default=None)
+
     def output_stream(self, feeds: Feeds) -> DataFrame:
         """What this job appends, as the input of the job that ``feeds`` belongs to."""
         return self.sink.read_stream(self.output(feeds.spark, feeds.settings))

@@ -8,13 +8,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from rillworks.functions.instants import DAY, period_start
 from rillworks.operators.parallelism import side_by_side
 from rillworks.storage import Location
-from rillworks.streaming.sinks import Sink, Transform, unchanged
+from rillworks.streaming.sinks import BatchSink, BatchWriter, Transform, unchanged
 from rillworks.streaming.versions import VersionedTable
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -71,7 +70,7 @@ def late_records(progress: StreamingQueryProgress) -> dict[str, int]:
 
 
 @dataclass(frozen=True)
-class DivertLate(Sink):
+class DivertLate(BatchSink):
     """Append timely records, through ``finish``, to one table and late ones unchanged to another.
 
     A record is late if its ``timestamp`` is over ``delay`` microseconds before the greatest of all
@@ -84,7 +83,7 @@ class DivertLate(Sink):
     finish: Transform = unchanged
     mode = "append"
 
-    def writer(self, stream: DataFrame, folder: Location) -> DataStreamWriter:
+    def open(self, folder: Location) -> BatchWriter:
         timely, late = VersionedTable(folder / "timely"), VersionedTable(folder / "late")
         clock = folder / "clock"
         micros = F.unix_micros("timestamp")
@@ -102,11 +101,13 @@ class DivertLate(Sink):
             )
             (clock / str(batch_no)).write_text(json.dumps(seen.get["newest"]))
 
-        return stream.writeStream.foreachBatch(write)
+        return write
 
     def read(self, folder: Location) -> DataFrame:
         return VersionedTable(folder / "timely").read()
 
-    def read_late(self, folder: Location) -> DataFrame:
-        """The records that were set aside."""
+    def read_aside(self, folder: Location) -> DataFrame:
         return VersionedTable(folder / "late").read()
+
+    def preview(self, batch: DataFrame) -> DataFrame:
+        return self.finish(batch)

@@ -1,7 +1,7 @@
 """Sending checked rows to a typed table or to a quarantine.
 
-Both are folders of one ``Append`` output that is partitioned by ``OUTCOME``. The input is thus
-parsed once, and one commit covers both: no crash can leave a row in both of them, or in neither.
+Both are folders of one output that is partitioned by ``OUTCOME``. The input is thus parsed once,
+and one commit covers both: no crash can leave a row in both of them, or in neither.
 """
 
 from __future__ import annotations
@@ -12,12 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.functions.evaluation import once_per_row
+from rillworks.storage import Location
+from rillworks.streaming.sinks import Append
 
 OUTCOME = "outcome"
 TYPED = "typed"
 QUARANTINE = "quarantine"
 
 
+class TypedOrQuarantine(Append):
+    """Append rows from ``route``, with subfolders by ``partition_by`` within each outcome."""
+
+    def __init__(self, partition_by: Sequence[str] = ()):
+        super().__init__([OUTCOME, *partition_by])
+
+    def read_aside(self, folder: Location) -> DataFrame:
+        return quarantined_rows(self.read(folder))
+
+
 def route(
     checked: DataFrame, origin: Sequence[str], typed: Sequence[str], raw: Sequence[str]
 ) -> DataFrame:

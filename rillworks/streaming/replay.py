@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import datetime
 from typing import Any, Self
 from urllib.parse import unquote
@@ -19,45 +19,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.functions.instants import utc_date
-from rillworks.functions.numbers import floor_divide
-from rillworks.operators.lookup import Lookup
-from rillworks.operators.ordered import SlicedOrder, sum_before
 from rillworks.settings import Folders, Settings, Topics
 from rillworks.sources.drop_folder import write_in_pieces
 from rillworks.sources.tables import CRIME_DROP_LINES, Table
-from rillworks.storage import Location, scratch_folder, store
+from rillworks.storage import Location, scratch_folder
+from rillworks.streaming.deliveries import (
+    DELIVERY,
+    Delivery,
+    lines_in_turns,
+    lines_split_at,
+    staged_deliveries,
+)
 from rillworks.streaming.jobs import RunningJob, StreamJob, wait_for
 
 # A long backlog of files is worked off in this many batches, if the result allows it. At two files
 # a batch, it would leave a cluster idle.
 BACKLOG_BATCHES = 16
 
-_DELIVERY = "delivery"
-
 # File systems on which all files of a moved folder appear at once.
 ATOMIC_MOVES = ("file", "hdfs", "viewfs")
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """Files that arrive together."""
-
-    staged: Location
-    target: Location
-
-    def arrive(self) -> None:
-        """Move the files to the input folder. A delivery without rows still starts a batch."""
-        if self.staged.exists():
-            self.staged.move_to(self.target)
-        else:
-            (self.target / "empty").write_text("")
-
-    def empty_successor(self) -> Delivery:
-        """A delivery without rows, to the same input folder."""
-        target = Location(self.target.spark, f"{self.target.path}-next")
-        return Delivery(self.staged / "nothing", target)
-
-
 class Replay:
     """Runs jobs over the tables in ``data_dir``, from their first row to their last.
 
@@ -69,23 +51,19 @@ class Replay:
         self.data_dir = data_dir
         self.work = scratch_folder(spark, "replay")
         self._input = self.work / "input"
-        own = (self.work / "output", self.work / "checkpoints", self._input / "drop")
+        self._drop = self._input / "drop"
+        own = (self.work / "output", self.work / "checkpoints", self._drop)
         folders = Folders(*(folder.path for folder in own), tables=data_dir)
         self.settings = Settings(folders, Topics(start=start))
 
+    # Running a job
+
     def run(self, job: StreamJob, deliveries: Sequence[Delivery] = (), **params: Any) -> DataFrame:
         """End the replay: ``play`` the job, free the staged input, and return the result."""
         self.play(job, deliveries, **params)
         self.free_input()
         return self.result(job)
 
-    def result(self, job: StreamJob) -> DataFrame:
-        return job.result(self.spark, self.settings)
-
-    def free_input(self) -> None:
-        """Remove the copies of tables and the CSV files that this replay has written."""
-        self._input.remove()
-
     def run_with_stop(self, job: StreamJob, deliveries: Sequence[Delivery]) -> DataFrame:
         """Like ``run``, but stop after the first delivery and resume from the checkpoint."""
         self.play(job, deliveries[:1])
@@ -105,7 +83,7 @@ class Replay:
             return run(job, self.in_parts(table, batches))
         self._limit_batches(max_bytes=math.ceil(source.size() / batches))
         if with_stop:
-            first_file = _first_file_pattern(table.read(self.spark, self.data_dir))
+            first_file = _first_file_pattern(self._read(table))
             self._drain(job, replace(self.settings, patterns={table.name: first_file}))
         return self.run(job)
 
@@ -122,20 +100,37 @@ class Replay:
             return [running]
         # An object store moves a folder file by file, so the job must not be looking meanwhile.
         runs = []
-        for delivery in deliveries or [None]:
-            if delivery:
-                delivery.arrive()
+        for delivery in deliveries:
+            delivery.arrive()
             runs.append(self._drain(job, settings))
-        return runs
+        return runs or [self._drain(job, settings)]
+
+    def result(self, job: StreamJob) -> DataFrame:
+        return job.result(self.spark, self.settings)
 
     def lose_last_commit(self, job: StreamJob) -> None:
         """Leave the replay as a crash would, after writing a batch and before recording that."""
-        commits = self.work / "checkpoints" / job.name / "commits"
-        (commits / max(filter(str.isdigit, commits.names()), key=int)).remove()
+        batch_no = job.last_batch(self.spark, self.settings)
+        (self.work / "checkpoints" / job.name / "commits" / str(batch_no)).remove()
+
+    def free_input(self) -> None:
+        """Remove the copies of tables and the CSV files that this replay has written."""
+        self._input.remove()
+
+    def _drain(self, job: StreamJob, settings: Settings) -> RunningJob:
+        with job.start(self.spark, settings, until_drained=True) as running:
+            wait_for([running])
+        return running
+
+    # Laying out a table
 
-    def daily(self, topic: Table) -> list[Delivery]:
-        """One delivery per UTC date of arrival, oldest first."""
-        return self._stage_table(topic, F.unix_date(utc_date(F.col("arrived_at"))))
+    def daily(self, topic: Table, *needed: str) -> list[Delivery]:
+        """One delivery per UTC date of arrival, oldest first.
+
+        If the ``needed`` columns are named, only they are copied, and the others read as null.
+        """
+        day_no = F.unix_date(utc_date(F.col("arrived_at")))
+        return self._stage_table(topic, day_no, needed=needed)
 
     def split_at(self, topic: Table, instant: datetime) -> list[Delivery]:
         """Two deliveries: the records that arrived before ``instant``, and the others."""
@@ -145,79 +140,58 @@ class Replay:
         """Deal all rows over ``parts`` deliveries, for jobs that must cope with any order."""
         return self._stage_table(table, F.pmod(F.xxhash64("*"), F.lit(parts)), count=parts)
 
+    def _read(self, table: Table) -> DataFrame:
+        return table.read(self.spark, self.data_dir)
+
+    def _stage_table(
+        self, table: Table, number: Column, count: int | None = None, needed: Sequence[str] = ()
+    ) -> list[Delivery]:
+        staged, inbox = self._input / "staged" / table.name, self._input / table.name
+        rows = self._read(table).select(*(needed or ["*"]), number.alias(DELIVERY))
+        rows.write.partitionBy(DELIVERY).parquet(staged.path)
+        tables = {**self.settings.tables, table.name: (inbox / "*").path}
+        self.settings = replace(self.settings, tables=tables)
+        return staged_deliveries(staged, inbox, count)
+
+    # Laying out the drop folder
+
     def with_dropped_files(self) -> Self:
         """Let all recorded CSV files land in the drop folder at once, or one empty file."""
-        drop = self._input / "drop"
-        write_in_pieces(self._lines(), drop.path)
-        if files := drop.file_count():
-            self._allow_files(math.ceil(files / BACKLOG_BATCHES))
+        write_in_pieces(self._read(CRIME_DROP_LINES), self._drop.path)
+        if files := self._drop.file_count():
+            self._fit_into(BACKLOG_BATCHES, files)
         else:
-            (drop / "empty").write_text("")
+            (self._drop / "empty").write_text("")
         return self
 
     def drop_files_split_at(self, instant: datetime) -> list[Delivery]:
         """Two deliveries: the files that landed before ``instant``, and the others."""
-        files = self._files().withColumn(_DELIVERY, (F.col("landed_at") >= instant).cast("int"))
-        return self._stage_files(self._lines_of(files), BACKLOG_BATCHES, count=2)
+        lines = lines_split_at(self._read(CRIME_DROP_LINES), instant)
+        return self._stage_files(lines, batches_each=BACKLOG_BATCHES, count=2)
 
     def drop_files_in_order(self) -> list[Delivery]:
         """The files by landing time and then name, as many per delivery as a batch takes."""
-        landings = self._files().withColumn("landed_at", F.unix_micros("landed_at"))
-        files = store(landings, self.work.new_folder("files"))
-        queue = SlicedOrder(files, [], ["landed_at", "file_name"])
-        turn = floor_divide(F.col("ahead"), self.settings.batches.max_files)
-        files = queue.scan(files, ahead=sum_before(F.lit(1))).withColumn(_DELIVERY, turn)
-        return self._stage_files(self._lines_of(files), batches=1)
+        lines = lines_in_turns(self._read(CRIME_DROP_LINES), self.settings.batches.max_files)
+        return self._stage_files(lines, batches_each=1)
 
-    def _drain(self, job: StreamJob, settings: Settings) -> RunningJob:
-        with job.start(self.spark, settings, until_drained=True) as running:
-            wait_for([running])
-        return running
+    def _stage_files(
+        self, lines: DataFrame, batches_each: int, count: int | None = None
+    ) -> list[Delivery]:
+        staged = self._input / "staged" / "drop"
+        write_in_pieces(lines, staged.path, DELIVERY)
+        deliveries = staged_deliveries(staged, self._drop, count)
+        self._fit_into(batches_each, max(delivery.staged.file_count() for delivery in deliveries))
+        return deliveries
+
+    def _fit_into(self, batches: int, files: int) -> None:
+        needed = math.ceil(files / batches)
+        self._limit_batches(max_files=max(self.settings.batches.max_files, needed))
 
     def _limit_batches(self, **limits: int) -> None:
         self.settings = replace(self.settings, batches=replace(self.settings.batches, **limits))
 
-    def _allow_files(self, per_batch: int) -> None:
-        self._limit_batches(max_files=max(self.settings.batches.max_files, per_batch))
-
-    def _lines(self) -> DataFrame:
-        return CRIME_DROP_LINES.read(self.spark, self.data_dir)
-
-    def _files(self) -> DataFrame:
-        return self._lines().groupBy("file_name").agg(F.min("dropped_at").alias("landed_at"))
-
-    def _lines_of(self, files: DataFrame) -> DataFrame:
-        deliveries = Lookup.stored(files.select("file_name", _DELIVERY), ["file_name"])
-        return deliveries.join(self._lines(), spread_by=["line_no"])
-
-    def _stage_table(self, table: Table, delivery: Column, count: int = 0) -> list[Delivery]:
-        staged, inbox = self._input / "staged" / table.name, self._input / table.name
-        rows = table.read(self.spark, self.data_dir).withColumn(_DELIVERY, delivery)
-        rows.write.partitionBy(_DELIVERY).parquet(staged.path)
-        tables = {**self.settings.tables, table.name: (inbox / "*").path}
-        self.settings = replace(self.settings, tables=tables)
-        return _deliveries(staged, inbox, count)
-
-    def _stage_files(self, lines: DataFrame, batches: int, count: int = 0) -> list[Delivery]:
-        """Write the CSV files of each delivery, and let none take more than so many ``batches``."""
-        staged = self._input / "staged" / "drop"
-        write_in_pieces(lines, staged.path, _DELIVERY)
-        deliveries = _deliveries(staged, self._input / "drop", count)
-        most_files = max(delivery.staged.file_count() for delivery in deliveries)
-        self._allow_files(math.ceil(most_files / batches))
-        return deliveries
-
 
 def _first_file_pattern(table: DataFrame) -> str:
     """A glob pattern for the name of the first file that has rows, or for all if none has."""
     first = table.select("_metadata.file_name").first()
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(first.file_name)) if first else "*"
-
-
-def _deliveries(staged: Location, inbox: Location, count: int) -> list[Delivery]:
-    """The deliveries numbered below ``count`` or, without a count, those that have rows."""
-    inbox.make_folder()
-    prefix = f"{_DELIVERY}="
-    found = (int(name.removeprefix(prefix)) for name in staged.names() if name.startswith(prefix))
-    numbers = range(count) or sorted(found) or [0]
-    return [Delivery(staged / f"{prefix}{no}", inbox / f"{_DELIVERY}-{no}") for no in numbers]

@@ -13,10 +13,9 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from rillworks.storage import Location
-from rillworks.streaming.sinks import Sink, Transform, Upsert, unchanged
+from rillworks.streaming.sinks import BatchSink, BatchWriter, Transform, Upsert, unchanged
 from rillworks.streaming.versions import VersionedTable, with_versions, worth_rewriting
 
 PERIOD = "period"
@@ -47,11 +46,11 @@ class TouchedPeriods:
 
 
 @dataclass(frozen=True)
-class Revise(Sink):
+class Revise(BatchSink):
     """Keep the input, shrunk by ``condense``, and upsert the results that each batch changes.
 
-    Two functions get all input, with the column ``IS_NEW``, and return one row per key: ``compute``
-    all results, for the first batch, and ``revise`` at least those that the new rows change.
+    ``compute`` gives all results, one row per key, and serves the first batch. ``revise`` gets all
+    input with the column ``IS_NEW``, and gives at least the results that the new rows change.
     """
 
     keys: Sequence[str]
@@ -64,8 +63,8 @@ class Revise(Sink):
     def _results(self) -> Upsert:
         return Upsert(self.keys, rank=[_BATCH_NO])
 
-    def writer(self, stream: DataFrame, folder: Location) -> DataStreamWriter:
-        inputs, results = VersionedTable(folder / "inputs"), VersionedTable(folder / "results")
+    def open(self, folder: Location) -> BatchWriter:
+        inputs, upsert = VersionedTable(folder / "inputs"), self._results.open(folder / "results")
 
         def write(batch: DataFrame, batch_no: int) -> None:
             this_batch = F.lit(batch_no).cast("long")
@@ -77,9 +76,12 @@ class Revise(Sink):
 
             kept = inputs.read(new.schema).withColumn(IS_NEW, F.col(_BATCH_NO) == this_batch)
             changed = (self.revise if earlier else self.compute)(kept.drop(_BATCH_NO))
-            self._results.merge(results, changed.withColumn(_BATCH_NO, this_batch), batch_no)
+            upsert(changed.withColumn(_BATCH_NO, this_batch), batch_no)
 
-        return stream.writeStream.foreachBatch(write)
+        return write
 
     def read(self, folder: Location) -> DataFrame:
         return self._results.read(folder / "results").drop(_BATCH_NO)
+
+    def preview(self, batch: DataFrame) -> DataFrame:
+        return self.condense(batch)

@@ -6,6 +6,7 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from rillworks.storage import SUCCESS_MARK, Location
 from rillworks.streaming.feeds import Feeds
 from rillworks.streaming.versions import (
     BEFORE_FIRST_BATCH,
-    NoOutputYet,
+    NoOutput,
     VersionedTable,
     read_versions,
     with_versions,
@@ -26,6 +27,7 @@ from rillworks.streaming.versions import (
 )
 
 Transform = Callable[[DataFrame], DataFrame]
+BatchWriter = Callable[[DataFrame, int], None]
 
 _SCHEMA_FILE = "_schema.json"
 
@@ -39,10 +41,6 @@ class Sink(ABC):
 
     mode: str
 
-    def preview(self, batch: DataFrame) -> DataFrame:
-        """What the console shows of a batch that this sink would be given."""
-        return batch
-
     def prepare(self, folder: Location, feeds: Feeds) -> None:
         """Store what must be there before the first batch. Called at every start."""
 
@@ -54,9 +52,31 @@ class Sink(ABC):
     def read(self, folder: Location) -> DataFrame:
         """Read the result as of the last finished batch."""
 
+    def read_aside(self, folder: Location) -> DataFrame:
+        """Read the rows that were set aside as bad or late."""
+        raise NoOutput(f"nothing is set aside in {folder.path}")
+
     def read_stream(self, folder: Location) -> DataFrame:
-        """Follow the rows as they are stored, which is possible only if they never change."""
-        raise TypeError(f"the rows in {folder.path} can change, so they cannot be streamed")
+        """Follow the rows as they are stored."""
+        raise NoOutput(f"the rows in {folder.path} cannot be streamed")
+
+    def preview(self, batch: DataFrame) -> DataFrame:
+        """What the console shows of a batch that this sink would be given."""
+        return batch
+
+
+class BatchSink(Sink):
+    """A sink that is handed each batch as an ordinary DataFrame."""
+
+    @abstractmethod
+    def open(self, folder: Location) -> BatchWriter:
+        """The function that stores the batches of one run, each given with its number."""
+
+    def writer(self, stream: DataFrame, folder: Location) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self.open(folder))
+
+    def read(self, folder: Location) -> DataFrame:
+        return VersionedTable(folder).read()
 
 
 @dataclass(frozen=True)
@@ -81,44 +101,43 @@ class Append(Sink):
 
     def _schema(self, folder: Location) -> StructType:
         if not (folder / _SCHEMA_FILE).exists():
-            raise NoOutputYet(f"nothing has been written to {folder.path}")
-        stored = StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text()))
-        return stored.toNullable()
+            raise NoOutput(f"nothing has been written to {folder.path}")
+        return StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text())).toNullable()
 
 
 @dataclass(frozen=True)
-class AppendAfter(Sink):
+class AppendAfter(BatchSink):
     """Add each batch to a plain Parquet table after ``finish``, a step that no stream allows.
 
-    The rows are written aside, and their files then moved in. A batch that runs again only moves
-    the files that are left, so a job that follows the table never sees a row twice.
+    The rows are written elsewhere, and their files then moved in. A batch that runs again only
+    moves the files that are left, so a job that follows the table never sees a row twice.
     """
 
     finish: Transform
     schema: str
     mode = "append"
 
-    def preview(self, batch: DataFrame) -> DataFrame:
-        return self.finish(batch)
-
-    def writer(self, stream: DataFrame, folder: Location) -> DataStreamWriter:
-        aside = VersionedTable(folder / "_aside")
+    def open(self, folder: Location) -> BatchWriter:
+        incoming = VersionedTable(folder / "_incoming")
 
         def write(batch: DataFrame, batch_no: int) -> None:
-            if all(version.last < batch_no for version in aside.versions()):
-                aside.replace(batch_no, self.finish(batch))
-            (written,) = aside.versions()
+            if all(version.last < batch_no for version in incoming.versions()):
+                incoming.replace(batch_no, self.finish(batch))
+            (written,) = incoming.versions()
             for name in set(written.folder.names()) - {SUCCESS_MARK}:
                 (written.folder / name).move_to(folder / name)
 
-        return stream.writeStream.foreachBatch(write)
+        return write
 
     def read(self, folder: Location) -> DataFrame:
         return folder.spark.read.schema(self.schema).parquet(folder.path)
 
+    def preview(self, batch: DataFrame) -> DataFrame:
+        return self.finish(batch)
+
 
 @dataclass(frozen=True)
-class Replace(Sink):
+class Replace(BatchSink):
     """Publish the whole result after every batch, replacing the last.
 
     ``finish`` holds final steps that a stream does not allow, such as window functions.
@@ -127,21 +146,16 @@ class Replace(Sink):
     finish: Transform = unchanged
     mode = "complete"
 
-    def preview(self, batch: DataFrame) -> DataFrame:
-        return self.finish(batch)
-
-    def writer(self, stream: DataFrame, folder: Location) -> DataStreamWriter:
+    def open(self, folder: Location) -> BatchWriter:
         table = VersionedTable(folder)
-        return stream.writeStream.foreachBatch(
-            lambda batch, batch_no: table.replace(batch_no, self.finish(batch))
-        )
+        return lambda batch, batch_no: table.replace(batch_no, self.finish(batch))
 
-    def read(self, folder: Location) -> DataFrame:
-        return VersionedTable(folder).read()
+    def preview(self, batch: DataFrame) -> DataFrame:
+        return self.finish(batch)
 
 
 @dataclass(frozen=True)
-class History(Sink):
+class History(BatchSink):
     """Keep the whole result of every batch, in a folder and with a column named ``label``.
 
     The label is the batch's number, or the greatest value in its column ``label_from``. A later
@@ -153,16 +167,14 @@ class History(Sink):
     finish: Transform = unchanged
     mode = "complete"
 
-    def writer(self, stream: DataFrame, folder: Location) -> DataStreamWriter:
-        open_table: dict[str, VersionedTable] = {}
+    def open(self, folder: Location) -> BatchWriter:
+        @lru_cache(maxsize=1)
+        def table_of(value: object) -> VersionedTable:
+            return VersionedTable(folder / f"{self.label}={value}")
 
         def publish(rows: DataFrame, batch_no: int, value: object, value_type: str) -> None:
-            name = f"{self.label}={value}"
-            if name not in open_table:
-                open_table.clear()
-                open_table[name] = VersionedTable(folder / name)
             label = F.lit(value).cast(value_type).alias(self.label)
-            open_table[name].replace(batch_no, self.finish(rows).select(label, "*"))
+            table_of(value).replace(batch_no, self.finish(rows).select(label, "*"))
 
         def by_number(batch: DataFrame, batch_no: int) -> None:
             publish(batch, batch_no, batch_no, "long")
@@ -176,21 +188,24 @@ class History(Sink):
             finally:
                 batch.unpersist()
 
-        return stream.writeStream.foreachBatch(by_greatest if self.label_from else by_number)
+        return by_greatest if self.label_from else by_number
 
     def read(self, folder: Location) -> DataFrame:
         tables = [VersionedTable(folder / name) for name in folder.names()]
         return read_versions(folder, [version for table in tables for version in table.versions()])
 
+    def preview(self, batch: DataFrame) -> DataFrame:
+        return self.finish(batch)
+
 
 @dataclass(frozen=True)
-class Accumulate(Sink):
+class Accumulate(BatchSink):
     """Replace a small result by ``step(touched rows, last result or None)`` after every batch."""
 
     step: Callable[[DataFrame, DataFrame | None], DataFrame]
     mode = "update"
 
-    def writer(self, stream: DataFrame, folder: Location) -> DataStreamWriter:
+    def open(self, folder: Location) -> BatchWriter:
         table = VersionedTable(folder)
 
         def write(batch: DataFrame, batch_no: int) -> None:
@@ -198,14 +213,14 @@ class Accumulate(Sink):
             last = read_versions(folder, versions) if versions else None
             table.replace(batch_no, self.step(batch, last))
 
-        return stream.writeStream.foreachBatch(write)
+        return write
 
-    def read(self, folder: Location) -> DataFrame:
-        return VersionedTable(folder).read()
+    def preview(self, batch: DataFrame) -> DataFrame:
+        return self.step(batch, None)
 
 
 @dataclass(frozen=True)
-class Upsert(Sink):
+class Upsert(BatchSink):
     """Merge each batch into a table with one row per key: the greatest in the ``rank`` columns.
 
     As the rank is part of the data, the order of batches does not matter. A batch is merged with
@@ -224,18 +239,17 @@ class Upsert(Sink):
         if self.seed and not table.versions():
             table.write(BEFORE_FIRST_BATCH, self.seed(feeds))
 
-    def merge(self, table: VersionedTable, batch: DataFrame, batch_no: int) -> None:
-        rewritten = worth_rewriting(table.versions(before=batch_no))
-        rows = with_versions(batch, rewritten)
-        if rewritten or self.mode == "append":
-            rows = winners(rows, self.keys, self.rank)
-        table.write(batch_no, rows, replacing=rewritten)
-
-    def writer(self, stream: DataFrame, folder: Location) -> DataStreamWriter:
+    def open(self, folder: Location) -> BatchWriter:
         table = VersionedTable(folder)
-        return stream.writeStream.foreachBatch(
-            lambda batch, batch_no: self.merge(table, batch, batch_no)
-        )
+
+        def merge(batch: DataFrame, batch_no: int) -> None:
+            rewritten = worth_rewriting(table.versions(before=batch_no))
+            rows = with_versions(batch, rewritten)
+            if rewritten or self.mode == "append":
+                rows = winners(rows, self.keys, self.rank)
+            table.write(batch_no, rows, replacing=rewritten)
+
+        return merge
 
     def read(self, folder: Location) -> DataFrame:
         versions = VersionedTable(folder).versions()

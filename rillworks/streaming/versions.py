@@ -25,8 +25,8 @@ WRITES_BEFORE_REMOVAL = 3
 _FOLDER_NAME = re.compile(r"batches_(-?\d+)_to_(-?\d+)-[0-9a-f]+")
 
 
-class NoOutputYet(LookupError):
-    """A job's result was asked for before the job finished a batch."""
+class NoOutput(LookupError):
+    """A job was asked for output that it does not have, or not yet."""
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ def read_versions(
 ) -> DataFrame:
     """The rows of ``versions`` below ``root``. A known ``schema`` saves the job that finds it."""
     if not versions:
-        raise NoOutputYet(f"no batch has been written to {root.path}")
+        raise NoOutput(f"no batch has been written to {root.path}")
     reader = root.spark.read.schema(schema) if schema else root.spark.read
     return reader.parquet(*(version.folder.path for version in versions))
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from rillworks.catalog import run_jobs
@@ -25,5 +28,18 @@ def drain(spark: SparkSession, settings: Settings, job: StreamJob) -> DataFrame:
     return job.result(spark, settings)
 
 
+def started_together(
+    request: pytest.FixtureRequest, check: Callable[..., None]
+) -> Iterator[dict[str, Future]]:
+    """For a fixture: start ``check`` with the parameters of each test that uses the fixture.
+
+    A few run at a time, since a small stream leaves most cores idle.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    threads = ThreadPoolExecutor(max(1, os.cpu_count() // 2))
+    yield {item.name: threads.submit(check, **item.callspec.params) for item in tests}
+    threads.shutdown(cancel_futures=True)
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()

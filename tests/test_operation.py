@@ -1,6 +1,7 @@
 """Settings, credentials, the command line, the console and the guards around a job's folders."""
 
 import inspect
+import re
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -20,9 +21,11 @@ from rillworks.sources.tables import CRIME_RECORDS, PERSON_MESSAGES, TEXT_MESSAG
 from rillworks.storage import scratch_root
 from tests.comparison import rows_of
 from tests.running import deliver, drain
-from tests.tables import record
+from tests.tables import person, record
 
 FOLDERS = '[folders]\noutput = "out"\ncheckpoints = "kept"\n'
+
+# A message that is made up for these tests.
 LONG_LINE = "a line that is longer than twenty characters"
 
 
@@ -100,18 +103,56 @@ def test_a_failing_job_stops_the_others(spark, settings):
     assert not spark.streams.active
 
 
-def test_the_command_line_lists_runs_watches_shows_and_reports(spark, settings, tmp_path, capsys):
+@pytest.fixture
+def printed_by(spark, settings, tmp_path, capsys):
+    """Run a command with a settings file that names all folders by URL, and return its output."""
     paths = vars(settings.folders)
     folders = "".join(f'{name} = "file://{path}"\n' for name, path in paths.items())
     settings_file = tmp_path / "settings.toml"
     settings_file.write_text(f'[folders]\n{folders}[topics]\nstart = "earliest"')
-    deliver(settings, TEXT_MESSAGES, [record(LONG_LINE, 0), record("second", 5)])
-    deliver(settings, PERSON_MESSAGES, [])
 
-    def printed_by(*words):
+    def run(*words):
         cli.main([*words, "--settings", str(settings_file)])
         return capsys.readouterr().out
 
+    return run
+
+
+def test_a_missing_input_is_reported_in_one_line(printed_by, capsys):
+    with pytest.raises(SystemExit):
+        printed_by("report", "crime_top_areas")
+    assert "crime_records.parquet" in capsys.readouterr().err.splitlines()[-1]
+
+
+def test_the_command_line_shows_a_quarantine(settings, printed_by):
+    deliver(settings, PERSON_MESSAGES, [record(person("Ada", "Ash"), 0), record("{", 1)])
+    printed_by("run", "person_validate_quarantine", "--until-drained")
+    held = printed_by("show", "person_validate_quarantine", "--set-aside")
+    assert "not_object" in held and "Ada" not in held
+
+
+def test_the_command_line_follows_a_running_job(spark, settings, printed_by, monkeypatch, capsys):
+    arrivals = [[record("rain", 0)], [], [record("rain", 1)]]
+
+    def next_arrival(seconds):
+        if not arrivals:
+            raise KeyboardInterrupt
+        if records := arrivals.pop(0):
+            deliver(settings, TEXT_MESSAGES, records)
+            drain(spark, settings, word_counts_job)
+
+    monkeypatch.setattr(cli, "sleep", next_arrival)
+    with pytest.raises(SystemExit):
+        printed_by("show", "word_counts_stream", "--follow")
+    shown = re.findall(r"After batch (\d+):.*?rain \|(\d+)", capsys.readouterr().out, re.DOTALL)
+    assert shown == [("0", "1"), ("1", "2")]
+
+
+def test_the_command_line_lists_runs_watches_shows_and_reports(
+    spark, settings, printed_by, tmp_path, capsys
+):
+    deliver(settings, TEXT_MESSAGES, [record(LONG_LINE, 0), record("second", 5)])
+    deliver(settings, PERSON_MESSAGES, [])
     cli.main(["list"])
     assert set(capsys.readouterr().out.split()) >= {*JOBS, *REPORTS}
     with pytest.raises(SystemExit):

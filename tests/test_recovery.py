@@ -11,6 +11,7 @@ from rillworks.sources.tables import CRIME_DROP_LINES, CRIME_RECORDS, PERSON_MES
 from rillworks.streaming import versions
 from rillworks.streaming.replay import Replay
 from tests.comparison import assert_matches_sql
+from tests.running import started_together
 
 BOTH = [TEXT_MESSAGES, PERSON_MESSAGES]
 CASES = {
@@ -21,6 +22,7 @@ CASES = {
     "crime_drop_validate_load": ([CRIME_DROP_LINES], crime_sql.LINE_STATUSES_SQL),
     "topic_drop_resends": ([TEXT_MESSAGES], topic_sql.WITHOUT_RETRIES_SQL),
     "topic_hourly_traffic_stream": (BOTH, topic_sql.HOURLY_TRAFFIC_SQL),
+    "sender_clock_faults": (BOTH, topic_sql.CLOCK_FAULTS_SQL),
     "sender_sessions_stream": ([TEXT_MESSAGES], topic_sql.SESSIONS_SQL),
     "word_counts_upsert_table": ([TEXT_MESSAGES], word_sql.COUNT_TABLE_SQL),
     "top_words_stream": ([TEXT_MESSAGES], word_sql.TOP_WORDS_SQL),
@@ -31,17 +33,26 @@ CASES = {
 }
 
 
+@pytest.fixture(scope="module")
+def recoveries(request, spark, awkward_dir):
+    def crash_and_recover(name):
+        job, (tables, sql) = JOBS[name], CASES[name]
+        replay = Replay(spark, awkward_dir)
+        parts = [replay.in_parts(table, 4 - len(tables)) for table in tables]
+        *early, last = (delivery for turn in zip(*parts, strict=True) for delivery in turn)
+        replay.play(job, early)
+        replay.lose_last_commit(job)
+        assert_matches_sql(replay.run(job, [last]), sql, awkward_dir)
+
+    with pytest.MonkeyPatch.context() as patch:
+        # No version counts as small, so that tables consist of several, as large ones do.
+        patch.setattr(versions, "SMALL_VERSION_BYTES", 0)
+        yield from started_together(request, crash_and_recover)
+
+
 @pytest.mark.parametrize("name", CASES)
-def test_shuffled_batches_and_a_crash_change_nothing(spark, awkward_dir, monkeypatch, name):
-    # No version counts as small, so that tables consist of several, as large ones do.
-    monkeypatch.setattr(versions, "SMALL_VERSION_BYTES", 0)
-    job, (tables, sql) = JOBS[name], CASES[name]
-    replay = Replay(spark, awkward_dir)
-    parts = [replay.in_parts(table, 4 - len(tables)) for table in tables]
-    *early, last = (delivery for turn in zip(*parts, strict=True) for delivery in turn)
-    replay.play(job, early)
-    replay.lose_last_commit(job)
-    assert_matches_sql(replay.run(job, [last]), sql, awkward_dir)
+def test_shuffled_batches_and_a_crash_change_nothing(request, recoveries, name):
+    recoveries[request.node.name].result()
 
 
 def test_a_repeated_batch_is_judged_by_the_clock_of_its_first_run(spark, awkward_dir):
@@ -52,7 +63,7 @@ def test_a_repeated_batch_is_judged_by_the_clock_of_its_first_run(spark, awkward
     timely = replay.run(job, deliveries[2:])
     assert_matches_sql(timely, person_sql.TIMELY_PEOPLE_SQL, awkward_dir)
 
-    late = job.sink.read_late(job.output(spark, replay.settings))
+    late = job.set_aside(spark, replay.settings)
     records = PERSON_MESSAGES.read(spark, awkward_dir)
     others = records.join(timely, ["partition_no", "offset_no"], "left_anti").select(late.columns)
     assert late.count() == others.count() > 0

@@ -8,7 +8,7 @@ from rillworks.plans.crime import quality as crime_quality
 from rillworks.plans.crime import repair as crime_repair
 from rillworks.plans.people import repair as person_repair
 from rillworks.sources.tables import CRIME_DROP_LINES
-from rillworks.streaming.versions import NoOutputYet
+from rillworks.streaming.versions import NoOutput
 from tests.comparison import rows_of
 from tests.running import deliver, drain
 from tests.tables import at, person
@@ -52,7 +52,7 @@ def test_other_spellings_of_names_and_instants_are_repaired(spark):
 
 
 def test_the_repair_job_follows_the_quarantine_as_it_grows(spark, settings):
-    with pytest.raises(NoOutputYet):
+    with pytest.raises(NoOutput):
         drain(spark, settings, crime_repair.repair_job)
     for name, year in (("a.csv", "2016"), ("b.csv", "16"), ("c.csv", "15")):
         deliver(settings, CRIME_DROP_LINES, [(name, 1, at(), f"Z1,Aton,Taking,Carts,3,{year},5")])

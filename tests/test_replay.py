@@ -1,4 +1,4 @@
-"""Replays of large tables: what is copied, how many batches run, and what is left afterwards."""
+"""What a replay copies, how many batches it runs and what it leaves. All rows are made up."""
 
 from pathlib import Path
 

@@ -8,7 +8,7 @@ from rillworks.storage import Location
 from rillworks.streaming.versions import (
     SMALL_VERSION_BYTES,
     WRITES_BEFORE_REMOVAL,
-    NoOutputYet,
+    NoOutput,
     VersionedTable,
     worth_rewriting,
 )
@@ -25,7 +25,7 @@ def one_row(spark, number):
 
 
 def test_a_table_without_batches_cannot_be_read(root):
-    with pytest.raises(NoOutputYet):
+    with pytest.raises(NoOutput):
         VersionedTable(root).read()
 
 
