@@ -14,9 +14,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rillworks.catalog import JOBS, REPORTS, check_names, run_jobs
+from rillworks.session import start_session
 from rillworks.settings import Settings, SettingsError, parse_credentials, parse_settings
 from rillworks.storage import scratch_folder
-from rillworks.streaming.tuning import SESSION_DEFAULTS
 from rillworks.streaming.versions import NoOutput
 
 FOLLOW_SECONDS = 2
@@ -74,9 +74,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings = parse_settings(args.settings.read_text())
         check_names(settings)
         credentials = parse_credentials(args.credentials.read_text()) if args.credentials else {}
-        builder = SparkSession.builder.appName(f"rillworks {args.command}")
-        conf = {**SESSION_DEFAULTS, **settings.spark, **credentials}
-        spark = builder.config(map=conf).getOrCreate()
+        spark = start_session(f"rillworks {args.command}", {**settings.spark, **credentials})
         args.action(spark, settings, args)
     except (SettingsError, NoOutput, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"rillworks: {error}\n")

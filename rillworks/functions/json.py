@@ -25,7 +25,7 @@ def is_object(parsed: Column) -> Column:
 
 
 def field_types(text: Column) -> Column:
-    """The top-level fields of an object as an array of (field_name, json_type), in written order.
+    """The top-level fields of an object as an array of (field_name, position, json_type).
 
     Reading an object as a map of texts loses the difference between ``"5"`` and ``5``. So every
     JSON string first gets a mark after its opening quote; the first character of a value then
@@ -35,8 +35,9 @@ def field_types(text: Column) -> Column:
     entries = F.map_entries(F.from_json(marked, "map<string,string>", _STRICT))
     return F.transform(
         entries,
-        lambda entry: F.struct(
+        lambda entry, position: F.struct(
             F.substr(entry["key"], F.lit(2)).alias("field_name"),
+            position.alias("position"),
             _type_by_first_character(F.substring(entry["value"], 1, 1)).alias("json_type"),
         ),
     )

@@ -28,6 +28,9 @@ SLICE_NO = "_slice_no"
 
 _DRAWS_PER_SLICE = 8
 
+# With fewer slices than this, one task would be done before the cuts were found.
+_MIN_SLICES = 8
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -181,7 +184,7 @@ def _sample_cuts(places: DataFrame) -> list[Row]:
     slice_rows = int(places.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     size = places.count()
     slices = min(size // slice_rows, MAX_CUTS + 1)
-    if slices < 2:
+    if slices < _MIN_SLICES:
         return []
     wanted = slices * _DRAWS_PER_SLICE
     enough = places.sample(fraction=min(2 * wanted / size, 1.0), seed=0)

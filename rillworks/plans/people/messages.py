@@ -113,8 +113,8 @@ def count_follow_ups(events: DataFrame) -> DataFrame:
     )
     inside = F.max("later") - F.min("later")
     first_at = F.when(inside > 0, F.timestamp_micros(F.min("next_at")))
-    periods = scanned.where(~is_message).groupBy(*RECORD, "sender")
-    return periods.agg(inside.alias("messages"), first_at.alias("first_message_at"))
+    spans = scanned.where(~is_message).groupBy(*RECORD, "sender")
+    return spans.agg(inside.alias("messages"), first_at.alias("first_message_at"))
 
 
 def recount(events: DataFrame) -> DataFrame:

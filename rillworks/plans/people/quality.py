@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.functions.evaluation import once_per_row
@@ -49,17 +49,24 @@ def person_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_census(records: DataFrame) -> DataFrame:
-    """Count the records per top-level JSON field and type; of a repeated name, the last counts."""
-    last_first = once_per_row(F.reverse(field_types(utf8(F.col("value")))))
-    listed = records.select("arrived_at", last_first.alias("fields"))
-    fields = listed.withColumn("names", F.col("fields.field_name")).select(
-        "arrived_at", "names", F.posexplode("fields").alias("at", "field")
+    """Count the records per top-level JSON field and type; of a repeated name, the last counts.
+
+    Most records share a few shapes, so those are counted first and only then taken apart.
+    """
+
+    def is_last_of_its_name(field: Column, no: Column) -> Column:
+        return ~F.get("by_name", no + 1)["field_name"].eqNullSafe(field["field_name"])
+
+    shapes = records.groupBy(field_types(utf8(F.col("value"))).alias("fields")).agg(
+        F.count("*").alias("records"), F.min("arrived_at").alias("arrived_at")
+    )
+    fields = shapes.withColumn("by_name", once_per_row(F.sort_array("fields"))).select(
+        "records", "arrived_at", F.inline(F.filter("by_name", is_last_of_its_name))
     )
-    counted = fields.where(F.array_position("names", F.col("field.field_name")) == F.col("at") + 1)
     declared = F.col("field_name").isin(*PERSON_FIELDS) & (F.col("json_type") == "string")
     return (
-        counted.groupBy("field.field_name", "field.json_type")
-        .agg(F.count("*").alias("records"), F.min("arrived_at").alias("first_arrived_at"))
+        fields.groupBy("field_name", "json_type")
+        .agg(F.sum("records").alias("records"), F.min("arrived_at").alias("first_arrived_at"))
         .withColumn("declared", declared)
     )
 

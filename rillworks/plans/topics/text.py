@@ -95,5 +95,6 @@ def retry_filter_job(feeds: Feeds) -> DataFrame:
 
 
 def topic_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the recorded text topic and return its messages without the senders' retries."""
-    return Replay(spark, data_dir).run(retry_filter_job)
+    """Stream the recorded text topic over two runs and return its messages without retries."""
+    replay = Replay(spark, data_dir)
+    return replay.run_in_batches(retry_filter_job, TEXT_MESSAGES, batches=2, with_stop=True)

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from rillworks.session import conf_applied
 from rillworks.settings import Settings, SettingsError
 from rillworks.storage import Location
 from rillworks.streaming.console import Console
 from rillworks.streaming.feeds import Feeds
 from rillworks.streaming.sinks import Sink, Transform, unchanged
-from rillworks.streaming.tuning import conf_applied, stream_conf
+from rillworks.streaming.tuning import stream_conf
 
 log = logging.getLogger(__name__)
 

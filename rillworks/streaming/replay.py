@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.functions.instants import utc_date
+from rillworks.session import SESSION_DEFAULTS, defaults_applied
 from rillworks.settings import Folders, Settings, Topics
 from rillworks.sources.drop_folder import write_in_pieces
 from rillworks.sources.tables import CRIME_DROP_LINES, Table
@@ -39,6 +40,12 @@ BACKLOG_BATCHES = 16
 # File systems on which all files of a moved folder appear at once.
 ATOMIC_MOVES = ("file", "hdfs", "viewfs")
 
+# Those also list folders fast. A Spark job to list all earlier deliveries would slow every batch.
+_MANY_DELIVERIES = {
+    **SESSION_DEFAULTS,
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 
 class Replay:
     """Runs jobs over the tables in ``data_dir``, from their first row to their last.
@@ -93,7 +100,8 @@ class Replay:
         """Start or resume ``job``, process each delivery before the next arrives, and stop."""
         settings = replace(self.settings, jobs={job.name: params})
         if len(deliveries) > 1 and self.work.scheme in ATOMIC_MOVES:
-            with job.start(self.spark, settings) as running:
+            tuned = defaults_applied(self.spark, _MANY_DELIVERIES)
+            with tuned, job.start(self.spark, settings) as running:
                 for delivery in deliveries:
                     delivery.arrive()
                     running.catch_up()
@@ -118,7 +126,8 @@ class Replay:
         self._input.remove()
 
     def _drain(self, job: StreamJob, settings: Settings) -> RunningJob:
-        with job.start(self.spark, settings, until_drained=True) as running:
+        spark = self.spark
+        with defaults_applied(spark), job.start(spark, settings, until_drained=True) as running:
             wait_for([running])
         return running
 
@@ -148,7 +157,8 @@ class Replay:
     ) -> list[Delivery]:
         staged, inbox = self._input / "staged" / table.name, self._input / table.name
         rows = self._read(table).select(*(needed or ["*"]), number.alias(DELIVERY))
-        rows.write.partitionBy(DELIVERY).parquet(staged.path)
+        with defaults_applied(self.spark):
+            rows.write.partitionBy(DELIVERY).parquet(staged.path)
         tables = {**self.settings.tables, table.name: (inbox / "*").path}
         self.settings = replace(self.settings, tables=tables)
         return staged_deliveries(staged, inbox, count)

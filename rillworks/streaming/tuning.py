@@ -3,21 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
-from pyspark.sql import SparkSession
+from collections.abc import Mapping
 
+from rillworks.session import left_open
 from rillworks.storage import Location, runs_on_one_machine
 
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
-SESSION_DEFAULTS = {
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # This is also the smallest split. The feeds compress so well that 4 MB hold a million rows.
-    "spark.sql.files.openCostInBytes": str(256 * 2**10),
-}
-
 # For state that grows with the data: keep it off the heap, and checkpoint only its changes.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,31 +45,13 @@ def stream_conf(
     """
     spark = checkpoint.spark
     defaults = {
-        **SESSION_DEFAULTS,
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         **(_LOCAL_CHECKPOINT if checkpoint.scheme == "file" else {}),
         **job_defaults,
     }
-    conf = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-
     cores = spark.sparkContext.defaultParallelism
     usual = cores if runs_on_one_machine(spark) else max(2 * cores, _MIN_CLUSTER_PARTITIONS)
     partitions = int(spark.conf.get(_PARTITIONS, None) or usual)
     if few_groups:
         partitions = math.ceil(partitions / _FEW_GROUPS_DIVISOR)
-    return {**conf, _PARTITIONS: str(partitions)}
-
-
-@contextmanager
-def conf_applied(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Give the session these settings for the length of the block."""
-    earlier = {name: spark.conf.get(name, None) for name in conf}
-    try:
-        for name, value in conf.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    return {**left_open(spark, defaults), _PARTITIONS: str(partitions)}

@@ -12,7 +12,7 @@ from rillworks.plans.topics import positions, sessions, text
 from rillworks.plans.words import counts, windows
 from rillworks.plans.words.sql import RISING_WORDS_SQL
 from rillworks.settings import Topics
-from rillworks.sources.tables import PERSON_MESSAGES, TEXT_MESSAGES
+from rillworks.sources.tables import PERSON_MESSAGES, RECORD_SCHEMA, TEXT_MESSAGES
 from rillworks.streaming.quarantine import quarantined_rows, typed_rows
 from rillworks.streaming.sinks import Append
 from tests.comparison import assert_matches_sql, rows_of, run_sql
@@ -90,6 +90,20 @@ def test_retries_are_known_by_their_bytes_after_a_restart(run_after):
     assert run_after(text.retry_filter_job, retries) == first
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, settings):
+    deliver(settings, TEXT_MESSAGES, [record("again", no) for no in range(50_000)])
+    with text.retry_filter_job.start(spark, settings) as running:
+        running.catch_up()
+    (state,) = running.query.recentProgress[0].stateOperators
+    assert state.numRowsUpdated == 1 and state.customMetrics["numDroppedDuplicateRows"] < 50
+
+
+def test_bytes_that_move_between_key_and_value_make_another_message(run_after):
+    parts = [("a:b", "c"), ("a", "b:c"), (None, "a"), ("a", None), ("", "a"), ("a", "")]
+    sent = [record(value, no, key) for no, (key, value) in enumerate(parts)]
+    assert len(run_after(text.retry_filter_job, sent)) == len(parts)
+
+
 def test_a_late_record_joins_two_sessions(run_after):
     apart = [record("a b", 0), record(None, 1, timestamp=at(hours=1))]
     assert len(run_after(sessions.sessions_job, apart)) == 2
@@ -144,6 +158,13 @@ def test_follow_ups_include_both_ends_of_the_hour_whenever_they_arrive(run_after
     assert run_after(messages.follow_ups_job, [record("x", 3)]) == [(0, 0, "ann", 2, clock())]
 
 
+def test_the_census_takes_the_last_of_a_name_in_a_very_wide_record(spark):
+    fields = [f'"f{no % 20_000}": {"1" if no < 20_000 else "null"}' for no in range(30_000)]
+    wide = spark.createDataFrame([record("{" + ", ".join(fields) + "}", 0)], RECORD_SCHEMA)
+    per_type = quality.field_census(wide).groupBy("json_type").sum("records")
+    assert dict(rows_of(per_type)) == {"number": 10_000, "null": 10_000}
+
+
 def test_quarantined_records_keep_their_raw_bytes(spark, settings, run_after):
     run_after(quality.validation_job, people=[record(person("A", "B"), 0), record(b"{\xe9", 1)])
     stored = quality.validation_job.stored(spark, settings)
