@@ -1,78 +1,109 @@
-"""K-means with restarts, ending in centres that are the plain means of non-empty clusters."""
+"""K-means over points with any number of axes, given as one row per point and non-zero coordinate.
+
+Spark's ``KMeans`` finds a good division on the main axes. It is then checked and corrected on all
+axes by joins and sums, in which neither a point nor a mean has to fit into one row.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.functions.evaluation import once_per_row
+from rillworks.operators.lookup import Lookup
 from rillworks.operators.parallelism import side_by_side
+from rillworks.storage import materialize
 
+MAIN_AXES = 256
 RESTARTS = 8
 MAX_PASSES = 100
 
-# Squared distances below this come from floating-point error, not from different points.
-_SAME_POINT = 1e-24
+# Corrections end when at most this share of the points is nearer to another cluster's mean.
+MISPLACED_SHARE = 0.001
+
+# Differences in squared distance below this come from floating-point error.
+_NOISE = 1e-14
 
 
-def with_clusters(rows: DataFrame, point: str, clusters: int) -> DataFrame:
-    """Add ``cluster`` and the squared ``distance`` of the array ``point`` to that cluster's mean.
+def cluster_points(coordinates: DataFrame, clusters: int) -> DataFrame:
+    """Each ``point`` with its ``cluster`` and its squared ``distance`` to that cluster's mean.
 
-    ``rows`` is read several times. Only too few distinct points lead to fewer clusters.
+    ``coordinates`` has the columns ``point``, ``axis`` and ``value``, and is read several times.
+    Only too few distinct points lead to fewer clusters.
     """
-    if rows.isEmpty():
-        return rows.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    return _assign(rows, point, _settle(rows, point, _best_start(rows, point, clusters), clusters))
+    weights = coordinates.groupBy("axis").agg(F.sum(F.col("value") ** 2).alias("weight"))
+    main_axes = [row.axis for row in weights.orderBy(F.desc("weight"), "axis").take(MAIN_AXES)]
+    if not main_axes:
+        return coordinates.select("point", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
+    assigned = _best_start(coordinates, main_axes, clusters)
+    for _ in range(MAX_PASSES):
+        measured = materialize(_with_distances(assigned, coordinates, clusters), "clusters")
+        if (assigned := _corrected(measured, clusters)) is None:
+            break
+    return measured.select("point", "cluster", "distance")
 
-def _best_start(rows: DataFrame, point: str, clusters: int) -> list[np.ndarray]:
-    """The centres of the best of several runs, since one run often ends in a poor local optimum."""
-    vectors = rows.select(array_to_vector(point).alias("features")).persist()
 
-    def fit(seed: int) -> tuple[float, list[np.ndarray]]:
-        model = KMeans(k=clusters, seed=seed, maxIter=MAX_PASSES).fit(vectors)
-        return model.summary.trainingCost, model.clusterCenters()
+def _best_start(coordinates: DataFrame, axes: list[str], clusters: int) -> DataFrame:
+    """The clusters of the best of several runs, as one run often ends in a poor local optimum."""
+    on_axes = F.collect_list(F.when(F.col("axis").isin(axes), F.struct("axis", "value")))
+    points = coordinates.groupBy("point").agg(F.map_from_entries(on_axes).alias("values"))
+    dense = F.transform(
+        F.lit(axes), lambda axis: F.coalesce(F.try_element_at("values", axis), F.lit(0.0))
+    )
+    features = array_to_vector(dense).alias("features")
+    vectors = materialize(points.select("point", features), "points")
 
-    try:
-        runs = side_by_side(rows.sparkSession, *(partial(fit, seed) for seed in range(RESTARTS)))
-    finally:
-        vectors.unpersist()
-    _, centres = min(runs, key=lambda run: run[0])
-    return sorted(centres, key=tuple)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, maxIter=MAX_PASSES).fit(vectors)
 
+    runs = side_by_side(vectors.sparkSession, *(partial(fit, seed) for seed in range(RESTARTS)))
+    best = min(runs, key=lambda model: model.summary.trainingCost)
+    return best.transform(vectors).select("point", F.col("prediction").alias("cluster"))
 
-def _settle(
-    rows: DataFrame, point: str, centres: list[np.ndarray], clusters: int
-) -> list[np.ndarray]:
-    """Move centres to their means until they stay, with a missing one put at the farthest point."""
-    for _ in range(MAX_PASSES):
-        groups = _assign(rows, point, centres).groupBy("cluster")
-        found = groups.agg(
-            Summarizer.mean(array_to_vector(point)).alias("mean"),
-            F.max(F.struct("distance", point)).alias("farthest"),
-        ).collect()
-        means = [group.mean.toArray() for group in sorted(found, key=lambda group: group.cluster)]
-        distance, farthest = max(group.farthest for group in found)
-        if len(means) < clusters and distance > _SAME_POINT:
-            means.append(np.array(farthest))
-        elif len(means) == len(centres) and np.allclose(means, centres, rtol=0, atol=1e-12):
-            return means
-        centres = means
-    return centres
-
-
-def _assign(rows: DataFrame, point: str, centres: list[np.ndarray]) -> DataFrame:
-    def to_centre(centre: Column, number: Column) -> Column:
-        squares = F.zip_with(point, centre, lambda own, mean: (own - mean) * (own - mean))
-        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-        return F.struct(distance.alias("distance"), number.alias("cluster"))
-
-    nearest = F.array_min(F.transform(F.array(*map(F.lit, centres)), to_centre))
-    assigned = rows.withColumn("nearest", once_per_row(nearest))
-    return assigned.select(*rows.columns, "nearest.cluster", "nearest.distance")
+
+def _with_distances(assigned: DataFrame, coordinates: DataFrame, clusters: int) -> DataFrame:
+    """Add the squared ``distances`` to all means, null for an empty cluster, and the own one.
+
+    As |x - m|² = |m|² + sum of x(x - 2m), only a point's own coordinates are needed.
+    """
+    sizes = dict(assigned.groupBy("cluster").count().collect())
+    members, value = coordinates.join(assigned, "point"), F.col("value")
+    names = [f"mean_{no}" for no in range(clusters)]
+
+    def mean(no: int) -> Column:
+        total = F.sum(F.when(F.col("cluster") == no, value).otherwise(0.0))
+        return (total / F.lit(sizes.get(no)).cast("long")).alias(names[no])
+
+    means = Lookup.stored(members.groupBy("axis").agg(*map(mean, range(clusters))), ["axis"])
+    lengths = means.table.agg(*(F.sum(F.col(name) ** 2) for name in names)).first()
+    distances = (
+        F.abs(F.sum(value * (value - 2 * F.col(name))) + F.lit(length))
+        for name, length in zip(names, lengths, strict=True)
+    )
+    return (
+        means.join(members, spread_by=["point"])
+        .groupBy("point", "cluster")
+        .agg(F.array(*distances).alias("distances"))
+        .withColumn("distance", F.get("distances", "cluster"))
+    )
+
+
+def _corrected(measured: DataFrame, clusters: int) -> DataFrame | None:
+    """A better division, or None. The farthest point fills an empty cluster; others then move."""
+    least = F.array_min("distances")
+    misplaced = least < F.col("distance") - _NOISE
+    used, farthest, misplaced_share = measured.agg(
+        F.collect_set("cluster"), F.max(F.struct("distance", "point")), F.avg(misplaced.cast("int"))
+    ).first()
+    unused = set(range(clusters)) - set(used)
+    if unused and farthest.distance > _NOISE:
+        moved = F.when(F.col("point") == farthest.point, min(unused))
+    elif misplaced_share > MISPLACED_SHARE:
+        moved = F.when(misplaced, F.array_position("distances", least).cast("int") - 1)
+    else:
+        return None
+    return measured.select("point", moved.otherwise(F.col("cluster")).alias("cluster"))

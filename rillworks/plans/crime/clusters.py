@@ -5,43 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillworks.operators.clustering import with_clusters
+from rillworks.operators.clustering import cluster_points
 from rillworks.plans.crime.records import having, numbered
 from rillworks.sources.tables import CRIME_RECORDS
 from rillworks.storage import materialize
 
 AREA_TYPES = 5
 
-# A profile has one number per major category. So many can only mean that the column is misread.
-MAX_CATEGORIES = 20_000
 
-
-def area_profiles(records: DataFrame) -> DataFrame:
-    """Each area's ``convictions`` and its ``profile``: every major category's share of them."""
+def area_shares(records: DataFrame) -> DataFrame:
+    """Per area and major category: the area's ``convictions``, and the category's ``share``."""
     keys = ["city_code", "major_category"]
-    counted = numbered(having(records, keys)).where(F.col("convictions") > 0).groupBy(*keys)
-    sums = materialize(counted.agg(F.sum("convictions").alias("sum")), "area-categories")
-
-    names = sums.select("major_category").distinct().take(MAX_CATEGORIES + 1)
-    if len(names) > MAX_CATEGORIES:
-        raise ValueError(f"the records have more than {MAX_CATEGORIES} major categories")
-    categories = F.lit(sorted(row.major_category for row in names)).cast("array<string>")
-
-    areas = sums.groupBy("city_code").agg(
-        F.sum("sum").alias("convictions"),
-        F.map_from_entries(F.collect_list(F.struct("major_category", "sum"))).alias("sums"),
-    )
-    profile = F.transform(
-        categories,
-        lambda name: F.coalesce(F.try_element_at("sums", name) / F.col("convictions"), F.lit(0.0)),
-    )
-    return areas.select("city_code", "convictions", profile.alias("profile"))
+    counted = numbered(having(records, keys)).where(F.col("convictions") > 0)
+    sums = counted.groupBy(*keys).agg(F.sum("convictions").alias("sum"))
+    totals = sums.groupBy("city_code").agg(F.sum("sum").alias("convictions"))
+    share = (F.col("sum") / F.col("convictions")).alias("share")
+    return sums.join(totals, "city_code").select(*keys, "convictions", share)
 
 
 def area_types(records: DataFrame, types: int = AREA_TYPES) -> DataFrame:
-    """Each area's ``cluster``, and the squared ``distance`` of its profile to that one's mean."""
-    profiles = materialize(area_profiles(records), "area-profiles")
-    return with_clusters(profiles, "profile", types).drop("profile")
+    """Each area's ``cluster``, and the squared ``distance`` of its shares to that one's mean."""
+    shares = materialize(area_shares(records), "area-shares")
+    profiles = shares.select("city_code", "major_category", "share").toDF("point", "axis", "value")
+    typed = cluster_points(profiles, types).withColumnRenamed("point", "city_code")
+    return shares.select("city_code", "convictions").distinct().join(typed, "city_code")
 
 
 def crime_area_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rillworks.plans.crime.clusters import area_profiles, area_types, crime_area_clusters
+from rillworks.operators import clustering
+from rillworks.plans.crime.clusters import area_shares, area_types, crime_area_clusters
 from rillworks.plans.crime.forecast import crime_area_forecast, forecast_year
 from rillworks.plans.crime.records import SERIES, monthly_figures
 from rillworks.plans.words.themes import message_themes, themes_job
@@ -61,28 +62,49 @@ def least_spread(points, clusters, restarts=300):
     return least
 
 
-@pytest.mark.parametrize("tables", ["recorded_dir", "awkward_dir"])
-def test_areas_lie_with_their_nearest_mean_in_a_near_best_division(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    areas = sorted(rows_of(area_profiles(CRIME_RECORDS.read(spark, folder))))
+def settled_spread(spark, folder):
+    """Check that every area lies with its nearest mean; return the profiles and their spread."""
+    shares = rows_of(area_shares(CRIME_RECORDS.read(spark, folder)))
     typed = sorted(rows_of(crime_area_clusters(spark, folder)))
-    assert [row[:2] for row in typed] == [row[:2] for row in areas]
+    assert [row[:2] for row in typed] == sorted({(area, total) for area, _, total, _ in shares})
 
-    points, labels = np.array([row[2] for row in areas]), np.array([row[2] for row in typed])
+    share_of = {(area, category): share for area, category, _, share in shares}
+    categories = sorted({category for _, category in share_of})
+    points = np.array([[share_of.get((row[0], name), 0) for name in categories] for row in typed])
+    labels = np.array([row[2] for row in typed])
     assert set(labels) == set(range(5))
     means = np.array([points[labels == no].mean(axis=0) for no in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert list(distances.argmin(axis=1)) == list(labels)
     assert [row[3] for row in typed] == pytest.approx(distances.min(axis=1))
-    assert distances.min(axis=1).sum() <= 1.25 * least_spread(points, 5)
+    return points, distances.min(axis=1).sum()
+
+
+@pytest.mark.parametrize("tables", ["recorded_dir", "awkward_dir"])
+def test_areas_lie_with_their_nearest_mean_in_a_near_best_division(spark, request, tables):
+    points, spread = settled_spread(spark, request.getfixturevalue(tables))
+    assert spread <= 1.25 * least_spread(points, 5)
+
+
+def test_categories_beyond_the_main_ones_count_in_full(strained_spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(clustering, "MAIN_AXES", 1)
+    settled_spread(strained_spark, awkward_dir)
+
+
+def test_points_that_differ_only_on_minor_axes_fill_all_clusters(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAIN_AXES", 1)
+    axes = ["main"] * 3 + ["minor", "minor", "rare"]
+    rows = [(no, axis, 1.0) for no, axis in enumerate(axes)]
+    found = clustering.cluster_points(spark.createDataFrame(rows, ["point", "axis", "value"]), 3)
+    assert sorted(rows_of(found.groupBy("cluster").max("distance"))) == [(0, 0), (1, 0), (2, 0)]
 
 
 def test_a_profile_holds_the_shares_of_positive_numbers(spark):
     values = [("A", "1"), ("A", " 2 "), ("B", "1"), ("B", "-5"), ("C", "0")]
     values += [(None, "9"), ("B", "x")]
     rows = [("Z1", None, category, None, value, None, None) for category, value in values]
-    profiles = area_profiles(spark.createDataFrame(rows, CRIME_SCHEMA))
-    assert rows_of(profiles) == [("Z1", 4.0, [0.75, 0.25])]
+    shares = area_shares(spark.createDataFrame(rows, CRIME_SCHEMA))
+    assert sorted(rows_of(shares)) == [("Z1", "A", 4.0, 0.75), ("Z1", "B", 4.0, 0.25)]
 
 
 @pytest.mark.parametrize("distinct_profiles", [0, 1, 5])
