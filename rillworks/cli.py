@@ -56,6 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
     show.add_argument("job", choices=JOBS, metavar="JOB")
     show.add_argument("--set-aside", action="store_true", help="the quarantined or late rows")
     show.add_argument("--follow", action="store_true", help="again whenever a batch has finished")
+    command("leftovers", _leftovers, configured).add_argument("job", choices=JOBS, metavar="JOB")
     report = command("report", _report, configured, printed)
     report.add_argument("report", choices=REPORTS, metavar="REPORT")
     report.add_argument("--output", help="a new folder to write Parquet to, instead of printing")
@@ -118,6 +119,12 @@ def _show(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
         sleep(FOLLOW_SECONDS)
 
 
+def _leftovers(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """name the output folders that a stopped job no longer needs"""
+    for folder in JOBS[args.job].leftovers(spark, settings):
+        print(folder.path)
+
+
 def _report(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """compute a report over the stored tables"""
     result = REPORTS[args.report].compute(spark, settings)

@@ -83,6 +83,14 @@ class StreamJob:
         commits = (self.checkpoint(spark, settings) / "commits").names()
         return max(map(int, filter(str.isdigit, commits)), default=None)
 
+    def leftovers(self, spark: SparkSession, settings: Settings) -> list[Location]:
+        """The superseded and half-written output folders of the job, which must be stopped."""
+        last_batch = self.last_batch(spark, settings)
+        if last_batch is None:
+            return []
+        tables = self.sink.tables(self.output(spark, settings))
+        return [folder for table in tables for folder in table.leftovers(last_batch)]
+
     def output_stream(self, feeds: Feeds) -> DataFrame:
         """What this job appends, as the input of the job that ``feeds`` belongs to."""
         return self.sink.read_stream(self.output(feeds.spark, feeds.settings))

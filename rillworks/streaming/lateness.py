@@ -84,7 +84,7 @@ class DivertLate(BatchSink):
     mode = "append"
 
     def open(self, folder: Location) -> BatchWriter:
-        timely, late = VersionedTable(folder / "timely"), VersionedTable(folder / "late")
+        timely, late = self.tables(folder)
         clock = folder / "clock"
         micros = F.unix_micros("timestamp")
 
@@ -104,10 +104,15 @@ class DivertLate(BatchSink):
         return write
 
     def read(self, folder: Location) -> DataFrame:
-        return VersionedTable(folder / "timely").read()
+        timely, _ = self.tables(folder)
+        return timely.read()
 
     def read_aside(self, folder: Location) -> DataFrame:
-        return VersionedTable(folder / "late").read()
+        _, late = self.tables(folder)
+        return late.read()
+
+    def tables(self, folder: Location) -> list[VersionedTable]:
+        return [VersionedTable(folder / "timely"), VersionedTable(folder / "late")]
 
     def preview(self, batch: DataFrame) -> DataFrame:
         return self.finish(batch)

@@ -83,5 +83,8 @@ class Revise(BatchSink):
     def read(self, folder: Location) -> DataFrame:
         return self._results.read(folder / "results").drop(_BATCH_NO)
 
+    def tables(self, folder: Location) -> list[VersionedTable]:
+        return [VersionedTable(folder / "inputs"), VersionedTable(folder / "results")]
+
     def preview(self, batch: DataFrame) -> DataFrame:
         return self.condense(batch)

@@ -60,6 +60,10 @@ class Sink(ABC):
         """Follow the rows as they are stored."""
         raise NoOutput(f"the rows in {folder.path} cannot be streamed")
 
+    def tables(self, folder: Location) -> list[VersionedTable]:
+        """The versioned tables that the sink keeps in ``folder``."""
+        return []
+
     def preview(self, batch: DataFrame) -> DataFrame:
         """What the console shows of a batch that this sink would be given."""
         return batch
@@ -78,6 +82,9 @@ class BatchSink(Sink):
     def read(self, folder: Location) -> DataFrame:
         return VersionedTable(folder).read()
 
+    def tables(self, folder: Location) -> list[VersionedTable]:
+        return [VersionedTable(folder)]
+
 
 @dataclass(frozen=True)
 class Append(Sink):
@@ -118,7 +125,7 @@ class AppendAfter(BatchSink):
     mode = "append"
 
     def open(self, folder: Location) -> BatchWriter:
-        incoming = VersionedTable(folder / "_incoming")
+        (incoming,) = self.tables(folder)
 
         def write(batch: DataFrame, batch_no: int) -> None:
             if all(version.last < batch_no for version in incoming.versions()):
@@ -132,6 +139,9 @@ class AppendAfter(BatchSink):
     def read(self, folder: Location) -> DataFrame:
         return folder.spark.read.schema(self.schema).parquet(folder.path)
 
+    def tables(self, folder: Location) -> list[VersionedTable]:
+        return [VersionedTable(folder / "_incoming")]
+
     def preview(self, batch: DataFrame) -> DataFrame:
         return self.finish(batch)
 
@@ -191,8 +201,11 @@ class History(BatchSink):
         return by_greatest if self.label_from else by_number
 
     def read(self, folder: Location) -> DataFrame:
-        tables = [VersionedTable(folder / name) for name in folder.names()]
-        return read_versions(folder, [version for table in tables for version in table.versions()])
+        versions = [version for table in self.tables(folder) for version in table.versions()]
+        return read_versions(folder, versions)
+
+    def tables(self, folder: Location) -> list[VersionedTable]:
+        return [VersionedTable(folder / name) for name in folder.names()]
 
     def preview(self, batch: DataFrame) -> DataFrame:
         return self.finish(batch)

@@ -79,6 +79,11 @@ class VersionedTable:
         """Make ``rows`` the whole table."""
         self.write(batch_no, rows, replacing=self.versions(before=batch_no))
 
+    def leftovers(self, last_batch: int) -> list[Location]:
+        """The folders that neither a reader nor a restart after ``last_batch`` needs."""
+        needed = {kept.folder.path for kept in (*self.versions(), *self.versions(last_batch + 1))}
+        return [found.folder for found in self._stored() if found.folder.path not in needed]
+
     def _stored(self) -> list[Version]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._root.names()))
         return [Version(int(match[1]), int(match[2]), self._root / match[0]) for match in matches]

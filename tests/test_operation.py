@@ -146,6 +146,8 @@ def test_the_command_line_follows_a_running_job(spark, settings, printed_by, mon
         printed_by("show", "word_counts_stream", "--follow")
     shown = re.findall(r"After batch (\d+):.*?rain \|(\d+)", capsys.readouterr().out, re.DOTALL)
     assert shown == [("0", "1"), ("1", "2")]
+    (superseded,) = printed_by("leftovers", "word_counts_stream").split()
+    assert "batches_0_to_0" in superseded
 
 
 def test_the_command_line_lists_runs_watches_shows_and_reports(

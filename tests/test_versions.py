@@ -4,7 +4,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from rillworks.plans.words.counts import top_words_job
+from rillworks.plans.words.sql import RISING_WORDS_SQL, TOP_WORDS_SQL
+from rillworks.plans.words.windows import trending_job
+from rillworks.sources.tables import TEXT_MESSAGES
 from rillworks.storage import Location
+from rillworks.streaming.replay import Replay
 from rillworks.streaming.versions import (
     SMALL_VERSION_BYTES,
     WRITES_BEFORE_REMOVAL,
@@ -12,7 +17,7 @@ from rillworks.streaming.versions import (
     VersionedTable,
     worth_rewriting,
 )
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -55,6 +60,23 @@ def test_a_run_removes_only_old_versions_of_its_own(spark, root, tmp_path):
     assert rows_of(VersionedTable(root).read()) == [(7,)]
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [(top_words_job, TOP_WORDS_SQL), (trending_job, RISING_WORDS_SQL)],
+    ids=["replaced", "revised"],
+)
+def test_a_crashed_job_recovers_without_its_leftovers(spark, awkward_dir, job, sql):
+    replay = Replay(spark, awkward_dir)
+    *early, last = replay.in_parts(TEXT_MESSAGES, 4)
+    replay.play(job, early)
+    replay.lose_last_commit(job)
+    leftovers = job.leftovers(spark, replay.settings)
+    assert leftovers
+    for folder in leftovers:
+        (replay.work / folder.path.removeprefix(f"{replay.work.path}/")).remove()
+    assert_matches_sql(replay.run(job, [last]), sql, awkward_dir)
+
+
 def test_small_batches_do_not_rewrite_a_large_table_or_pile_up():
     batch = 10 * SMALL_VERSION_BYTES
     base = SimpleNamespace(size=10_000 * batch)
