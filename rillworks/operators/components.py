@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.operators.ordered import SlicedOrder, min_overall
+from rillworks.operators.hubs import grouped, join_back
 from rillworks.storage import scratch_folder, store
 
 
@@ -25,30 +25,39 @@ def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
     )
     current = store(downward.distinct(), folder)
     while True:
+        ends, unsettled = _census(current)
+        if not unsettled:
+            return current.select("node", F.col("peer").alias("root"))
         spent, folder = folder, work.new_folder("edges")
-        current = store(_contract(current), folder)
+        current = store(_contract(current, ends), folder)
         spent.remove()
-        if current.where("moved").isEmpty():
-            return current.select("node", F.col("peer").alias("root"))
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    """One pass over edges that point from ``node`` to a smaller ``peer``; flags those it moved."""
+def _both_ways(edges: DataFrame) -> DataFrame:
+    reverse = F.struct(F.col("peer").alias("node"), F.col("node").alias("peer"))
+    return edges.select(F.inline(F.array(F.struct("node", "peer"), reverse)))
+
+
+def _census(edges: DataFrame) -> tuple[int, bool]:
+    """The number of edge ends, and whether some node is neither a root nor a leaf of a star."""
+    nodes = _both_ways(edges).groupBy("node").agg(
+        F.count("*").alias("degree"), F.min("peer").alias("least")
+    )
+    inner = (F.col("least") < F.col("node")) & (F.col("degree") > 1)
+    return tuple(nodes.agg(F.sum("degree"), F.bool_or(inner)).first())
+
+
+def _contract(edges: DataFrame, ends: int) -> DataFrame:
+    """One pass over edges that point from ``node`` to a smaller ``peer``."""
     node, peer, least = F.col("node"), F.col("peer"), F.col("least")
-    downward = edges.select("node", "peer", F.xxhash64("node", "peer").alias("edge"))
-    both_ways = downward.union(downward.select("peer", "node", "edge"))
-    neighbours = SlicedOrder(both_ways, ["node"], ["edge"])
 
     # Every node hands its larger neighbours over to the smallest node that it knows.
-    large_star = (
-        neighbours.scan(both_ways, least=min_overall(F.least(node, peer)))
-        .where(peer > node)
-        .select(peer.alias("node"), least.alias("peer"), "edge", (least != node).alias("moved"))
-    )
+    known = grouped(_both_ways(edges), "peer", least=F.min(F.least(node, peer)))
+    large_star = join_back(edges, known, "peer", ends).select("node", least.alias("peer"))
+
     # Every node keeps its smallest neighbour and hands the other smaller ones over to that one.
-    small_star = neighbours.scan(large_star, least=min_overall(peer)).select(
-        F.when(peer == least, node).otherwise(peer).alias("node"),
-        least.alias("peer"),
-        (F.col("moved") | (peer != least)).alias("moved"),
+    smallest = grouped(large_star, "node", least=F.min(peer))
+    small_star = join_back(large_star, smallest, "node", ends // 2).select(
+        F.when(peer == least, node).otherwise(peer).alias("node"), least.alias("peer")
     )
-    return small_star.groupBy("node", "peer").agg(F.bool_or("moved").alias("moved"))
+    return small_star.distinct()

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rillworks.operators.parallelism import shuffle_partitions
 from rillworks.storage import materialize
 
 BROADCAST_BYTES_SETTING = "spark.rillworks.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 SALTS_SETTING = "spark.rillworks.joinSalts"
-DEFAULT_SALTS = 16
 
 _BYTES_PER_HASHED_ROW = 48
 
@@ -23,15 +24,20 @@ def content_bytes(table: DataFrame) -> Column:
     return F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
 
 
+def _default_salts(spark: SparkSession) -> int:
+    """Weighs the copies of the table against the share of a hot key that one task gets."""
+    return max(2, math.isqrt(shuffle_partitions(spark)))
+
+
 class Lookup:
-    """A static ``table`` of known ``size`` with one row per key, to join to streams or tables."""
+    """A static ``table`` of known ``size`` with few rows per key, to join to streams or tables."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str], size: int):
         conf = table.sparkSession.conf
         self.table = table
         self.size = size
         self._keys = list(keys)
-        self._salts = int(conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
+        self._salts = int(conf.get(SALTS_SETTING, None) or _default_salts(table.sparkSession))
         self._limit = int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
     @classmethod

@@ -22,6 +22,10 @@ _JOB_PROPERTIES = (
 )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def over_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a ``scan`` that would leave half the cores idle; leave any other alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,6 +113,11 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@cache
+def _single_machine_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='rillworks-')}"
+
+
 def scratch_root(spark: SparkSession) -> Location:
     """The shared folder that the session names for intermediate data.
 
@@ -123,8 +128,7 @@ def scratch_root(spark: SparkSession) -> Location:
     if not root:
         if not runs_on_one_machine(spark):
             raise ValueError(f"set {SCRATCH_SETTING} to a folder that every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rillworks-"))
-        root = spark.sparkContext.getCheckpointDir()
+        root = _single_machine_root()
     return Location(spark, root)
 
 
