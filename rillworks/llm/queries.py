@@ -5,18 +5,79 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillworks.llm.cover_tree import quantized, top_inner_products
 from rillworks.llm.cross_entropy import cross_entropy_difference
+from rillworks.llm.decontamination import find_contamination
+from rillworks.llm.language import fit_languages, identify_languages
+from rillworks.llm.licenses import fit_licenses, scan_licenses
+from rillworks.llm.main_text import extract_main_text, fit_block_labeller
+from rillworks.llm.packing import pack_documents
+from rillworks.llm.quality import fit_quality, grade_documents
 from rillworks.llm.simhash import near_duplicate_groups
 from rillworks.llm.substrings import cut_repeats
 
+# The grades that the two labels of a rated document amount to.
+JUNK, TOXIC, CLEAN = range(3)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten highest inner products among all embeddings, for every hundredth as the query."""
+    vectors = quantized(read_table(spark, sf_dir, "embeddings"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the sequences, with a checksum of its ids."""
+    pieces = pack_documents(read_table(spark, sf_dir, "documents"))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence families that each document's notices name."""
+    documents = read_table(spark, sf_dir, "documents")
+    return scan_licenses(documents, fit_licenses(documents))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language. A third of them is held out of training, to measure accuracy on."""
+    documents = read_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return identify_languages(documents, fit_languages(documents.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "family"
+    )
+
+
+def graded_ratings(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``grade`` from the labels ``quality`` and ``toxic``; null where they leave it open."""
+    grade = (
+        F.when(F.col("quality") == 0, JUNK)
+        .when((F.col("quality") == 1) & (F.col("toxic") == 1), TOXIC)
+        .when((F.col("quality") == 1) & (F.col("toxic") == 0), CLEAN)
+    )
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def document_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's expected grade, its chance of being clean, and whether to keep it."""
+    documents = read_table(spark, sf_dir, "documents")
+    model = fit_quality(documents, graded_ratings(read_table(spark, sf_dir, "labels")))
+    return grade_documents(documents, model, min_grade=CLEAN)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page, and its length."""
+    pages = read_table(spark, sf_dir, "pages")
+    texts = extract_main_text(pages, fit_block_labeller(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def target_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's cross-entropy difference, with those rated good and harmless as target."""
-    target = read_table(spark, sf_dir, "labels").where("quality = 1 AND toxic = 0")
+    """Each document's cross-entropy difference, with the documents rated clean as the target."""
+    target = graded_ratings(read_table(spark, sf_dir, "labels")).where(F.col("grade") == CLEAN)
     return cross_entropy_difference(read_table(spark, sf_dir, "documents"), target)
 
 
@@ -32,3 +93,18 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest document that it is linked to."""
     groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each document's words are benchmark passages, and a digest of their items."""
+    found = find_contamination(
+        read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
