@@ -97,6 +97,8 @@ class _Outline:
         self._parts.append(text)
 
     def add_tag(self, tag: str, attributes: str, closing: bool) -> None:
+        if closing and not self._open.get(tag) and tag not in ("br", "p"):
+            return
         if self._parts and tag in BLOCK_TAGS:
             self._end_leaf()
         if closing or tag == "a":

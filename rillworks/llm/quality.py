@@ -14,17 +14,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.llm.arrays import owners_of
+from rillworks.llm.arrays import owners_of, run_starts
 from rillworks.llm.documents import map_slices, texts_of
 from rillworks.llm.learning import SPARSE_COLUMNS, Adam, SparseRows, bounded_sample, sigmoid
 from rillworks.llm.words import NOT_ALPHANUMERIC, Words
 
-MAX_TRAINING_DOCUMENTS = 8000
+MAX_TRAINING_DOCUMENTS = 10_000
 
 _SLOTS = 2**20
+_STUTTER = 2 * _SLOTS
 _NOT_PUNCTUATION = bytes(code for code in range(256) if code <= 32 or code not in NOT_ALPHANUMERIC)
 _MIN_DOCUMENTS_PER_TOKEN = 3
-_STEPS, _BATCH, _RATE, _LASSO = 400, 128, 0.15, 0.1
+
+# The number of documents in which every token is assumed to have leant neither way.
+_EVEN_EVIDENCE = 30
+_STEPS, _BATCH, _RATE, _LASSO = 400, 128, 0.15, 0.01
 
 
 @dataclass(frozen=True)
@@ -38,7 +42,7 @@ class QualityModel:
 
     def chances(self, rows: SparseRows) -> np.ndarray:
         """The probability of every grade for every row."""
-        weights = np.zeros(2 * _SLOTS, np.float32)
+        weights = np.zeros(_STUTTER + 1, np.float32)
         weights[self.slots] = self.weights
         at_most = sigmoid(self.thresholds - rows.dot(weights)[:, None])
         return np.diff(at_most, axis=1, prepend=0, append=1)
@@ -65,9 +69,11 @@ def fit_quality(
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(np.array([grades.sum()]), np.zeros(0), np.zeros(0, int), np.zeros(0))
-    slots, rows = _common_columns(SparseRows.from_columns(examples))
-    thresholds, weights = _fit_cumulative_link(rows, len(slots), levels)
-    return QualityModel(grades, thresholds, slots[weights != 0], weights[weights != 0])
+    rows = SparseRows.from_columns(examples)
+    slots, scales = _telling_columns(rows, levels)
+    thresholds, weights = _fit_cumulative_link(_scaled(rows, slots, scales), len(slots), levels)
+    used = weights != 0
+    return QualityModel(grades, thresholds, slots[used], (weights * scales)[used])
 
 
 def grade_documents(
@@ -94,27 +100,49 @@ def grade_documents(
 
 
 def _tokens(texts: pa.Array) -> SparseRows:
-    """Hashed words by their presence, and hashed runs of punctuation by their rate per word.
+    """Hashed words by their presence; runs of punctuation and stuttered words by their rate.
 
-    One offensive word spoils a text of any length, whereas symbols do so only in bulk.
+    One offensive word spoils a text of any length, whereas symbols and repeats do so only in bulk.
     """
     words, marks = Words(texts, NOT_ALPHANUMERIC, fold_case=True), Words(texts, _NOT_PUNCTUATION)
+    owners, slots = words.owners(), words.hashes() % _SLOTS
+    stutters = owners[~run_starts(owners, slots)]
     rows = SparseRows.counted(
-        np.concatenate([words.owners(), marks.owners()]),
-        np.concatenate([words.hashes() % _SLOTS, _SLOTS + marks.hashes() % _SLOTS]),
+        np.concatenate([owners, marks.owners(), stutters]),
+        np.concatenate(
+            [slots, _SLOTS + marks.hashes() % _SLOTS, np.full(len(stutters), _STUTTER, np.uint64)]
+        ),
         len(texts),
     )
-    rates = rows.values / np.maximum(words.counts, marks.counts)[owners_of(rows.sizes)]
-    return SparseRows(rows.sizes, rows.indexes, np.where(rows.indexes < _SLOTS, 1, 4 * rates**0.5))
+    rates = rows.values / (np.maximum(words.counts, marks.counts) + 4)[owners_of(rows.sizes)]
+    return SparseRows(rows.sizes, rows.indexes, np.where(rows.indexes < _SLOTS, 1, 4 * rates))
+
 
+def _telling_columns(rows: SparseRows, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slots that enough examples use, and how far each leans to one side of some threshold.
 
-def _common_columns(rows: SparseRows) -> tuple[np.ndarray, SparseRows]:
-    """The slots that enough examples use to learn a weight, and the rows over just those."""
-    common = np.bincount(rows.indexes) >= _MIN_DOCUMENTS_PER_TOKEN
-    kept = common[rows.indexes]
+    The lean is the square of a smoothed log-count ratio. Scaling a column by it (after Wang and
+    Manning, 2012) lets a rare word that only bad texts use earn a weight against the penalty.
+    """
+    overall = rows.transposed_dot(np.ones(len(rows)), _STUTTER + 1)
+    leans = np.zeros(len(overall))
+    for level in range(levels.max()):
+        below = rows.transposed_dot(levels <= level, len(overall))
+        share = (below.sum() + 1) / (overall.sum() + 2)
+        ratio = (below / share + _EVEN_EVIDENCE) / ((overall - below) / (1 - share) + _EVEN_EVIDENCE)
+        leans = np.maximum(leans, np.abs(np.log(ratio)))
+    slots = np.flatnonzero(np.bincount(rows.indexes) >= _MIN_DOCUMENTS_PER_TOKEN)
+    return slots, leans[slots] ** 2
+
+
+def _scaled(rows: SparseRows, slots: np.ndarray, scales: np.ndarray) -> SparseRows:
+    """The rows over just these ``slots``, each multiplied by its scale."""
+    columns = np.full(_STUTTER + 1, -1)
+    columns[slots] = np.arange(len(slots))
+    kept = columns[rows.indexes] >= 0
+    indexes = columns[rows.indexes[kept]]
     sizes = np.bincount(owners_of(rows.sizes)[kept], minlength=len(rows))
-    indexes = (np.cumsum(common) - 1)[rows.indexes[kept]]
-    return np.flatnonzero(common), SparseRows(sizes, indexes, rows.values[kept])
+    return SparseRows(sizes, indexes, rows.values[kept] * scales[indexes])
 
 
 def _fit_cumulative_link(

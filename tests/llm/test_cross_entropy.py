@@ -54,7 +54,7 @@ def test_losses_are_those_of_models_fitted_on_all_other_documents(strained_spark
         )
         assert row[1:3] == (row.doc_id in target, len(own))
         assert row[3:] == pytest.approx((wanted, general, wanted - general))
-        assert (row.score < 0) == (row.doc_id % 2 == 0)
+    assert [row.doc_id % 2 for row in sorted(found, key=lambda row: row.score)] == [0] * 12 + [1] * 12
 
 
 @pytest.mark.parametrize("target", [[9006, 9001], []])
