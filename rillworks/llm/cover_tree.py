@@ -30,7 +30,11 @@ LEAF_POINTS = 32
 # Each level covers its points with balls this many times smaller than the level above.
 BASE = 1.3
 
+# A node is not split if this many of its balls hold hardly more than their own centres.
+_TRIAL_BALLS, _POINTS_PER_BALL = 32, 3
+
 _POINTS_PER_STEP = 1024
+_PRODUCTS_AT_ONCE = 2**20
 _NO_SCORE = np.iinfo(np.int64).min
 
 
@@ -104,7 +108,7 @@ def _tree(ids: pa.ChunkedArray, vectors: pa.ChunkedArray, width: int) -> CoverTr
 
 
 class CoverTree:
-    """A cover tree in flat arrays, with small nodes left as buckets. Node 0 is the root.
+    """A cover tree in flat arrays, with small or scattered nodes left as buckets. 0 is the root.
 
     Node n holds the ``sizes[n]`` rows of ``points`` from ``starts[n]`` on. The first is its centre,
     and all lie within ``radii[n]`` of it. Its children start at node ``first_children[n]``. Their
@@ -116,11 +120,12 @@ class CoverTree:
         starts, sizes, radii = [0], [len(ids)], [np.linalg.norm(floats - floats[0], axis=1).max()]
         child_counts = []
         for start, size, radius in zip(starts, sizes, radii):
-            if size <= leaf_points or radius == 0:
+            members = order[start : start + size]
+            balls = size > leaf_points and radius > 0 and _cover(floats[members], radius / BASE)
+            if not balls:
                 child_counts.append(0)
                 continue
-            members = order[start : start + size]
-            children, distances = _cover(floats[members], radius / BASE)
+            children, distances = balls
             by_child = np.lexsort((distances, children))
             order[start : start + size] = members[by_child]
             bounds = offsets_of(np.bincount(children))
@@ -138,11 +143,13 @@ class CoverTree:
         return ranges(self.first_children[nodes], self.child_counts[nodes])
 
 
-def _cover(points: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+def _cover(points: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray] | None:
     """Each point's centre and distance from it. A point that no centre reaches becomes the next."""
     children, distances = np.empty(len(points), np.int64), np.empty(len(points))
     waiting, child = np.arange(len(points)), 0
     while len(waiting):
+        if child >= _TRIAL_BALLS and len(points) - len(waiting) < _POINTS_PER_BALL * child:
+            return None
         differences = points[waiting] - points[waiting[0]]
         distances[waiting] = apart = np.sqrt(np.einsum("ij,ij->i", differences, differences))
         children[waiting] = child
@@ -174,12 +181,15 @@ class DualTreeSearch:
             wider = at_leaf | (data.radii[nodes] >= queries.radii[group])
             split = wider & (data.child_counts[nodes] > 0)
             if split.any():
-                pending.append((group, np.concatenate([nodes[~split], data.children(nodes[split])])))
+                pending.append((group, np.append(nodes[~split], data.children(nodes[split]))))
             elif not at_leaf:
                 pending.extend((child, nodes) for child in queries.children(np.array([group])))
             else:
                 taken = 1 + np.searchsorted(np.cumsum(data.sizes[nodes]), _POINTS_PER_STEP)
-                self._score(group, ranges(data.starts[nodes[:taken]], data.sizes[nodes[:taken]]))
+                points = ranges(data.starts[nodes[:taken]], data.sizes[nodes[:taken]])
+                stride = max(1, _PRODUCTS_AT_ONCE // queries.sizes[group])
+                for start in range(0, len(points), stride):
+                    self._score(group, points[start : start + stride])
                 pending.append((group, nodes[taken:]))
         rows, ranks = np.nonzero(self._scores != _NO_SCORE)
         return queries.ids[rows], self._found[rows, ranks], self._scores[rows, ranks]
