@@ -1,28 +1,23 @@
 """K-means over points with any number of axes, given as one row per point and non-zero coordinate.
 
-Spark's ``KMeans`` finds a good division on the main axes. It is then checked and corrected on all
-axes by joins and sums, in which neither a point nor a mean has to fit into one row.
+All axes are hashed, with random signs, onto a fixed number of slots, which nearly preserves every
+distance. The best of many runs on those gives a division. It is then checked and corrected on the
+true axes by joins and sums, in which neither a point nor a mean has to fit into one row.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillworks.operators import kmeans
 from rillworks.operators.lookup import Lookup
-from rillworks.operators.parallelism import side_by_side
 from rillworks.storage import materialize
 
-MAIN_AXES = 256
-RESTARTS = 8
-MAX_PASSES = 100
+MAX_CORRECTIONS = 100
 
 # Corrections end when at most this share of the points is nearer to another cluster's mean.
-MISPLACED_SHARE = 0.001
+MISPLACED_SHARE = 0.005
 
 # Differences in squared distance below this come from floating-point error.
 _NOISE = 1e-14
@@ -34,35 +29,29 @@ def cluster_points(coordinates: DataFrame, clusters: int) -> DataFrame:
     ``coordinates`` has the columns ``point``, ``axis`` and ``value``, and is read several times.
     Only too few distinct points lead to fewer clusters.
     """
-    weights = coordinates.groupBy("axis").agg(F.sum(F.col("value") ** 2).alias("weight"))
-    main_axes = [row.axis for row in weights.orderBy(F.desc("weight"), "axis").take(MAIN_AXES)]
-    if not main_axes:
+    if coordinates.isEmpty():
         return coordinates.select("point", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
-    assigned = _best_start(coordinates, main_axes, clusters)
-    for _ in range(MAX_PASSES):
+    assigned = kmeans.best_division(materialize(_hashed(coordinates), "points"), clusters)
+    assigned = materialize(assigned, "division")
+    for _ in range(MAX_CORRECTIONS):
         measured = materialize(_with_distances(assigned, coordinates, clusters), "clusters")
         if (assigned := _corrected(measured, clusters)) is None:
-            break
-    return measured.select("point", "cluster", "distance")
+            return measured.select("point", "cluster", "distance")
+    raise RuntimeError(f"the clusters have not settled after {MAX_CORRECTIONS} corrections")
 
 
-def _best_start(coordinates: DataFrame, axes: list[str], clusters: int) -> DataFrame:
-    """The clusters of the best of several runs, as one run often ends in a poor local optimum."""
-    on_axes = F.collect_list(F.when(F.col("axis").isin(axes), F.struct("axis", "value")))
-    points = coordinates.groupBy("point").agg(F.map_from_entries(on_axes).alias("values"))
-    dense = F.transform(
-        F.lit(axes), lambda axis: F.coalesce(F.try_element_at("values", axis), F.lit(0.0))
+def _hashed(coordinates: DataFrame) -> DataFrame:
+    """Each ``point`` with the ``slots`` that its axes fall on, and their ``values``."""
+    code, value = F.xxhash64("axis"), F.col("value")
+    slot = F.pmod(code, F.lit(kmeans.WIDTH)).cast("int").alias("slot")
+    return (
+        coordinates.groupBy("point", slot)
+        .agg(F.sum(F.when(code < 0, -value).otherwise(value)).alias("value"))
+        .groupBy("point")
+        .agg(F.collect_list(F.struct("slot", "value")).alias("entries"))
+        .selectExpr("point", "entries.slot AS slots", "entries.value AS values")
     )
-    features = array_to_vector(dense).alias("features")
-    vectors = materialize(points.select("point", features), "points")
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=MAX_PASSES).fit(vectors)
-
-    runs = side_by_side(vectors.sparkSession, *(partial(fit, seed) for seed in range(RESTARTS)))
-    best = min(runs, key=lambda model: model.summary.trainingCost)
-    return best.transform(vectors).select("point", F.col("prediction").alias("cluster"))
 
 
 def _with_distances(assigned: DataFrame, coordinates: DataFrame, clusters: int) -> DataFrame:

@@ -1,69 +1,68 @@
-"""A mixture of multinomials over sets of terms, fitted by expectation maximisation.
+"""A mixture of multinomials over sets of hashed terms, fitted by expectation maximisation.
 
 Each document belongs to one component, which suits texts too short to have several subjects (Nigam
-et al., 2000). In every pass each task scores its own documents and returns expected term counts,
-which Spark adds up to one row per term of a bounded vocabulary. The passes start from a fit to a
-small sample, so that all documents are read two or three times and not thirty.
+et al., 2000). Every term is hashed to one of a fixed number of ids, so all terms count and the
+model has the same size for any vocabulary. In every pass each task scores its own documents and
+returns expected counts, which Spark adds up. All passes, the first included, cover all documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+import logging
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
+IDS = 2**16
 SMOOTHING = 0.1
-MAX_PASSES = 30
+MAX_PASSES = 50
 
 # Fitting stops when a pass gains less log-likelihood per term than this.
 TOLERANCE = 0.002
 
-# The starting point is fitted to about this many occurrences of terms.
-SAMPLE_TERMS = 300_000
-
 # Passes in which components that start out alike must be given time to move apart.
-_OPENING_PASSES = 10
+_OPENING_PASSES = 6
 
-# The counts that a model expects in some documents, and the log-likelihood of those documents.
-Expectation = tuple[np.ndarray, float]
+# Tasks report their counts in this many stripes of ids, which are added up side by side.
+_STRIPES = 64
 
+# Gives each component's share of each encoded document, and the documents' log-likelihood.
+Scorer = Callable[[pa.Array], tuple[np.ndarray, float]]
 
-def term_ids(terms: Column, vocabulary: Sequence[str]) -> Column:
-    """Encode a document: 0, which stands for the document itself, then its known terms from 1."""
-    known = pa.array(vocabulary, pa.string())
 
-    @F.arrow_udf("array<int>")
-    def encode(documents: pa.Array) -> pa.Array:
-        found = pc.index_in(documents.flatten(), value_set=known).fill_null(-1).to_numpy() + 1
-        owners = pc.list_parent_indices(documents).to_numpy()[found > 0]
-        starts = np.searchsorted(owners, np.arange(len(documents) + 1))
-        ids = np.insert(found[found > 0], starts[:-1], 0)
-        return pa.ListArray.from_arrays(starts + np.arange(len(starts)), pa.array(ids, pa.int32()))
+def term_id(term: Column) -> Column:
+    return 1 + F.pmod(F.hash(term), F.lit(IDS - 1))
 
-    return encode(terms)
 
+def term_ids(terms: Column) -> Column:
+    """Encode a document: 0, which stands for the document itself, then the id of each term."""
+    return F.array_prepend(F.transform(F.coalesce(terms, F.array()), term_id), 0)
 
-def fit_counts(documents: DataFrame, frequencies: Sequence[int], components: int) -> np.ndarray:
-    """Fit the mixture to the column ``ids`` of ``documents``, given each term's frequency.
 
+def fit_counts(documents: DataFrame, components: int) -> np.ndarray:
+    """Fit the mixture to the column ``ids`` of ``documents``.
+
+    Twice the components are fitted and the closest then merged, which avoids most local optima.
     Returns the expected counts, with one row per id and the largest component in the first column.
     """
     encoded = documents.select("ids")
-    sample = encoded.sample(fraction=min(SAMPLE_TERMS / sum(frequencies), 1.0), seed=0).toArrow()
-    start = _starting_counts(sample.combine_chunks().to_batches(), frequencies, components)
-    counts = _improve(partial(_expect_in_tasks, encoded), start)
+    tastes = np.random.default_rng(0).normal(0, 1, (2 * components, IDS)).astype(np.float32)
+    tastes[:, 0] = 0
+    counts, _ = _expected_counts(encoded, _scorer(tastes), len(tastes))
+    counts = _merged(_improved(encoded, counts, _OPENING_PASSES, 5 * TOLERANCE), components)
+    counts = _improved(encoded, counts, 1, TOLERANCE)
     return counts[:, np.argsort(-counts[0], kind="stable")]
 
 
 def memberships(ids: Column, counts: np.ndarray) -> Column:
     """For each encoded document, the array of its probabilities of belonging to each component."""
-    score = _scorer(counts)
+    score = _scorer(_log_weights(counts))
 
     @F.arrow_udf("array<double>")
     def probabilities(documents: pa.Array) -> pa.Array:
@@ -74,15 +73,19 @@ def memberships(ids: Column, counts: np.ndarray) -> Column:
     return probabilities(ids)
 
 
-def _scorer(counts: np.ndarray) -> Callable[[pa.Array], tuple[np.ndarray, float]]:
-    """A function of encoded documents: each component's share of each, and their log-likelihood."""
-    sizes, terms = counts[:1] + SMOOTHING, counts[1:] + SMOOTHING
-    log_weights = np.log(np.vstack([sizes / sizes.sum(), terms / terms.sum(axis=0)])).T.copy()
+def _log_weights(counts: np.ndarray) -> np.ndarray:
+    """One occurrence of each term is shared out evenly, or a rare one would pin its document."""
+    sizes, pinned = counts[:1] + SMOOTHING, np.minimum(counts[1:], 1)
+    sizes /= sizes.sum()
+    terms = counts[1:] - pinned + sizes * (pinned.sum(axis=1, keepdims=True) + SMOOTHING)
+    return np.log(np.vstack([sizes, terms / terms.sum(axis=0)]), dtype=np.float32).T.copy()
+
 
+def _scorer(log_weights: np.ndarray) -> Scorer:
     def score(documents: pa.Array) -> tuple[np.ndarray, float]:
         ids, lengths = documents.flatten().to_numpy(), documents.value_lengths().to_numpy()
         starts = np.cumsum(lengths) - lengths
-        joint = np.array([np.add.reduceat(weights.take(ids), starts) for weights in log_weights])
+        joint = np.array([np.add.reduceat(row.take(ids), starts) for row in log_weights], float)
         best = joint.max(axis=0)
         odds = np.exp(joint - best)
         total = odds.sum(axis=0)
@@ -91,82 +94,75 @@ def _scorer(counts: np.ndarray) -> Callable[[pa.Array], tuple[np.ndarray, float]
     return score
 
 
-def _expectation(counts: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Expectation]:
-    """A function that adds up what the model ``counts`` expects in batches of documents."""
-    score, shape = _scorer(counts), counts.shape
+def _expected_counts(
+    documents: DataFrame, score: Scorer, components: int
+) -> tuple[np.ndarray, float]:
+    """One pass: the counts that ``score`` expects in all documents, and their log-likelihood."""
+    schema = "stripe long, counts binary, fit double"
 
-    def expect(batches: Iterable[pa.RecordBatch]) -> Expectation:
-        expected, likelihood = np.zeros(shape), 0.0
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expected, fit = np.zeros((components, IDS)), 0.0
         for batch in batches:
-            shares, batch_likelihood = score(batch["ids"])
+            shares, batch_fit = score(batch["ids"])
             ids, lengths = batch["ids"].flatten().to_numpy(), batch["ids"].value_lengths()
-            for component, share in enumerate(shares):
-                expected[:, component] += np.bincount(ids, np.repeat(share, lengths), len(expected))
-            likelihood += batch_likelihood
-        return expected, likelihood
-
-    return expect
-
-
-def _expect_in_tasks(documents: DataFrame, counts: np.ndarray) -> Expectation:
-    """One pass over all documents. A task's log-likelihood travels in its row for id 0."""
-    expect = _expectation(counts)
-    names = [f"component_{no}" for no in range(counts.shape[1])]
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expected, likelihood = expect(batches)
-        ids = np.arange(len(expected))
-        columns = [ids, np.where(ids == 0, likelihood, 0.0), *expected.T]
-        yield pa.record_batch(columns, names=["id", "fit", *names])
-
-    schema = ", ".join(["id long", *(f"{name} double" for name in ["fit", *names])])
-    per_task = documents.mapInArrow(count_partition, schema)
-    summed = per_task.groupBy("id").sum("fit", *names).toArrow().sort_by("id")
-    _, fit, *columns = (column.to_numpy() for column in summed.columns)
-    return np.column_stack(columns), float(fit.sum())
-
-
-def _improve(
-    one_pass: Callable[[np.ndarray], Expectation], counts: np.ndarray, min_passes: int = 0
+            for row, share in zip(expected, shares):
+                row += np.bincount(ids, np.repeat(share, lengths), IDS)
+            fit += batch_fit
+        stripes = [part.tobytes() for part in np.split(expected.T.astype(np.float32), _STRIPES)]
+        yield pa.record_batch(
+            {"stripe": range(_STRIPES), "counts": stripes, "fit": [fit] * _STRIPES}
+        )
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, fit = np.zeros(components * IDS // _STRIPES), 0.0
+        for batch in batches:
+            for part in batch.to_pylist():
+                total += np.frombuffer(part["counts"], np.float32)
+                fit += part["fit"]
+        yield pa.record_batch(
+            {"stripe": [part["stripe"]], "counts": [total.tobytes()], "fit": [fit]}
+        )
+
+    per_task = documents.mapInArrow(count, schema)
+    stripes = per_task.groupBy("stripe").applyInArrow(add_up, schema).toArrow().sort_by("stripe")
+    if not len(stripes):
+        return np.zeros((IDS, components)), 0.0
+    counts = np.frombuffer(b"".join(stripes["counts"].to_pylist())).reshape(IDS, components)
+    return counts, stripes["fit"][0].as_py()
+
+
+def _improved(
+    documents: DataFrame, counts: np.ndarray, min_passes: int, tolerance: float
 ) -> np.ndarray:
     last_fit = -np.inf
     for passes in range(1, MAX_PASSES + 1):
-        counts, likelihood = one_pass(counts)
+        counts, likelihood = _expected_counts(
+            documents, _scorer(_log_weights(counts)), counts.shape[1]
+        )
         fit = likelihood / max(counts[1:].sum(), 1)
-        if passes >= min_passes and fit - last_fit < TOLERANCE:
-            break
+        if passes >= min_passes and fit - last_fit < tolerance:
+            return counts
         last_fit = fit
+    log.warning("The mixture has not settled in %d passes; its last state is used.", MAX_PASSES)
     return counts
 
 
-def _starting_counts(
-    sample: Sequence[pa.RecordBatch], frequencies: Sequence[int], components: int
-) -> np.ndarray:
-    """Fit twice the components and merge the closest, which avoids most local optima."""
-
-    def one_pass(counts: np.ndarray) -> Expectation:
-        return _expectation(counts)(sample)
-
-    overall = np.array([1, *frequencies], dtype=float)[:, None]
-    noise = np.random.default_rng(0).gamma(4.0, 0.25, (len(overall), 2 * components))
-    counts = _improve(one_pass, overall * noise, _OPENING_PASSES)
-    while counts.shape[1] > components:
-        counts = _merge_closest(counts)
-    return _improve(one_pass, counts)
-
-
-def _merge_closest(counts: np.ndarray) -> np.ndarray:
-    """Join the two components whose union loses the least likelihood."""
-
-    def likelihood(column: np.ndarray) -> float:
-        terms = column[1:][column[1:] > 0]
-        return float(terms @ (np.log(terms) - np.log(terms.sum()))) if len(terms) else 0.0
-
-    alone = [likelihood(column) for column in counts.T]
-    kept, dropped = min(
-        combinations(range(counts.shape[1]), 2),
-        key=lambda pair: alone[pair[0]] + alone[pair[1]] - likelihood(counts[:, pair].sum(axis=1)),
-    )
-    merged = counts.copy()
-    merged[:, kept] += counts[:, dropped]
-    return np.delete(merged, dropped, axis=1)
+def _merged(counts: np.ndarray, components: int) -> np.ndarray:
+    """Join, again and again, the two components whose union loses the least likelihood."""
+    known: dict[tuple[int, ...], float] = {}
+    columns = counts[1:][counts[1:].any(axis=1)].T.copy()
+
+    def likelihood(group: tuple[int, ...]) -> float:
+        if group not in known:
+            terms = columns[list(group)].sum(axis=0) + 1e-30
+            known[group] = float(terms @ np.log(terms / terms.sum()))
+        return known[group]
+
+    groups = [(no,) for no in range(counts.shape[1])]
+    while len(groups) > components:
+        one, other = min(
+            combinations(groups, 2),
+            key=lambda pair: sum(map(likelihood, pair)) - likelihood(pair[0] + pair[1]),
+        )
+        groups = [group for group in groups if group not in (one, other)] + [one + other]
+    return np.column_stack([counts[:, group].sum(axis=1) for group in groups])

@@ -1,6 +1,6 @@
 """Forecasting a year of monthly convictions for every series.
 
-A forecast is level x trend x season. The season is shared by a major category, because one series
+A forecast is (level + trend) x season. The season is shared by a major category, because one series
 has too few convictions to show it. Level and trend belong to the series: a straight line through
 its seasonally adjusted figures, in which recent years weigh more and the slope is pulled towards
 zero unless many convictions support it. All of it comes from sums, in two passes over the history.
@@ -23,15 +23,15 @@ MAX_AGE = 40
 SEASON_PRIOR = 10.0
 TREND_PRIOR = 200.0
 
-# Figures are held between zero and this, so that no sum can overflow.
+# Figures are held within this distance of zero, so that no sum can overflow.
 _LARGEST_FIGURE = 1e100
 _DECIMALS = 6
 
 
 def seasons(figures: DataFrame) -> DataFrame:
-    """Per major category: ``seasons``, a map from month to its mean relative to all months."""
+    """Per major category: ``seasons``, a map from month to its size relative to all months."""
     months = figures.groupBy("major_category", "month").agg(
-        F.sum("convictions").alias("sum"), F.count("*").alias("rows")
+        F.sum(F.abs("convictions")).alias("sum"), F.count("*").alias("rows")
     )
     category = Window.partitionBy("major_category")
     without_season = F.col("rows") * F.sum("sum").over(category) / F.sum("rows").over(category)
@@ -68,13 +68,13 @@ def trend_lines(seasoned: DataFrame, year: int) -> DataFrame:
     centre = F.col("exposure_time") / F.col("exposure")
     spread = F.col("exposure_time2") - F.col("exposure_time") * centre
     drift = F.col("observed_time") - F.col("observed") * centre
-    slope = drift / (level * F.abs(spread) + TREND_PRIOR)
+    slope = drift / (F.abs(level * spread) + TREND_PRIOR)
     return sums.select(*SERIES, level.alias("level"), centre.alias("centre"), slope.alias("slope"))
 
 
 def forecast_year(records: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Twelve forecasts for each series with a figure before ``year``. Later rows are not used."""
-    held = F.least(F.greatest("convictions", F.lit(0.0)), F.lit(_LARGEST_FIGURE))
+    held = F.least(F.greatest("convictions", F.lit(-_LARGEST_FIGURE)), F.lit(_LARGEST_FIGURE))
     figures = monthly_figures(records).where(F.col("year") < year).withColumn("convictions", held)
     by_category = Lookup.stored(seasons(figures), ["major_category"])
     lines = trend_lines(by_category.join(figures, spread_by=[*SERIES, "year", "month"]), year)
@@ -82,8 +82,8 @@ def forecast_year(records: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     months = by_category.join(lines, spread_by=SERIES).withColumn(
         "month", F.explode(F.sequence(F.lit(1), F.lit(12)))
     )
-    trend = 1 + F.col("slope") * (_time(F.lit(0)) - F.col("centre"))
-    expected = F.greatest(F.col("level") * trend * _season(), F.lit(0.0))
+    trend = F.abs("level") * F.col("slope") * (_time(F.lit(0)) - F.col("centre"))
+    expected = F.greatest((F.col("level") + trend) * _season(), F.lit(0.0))
     # The last digits of a floating-point sum depend on the order of its rows, so they are cut.
     return months.select(*SERIES, "month", F.bround(expected, _DECIMALS).alias("forecast"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.functions.text import utf8
-from rillworks.operators.mixture import SMOOTHING, fit_counts, memberships, term_ids
+from rillworks.operators.mixture import IDS, SMOOTHING, fit_counts, memberships, term_id, term_ids
 from rillworks.operators.parallelism import over_all_cores
 from rillworks.sources.tables import TEXT_MESSAGES
 from rillworks.storage import materialize
@@ -20,11 +20,9 @@ from rillworks.streaming.replay import Replay
 from rillworks.streaming.sinks import Append
 
 THEMES = 8
-VOCABULARY_SIZE = 5_000
-MIN_MESSAGES_PER_TERM = 3
 NAMING_TERMS = 5
 
-_TERM = r"[\p{L}\p{M}\p{N}]{2,}"
+_TERM = r"[\p{L}\p{M}\p{N}]+"
 
 
 def terms(value: Column) -> Column:
@@ -34,22 +32,14 @@ def terms(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Themes:
-    """Learned themes: per theme, the expected number of messages, then that of each term."""
+    """Learned themes: their ``names``, and for each the expected messages and then terms by id."""
 
-    vocabulary: list[str]
+    names: list[str]
     counts: np.ndarray
 
-    def names(self) -> list[str]:
-        """Each theme's most telling terms: frequent in it, and more so than elsewhere."""
-        smoothed = self.counts[1:] + SMOOTHING
-        inside = smoothed / smoothed.sum(axis=0)
-        overall = smoothed.sum(axis=1, keepdims=True) / smoothed.sum()
-        ranks = np.argsort(-inside * np.log(inside / overall), axis=0, kind="stable")
-        return [" ".join(self.vocabulary[no] for no in best) for best in ranks[:NAMING_TERMS].T]
-
     def label(self, records: DataFrame) -> DataFrame:
-        """Each record's likeliest theme and its probability; null if it has no known term."""
-        encoded = records.withColumn("ids", term_ids(terms(F.col("value")), self.vocabulary))
+        """Each record's likeliest theme and its probability; null if it has no word."""
+        encoded = records.withColumn("ids", term_ids(terms(F.col("value"))))
         scored = encoded.withColumn("shares", memberships(F.col("ids"), self.counts))
         confidence = F.when(F.size("ids") > 1, F.array_max("shares"))
         theme = (F.array_position("shares", confidence) - 1).cast("int")
@@ -57,45 +47,55 @@ class Themes:
             "partition_no",
             "offset_no",
             theme.alias("theme"),
-            F.get(F.lit(self.names()), theme).alias("theme_words"),
+            F.get(F.lit(self.names), theme).alias("theme_words"),
             F.bround(confidence, 4).alias("confidence"),
         )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         columns = {
-            "id": np.arange(len(self.counts)),
-            "term": pa.array([None, *self.vocabulary], pa.string()),
-            "counts": self.counts.tolist(),
+            "theme": range(len(self.names)),
+            "name": self.names,
+            "counts": [column.tobytes() for column in self.counts.T.astype("<f8")],
         }
         return spark.createDataFrame(pa.table(columns))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Themes:
-        columns = table.toArrow().sort_by("id").to_pydict()
-        return cls(columns["term"][1:], np.array(columns["counts"]))
-
+        columns = table.toArrow().sort_by("theme").to_pydict()
+        return cls(
+            columns["name"], np.frombuffer(b"".join(columns["counts"]), "<f8").reshape(-1, IDS).T
+        )
 
-def learn_themes(
-    records: DataFrame, themes: int = THEMES, vocabulary_size: int = VOCABULARY_SIZE
-) -> Themes:
-    """Learn from all ``records``, over the terms that occur in the most messages."""
-    messages, own_terms = over_all_cores(records.select("value")), terms(F.col("value"))
-    usage = messages.select(F.explode(own_terms).alias("term")).groupBy("term").count()
-    usual = usage.where(F.col("count") >= MIN_MESSAGES_PER_TERM).orderBy(F.desc("count"), "term")
-    frequencies = dict(usual.limit(vocabulary_size).collect())
-    vocabulary = list(frequencies)
-    if not vocabulary:
-        return Themes([], np.zeros((1, themes)))
 
-    encoded = messages.select(term_ids(own_terms, vocabulary).alias("ids"))
-    documents = materialize(encoded, "theme-documents").where(F.size("ids") > 1)
-    return Themes(vocabulary, fit_counts(documents, list(frequencies.values()), themes))
+def learn_themes(records: DataFrame, themes: int = THEMES) -> Themes:
+    """Learn from every term of all ``records``, which are cut into terms once."""
+    cut = over_all_cores(records.select("value")).select(terms(F.col("value")).alias("terms"))
+    messages = materialize(cut.withColumn("ids", term_ids(F.col("terms"))), "theme-messages")
+    counts = fit_counts(messages.where(F.size("ids") > 1), themes)
+    return Themes(_names(messages, counts), counts)
+
+
+def _names(messages: DataFrame, counts: np.ndarray) -> list[str]:
+    """Each theme's most telling ids, frequent in it and less so elsewhere, by their usual terms."""
+    smoothed = counts[1:] + SMOOTHING
+    inside = smoothed / smoothed.sum(axis=0)
+    overall = smoothed.sum(axis=1, keepdims=True) / smoothed.sum()
+    telling = 1 + np.argsort(-counts[1:] * np.log(inside / overall), axis=0)[:NAMING_TERMS].T
+    usual = dict(
+        messages.select(F.explode("terms").alias("term"))
+        .withColumn("id", term_id(F.col("term")))
+        .where(F.col("id").isin(telling.ravel().tolist()))
+        .groupBy("id", "term")
+        .count()
+        .groupBy("id")
+        .agg(F.max(F.struct("count", "term"))["term"])
+        .collect()
+    )
+    return [" ".join(usual[no] for no in best if no in usual) for best in telling.tolist()]
 
 
 @stream_job("message_themes", Append())
-def themes_job(
-    feeds: Feeds, themes: int = THEMES, vocabulary_size: int = VOCABULARY_SIZE
-) -> DataFrame:
+def themes_job(feeds: Feeds, themes: int = THEMES) -> DataFrame:
     """Label each message of the text topic with its theme.
 
     The themes are learned from the recorded topic at the first start and kept with the checkpoint,
@@ -103,8 +103,7 @@ def themes_job(
     """
 
     def learn() -> DataFrame:
-        learned = learn_themes(feeds.table(TEXT_MESSAGES), themes, vocabulary_size)
-        return learned.to_table(feeds.spark)
+        return learn_themes(feeds.table(TEXT_MESSAGES), themes).to_table(feeds.spark)
 
     return Themes.from_table(feeds.kept("themes", learn)).label(feeds.topic(TEXT_MESSAGES))
 

@@ -9,12 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rillworks.operators import clustering
+from rillworks.operators import clustering, kmeans, mixture
 from rillworks.plans.crime.clusters import area_shares, area_types, crime_area_clusters
 from rillworks.plans.crime.forecast import crime_area_forecast, forecast_year
 from rillworks.plans.crime.records import SERIES, monthly_figures
-from rillworks.plans.words.themes import message_themes, themes_job
-from rillworks.sources.tables import CRIME_RECORDS, CRIME_SCHEMA, TEXT_MESSAGES
+from rillworks.plans.words.themes import learn_themes, message_themes, themes_job
+from rillworks.sources.tables import CRIME_RECORDS, CRIME_SCHEMA, RECORD_SCHEMA, TEXT_MESSAGES
 from tests.comparison import rows_of
 from tests.running import deliver, drain
 from tests.tables import record, write_tables
@@ -86,13 +86,20 @@ def test_areas_lie_with_their_nearest_mean_in_a_near_best_division(spark, reques
     assert spread <= 1.25 * least_spread(points, 5)
 
 
-def test_categories_beyond_the_main_ones_count_in_full(strained_spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(clustering, "MAIN_AXES", 1)
-    settled_spread(strained_spark, awkward_dir)
+def test_types_that_show_only_in_many_light_categories_are_found(spark, tmp_path):
+    """Each type spreads over 80 categories of its own, so none is among the heaviest."""
+    shares = [(area, f"type{area % 5}-{no}", 10) for area in range(300) for no in range(80)]
+    shares += [(area, f"own{area}", 90) for area in range(300)]
+    rows = [
+        (f"Z{area:03}", None, name, None, str(value), None, None) for area, name, value in shares
+    ]
+    points, spread = settled_spread(spark, write_tables(tmp_path, crime_records=rows))
+    planted = sum(((points[no::5] - points[no::5].mean(axis=0)) ** 2).sum() for no in range(5))
+    assert spread <= 1.25 * planted
 
 
-def test_points_that_differ_only_on_minor_axes_fill_all_clusters(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "MAIN_AXES", 1)
+def test_points_whose_axes_share_a_slot_still_fill_all_clusters(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "WIDTH", 1)
     axes = ["main"] * 3 + ["minor", "minor", "rare"]
     rows = [(no, axis, 1.0) for no, axis in enumerate(axes)]
     found = clustering.cluster_points(spark.createDataFrame(rows, ["point", "axis", "value"]), 3)
@@ -143,8 +150,24 @@ def test_planted_themes_are_found_and_carry_over_to_unseen_messages(spark, setti
     assert sum((theme, name) == learned[no % 4] for _, no, theme, name, _ in unseen) >= 0.98 * 400
 
 
-def test_messages_without_a_known_word_keep_their_row_and_get_no_theme(spark, tmp_path):
-    values = [None, "", b"\xe9", "seen once", *["well known"] * 3]
+def test_a_theme_of_only_rare_terms_is_found(spark):
+    """Each of the 6,000 terms of three made-up themes is more frequent than any of the fourth."""
+    chance = random.Random(1)
+    plans = [(theme, 2_000) for theme in range(3) for _ in range(8_000)] + [(3, 1_000)] * 1_500
+    texts = (
+        " ".join(f"t{theme}x{no}" for no in chance.sample(range(size), 12)) for theme, size in plans
+    )
+    records = spark.createDataFrame(
+        [record(text, no) for no, text in enumerate(texts)], RECORD_SCHEMA
+    )
+    rare = learn_themes(records, themes=4).label(records.where("offset_no >= 24000"))
+    assert sum(row[3].startswith("t3x") for row in rows_of(rare)) >= 0.95 * 1_500
+
+
+def test_every_message_with_a_word_gets_a_theme(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(mixture, "MAX_PASSES", 1)
+    values = [None, "", b"\xe9", "seen once", "x", *["well known"] * 3]
     folder = write_tables(tmp_path, text_messages=[record(v, no) for no, v in enumerate(values)])
     labelled = sorted(rows_of(message_themes(spark, folder)))
-    assert [row[2] is None for row in labelled] == [True] * 4 + [False] * 3
+    assert [row[2] is None for row in labelled] == [True] * 3 + [False] * 5
+    assert "has not settled" in caplog.text
