@@ -12,11 +12,38 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _STRING_MARK = "s"
 
+# Spark rewrites a number with a fraction or an exponent by way of a double. To keep its text, it
+# passes the parser as a string that begins with characters which Unicode reserves for internal use.
+_NUMBER_MARK = "﷐﷑"
+_MAY_HAVE_FRACTION = r"[0-9][.eE][-+0-9eE]*+\s*+[,\]}]"
+_NEXT_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
+
+
+def _numbers_hidden(text: Column) -> Column:
+    hidden = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+    return F.when(text.rlike(_MAY_HAVE_FRACTION), hidden).otherwise(text)
+
+
+def field_text(parsed: Column) -> Column:
+    """A field of a ``json_object``: a string unescaped, anything else as its compact JSON text."""
+    shown = F.regexp_replace(parsed, rf'\A{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*+)"', "$1")
+    return F.when(parsed.contains(_NUMBER_MARK), shown).otherwise(parsed)
+
+
+def json_entries(text: Column) -> Column:
+    """All top-level (key, value) pairs of an object, as texts; null for anything but an object."""
+    entries = F.map_entries(F.from_json(_numbers_hidden(text), "map<string,string>", _STRICT))
+    return F.transform(entries, lambda entry: entry.withField("value", field_text(entry["value"])))
+
 
 def json_object(text: Column, schema: StructType) -> Column:
-    """Parse the top-level fields of ``schema``. They are all null unless ``is_object`` holds."""
+    """Parse the fields of ``schema`` for ``field_text``; all null unless ``is_object`` holds."""
     checked = StructType([*schema.fields, StructField(_UNREADABLE, StringType())])
-    return F.from_json(text, checked, {**_STRICT, "columnNameOfCorruptRecord": _UNREADABLE})
+    options = {**_STRICT, "columnNameOfCorruptRecord": _UNREADABLE}
+    return F.from_json(_numbers_hidden(text), checked, options)
 
 
 def is_object(parsed: Column) -> Column:

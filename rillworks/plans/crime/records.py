@@ -1,4 +1,4 @@
-"""Reading crime records: from raw CSV lines to seven texts, and from texts to figures."""
+"""Reading crime records: from their seven texts to dated figures."""
 
 from __future__ import annotations
 
@@ -7,10 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.functions.evaluation import once_per_row
 from rillworks.functions.numbers import is_finite_number, is_month, is_year
-from rillworks.functions.text import csv_fields, csv_value, is_blank
-from rillworks.sources.tables import CRIME_FIELDS
 
 # The columns that identify a dropped line.
 LINE = ("file_name", "line_no")
@@ -20,17 +17,6 @@ SERIES = ("city_code", "major_category", "minor_category")
 REPORT_YEAR = 2016
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the seven fields of ``csv_line`` and its ``field_count``, leaving out blank lines.
-
-    As in the drop folder's reader, empty and missing fields are null and extra ones are ignored.
-    """
-    line = F.col("csv_line")
-    cut = lines.where(~is_blank(line)).withColumn("fields", once_per_row(csv_fields(line)))
-    values = (csv_value(F.get("fields", no)).alias(name) for no, name in enumerate(CRIME_FIELDS))
-    return cut.select(*lines.columns, *values, F.size("fields").alias("field_count"))
-
-
 def having(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the rows in which none of the named columns is null, in a way that reaches the scan."""
     for name in names:

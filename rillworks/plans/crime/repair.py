@@ -5,38 +5,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillworks.functions.text import rewritten
-from rillworks.plans.crime.quality import TYPED_COLUMNS, validation_job, with_status
-from rillworks.plans.crime.records import LINE
+from rillworks.functions.evaluation import once_per_row
+from rillworks.functions.instants import utc_date
+from rillworks.functions.numbers import finite_number, month_number, year_number
+from rillworks.functions.text import csv_fields, csv_value
+from rillworks.plans.crime.quality import TYPED_COLUMNS, validation_job
+from rillworks.plans.crime.records import LINE, having
+from rillworks.sources.tables import CRIME_FIELDS
 from rillworks.streaming.feeds import Feeds
 from rillworks.streaming.jobs import stream_job
-from rillworks.streaming.quarantine import passing, quarantined_rows
+from rillworks.streaming.quarantine import quarantined_rows
 from rillworks.streaming.replay import Replay
 from rillworks.streaming.sinks import Append
 
-_FIELD = r'(?:"[^"]*"|[^,"]*)'
-
-# Patterns and their replacements, applied in this order. A fiscal year such as "FY2016" or a value
-# such as "<3" could mean several things, so those lines stay in the quarantine.
-LINE_REPAIRS = (
-    # Semicolons in place of commas.
-    ("^" + ";".join(['([^;"]*)'] * 7) + "$", '"$1","$2","$3","$4","$5","$6","$7"'),
-    # Remarks or a comma after the seventh field.
-    (rf"^((?:{_FIELD},){{6}}{_FIELD}),.*$", "$1"),
-    # A year with spaces around it or written as a fraction.
-    (rf',"? *([0-9]{{4}})(?:\.0)? *"?(,{_FIELD})$', ",$1$2"),
-    # A year without its century.
-    (rf',"?([0-2][0-9])"?(,{_FIELD})$', ",20$1$2"),
-    # A value with a comma after its thousands.
-    (rf',"([1-9][0-9]{{0,2}}),([0-9]{{3}}(?:\.[0-9]+)?)"(,{_FIELD},{_FIELD})$', ",$1$2$3"),
-)
+_WITH_SEMICOLONS = r'\A(?:[^;"]*+;){6}[^;"]*+\z'
+_WITH_THOUSANDS = r"\A[1-9][0-9]{0,2},[0-9]{3}(?:\.[0-9]+)?\z"
+_WITHOUT_CENTURY = r"\A[0-2][0-9]\z"
+_NUMERAL = r"\A[ +.,-]*+[0-9][ 0-9.,]*+\z"
 
 
 def repaired_lines(held: DataFrame) -> DataFrame:
-    """The typed records of the quarantined lines that pass validation once they are repaired."""
-    repaired = rewritten(F.col("csv_line"), LINE_REPAIRS).alias("csv_line")
-    checked = with_status(held.select(*LINE, "reason", repaired))
-    return passing(checked).select(*LINE, "reason", *TYPED_COLUMNS)
+    """The typed records of the quarantined lines that can have only one meaning.
+
+    Semicolons may stand for commas, remarks may follow the seventh field, and a year may be padded
+    or end in ``.0``. At most one thing is inferred: the century, or that a comma marks thousands,
+    which among semicolons could be a decimal comma. A line stays held if a number follows its
+    seventh field, as fields may have shifted or records run together, or if its month began after
+    its file was dropped.
+    """
+    line, value, year = F.col("csv_line"), F.col("value"), F.col("year")
+    semicolons = line.rlike(_WITH_SEMICOLONS)
+    fields = F.when(semicolons, F.split(line, ";")).otherwise(csv_fields(line))
+    cut = held.select(*LINE, "reason", "dropped_at", line, once_per_row(fields).alias("fields"))
+    named = cut.withColumns(
+        {name: csv_value(F.get("fields", no)) for no, name in enumerate(CRIME_FIELDS)}
+    )
+
+    extras = F.slice("fields", len(CRIME_FIELDS) + 1, F.size("fields"))
+    short_year = year.rlike(_WITHOUT_CENTURY)
+    thousands = value.rlike(_WITH_THOUSANDS) & ~semicolons & ~short_year
+    plain_value = F.when(thousands, F.replace(value, F.lit(","))).otherwise(value)
+    plain_year = F.when(short_year, F.concat(F.lit("20"), year)).otherwise(
+        F.regexp_replace(F.trim(year), r"\.0\z", "")
+    )
+    mended = named.where(~F.exists(extras, lambda extra: extra.rlike(_NUMERAL))).withColumns(
+        {
+            "year": year_number(plain_year),
+            "month": month_number(F.col("month")),
+            "convictions": finite_number(plain_value),
+        }
+    )
+    has_begun = F.make_date("year", "month", F.lit(1)) <= utc_date(F.col("dropped_at"))
+    return having(mended, TYPED_COLUMNS).where(has_begun).select(*LINE, "reason", *TYPED_COLUMNS)
 
 
 @stream_job("crime_quarantine_repair", Append())

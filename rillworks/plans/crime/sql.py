@@ -116,19 +116,24 @@ FROM checked"""
 
 REPAIRED_LINES_SQL = rf"""
 WITH {_DROPPED}, held AS (
-    SELECT file_name, line_no, status AS reason,
-           if(csv_line SIMILAR TO '([^;"]+;){{6}}[^;"]+', string_split(csv_line, ';'), f) AS g
+    SELECT file_name, line_no, status AS reason, dropped_at,
+           csv_line SIMILAR TO '([^;"]*;){{6}}[^;"]*' AS semicolons,
+           if(semicolons, string_split(csv_line, ';'), f) AS g
     FROM dropped JOIN ({LINE_STATUSES_SQL}) USING (file_name, line_no) WHERE status <> 'ok'
 ), mended AS (
     SELECT *, g[1] AS city_code, g[2] AS city, g[3] AS major_category, g[4] AS minor_category,
-           if(g[5] SIMILAR TO '[1-9]\d?\d?,\d\d\d(\.\d+)?', replace(g[5], ',', ''), g[5]) AS value,
-           if(g[6] SIMILAR TO '[0-2]\d', '20' || g[6], regexp_replace(trim(g[6], ' '), '\.0$', ''))
-               AS year,
+           g[6] SIMILAR TO '[0-2]\d' AS short_year,
+           if(g[5] SIMILAR TO '[1-9]\d?\d?,\d\d\d(\.\d+)?' AND NOT semicolons AND NOT short_year,
+              replace(g[5], ',', ''), g[5]) AS value,
+           if(short_year, '20' || g[6], regexp_replace(trim(g[6], ' '), '\.0$', '')) AS year,
            g[7] AS month
-    FROM held WHERE list_count(g[:7]) = 7)
+    FROM held
+    WHERE len([x FOR x IN g[:7] IF x <> '']) = 7
+      AND len([x FOR x IN g[8:] IF x SIMILAR TO '[ +.,-]*\d[ 0-9.,]*']) = 0)
 SELECT file_name, line_no, reason, city_code, city, major_category, minor_category,
        y AS year, m AS month, number AS convictions
-FROM (SELECT *, {_NUMBERS} FROM mended) WHERE {_IS_FIGURE}"""
+FROM (SELECT *, {_NUMBERS} FROM mended)
+WHERE {_IS_FIGURE} AND make_date(y, m, 1) <= make_timestamp(epoch_us(dropped_at))"""
 
 FILE_AUDIT_SQL = rf"""
 WITH {_FILES}, lines AS (

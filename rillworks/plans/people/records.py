@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rillworks.functions.evaluation import once_per_row
 from rillworks.functions.instants import offset_instant, utc_date
-from rillworks.functions.json import is_object, json_object
+from rillworks.functions.json import field_text, is_object, json_object
 from rillworks.functions.text import utf8
 from rillworks.sources.tables import PERSON_MESSAGES
 from rillworks.streaming.console import Console
@@ -31,8 +31,8 @@ def with_person(records: DataFrame) -> DataFrame:
     person = F.col("person")
     return records.withColumn("person", parsed).select(
         *records.columns,
-        person["firstName"].alias("firstName"),
-        person["lastName"].alias("lastName"),
+        field_text(person["firstName"]).alias("firstName"),
+        field_text(person["lastName"]).alias("lastName"),
         offset_instant(person["birthDate"]).alias("birthDate"),
         is_object(person).alias("is_object"),
     )

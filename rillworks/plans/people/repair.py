@@ -2,41 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillworks.functions.evaluation import once_per_row
+from rillworks.functions.instants import offset_instant
+from rillworks.functions.json import json_entries
 from rillworks.functions.text import rewritten, utf8
-from rillworks.plans.people.quality import validation_job, with_status
+from rillworks.plans.people.quality import validation_job
 from rillworks.plans.people.records import PERSON_FIELDS, RECORD
 from rillworks.streaming.feeds import Feeds
 from rillworks.streaming.jobs import stream_job
-from rillworks.streaming.quarantine import passing, quarantined_rows
+from rillworks.streaming.quarantine import quarantined_rows
 from rillworks.streaming.replay import Replay
 from rillworks.streaming.sinks import Append
 
-_BORN_ON = '"birthDate":"[0-9-]{10}'
-
-# Patterns in the JSON text and their replacements, applied in this order.
-RECORD_REPAIRS = (
-    # Field names in another case or with an underscore.
-    (r'(?i)"first_?name"\s*:', '"firstName":'),
-    (r'(?i)"last_?name"\s*:', '"lastName":'),
-    (r'(?i)"birth_?date"\s*:\s*', '"birthDate":'),
+# Other ISO forms of an instant and their replacements, applied in this order.
+INSTANT_REPAIRS = (
     # A date without a time, taken as midnight UTC.
-    (f'({_BORN_ON})"', '$1T00:00:00Z"'),
+    (r"\A([0-9-]{10})\z", "$1T00:00:00Z"),
     # A time without milliseconds.
-    (f"({_BORN_ON}T[0-9:]{{8}})([Z+-])", "$1.000$2"),
+    ("(T[0-9:]{8})([Z+-])", "$1.000$2"),
     # An offset written as "Z" or with a colon.
-    (f'({_BORN_ON}T[0-9:.]{{12}})Z"', '$1+0000"'),
-    (f"({_BORN_ON}T[0-9:.]{{12}}[+-][0-9]{{2}}):", "$1"),
+    (r"Z\z", "+0000"),
+    (r"([+-][0-9]{2}):([0-9]{2})\z", "$1$2"),
 )
 
 
+def _field(name: str) -> Column:
+    """The declared field. Only if that is absent, the one value that its other spellings have."""
+
+    def values(is_meant) -> Column:
+        meant = F.filter("entries", lambda entry: is_meant(entry["key"]))
+        return F.transform(meant, lambda entry: entry["value"])
+
+    declared = values(lambda key: key == name)
+    others = values(lambda key: F.lower(F.replace(key, F.lit("_"))) == name.lower())
+    agreed = F.when(F.size(F.array_distinct(others)) == 1, others[0])
+    return F.when(F.size(declared) > 0, F.element_at(declared, -1)).otherwise(agreed)
+
+
 def repaired_records(held: DataFrame) -> DataFrame:
-    """The person fields of the quarantined records that pass validation once they are repaired."""
-    repaired = rewritten(utf8(F.col("value")), RECORD_REPAIRS).alias("value")
-    checked = with_status(held.select(*RECORD, "reason", repaired))
-    return passing(checked).select(*RECORD, "reason", *PERSON_FIELDS)
+    """The quarantined records that are whole once read leniently, ready to merge into profiles."""
+    origin = (*RECORD, "key", "timestamp", "reason")
+    fields = F.struct(*(_field(name).alias(name) for name in PERSON_FIELDS))
+    return (
+        held.select(*origin, once_per_row(json_entries(utf8(F.col("value")))).alias("entries"))
+        .select(*origin, F.inline(F.array(fields)))
+        .withColumn("birthDate", offset_instant(rewritten(F.col("birthDate"), INSTANT_REPAIRS)))
+        .where((F.trim("firstName") != "") & (F.trim("lastName") != ""))
+        .where(F.col("birthDate").isNotNull())
+    )
 
 
 @stream_job("person_quarantine_repair", Append())

@@ -57,17 +57,25 @@ SELECT partition_no, offset_no,
        {_FIELDS}
 FROM people"""
 
+
+def _any_spelling(name: str) -> str:
+    spelt = f"lower(replace(names[no], '_', '')) = '{name.lower()}'"
+    others = f"[texts[no] FOR no IN range(1, len(names) + 1) IF {spelt}]"
+    return f"""CASE WHEN list_contains(names, '{name}') THEN {_last_field(name)}
+        WHEN list_unique({others}) = 1 AND list_count({others}) = len({others})
+        THEN {others}[1] END"""
+
+
 REPAIRED_RECORDS_SQL = rf"""
 WITH {_PEOPLE}, held AS (
-    SELECT partition_no, offset_no, status AS reason, texts,
-           list_transform(names, lambda name: lower(replace(name, '_', ''))) AS names
+    SELECT partition_no, offset_no, key, event_at, status AS reason, texts, names
     FROM people JOIN ({RECORD_STATUSES_SQL}) USING (partition_no, offset_no) WHERE status <> 'ok'
 ), renamed AS (
-    SELECT *, {_last_field("firstname")} AS firstName, {_last_field("lastname")} AS lastName,
-           {_last_field("birthdate")} AS born,
+    SELECT *, {_any_spelling("firstName")} AS firstName, {_any_spelling("lastName")} AS lastName,
+           {_any_spelling("birthDate")} AS born,
            try_cast(if(len(born) = 10, born || 'T00:00:00Z', born) AS TIMESTAMPTZ) AS instant
     FROM held)
-SELECT partition_no, offset_no, reason, firstName, lastName,
+SELECT partition_no, offset_no, key, event_at AS "timestamp", reason, firstName, lastName,
        make_timestamp(epoch_us(instant)) AS birthDate
 FROM renamed
 WHERE trim(firstName, ' ') <> '' AND trim(lastName, ' ') <> '' AND instant IS NOT NULL

@@ -1,8 +1,9 @@
 """The drop folder: headerless CSV files of crime records, read as a stream.
 
-A file is dropped either whole, under its own name, or in pieces as ``pieces_of=KEY/piece=N/*``,
-where KEY is an "x" and the name in hexadecimal, a form that any file system takes. Pieces let many
-tasks write one very large file. Each counts as a file towards the limit of a batch.
+A file is dropped either whole, under its own name, or in pieces as ``name0=KEY/piece=N/*``, where
+KEY is an "x" and the name in hexadecimal, a form that any file system takes. A long name continues
+in the folders ``name1=KEY`` and so on. Pieces let many tasks write one very large file. Each counts
+as a file towards the limit of a batch.
 """
 
 from __future__ import annotations
@@ -10,35 +11,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillworks.functions.evaluation import once_per_row
 from rillworks.functions.numbers import floor_divide
+from rillworks.functions.text import csv_fields, csv_value, is_blank
 from rillworks.operators.lookup import Lookup
-from rillworks.sources.tables import CRIME_SCHEMA, file_stream
+from rillworks.sources.tables import CRIME_FIELDS, file_stream
 from rillworks.storage import SUCCESS_MARK_OPTION
 
 LINES_PER_PIECE = 250_000
 
-_WHOLE = "pieces_of"
+_NAME = "name"
+_DIGITS_PER_FOLDER = 200
 _PIECE = "piece"
 _SPLIT = ("file_name", "piece", "path", "start")
 
-_CSV_OPTIONS = {
-    "header": "false",
-    "recursiveFileLookup": "true",
-    # Short lines are filled with nulls and extra fields are ignored.
-    "mode": "PERMISSIVE",
-    # A quote is escaped by doubling it; a backslash is an ordinary character.
-    "escape": '"',
-    # A line with more fields than this fails the batch even in permissive mode.
-    "maxColumns": str(2**18),
-}
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the seven fields of ``csv_line`` and its ``field_count``, leaving out blank lines.
+
+    Empty and missing fields are null, and any number of extra ones is ignored.
+    """
+    line = F.col("csv_line")
+    cut = lines.where(~is_blank(line)).withColumn("fields", once_per_row(csv_fields(line)))
+    values = (csv_value(F.get("fields", no)).alias(name) for no, name in enumerate(CRIME_FIELDS))
+    return cut.select(*lines.columns, *values, F.size("fields").alias("field_count"))
+
+
+def _line_stream(
+    spark: SparkSession, folder: str, max_files: int, pattern: str | None
+) -> DataFrame:
+    reader = file_stream(spark, "csv_line string", pattern).option("maxFilesPerTrigger", max_files)
+    return reader.text(folder, recursiveFileLookup=True)
 
 
 def crime_csv_stream(
     spark: SparkSession, folder: str, max_files: int = 2, pattern: str | None = None
 ) -> DataFrame:
-    """Stream the records of the files in ``folder``, taking ``max_files`` new files per batch."""
-    reader = file_stream(spark, CRIME_SCHEMA, pattern)
-    return reader.options(**_CSV_OPTIONS, maxFilesPerTrigger=max_files).csv(folder)
+    """Stream the records of the files in ``folder``, taking ``max_files`` new files per batch.
+
+    Lines are cut into the declared fields here, since Spark's CSV reader skips a line of control
+    characters and fails for good on a line of very many fields.
+    """
+    return parse_lines(_line_stream(spark, folder, max_files, pattern)).select(*CRIME_FIELDS)
 
 
 def raw_line_stream(
@@ -47,14 +61,13 @@ def raw_line_stream(
     """Stream the lines of the files in ``folder``, each with the split that it was read in."""
     path = F.col("_metadata.file_path")
     piece = F.regexp_extract(path, rf"/{_PIECE}=(-?[0-9]+)/", 1).try_cast("long")
-    reader = file_stream(spark, "value string", pattern).option("maxFilesPerTrigger", max_files)
-    return reader.text(folder, recursiveFileLookup=True).select(
+    return _line_stream(spark, folder, max_files, pattern).select(
         dropped_file_name().alias("file_name"),
         F.coalesce(piece, F.lit(0)).alias("piece"),
         path.alias("path"),
         F.col("_metadata.file_block_start").alias("start"),
         F.col("_metadata.file_modification_time").alias("dropped_at"),
-        F.col("value").alias("csv_line"),
+        "csv_line",
     )
 
 
@@ -84,9 +97,14 @@ def write_in_pieces(lines: DataFrame, folder: str, *outer: str) -> None:
 
     None of those may be a constant: Spark would then put its own sort in place of that by line.
     """
-    folders = [*outer, _WHOLE, _PIECE]
+    digits = 2 * (lines.agg(F.max(F.octet_length("file_name"))).first()[0] or 1)
+    keys = {
+        f"{_NAME}{no}": F.concat(F.lit("x"), F.hex("file_name").substr(start, _DIGITS_PER_FOLDER))
+        for no, start in enumerate(range(1, digits, _DIGITS_PER_FOLDER))
+    }
+    folders = [*outer, *keys, _PIECE]
     (
-        lines.withColumn(_WHOLE, F.concat(F.lit("x"), F.hex("file_name")))
+        lines.withColumns(keys)
         .withColumn(_PIECE, floor_divide(F.col("line_no"), LINES_PER_PIECE))
         .repartition(*folders)
         .sortWithinPartitions(*folders, "line_no")
@@ -100,8 +118,8 @@ def write_in_pieces(lines: DataFrame, folder: str, *outer: str) -> None:
 def dropped_file_name() -> Column:
     """The name of the file that a row of the drop folder came from."""
     path = F.col("_metadata.file_path")
-    in_pieces = rf"/{_WHOLE}=x([0-9A-F]*)/"
+    keys = F.regexp_extract_all(path, F.lit(rf"/{_NAME}[0-9]+=x([0-9A-F]*)"), 1)
     # Spark reports the name as part of a URI, in which a plus sign stands for itself.
     own_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    name_of_whole = F.unhex(F.regexp_extract(path, in_pieces, 1)).cast("string")
-    return F.when(path.contains(f"/{_WHOLE}=x"), name_of_whole).otherwise(own_name)
+    name_of_whole = F.unhex(F.array_join(keys, "")).cast("string")
+    return F.when(path.contains(f"/{_NAME}0=x"), name_of_whole).otherwise(own_name)

@@ -42,6 +42,12 @@ def test_short_long_and_empty_lines_are_kept_and_blank_ones_are_not(spark, setti
     assert "The source is a stream: True" in printed
 
 
+def test_lines_of_control_characters_or_of_endless_fields_give_their_row(spark, settings):
+    drop(settings, "a.csv", "\x1a", "\x0c", " \x00", "Z1,Wide" + ",x" * 300_000)
+    loaded = drain(spark, settings, convictions.convictions_job)
+    assert rows_of(loaded) == [(None, None, None, None)] * 3 + [("Wide", "x", "x", "x")]
+
+
 @pytest.mark.parametrize(
     ("batches", "running_totals"), [(Batches(), [3, 15, 31]), (Batches(max_files=3), [7, 31])]
 )

@@ -29,9 +29,16 @@ def test_only_lines_with_one_possible_meaning_are_repaired(spark):
         "Z1,Aton,Taking,Carts,1,204,2016,5",
         "Z1,Beck, Upper,Taking,Carts,12,2016,5",
         "Z1,Aton,Taking,Carts,12,2016",
+        "Z1,Aton,Taking,Carts,3,2016,5,Z2,Beck,Taking,Carts,4,2016,5",
+        "Z1,Aton,Taking,Carts,2,25,12,5",
+        "Z1,Aton,Taking,Carts,2,15,12,5",
+        "Z1;Aton;Taking;Carts;2,500;2016;5",
+        'Z1,Aton,Taking,Carts,"2,500",16,5',
+        "Z1,Aton,Taking,Carts,3,29,5",
+        "Z1,Aton,Taking,Carts,3,24,4",
     ]
-    rows = [(line, 1, "made-up", line) for line in [*expected, *doubtful]]
-    held = spark.createDataFrame(rows, ["file_name", "line_no", "reason", "csv_line"])
+    rows = [(line, 1, "made-up", line, at()) for line in [*expected, *doubtful]]
+    held = spark.createDataFrame(rows, ["file_name", "line_no", "reason", "csv_line", "dropped_at"])
     saved = crime_repair.repaired_lines(held).select("file_name", "city", "year", "convictions")
     assert {row[0]: row[1:] for row in rows_of(saved)} == expected
 
@@ -43,12 +50,21 @@ def test_other_spellings_of_names_and_instants_are_repaired(spark):
         person("Ada", "Ash", "1990-05-17T08:30:00+05:30"): born,
         person("Ada", "Ash", "1990-05-16T19:00:00-0800"): born,
         '{"FirstName": "Ada", "last_name" : "Ash", "birth_date": "1990-05-17"}': day,
+        person("Ada", "Ash", "1990-05-17T03:00:00.000Z")[:-1] + ', "last_name": "OLD"}': born,
     }
     hopeless = [person("A", "B", "1990-02-30"), person("A", " "), person("A", "B", 5), None]
-    rows = [(0, no, "made-up", value) for no, value in enumerate([*expected, *hopeless])]
-    held = spark.createDataFrame(rows, ["partition_no", "offset_no", "reason", "value"])
+    hopeless += ['{"firstName": "A", "last_name": "B", "LASTNAME": "C", "birthDate": "1990-05-17"}']
+    rows = [
+        (0, no, "made-up", value, b"ann", at()) for no, value in enumerate([*expected, *hopeless])
+    ]
+    held = spark.createDataFrame(
+        rows, ["partition_no", "offset_no", "reason", "value", "key", "timestamp"]
+    )
     saved = person_repair.repaired_records(held).drop("partition_no", "reason")
-    assert rows_of(saved) == [(no, "Ada", "Ash", born) for no, born in enumerate(expected.values())]
+    sent = (b"ann", at().replace(tzinfo=None))
+    assert rows_of(saved) == [
+        (no, *sent, "Ada", "Ash", x) for no, x in enumerate(expected.values())
+    ]
 
 
 def test_the_repair_job_follows_the_quarantine_as_it_grows(spark, settings):
