@@ -10,7 +10,8 @@ from dataclasses import replace
 from pathlib import Path
 from time import sleep
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from rillworks.catalog import JOBS, REPORTS, check_names, run_jobs
@@ -54,7 +55,9 @@ def build_parser() -> argparse.ArgumentParser:
     )
     show = command("show", _show, configured, printed)
     show.add_argument("job", choices=JOBS, metavar="JOB")
-    show.add_argument("--set-aside", action="store_true", help="the quarantined or late rows")
+    instead = show.add_mutually_exclusive_group()
+    instead.add_argument("--set-aside", action="store_true", help="the quarantined or late rows")
+    instead.add_argument("--ledger", action="store_true", help="each batch's late records")
     show.add_argument("--follow", action="store_true", help="again whenever a batch has finished")
     command("leftovers", _leftovers, configured).add_argument("job", choices=JOBS, metavar="JOB")
     report = command("report", _report, configured, printed)
@@ -108,13 +111,19 @@ def _watch(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
 def _show(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """print the result that a job has published, whether or not it is running"""
     job, shown = JOBS[args.job], None
-    read = job.set_aside if args.set_aside else job.result
+    read = job.set_aside if args.set_aside else job.ledger if args.ledger else job.result
     if not args.follow:
         _print(read(spark, settings), args)
     while args.follow:
         if (batch_no := job.last_batch(spark, settings)) != shown:
             print(f"After batch {batch_no}:")
-            _print(read(spark, settings), args)
+            try:
+                _print(read(spark, settings), args)
+            except (NoOutput, PySparkException, Py4JJavaError):
+                # The next batch may have replaced the table while it was being read.
+                sleep(FOLLOW_SECONDS)
+                if job.last_batch(spark, settings) == batch_no:
+                    raise
             shown = batch_no
         sleep(FOLLOW_SECONDS)
 

@@ -18,6 +18,12 @@ OFFSET_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
 _OFFSET_INSTANT_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}[+-]\d{4}\z"
 
 
+def duration(text: str) -> Column:
+    """The microseconds in a length of time such as ``30 minutes`` or ``1 day``."""
+    seconds = F.expr(f"INTERVAL {text}").cast("interval second").cast("decimal(19, 6)")
+    return (seconds * 1_000_000).cast("long")
+
+
 def period_start(instant: Column, length: int) -> Column:
     """The start of the period of ``length`` microseconds, counted from midnight UTC."""
     micros = F.unix_micros(instant)

@@ -15,15 +15,19 @@ BROADCAST_BYTES_SETTING = "spark.rillworks.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 SALTS_SETTING = "spark.rillworks.joinSalts"
 
-_BYTES_PER_HASHED_ROW = 48
+BYTES_PER_HASHED_ROW = 48
 
 
 def content_bytes(table: DataFrame) -> Column:
     """An aggregate of the uncompressed size of ``table``; file sizes and estimates can mislead."""
-    row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + _BYTES_PER_HASHED_ROW
+    row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + BYTES_PER_HASHED_ROW
     return F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _default_salts(spark: SparkSession) -> int:
     """Weighs the copies of the table against the share of a hot key that one task gets."""
     return max(2, math.isqrt(shuffle_partitions(spark)))
@@ -38,7 +42,7 @@ class Lookup:
         self.size = size
         self._keys = list(keys)
         self._salts = int(conf.get(SALTS_SETTING, None) or _default_salts(table.sparkSession))
-        self._limit = int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self._limit = broadcast_limit(table.sparkSession)
 
     @classmethod
     def measured(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ from rillworks.sources.tables import CRIME_RECORDS
 from rillworks.streaming.console import Console
 from rillworks.streaming.feeds import Feeds
 from rillworks.streaming.jobs import stream_job
-from rillworks.streaming.replay import Replay
+from rillworks.streaming.replay import HALFWAY, Replay
 from rillworks.streaming.sinks import Append
 
 CRIME_VIEW = "crime_feed"
@@ -49,9 +49,9 @@ def convictions_job(feeds: Feeds) -> DataFrame:
     return convictions(feeds.crime_files())
 
 
-def crime_convictions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def crime_convictions_stream(spark: SparkSession, data_dir: str, max_files: int = 2) -> DataFrame:
     """Drop the recorded CSV files and load them: one row per line that is not blank."""
-    return Replay(spark, data_dir).with_dropped_files().run(convictions_job)
+    return Replay(spark, data_dir, max_files=max_files).with_dropped_files().run(convictions_job)
 
 
 def loads_per_file(loaded: DataFrame) -> DataFrame:
@@ -70,13 +70,13 @@ def traced_convictions_job(feeds: Feeds) -> DataFrame:
 
 
 def crime_convictions_restart(
-    spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2024, 3, 6, tzinfo=UTC)
+    spark: SparkSession, data_dir: str, stop_at: datetime = HALFWAY, max_files: int = 2
 ) -> DataFrame:
     """Load the files dropped before ``stop_at``, stop, and load the others in a second run.
 
     The first files stay in the folder. Each file appears once in the result, with its run.
     """
-    replay = Replay(spark, data_dir)
+    replay = Replay(spark, data_dir, max_files=max_files)
     return replay.run_with_stop(traced_convictions_job, replay.drop_files_split_at(stop_at))
 
 

@@ -38,9 +38,12 @@ def category_totals_job(feeds: Feeds, year: int = REPORT_YEAR) -> DataFrame:
     return largest_first(category_totals(feeds.crime_files(), year))
 
 
-def crime_category_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def crime_category_totals_stream(
+    spark: SparkSession, data_dir: str, max_files: int = 2
+) -> DataFrame:
     """Drop the recorded CSV files and return the 2016 totals as published after the last batch."""
-    return Replay(spark, data_dir).with_dropped_files().run(category_totals_job)
+    replay = Replay(spark, data_dir, max_files=max_files)
+    return replay.with_dropped_files().run(category_totals_job)
 
 
 @stream_job("crime_category_totals_by_batch", History(), few_groups=True)

@@ -16,15 +16,21 @@ from rillworks.functions.text import utf8
 from rillworks.operators.lookup import Lookup
 from rillworks.operators.ordered import SlicedOrder, min_after, sum_after
 from rillworks.plans.people.records import RECORD, person_updates, with_sender
-from rillworks.sources.tables import PERSON_MESSAGES, TEXT_MESSAGES
+from rillworks.sources.tables import PERSON_MESSAGES, TEXT_MESSAGES, TOPICS
 from rillworks.streaming.feeds import Feeds
 from rillworks.streaming.jobs import stream_job
+from rillworks.streaming.pruning import cover, inside
 from rillworks.streaming.replay import Replay
 from rillworks.streaming.revision import IS_NEW, PERIOD, Revise, TouchedPeriods
 
 FOLLOW_UP_SPAN = HOUR
 
+# Kept events are sorted by a bucket of their sender, so that a scan skips the other senders.
+BUCKET = "bucket"
+_BUCKETS = 4096
+
 _NAMES = ("firstName", "lastName")
+_FOREVER = 2**62
 
 # The order of marks at one instant, which puts a message at either end of a span inside it.
 _OPENS, _MESSAGE, _CLOSES = range(3)
@@ -46,7 +52,8 @@ def naming_events(messages: DataFrame, people: DataFrame) -> DataFrame:
     """All messages, and the person records that set or delete a name, as events."""
     written = _events(messages.withColumn("sender", utf8(F.col("key"))), True)
     named = _events(person_updates(people), False, *_NAMES)
-    return written.unionByName(named, allowMissingColumns=True)
+    bucket = F.pmod(F.xxhash64("sender"), F.lit(_BUCKETS))
+    return written.unionByName(named, allowMissingColumns=True).withColumn(BUCKET, bucket)
 
 
 def _with_last_update(events: DataFrame, *carried: str) -> DataFrame:
@@ -66,29 +73,49 @@ def label_messages(events: DataFrame) -> DataFrame:
     return _labels(_with_last_update(events, *_NAMES))
 
 
+def _reaches(people: DataFrame) -> DataFrame:
+    """The new person records, each in force from its time ``until`` its sender's next record."""
+    timeline = SlicedOrder(people, ["sender"], ["at", *RECORD])
+    ended = timeline.scan(people, until=min_after(F.col("at"))).where(IS_NEW)
+    return ended.select(
+        "sender", BUCKET, PERIOD, F.coalesce("until", F.lit(_FOREVER)).alias("until")
+    )
+
+
+def history_in_reach(events: DataFrame) -> DataFrame:
+    """The old events that a batch must read, chosen by filters that reach the scan.
+
+    These are the person records in the buckets of its senders, and the messages of those buckets
+    and days for which one of its own person records is in force.
+    """
+    is_message, old = F.col("is_message"), ~F.col(IS_NEW)
+    is_related = ~is_message & inside(cover(events.where(IS_NEW), (BUCKET, BUCKET)), BUCKET)
+    last_period = floor_divide(F.col("until"), DAY)
+    renamed = cover(_reaches(events.where(is_related)), (BUCKET, BUCKET), (PERIOD, last_period))
+    return events.where(old & (is_related | is_message & inside(renamed, BUCKET, PERIOD)))
+
+
 def relabel(events: DataFrame) -> DataFrame:
     """Label the new messages, and again the old ones for which a new person record is in force."""
-    is_message = F.col("is_message")
-    arrived, old = events.where(IS_NEW), events.where(~F.col(IS_NEW))
-    since = F.min(F.when(~is_message, F.col("at"))).alias("since")
-    senders = Lookup.measured(arrived.groupBy("sender").agg(since), ["sender"])
-    first_period = arrived.where(~is_message).agg(F.min(PERIOD)).first()[0]
-
-    readable = old.where(~is_message | (F.col(PERIOD) >= F.lit(first_period)))
-    in_reach = senders.join(readable, RECORD).where(~is_message | (F.col("at") >= F.col("since")))
-    written = _with_last_update(arrived.unionByName(in_reach.drop("since")), *_NAMES, IS_NEW)
+    arrived = events.where(IS_NEW)
+    senders = Lookup.measured(arrived.select("sender").distinct(), ["sender"])
+    history = senders.join(history_in_reach(events), RECORD, "left_semi")
+    written = _with_last_update(arrived.unionByName(history), *_NAMES, IS_NEW)
     return _labels(written.where(F.col(IS_NEW) | F.col("update")[IS_NEW]))
 
 
-@stream_job("messages_with_sender_name", Revise(RECORD, label_messages, relabel))
+@stream_job(
+    "messages_with_sender_name",
+    Revise(RECORD, label_messages, relabel, sort_by=("is_message", BUCKET, PERIOD)),
+)
 def sender_names_job(feeds: Feeds) -> DataFrame:
     """Label every text message with the name that its sender had when it was written."""
     return naming_events(feeds.topic(TEXT_MESSAGES), feeds.topic(PERSON_MESSAGES))
 
 
 def messages_with_sender_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both recorded topics and return every message with its sender's name at the time."""
-    return Replay(spark, data_dir).run(sender_names_job)
+    """Stream both recorded topics over two runs; return each message with its sender's name."""
+    return Replay(spark, data_dir).run_in_halves(sender_names_job, *TOPICS)
 
 
 def follow_up_events(messages: DataFrame, people: DataFrame) -> DataFrame:
@@ -140,5 +167,5 @@ def follow_ups_job(feeds: Feeds) -> DataFrame:
 
 
 def person_update_followups_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both recorded topics and return the follow-up messages of every person record."""
-    return Replay(spark, data_dir).run(follow_ups_job)
+    """Stream both recorded topics over two runs; return every person record's follow-ups."""
+    return Replay(spark, data_dir).run_in_halves(follow_ups_job, *TOPICS)

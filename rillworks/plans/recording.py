@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rillworks.sources.drop_folder import numbered_lines
-from rillworks.sources.tables import CRIME_DROP_LINES, PERSON_MESSAGES, TEXT_MESSAGES
+from rillworks.sources.tables import PERSON_MESSAGES, TEXT_MESSAGES
 from rillworks.streaming.feeds import Feeds
 from rillworks.streaming.jobs import stream_job
 from rillworks.streaming.replay import Replay
@@ -24,7 +24,7 @@ def person_recording_job(feeds: Feeds) -> DataFrame:
     return feeds.topic(PERSON_MESSAGES)
 
 
-@stream_job("crime_drop_intake", AppendAfter(numbered_lines, CRIME_DROP_LINES.schema))
+@stream_job("crime_drop_intake", AppendAfter(numbered_lines))
 def intake_job(feeds: Feeds, max_files: int = 1_000) -> DataFrame:
     """Record the drop folder line by line; the output serves as the table crime_drop_lines."""
     return feeds.dropped_lines(max_files)

@@ -111,7 +111,7 @@ def _stretches(records: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def _for_every_reader(partitions: DataFrame, positions: DataFrame) -> DataFrame:
-    """The rows of the report. Readers are joined block by block, so neither side is gathered."""
+    """The product of readers and partitions, joined block by block so that neither is gathered."""
     block = F.pmod(F.hash("reader"), F.lit(_READER_BLOCKS))
     readers = positions.select("reader").distinct().withColumn("block", block)
     offered = partitions.withColumn("block", F.explode(F.lit(list(range(_READER_BLOCKS)))))

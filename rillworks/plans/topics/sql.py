@@ -97,26 +97,15 @@ SELECT topic, partition_no, sum(n)::BIGINT AS records,
        max(n) FILTER (sender IS NOT NULL) / sum(n) AS top_sender_share
 FROM sent GROUP BY topic, partition_no"""
 
-
-def _sessions(condition: str) -> str:
-    return f"""
+SESSIONS_SQL = f"""
 WITH {_MESSAGES}, paused AS (
     SELECT sender, event_at, text,
            event_at > lag(event_at) OVER (PARTITION BY sender ORDER BY event_at)
                       + INTERVAL 30 MINUTE AS after_pause
-    FROM messages WHERE {condition}
+    FROM messages WHERE sender IS NOT NULL
 ), numbered AS (
     SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY sender ORDER BY event_at) AS no
     FROM paused)
 SELECT sender, min(event_at) AS first_at, max(event_at) AS last_at, count(*) AS messages,
        coalesce(sum(len(string_split(text, ' '))), 0)::BIGINT AS words
 FROM numbered GROUP BY sender, no"""
-
-
-SESSIONS_SQL = _sessions("sender IS NOT NULL")
-
-# The watermark starts at 1970, so a record whose pause ends by then is late from the start.
-CLOSED_SESSIONS_SQL = f"""
-SELECT * FROM ({_sessions("sender IS NOT NULL AND event_at > TIMESTAMP '1969-12-31 23:30:00'")})
-QUALIFY last_at + INTERVAL 30 MINUTE
-        <= date_trunc('millisecond', max(last_at) OVER ()) - INTERVAL 1 DAY"""

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import UTC, datetime
+from datetime import datetime
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillworks.functions.instants import utc_date
+from rillworks.functions.instants import DAY, utc_date
+from rillworks.functions.numbers import floor_divide
 from rillworks.functions.text import utf8
 from rillworks.sources.tables import TEXT_MESSAGES
+from rillworks.storage import Location
 from rillworks.streaming.feeds import Feeds
 from rillworks.streaming.jobs import stream_job
-from rillworks.streaming.replay import Replay
-from rillworks.streaming.sinks import Append
-from rillworks.streaming.tuning import LARGE_STATE
+from rillworks.streaming.plain import GrowingTable
+from rillworks.streaming.replay import HALFWAY, Replay
+from rillworks.streaming.revision import PERIOD, TouchedPeriods
+from rillworks.streaming.sinks import Append, BatchWriter, GrowingSink
+from rillworks.streaming.versions import (
+    VersionedTable,
+    read_versions,
+    with_versions,
+    worth_rewriting,
+)
 
 
 @stream_job("topic_text_stream", Append())
@@ -45,7 +51,7 @@ def archive_job(feeds: Feeds) -> DataFrame:
 
 
 def topic_text_archive_restart(
-    spark: SparkSession, data_dir: str, crash_at: datetime = datetime(2024, 3, 6, tzinfo=UTC)
+    spark: SparkSession, data_dir: str, crash_at: datetime = HALFWAY
 ) -> DataFrame:
     """Rehearse a crash of the archive job and return the archive, which must show no trace of it.
 
@@ -66,32 +72,62 @@ def message_digest() -> Column:
     return F.unhex(F.sha2(F.concat_ws(":", F.unix_micros("timestamp"), *lengths, *contents), 256))
 
 
-def without_retries(records: DataFrame) -> DataFrame:
-    """One row per message: per distinct key bytes, value bytes and timestamp.
+def _event_day() -> Column:
+    return floor_divide(F.unix_micros("timestamp"), DAY).alias(PERIOD)
 
-    A retry may come any time later, so nothing can be forgotten; the state therefore holds a digest
-    of each message and not its text. A stream's ``dropDuplicates`` sends all copies to one task, so
-    each reading task first keeps only one copy in every block of rows that passes through it.
-    """
 
-    def thin_out(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            yield block.take(pc.index_in(block["digest"].unique(), value_set=block["digest"]))
+def without_retries(records: DataFrame) -> DataFrame:
+    """One row per distinct key bytes, value bytes and timestamp, with its digest and event day.
 
-    messages = records.select(
-        message_digest().alias("digest"),
+    Every task drops its own copies before the shuffle, so a flood costs one row per task.
+    """
+    return records.select("key", "value", "timestamp").distinct().select(
         utf8(F.col("key")).alias("sender"),
         "timestamp",
         utf8(F.col("value")).alias("value"),
+        message_digest().alias("digest"),
+        _event_day(),
     )
-    thinned = messages.mapInArrow(thin_out, messages.schema)
-    return thinned.dropDuplicates(["digest"]).drop("digest")
 
 
-@stream_job("topic_drop_resends", Append(), conf=LARGE_STATE)
+class FirstDeliveries(GrowingSink):
+    """Append the messages that no earlier batch had.
+
+    A retry may come any time later, so a table keeps the digest of every message. But it has the
+    timestamp of its original, so a batch reads only the digests of its own event days.
+    """
+
+    def open(self, folder: Location) -> BatchWriter:
+        table, digests = GrowingTable(folder), self.tables(folder)[-1]
+
+        def write(batch: DataFrame, batch_no: int) -> None:
+            fresh, earlier = without_retries(batch), digests.versions(before=batch_no)
+            if earlier:
+                same_days = TouchedPeriods(batch.select(_event_day())).around(0, 0)
+                seen = read_versions(folder, earlier).where(same_days)
+                fresh = fresh.join(seen, "digest", "anti")
+            fresh.persist()
+            try:
+                table.add(batch_no, fresh.drop("digest", PERIOD))
+                rewritten = worth_rewriting(earlier)
+                known = with_versions(fresh.select(PERIOD, "digest"), rewritten)
+                digests.write(batch_no, known.sortWithinPartitions(PERIOD), replacing=rewritten)
+            finally:
+                fresh.unpersist()
+
+        return write
+
+    def tables(self, folder: Location) -> list[VersionedTable]:
+        return [*super().tables(folder), VersionedTable(folder.sibling("digests"))]
+
+    def preview(self, batch: DataFrame) -> DataFrame:
+        return without_retries(batch).drop("digest", PERIOD)
+
+
+@stream_job("topic_drop_resends", FirstDeliveries())
 def retry_filter_job(feeds: Feeds) -> DataFrame:
     """Append each message of the text topic once, however often and late it is sent again."""
-    return without_retries(feeds.topic(TEXT_MESSAGES))
+    return feeds.topic(TEXT_MESSAGES).select("key", "value", "timestamp")
 
 
 def topic_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:

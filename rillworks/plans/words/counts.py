@@ -5,17 +5,19 @@ Every task counts its own words before the shuffle, so a frequent word costs one
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillworks.functions.instants import utc_date
 from rillworks.functions.text import utf8, words
+from rillworks.settings import Settings
 from rillworks.sources.tables import TEXT_MESSAGES
+from rillworks.storage import store
 from rillworks.streaming.feeds import Feeds
 from rillworks.streaming.jobs import stream_job
-from rillworks.streaming.replay import Replay
+from rillworks.streaming.replay import HALFWAY, Replay
 from rillworks.streaming.sinks import Accumulate, History, Replace, Upsert
 from rillworks.streaming.tuning import LARGE_STATE
 
@@ -47,7 +49,7 @@ def word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_counts_resume(
-    spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2024, 3, 6, tzinfo=UTC)
+    spark: SparkSession, data_dir: str, stop_at: datetime = HALFWAY
 ) -> DataFrame:
     """Count what arrived before ``stop_at``, stop, and let a new run go on from the checkpoint.
 
@@ -56,26 +58,34 @@ def word_counts_resume(
     replay = Replay(spark, data_dir)
     before, after = replay.split_at(TEXT_MESSAGES, stop_at)
     replay.play(word_counts_job, [before])
-    at_stop = replay.result(word_counts_job).withColumnRenamed("n", "n_at_stop")
+    published = replay.result(word_counts_job).withColumnRenamed("n", "n_at_stop")
+    at_stop = store(published, replay.work / "at_stop")
     final = replay.run(word_counts_job, [after])
     return final.join(at_stop, "value", "left").select(
         "value", F.coalesce("n_at_stop", F.lit(0)).alias("n_at_stop"), "n"
     )
 
 
-def word_counts_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the word count, then read the counts that a restart would resume from, word by word.
+def audit_counts(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Set the counts that a restart of the word count would resume from against its output.
 
-    ``n`` comes from the checkpoint's state and ``n_published`` from the output. A row in which they
-    differ shows that the two folders do not belong together.
+    ``n`` comes from the checkpoint's state and ``n_published`` from the output. Run it on a stopped
+    job after either folder was restored or moved: a row in which they differ shows that the two do
+    not belong together.
     """
-    replay = Replay(spark, data_dir)
-    published = replay.run(word_counts_job).withColumnRenamed("n", "n_published")
-    state = word_counts_job.state(spark, replay.settings)
+    published = word_counts_job.result(spark, settings).withColumnRenamed("n", "n_published")
+    state = word_counts_job.state(spark, settings)
     kept = state.select("key.value", F.col("value.count").alias("n"))
     return kept.join(published, "value", "full")
 
 
+def word_counts_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the recorded text topic, and rehearse ``audit_counts`` on the job's folders."""
+    replay = Replay(spark, data_dir)
+    replay.play(word_counts_job)
+    return audit_counts(spark, replay.settings)
+
+
 def _only_words(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("value").isNotNull())
 

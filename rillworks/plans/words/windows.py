@@ -12,10 +12,9 @@ from rillworks.plans.words.counts import occurrences
 from rillworks.sources.tables import TEXT_MESSAGES
 from rillworks.streaming.feeds import Feeds
 from rillworks.streaming.jobs import stream_job
-from rillworks.streaming.lateness import CURRENT_WATERMARK, count_per_day, with_day_watermark
+from rillworks.streaming.lateness import CURRENT_WATERMARK, ClosedDays, count_per_day
 from rillworks.streaming.replay import Replay
 from rillworks.streaming.revision import IS_NEW, PERIOD, Revise, TouchedPeriods
-from rillworks.streaming.sinks import Append
 from rillworks.streaming.tuning import LARGE_STATE
 
 # Event time is cut into periods. A window starts with every period and has that period's number.
@@ -27,11 +26,14 @@ TRENDING_PLACES = 10
 _DISTANCES = range(1 - PERIODS_PER_WINDOW, PERIODS_PER_WINDOW + 1)
 
 
-@stream_job("word_counts_daily_watermark", Append(), conf={**LARGE_STATE, **CURRENT_WATERMARK})
+@stream_job("word_counts_daily_watermark", ClosedDays(), conf={**LARGE_STATE, **CURRENT_WATERMARK})
 def daily_counts_job(feeds: Feeds, delay: str = "1 day") -> DataFrame:
     """Append each event day's word counts once the watermark closes it, and let its state go."""
-    records = with_day_watermark(feeds.topic(TEXT_MESSAGES), delay)
-    return count_per_day(occurrences(records, "event_time", "window_start"), "value")
+
+    def dated_words(records: DataFrame) -> DataFrame:
+        return occurrences(records, "event_time", "window_start")
+
+    return count_per_day(feeds.topic(TEXT_MESSAGES), delay, "value", counted=dated_words)
 
 
 def word_counts_daily_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,5 +91,5 @@ def trending_job(feeds: Feeds) -> DataFrame:
 
 
 def word_trending_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the recorded text topic and return the rising words of every window."""
-    return Replay(spark, data_dir).run(trending_job)
+    """Stream the recorded text topic over two runs and return the rising words of every window."""
+    return Replay(spark, data_dir).run_in_halves(trending_job, TEXT_MESSAGES)

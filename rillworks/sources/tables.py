@@ -41,6 +41,10 @@ class Table:
     name: str
     schema: str
 
+    @property
+    def columns(self) -> list[str]:
+        return [declaration.split()[0] for declaration in self.schema.split(",")]
+
     def path_in(self, folder: str) -> str:
         return f"{folder.rstrip('/')}/{self.name}.parquet"
 

@@ -7,6 +7,7 @@ read. A partition without a row is read from its beginning.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from rillworks.operators.lookup import Lookup
 
+log = logging.getLogger(__name__)
+
 CONNECTOR = "kafka"
 
 # Kafka's codes for "the earliest offset" and for "the broker set this record's timestamp".
@@ -45,7 +48,11 @@ def broker_stream(
     if max_records is not None:
         reader = reader.option("maxOffsetsPerTrigger", max_records)
 
-    # A record that its sender stamped has no arrival time; the time of its batch stands in.
+    log.warning(
+        "Unless %s has message.timestamp.type=LogAppendTime, arrived_at is the time of reading: "
+        "a backlog then counts under the wrong hour and day of arrival.",
+        " and ".join(topics),
+    )
     stamped_by_broker = F.col("timestampType") == _LOG_APPEND_TIME
     arrived_at = F.when(stamped_by_broker, F.col("timestamp")).otherwise(F.current_timestamp())
     return reader.load().select(

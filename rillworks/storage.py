@@ -26,6 +26,10 @@ class Location:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.path}/{name}")
 
+    def sibling(self, suffix: str) -> Location:
+        """The path beside this one, with a dot and ``suffix`` added to its name."""
+        return Location(self.spark, f"{self.path}.{suffix}")
+
     def __repr__(self) -> str:
         return f"{type(self).__name__}({self.path!r})"
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -14,6 +15,23 @@ from rillworks.streaming.sinks import BatchSink, BatchWriter, Transform, unchang
 TRANSCRIPT_SCHEMA = "batch_no bigint, batch_rows bigint, shown_rows bigint, screen string"
 
 _RULE = "-" * 43
+_SHORT_WIDTH = 20
+_ESCAPES = {code: repr(chr(code))[1:-1] for code in range(32)}
+
+
+def text_table(rows: Sequence[Sequence[str | None]], truncate: bool) -> str:
+    """A heading and its rows in a frame: shortened and flush right, or whole and flush left."""
+
+    def cell(value: str | None) -> str:
+        text = "NULL" if value is None else value.translate(_ESCAPES)
+        return f"{text[: _SHORT_WIDTH - 3]}..." if truncate and len(text) > _SHORT_WIDTH else text
+
+    cells = [list(map(cell, row)) for row in rows]
+    widths = [max(3, *map(len, column)) for column in zip(*cells)]
+    align = str.rjust if truncate else str.ljust
+    heading, *lines = (f"|{'|'.join(map(align, row, widths))}|" for row in cells)
+    frame = f"+{'+'.join('-' * width for width in widths)}+"
+    return "\n".join([frame, heading, frame, *lines, frame])
 
 
 @dataclass(frozen=True)
@@ -40,13 +58,18 @@ class Console(BatchSink):
                 .orderBy("_position")
                 .drop("_position")
             )
-            table = in_order._show_string(self.rows, self.truncate)
-            screen = f"{_RULE}\nBatch: {batch_no}\n{_RULE}\n{table.rstrip()}\n"
+            columns = (in_order[no] for no in range(len(in_order.columns)))
+            texts = (F.make_valid_utf8(column.cast("string")) for column in columns)
+            shown = in_order.limit(max(self.rows, 1)).select(*texts).collect()[: self.rows]
+            table = text_table([in_order.columns, *shown], self.truncate)
+            if size.get["rows"] > self.rows:
+                table += f"\nonly showing top {self.rows} row{'s' * (self.rows != 1)}"
+            screen = f"{_RULE}\nBatch: {batch_no}\n{_RULE}\n{table}\n"
             print(screen, flush=True)
             entry = {
                 "batch_no": batch_no,
                 "batch_rows": size.get["rows"],
-                "shown_rows": min(size.get["rows"], self.rows),
+                "shown_rows": len(shown),
                 "screen": screen,
             }
             (folder / f"{batch_no}.json").write_text(json.dumps(entry))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rillworks.functions.numbers import floor_divide
 from rillworks.operators.lookup import Lookup
 from rillworks.operators.ordered import SlicedOrder, sum_before
-from rillworks.storage import Location
+from rillworks.storage import OwnedLocation
 
 DELIVERY = "delivery"
 
@@ -20,8 +20,8 @@ DELIVERY = "delivery"
 class Delivery:
     """Files that wait in ``staged`` until they arrive as the folder ``name`` in an ``inbox``."""
 
-    staged: Location
-    inbox: Location
+    staged: OwnedLocation
+    inbox: OwnedLocation
     name: str
 
     def arrive(self) -> None:
@@ -31,12 +31,18 @@ class Delivery:
         else:
             (self.inbox / self.name / "empty").write_text("")
 
+    def withdraw(self) -> None:
+        """Remove the replay's copies from the inbox, once the job is done with them."""
+        (self.inbox / self.name).remove()
+
     def empty_successor(self) -> Delivery:
         """A delivery without rows, to the same inbox."""
         return Delivery(self.staged / "nothing", self.inbox, f"{self.name}-next")
 
 
-def staged_deliveries(staged: Location, inbox: Location, count: int | None) -> list[Delivery]:
+def staged_deliveries(
+    staged: OwnedLocation, inbox: OwnedLocation, count: int | None
+) -> list[Delivery]:
     """The deliveries in a folder that is partitioned by ``DELIVERY``, in order.
 
     With a ``count``, all that are numbered below it; otherwise those with rows, and at least one.

@@ -6,20 +6,20 @@ import logging
 import threading
 import time
 import zlib
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from rillworks.session import conf_applied
 from rillworks.settings import Settings, SettingsError
 from rillworks.storage import Location
 from rillworks.streaming.console import Console
 from rillworks.streaming.feeds import Feeds
+from rillworks.streaming.ledger import Ledger
+from rillworks.streaming.plain import SwappedTable
 from rillworks.streaming.sinks import Sink, Transform, unchanged
 from rillworks.streaming.tuning import stream_conf
 
@@ -38,7 +38,6 @@ class StreamJob:
     ``plan`` builds the stream from ``Feeds`` and the job's parameters in the settings. ``view``
     turns the stored rows into the published result. ``console`` is the job's usual console view.
     ``conf`` holds session defaults, and ``few_groups`` says that the job's state stays small.
-    ``figures`` derives counters from the progress of a batch.
     """
 
     name: str
@@ -48,7 +47,6 @@ class StreamJob:
     console: Console = Console()
     conf: Mapping[str, str] = field(default_factory=dict)
     few_groups: bool = False
-    figures: Callable[[StreamingQueryProgress], Mapping[str, int]] | None = None
 
     def watched(self, rows: int | None = None, truncate: bool | None = None) -> StreamJob:
         """The same job printing to the console. It keeps its own progress, so both can run."""
@@ -78,6 +76,10 @@ class StreamJob:
         """The rows that the job has quarantined or held back as late."""
         return self.sink.read_aside(self.output(spark, settings))
 
+    def ledger(self, spark: SparkSession, settings: Settings) -> DataFrame:
+        """Per batch of all runs: the watermark in force, and exactly how many records were late."""
+        return Ledger(self.output(spark, settings)).read()
+
     def last_batch(self, spark: SparkSession, settings: Settings) -> int | None:
         """The number of the last batch that the job has finished, in this or another process."""
         commits = (self.checkpoint(spark, settings) / "commits").names()
@@ -88,8 +90,7 @@ class StreamJob:
         last_batch = self.last_batch(spark, settings)
         if last_batch is None:
             return []
-        tables = self.sink.tables(self.output(spark, settings))
-        return [folder for table in tables for folder in table.leftovers(last_batch)]
+        return self.sink.leftovers(self.output(spark, settings), last_batch)
 
     def output_stream(self, feeds: Feeds) -> DataFrame:
         """What this job appends, as the input of the job that ``feeds`` belongs to."""
@@ -118,7 +119,8 @@ class StreamJob:
         elif settings.batches.interval:
             writer = writer.trigger(processingTime=settings.batches.interval)
         with _STARTING, conf_applied(spark, stream_conf(checkpoint, self.conf, self.few_groups)):
-            return RunningJob(self, writer.start(checkpointLocation=checkpoint.path))
+            query = writer.start(checkpointLocation=checkpoint.path)
+        return RunningJob(self, query, Ledger(output))
 
     @property
     def _folder_name(self) -> str:
@@ -138,22 +140,19 @@ def _claim_folders(output: Location, checkpoint: Location, is_restart: bool) ->
     """
     if output.exists() and not checkpoint.exists():
         raise SettingsError(f"{output.path} exists, but its checkpoint {checkpoint.path} does not")
-    if is_restart and not output.exists():
+    if is_restart and not (output.exists() or SwappedTable(output).was_interrupted()):
         raise SettingsError(f"{checkpoint.path} has progress, but its output {output.path} is gone")
     checkpoint.make_folder()
     output.make_folder()
 
 
 class RunningJob:
-    """A started job. It logs every batch, and stops when its ``with`` block ends.
-
-    ``totals`` adds up the job's ``figures`` over the batches of this run.
-    """
+    """A started job. It logs every batch, and stops when its ``with`` block ends."""
 
-    def __init__(self, job: StreamJob, query: StreamingQuery):
+    def __init__(self, job: StreamJob, query: StreamingQuery, ledger: Ledger):
         self.job = job
         self.query = query
-        self.totals: Counter[str] = Counter()
+        self._ledger = ledger
         self._reported_batch = -1
         self._reported_at = time.monotonic()
 
@@ -175,11 +174,11 @@ class RunningJob:
         return bool(ended)
 
     def stop(self) -> None:
-        """Stop the job and print its totals, if it keeps any."""
+        """Stop the job. One that keeps a ledger prints the late records of all its runs."""
         self.query.stop()
         self._report()
-        for name, total in self.totals.items():
-            print(f"{self.job.name}: {name} = {total}", flush=True)
+        if self._ledger.exists():
+            print(f"{self.job.name}: late_records = {self._ledger.total()}", flush=True)
 
     def _report_when_due(self) -> None:
         if time.monotonic() - self._reported_at >= REPORT_SECONDS:
@@ -187,21 +186,18 @@ class RunningJob:
 
     def _report(self) -> None:
         self._reported_at = time.monotonic()
-        if not (self.job.figures or log.isEnabledFor(logging.INFO)):
+        if not log.isEnabledFor(logging.INFO):
             return
         for progress in self.query.recentProgress:
             if progress.batchId > self._reported_batch and "addBatch" in progress.durationMs:
                 self._reported_batch = progress.batchId
-                figures = self.job.figures(progress) if self.job.figures else {}
-                self.totals.update(figures)
                 log.info(
-                    "%s batch %d: %d rows in %d ms, %d bytes of state in memory%s",
+                    "%s batch %d: %d rows in %d ms, %d bytes of state in memory",
                     self.job.name,
                     progress.batchId,
                     progress.numInputRows,
                     progress.batchDuration,
                     sum(operator.memoryUsedBytes for operator in progress.stateOperators),
-                    "".join(f", {name} = {value}" for name, value in figures.items()),
                 )
 
 

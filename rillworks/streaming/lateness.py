@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from rillworks.functions.instants import DAY, period_start
-from rillworks.operators.parallelism import side_by_side
+from rillworks.functions.instants import DAY, duration, period_start
 from rillworks.storage import Location
-from rillworks.streaming.sinks import BatchSink, BatchWriter, Transform, unchanged
-from rillworks.streaming.versions import VersionedTable
+from rillworks.streaming.ledger import Ledger, figures
+from rillworks.streaming.plain import GrowingTable
+from rillworks.streaming.quarantine import OUTCOME
+from rillworks.streaming.sinks import BatchWriter, GrowingSink, Transform, unchanged
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -25,16 +25,20 @@ CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "fals
 # Spark normally runs an extra batch as soon as the watermark has moved, to close days at once.
 ONLY_DATA_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-_EVENT_DAYS = "event_days"
-# The sketch counts exactly while a batch has fewer event days than this: 2,700 years' worth.
-_TRACKED_DAYS = 1_000_000
+_DAY_END, _MOVES_TO = "_day_end", "_moves_to"
 
 
-def with_day_watermark(records: DataFrame, delay: str) -> DataFrame:
-    """Add ``window_start``, the UTC day of ``timestamp``, and a watermark that trails by ``delay``.
+def count_per_day(
+    records: DataFrame, delay: str, *keys: str, counted: Transform = unchanged
+) -> DataFrame:
+    """Count the ``counted`` rows of ``records`` per UTC day and key, for the sink ``ClosedDays``.
 
-    Spark's watermark starts at 1970 and would drop anything older even from the first batch. Such
-    records keep their own ``window_start`` but are timed as if they were from 1 January 1970.
+    A day is emitted when a watermark that trails by ``delay`` reaches its end. Spark's watermark
+    starts at 1970 and would drop anything older even from the first batch, so such records keep
+    their own ``window_start`` but are timed as if they were from 1 January 1970.
+
+    Spark only tells how many groups it dropped, and only in memory. So the stream also has a slim
+    row per record, from which the sink counts the late ones in the very job that writes the batch.
     """
     timed = records.withColumns(
         {
@@ -42,77 +46,74 @@ def with_day_watermark(records: DataFrame, delay: str) -> DataFrame:
             "event_time": F.greatest("timestamp", F.lit(EPOCH)),
         }
     )
-    return timed.withWatermark("event_time", delay)
-
+    counts = (
+        counted(timed.withWatermark("event_time", delay))
+        .groupBy(F.window("event_time", "1 day"), "window_start", *keys)
+        .agg(F.count("*").alias("n"))
+        .drop("window")
+    )
+    arrivals = timed.select(
+        (F.unix_micros(period_start(F.col("event_time"), DAY)) + DAY).alias(_DAY_END),
+        (F.unix_micros("event_time") - duration(delay)).alias(_MOVES_TO),
+    )
+    return counts.unionByName(arrivals, allowMissingColumns=True)
 
-def count_per_day(rows: DataFrame, *keys: str) -> DataFrame:
-    """Count rows from ``with_day_watermark`` per day and key. A day is appended when final."""
-    days = rows.groupBy(F.window("event_time", "1 day"), "window_start", *keys)
-    return days.agg(F.count("*").alias("n")).drop("window")
 
+class ClosedDays(GrowingSink):
+    """Append the days that ``count_per_day`` closes, and enter what it drops in a ``Ledger``."""
 
-def observe_event_days(rows: DataFrame) -> DataFrame:
-    """Have each batch's progress tell its records per event day, for ``late_records``."""
-    day_no = f"unix_micros(event_time) div {DAY}"
-    per_day = F.expr(f"approx_top_k({day_no}, {_TRACKED_DAYS}, {_TRACKED_DAYS})")
-    return rows.observe(_EVENT_DAYS, per_day.alias("days"))
+    def open(self, folder: Location) -> BatchWriter:
+        table, ledger = GrowingTable(folder), Ledger(folder)
 
+        def write(batch: DataFrame, batch_no: int) -> None:
+            seen, is_late = Observation(), F.col(_DAY_END) <= ledger.watermark(batch_no)
+            observed = batch.observe(seen, *figures(F.col(_MOVES_TO), is_late))
+            table.add(batch_no, self.preview(observed))
+            ledger.enter(batch_no, seen.get)
 
-def late_records(progress: StreamingQueryProgress) -> dict[str, int]:
-    """How many records of a batch were dropped because their day was closed.
+        return write
 
-    Spark's ``numRowsDroppedByWatermark`` is taken after partial aggregation and so counts groups.
-    """
-    observed = progress.observedMetrics.get(_EVENT_DAYS)
-    first_open_day = (datetime.fromisoformat(progress.eventTime["watermark"]) - EPOCH).days
-    days = observed["days"] if observed else []
-    return {"late_records": sum(day["count"] for day in days if day["item"] < first_open_day)}
+    def preview(self, batch: DataFrame) -> DataFrame:
+        return batch.where(F.col("n").isNotNull()).drop(_DAY_END, _MOVES_TO)
 
 
 @dataclass(frozen=True)
-class DivertLate(BatchSink):
-    """Append timely records, through ``finish``, to one table and late ones unchanged to another.
+class DivertLate(GrowingSink):
+    """Append the ``timely`` columns of parsed records to one folder, and late ones to another.
 
     A record is late if its ``timestamp`` is over ``delay`` microseconds before the greatest of all
-    earlier batches. A watermark cannot do this: it drops nothing from a stateless stream, and does
-    not hand over what it drops elsewhere. The only state is that greatest timestamp, which is saved
-    per batch so that a repeated batch is judged as it was the first time. Nothing is shuffled.
+    earlier batches; it then keeps its ``raw`` columns. A watermark cannot do this: it drops nothing
+    from a stateless stream, and does not hand over what it drops elsewhere. The only state is in
+    the ``Ledger``. Each batch is read and written once, and nothing is shuffled.
     """
 
     delay: int
-    finish: Transform = unchanged
-    mode = "append"
+    parse: Transform
+    timely: Sequence[str]
+    raw: Sequence[str]
 
     def open(self, folder: Location) -> BatchWriter:
-        timely, late = self.tables(folder)
-        clock = folder / "clock"
-        micros = F.unix_micros("timestamp")
+        table, ledger, micros = GrowingTable(folder), Ledger(folder), F.unix_micros("timestamp")
 
         def write(batch: DataFrame, batch_no: int) -> None:
-            saved = json.loads((clock / str(batch_no - 1)).read_text()) if batch_no else None
-            newest = F.lit(saved).cast("long")
-            is_late = F.coalesce(micros < newest - self.delay, F.lit(False))
-            seen = Observation()
-            observed = batch.observe(seen, F.greatest(F.max(micros), newest).alias("newest"))
-            side_by_side(
-                batch.sparkSession,
-                lambda: timely.write(batch_no, self.finish(observed.where(~is_late))),
-                lambda: late.write(batch_no, batch.where(is_late)),
+            seen, is_late = Observation(), (micros < ledger.watermark(batch_no)).eqNullSafe(True)
+            parsed = self.parse(batch.observe(seen, *figures(micros - self.delay, is_late)))
+            wanted = {name: ~is_late for name in self.timely}
+            wanted |= {name: is_late | wanted.get(name, False) for name in self.raw}
+            routed = parsed.select(
+                *(F.when(kept, F.col(name)).alias(name) for name, kept in wanted.items()),
+                F.when(is_late, "late").otherwise("timely").alias(OUTCOME),
             )
-            (clock / str(batch_no)).write_text(json.dumps(seen.get["newest"]))
+            table.add(batch_no, routed, OUTCOME)
+            ledger.enter(batch_no, seen.get)
 
         return write
 
     def read(self, folder: Location) -> DataFrame:
-        timely, _ = self.tables(folder)
-        return timely.read()
+        return super().read(folder).where(F.col(OUTCOME) == "timely").select(*self.timely)
 
     def read_aside(self, folder: Location) -> DataFrame:
-        _, late = self.tables(folder)
-        return late.read()
-
-    def tables(self, folder: Location) -> list[VersionedTable]:
-        return [VersionedTable(folder / "timely"), VersionedTable(folder / "late")]
+        return super().read(folder).where(F.col(OUTCOME) == "late").select(*self.raw)
 
     def preview(self, batch: DataFrame) -> DataFrame:
-        return self.finish(batch)
+        return self.parse(batch).select(*self.timely)

@@ -11,7 +11,7 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import Any, Self
 from urllib.parse import unquote
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rillworks.functions.instants import utc_date
 from rillworks.session import SESSION_DEFAULTS, defaults_applied
-from rillworks.settings import Folders, Settings, Topics
+from rillworks.settings import Batches, Folders, Settings, Topics
 from rillworks.sources.drop_folder import write_in_pieces
 from rillworks.sources.tables import CRIME_DROP_LINES, Table
 from rillworks.storage import Location, scratch_folder
@@ -33,9 +33,12 @@ from rillworks.streaming.deliveries import (
 )
 from rillworks.streaming.jobs import RunningJob, StreamJob, wait_for
 
-# A long backlog of files is worked off in this many batches, if the result allows it. At two files
-# a batch, it would leave a cluster idle.
-BACKLOG_BATCHES = 16
+# Where a replay that rehearses a restart stops, unless it is told otherwise.
+HALFWAY = datetime(2024, 3, 6, tzinfo=UTC)
+
+# A job lists its whole inbox in every batch. After so many deliveries it is stopped for a moment,
+# and those are withdrawn, so that a long replay does not slow down.
+DELIVERIES_PER_RUN = 32
 
 # File systems on which all files of a moved folder appear at once.
 ATOMIC_MOVES = ("file", "hdfs", "viewfs")
@@ -50,10 +53,17 @@ _MANY_DELIVERIES = {
 class Replay:
     """Runs jobs over the tables in ``data_dir``, from their first row to their last.
 
-    Results are read lazily from scratch space and stay valid until the application ends.
+    Results are read lazily from scratch space and stay valid until the application ends. A batch
+    takes ``max_files`` files of the drop folder; raise that to work off a long backlog.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, start: str = "earliest"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        start: str = "earliest",
+        max_files: int = Batches.max_files,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.work = scratch_folder(spark, "replay")
@@ -61,7 +71,7 @@ class Replay:
         self._drop = self._input / "drop"
         own = (self.work / "output", self.work / "checkpoints", self._drop)
         folders = Folders(*(folder.path for folder in own), tables=data_dir)
-        self.settings = Settings(folders, Topics(start=start))
+        self.settings = Settings(folders, Topics(start=start), Batches(max_files))
 
     # Running a job
 
@@ -76,18 +86,32 @@ class Replay:
         self.play(job, deliveries[:1])
         return self.run(job, deliveries[1:])
 
+    def run_in_halves(
+        self, job: StreamJob, *topics: Table, stop_at: datetime = HALFWAY
+    ) -> DataFrame:
+        """One run for what arrived on the ``topics`` before ``stop_at``, and one for the rest."""
+        for half in zip(*[self.split_at(topic, stop_at) for topic in topics]):
+            for delivery in half:
+                delivery.arrive()
+            self.play(job)
+        self.free_input()
+        return self.result(job)
+
     def run_in_batches(
         self, job: StreamJob, table: Table, batches: int = 3, with_stop: bool = False
     ) -> DataFrame:
-        """Stream ``table`` in about so many ``batches``, for a job that copes with any cuts.
+        """Deal a copy of ``table`` over so many ``batches``, for a job that copes with any cuts.
 
-        A table of many files is streamed where it lies, some files at a time. Only one with too few
-        files to keep the cores busy is copied. ``with_stop`` restarts the job after one batch.
+        ``with_stop`` restarts the job after the first.
         """
+        run = self.run_with_stop if with_stop else self.run
+        return run(job, self.in_parts(table, batches))
+
+    def run_in_place(
+        self, job: StreamJob, table: Table, batches: int = 3, with_stop: bool = False
+    ) -> DataFrame:
+        """Like ``run_in_batches`` without a copy: batches end where the table's files do."""
         source = Location(self.spark, table.path_in(self.data_dir))
-        if source.file_count() <= max(batches, self.spark.sparkContext.defaultParallelism):
-            run = self.run_with_stop if with_stop else self.run
-            return run(job, self.in_parts(table, batches))
         self._limit_batches(max_bytes=math.ceil(source.size() / batches))
         if with_stop:
             first_file = _first_file_pattern(self._read(table))
@@ -99,6 +123,16 @@ class Replay:
     ) -> list[RunningJob]:
         """Start or resume ``job``, process each delivery before the next arrives, and stop."""
         settings = replace(self.settings, jobs={job.name: params})
+        runs = self._deliver(job, settings, deliveries[:DELIVERIES_PER_RUN])
+        for done in range(DELIVERIES_PER_RUN, len(deliveries), DELIVERIES_PER_RUN):
+            for delivery in deliveries[done - DELIVERIES_PER_RUN : done]:
+                delivery.withdraw()
+            runs += self._deliver(job, settings, deliveries[done : done + DELIVERIES_PER_RUN])
+        return runs
+
+    def _deliver(
+        self, job: StreamJob, settings: Settings, deliveries: Sequence[Delivery]
+    ) -> list[RunningJob]:
         if len(deliveries) > 1 and self.work.scheme in ATOMIC_MOVES:
             tuned = defaults_applied(self.spark, _MANY_DELIVERIES)
             with tuned, job.start(self.spark, settings) as running:
@@ -168,34 +202,27 @@ class Replay:
     def with_dropped_files(self) -> Self:
         """Let all recorded CSV files land in the drop folder at once, or one empty file."""
         write_in_pieces(self._read(CRIME_DROP_LINES), self._drop.path)
-        if files := self._drop.file_count():
-            self._fit_into(BACKLOG_BATCHES, files)
-        else:
+        if not self._drop.file_count():
             (self._drop / "empty").write_text("")
         return self
 
     def drop_files_split_at(self, instant: datetime) -> list[Delivery]:
         """Two deliveries: the files that landed before ``instant``, and the others."""
         lines = lines_split_at(self._read(CRIME_DROP_LINES), instant)
-        return self._stage_files(lines, batches_each=BACKLOG_BATCHES, count=2)
+        return self._stage_files(lines, count=2)
 
     def drop_files_in_order(self) -> list[Delivery]:
         """The files by landing time and then name, as many per delivery as a batch takes."""
         lines = lines_in_turns(self._read(CRIME_DROP_LINES), self.settings.batches.max_files)
-        return self._stage_files(lines, batches_each=1)
+        deliveries = self._stage_files(lines)
+        # Spark counts the pieces of a large file, but the files of a delivery belong in one batch.
+        self._limit_batches(max_files=max(1, *(each.staged.file_count() for each in deliveries)))
+        return deliveries
 
-    def _stage_files(
-        self, lines: DataFrame, batches_each: int, count: int | None = None
-    ) -> list[Delivery]:
+    def _stage_files(self, lines: DataFrame, count: int | None = None) -> list[Delivery]:
         staged = self._input / "staged" / "drop"
         write_in_pieces(lines, staged.path, DELIVERY)
-        deliveries = staged_deliveries(staged, self._drop, count)
-        self._fit_into(batches_each, max(delivery.staged.file_count() for delivery in deliveries))
-        return deliveries
-
-    def _fit_into(self, batches: int, files: int) -> None:
-        needed = math.ceil(files / batches)
-        self._limit_batches(max_files=max(self.settings.batches.max_files, needed))
+        return staged_deliveries(staged, self._drop, count)
 
     def _limit_batches(self, **limits: int) -> None:
         self.settings = replace(self.settings, batches=replace(self.settings.batches, **limits))

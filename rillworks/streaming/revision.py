@@ -8,41 +8,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.storage import Location
+from rillworks.streaming.pruning import cover, inside
 from rillworks.streaming.sinks import BatchSink, BatchWriter, Transform, Upsert, unchanged
 from rillworks.streaming.versions import VersionedTable, with_versions, worth_rewriting
 
 PERIOD = "period"
 IS_NEW = "is_new"
-MAX_LISTED_PERIODS = 256
 
 _BATCH_NO = "_batch_no"
 
 
 class TouchedPeriods:
-    """The periods that newly ``arrived`` rows lie in. If they are very many, all periods."""
+    """The periods that newly ``arrived`` rows lie in; if very many, some neighbours too."""
 
     def __init__(self, arrived: DataFrame):
-        found = arrived.select(PERIOD).distinct().take(MAX_LISTED_PERIODS + 1)
-        self._periods = sorted(row[PERIOD] for row in found)
+        self._ranges = [side for (side,) in cover(arrived, (PERIOD, PERIOD))]
 
     def around(self, before: int, after: int, column: str = PERIOD) -> Column:
         """Whether ``column`` is at most so many periods ``before`` or ``after`` a touched one."""
-        if len(self._periods) > MAX_LISTED_PERIODS:
-            return F.lit(True)
-        ranges: list[list[int]] = []
-        for period in self._periods:
-            if ranges and period - before <= ranges[-1][1] + 1:
-                ranges[-1][1] = period + after
-            else:
-                ranges.append([period - before, period + after])
-        return reduce(or_, (F.col(column).between(*ends) for ends in ranges), F.lit(False))
+        ranges: list[tuple[int, int]] = []
+        for first, last in self._ranges:
+            adjoins = ranges and first - before <= ranges[-1][1] + 1
+            ranges.append((ranges.pop()[0] if adjoins else first - before, last + after))
+        return inside([(side,) for side in ranges], column)
 
 
 @dataclass(frozen=True)
@@ -50,13 +43,15 @@ class Revise(BatchSink):
     """Keep the input, shrunk by ``condense``, and upsert the results that each batch changes.
 
     ``compute`` gives all results, one row per key, and serves the first batch. ``revise`` gets all
-    input with the column ``IS_NEW``, and gives at least the results that the new rows change.
+    input with the column ``IS_NEW``, and gives at least the results that the new rows change. The
+    input's files are sorted by ``sort_by``.
     """
 
     keys: Sequence[str]
     compute: Transform
     revise: Transform
     condense: Transform = unchanged
+    sort_by: Sequence[str] = (PERIOD,)
     mode = "append"
 
     @property
@@ -71,7 +66,7 @@ class Revise(BatchSink):
             earlier = inputs.versions(before=batch_no)
             rewritten = worth_rewriting(earlier)
             new = self.condense(batch).withColumn(_BATCH_NO, this_batch)
-            merged = with_versions(new, rewritten).sortWithinPartitions(PERIOD)
+            merged = with_versions(new, rewritten).sortWithinPartitions(*self.sort_by)
             inputs.write(batch_no, merged, replacing=rewritten)
 
             kept = inputs.read(new.schema).withColumn(IS_NEW, F.col(_BATCH_NO) == this_batch)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -11,15 +10,23 @@ from functools import lru_cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
+from rillworks.operators.lookup import BYTES_PER_HASHED_ROW, broadcast_limit
 from rillworks.operators.ranking import winners
 from rillworks.sources.tables import file_stream
-from rillworks.storage import SUCCESS_MARK, Location
+from rillworks.storage import Location
 from rillworks.streaming.feeds import Feeds
+from rillworks.streaming.plain import (
+    GrowingTable,
+    SwappedTable,
+    read_plain,
+    save_schema,
+    saved_schema,
+)
 from rillworks.streaming.versions import (
     BEFORE_FIRST_BATCH,
     NoOutput,
+    Version,
     VersionedTable,
     read_versions,
     with_versions,
@@ -29,7 +36,8 @@ from rillworks.streaming.versions import (
 Transform = Callable[[DataFrame], DataFrame]
 BatchWriter = Callable[[DataFrame, int], None]
 
-_SCHEMA_FILE = "_schema.json"
+# The file in which an upsert table states its current rows as a Spark SQL query.
+VIEW_FILE = "current.sql"
 
 
 def unchanged(rows: DataFrame) -> DataFrame:
@@ -64,6 +72,10 @@ class Sink(ABC):
         """The versioned tables that the sink keeps in ``folder``."""
         return []
 
+    def leftovers(self, folder: Location, last_batch: int) -> list[Location]:
+        """The folders that neither a reader nor a restart after ``last_batch`` needs."""
+        return [spare for table in self.tables(folder) for spare in table.leftovers(last_batch)]
+
     def preview(self, batch: DataFrame) -> DataFrame:
         """What the console shows of a batch that this sink would be given."""
         return batch
@@ -94,53 +106,38 @@ class Append(Sink):
     mode = "append"
 
     def writer(self, stream: DataFrame, folder: Location) -> DataStreamWriter:
-        # The stored schema keeps an empty table readable and folder values at their declared type.
-        (folder / _SCHEMA_FILE).write_text(stream.schema.json())
+        save_schema(folder, stream.schema)
         writer = stream.writeStream.format("parquet").option("path", folder.path)
         return writer.partitionBy(*self.partition_by)
 
     def read(self, folder: Location) -> DataFrame:
-        schema = self._schema(folder)
-        return folder.spark.read.schema(schema).parquet(folder.path).to(schema)
+        return read_plain(folder)
 
     def read_stream(self, folder: Location) -> DataFrame:
-        return file_stream(folder.spark, self._schema(folder)).parquet(folder.path)
+        return file_stream(folder.spark, saved_schema(folder)).parquet(folder.path)
 
-    def _schema(self, folder: Location) -> StructType:
-        if not (folder / _SCHEMA_FILE).exists():
-            raise NoOutput(f"nothing has been written to {folder.path}")
-        return StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text())).toNullable()
 
+class GrowingSink(BatchSink):
+    """A sink that adds its batches to a ``GrowingTable``."""
 
-@dataclass(frozen=True)
-class AppendAfter(BatchSink):
-    """Add each batch to a plain Parquet table after ``finish``, a step that no stream allows.
-
-    The rows are written elsewhere, and their files then moved in. A batch that runs again only
-    moves the files that are left, so a job that follows the table never sees a row twice.
-    """
-
-    finish: Transform
-    schema: str
     mode = "append"
 
-    def open(self, folder: Location) -> BatchWriter:
-        (incoming,) = self.tables(folder)
+    def read(self, folder: Location) -> DataFrame:
+        return read_plain(folder)
 
-        def write(batch: DataFrame, batch_no: int) -> None:
-            if all(version.last < batch_no for version in incoming.versions()):
-                incoming.replace(batch_no, self.finish(batch))
-            (written,) = incoming.versions()
-            for name in set(written.folder.names()) - {SUCCESS_MARK}:
-                (written.folder / name).move_to(folder / name)
+    def tables(self, folder: Location) -> list[VersionedTable]:
+        return [GrowingTable(folder).staging]
 
-        return write
 
-    def read(self, folder: Location) -> DataFrame:
-        return folder.spark.read.schema(self.schema).parquet(folder.path)
+@dataclass(frozen=True)
+class AppendAfter(GrowingSink):
+    """Add each batch to a plain Parquet table after ``finish``, a step that no stream allows."""
 
-    def tables(self, folder: Location) -> list[VersionedTable]:
-        return [VersionedTable(folder / "_incoming")]
+    finish: Transform
+
+    def open(self, folder: Location) -> BatchWriter:
+        table = GrowingTable(folder)
+        return lambda batch, batch_no: table.add(batch_no, self.finish(batch))
 
     def preview(self, batch: DataFrame) -> DataFrame:
         return self.finish(batch)
@@ -148,7 +145,7 @@ class AppendAfter(BatchSink):
 
 @dataclass(frozen=True)
 class Replace(BatchSink):
-    """Publish the whole result after every batch, replacing the last.
+    """Publish the whole result after every batch as a plain Parquet table, replacing the last.
 
     ``finish`` holds final steps that a stream does not allow, such as window functions.
     """
@@ -157,8 +154,14 @@ class Replace(BatchSink):
     mode = "complete"
 
     def open(self, folder: Location) -> BatchWriter:
-        table = VersionedTable(folder)
-        return lambda batch, batch_no: table.replace(batch_no, self.finish(batch))
+        table = SwappedTable(folder)
+        return lambda batch, batch_no: table.replace(self.finish(batch))
+
+    def read(self, folder: Location) -> DataFrame:
+        return SwappedTable(folder).read()
+
+    def leftovers(self, folder: Location, last_batch: int) -> list[Location]:
+        return SwappedTable(folder).leftovers()
 
     def preview(self, batch: DataFrame) -> DataFrame:
         return self.finish(batch)
@@ -238,19 +241,24 @@ class Upsert(BatchSink):
 
     As the rank is part of the data, the order of batches does not matter. A batch is merged with
     the table's small and recent versions at once; large old ones wait until a rewrite pays, and
-    until then ``read`` settles between them. ``mode`` is ``update`` for an aggregated stream and
-    ``append`` for raw rows. ``seed`` gives the rows that the table starts with, one per key.
+    until then the query in ``VIEW_FILE`` settles between them, for this library and for any other
+    Spark program. ``mode`` is ``update`` for an aggregated stream and ``append`` for raw rows.
+    ``seed`` gives the rows that the table starts with, one per key. A key whose row fails the SQL
+    condition ``live`` is deleted. Files are sorted by ``sort_by``, so that scans can skip by it.
     """
 
     keys: Sequence[str]
     rank: Sequence[str]
     mode: str = "update"
     seed: Callable[[Feeds], DataFrame] | None = None
+    live: str = "true"
+    sort_by: Sequence[str] = ()
 
     def prepare(self, folder: Location, feeds: Feeds) -> None:
         table = VersionedTable(folder)
         if self.seed and not table.versions():
             table.write(BEFORE_FIRST_BATCH, self.seed(feeds))
+            self._publish(folder, table.versions())
 
     def open(self, folder: Location) -> BatchWriter:
         table = VersionedTable(folder)
@@ -260,11 +268,64 @@ class Upsert(BatchSink):
             rows = with_versions(batch, rewritten)
             if rewritten or self.mode == "append":
                 rows = winners(rows, self.keys, self.rank)
+            if self.sort_by:
+                rows = rows.sortWithinPartitions(*self.sort_by)
             table.write(batch_no, rows, replacing=rewritten)
+            self._publish(folder, table.versions())
 
         return merge
 
     def read(self, folder: Location) -> DataFrame:
-        versions = VersionedTable(folder).versions()
-        rows = read_versions(folder, versions)
-        return winners(rows, self.keys, self.rank) if len(versions) > 1 else rows
+        if not (versions := VersionedTable(folder).versions()):
+            raise NoOutput(f"no batch has been written to {folder.path}")
+        return folder.spark.sql(self._view(folder, versions))
+
+    def read_before(self, folder: Location, batch_no: int, narrow: Transform) -> DataFrame:
+        """Some rows as they stood before a batch. ``narrow`` must keep its rows' successors."""
+        rows = read_versions(folder, VersionedTable(folder).versions(before=batch_no))
+        return winners(narrow(rows), self.keys, self.rank).where(self.live)
+
+    def _publish(self, folder: Location, versions: Sequence[Version]) -> None:
+        (folder / VIEW_FILE).write_text(self._view(folder, versions))
+
+    def _view(self, folder: Location, versions: Sequence[Version]) -> str:
+        """While the newer versions' keys fit in a broadcast, the others pass without a shuffle."""
+        base, *newer = (f"SELECT * FROM parquet.{_quoted(each.folder.path)}" for each in versions)
+        if not newer:
+            return f"{base} WHERE {self.live}"
+        keys = ", ".join(map(_quoted, self.keys))
+        order = ", ".join(f"{_quoted(name)} DESC" for name in self.rank)
+        key_bytes = read_versions(folder, versions[1:]).count() * BYTES_PER_HASHED_ROW
+        if key_bytes <= broadcast_limit(folder.spark):
+            settled, contested = (
+                f"SELECT /*+ BROADCAST(touched) */ * FROM base {kind} JOIN touched "
+                f"ON xxhash64({keys}) = _key"
+                for kind in ("ANTI", "SEMI")
+            )
+        else:
+            settled, contested = "SELECT * FROM base WHERE false", "SELECT * FROM base"
+        return _VIEW.format(
+            base=base,
+            newer=" UNION ALL ".join(newer),
+            keys=keys,
+            order=order,
+            settled=settled,
+            contested=contested,
+            live=self.live,
+        )
+
+
+_VIEW = """WITH base AS ({base}),
+newer AS ({newer}),
+touched AS (SELECT xxhash64({keys}) AS _key FROM newer),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS _place
+    FROM ({contested} UNION ALL SELECT * FROM newer)
+)
+SELECT * FROM ({settled} UNION ALL SELECT * EXCEPT (_place) FROM ranked WHERE _place = 1)
+WHERE {live}
+"""
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

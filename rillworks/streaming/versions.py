@@ -66,18 +66,25 @@ class VersionedTable:
         """The rows of all current versions."""
         return read_versions(self._root, self.versions(), schema)
 
-    def write(self, batch_no: int, rows: DataFrame, replacing: Sequence[Version] = ()) -> None:
+    def write(
+        self,
+        batch_no: int,
+        rows: DataFrame,
+        replacing: Sequence[Version] = (),
+        partition_by: Sequence[str] = (),
+    ) -> None:
         """Store a batch, in place of the newest versions if they are given in ``replacing``."""
         first = replacing[0].first if replacing else batch_no
         kept = [version for version in self.versions(before=batch_no) if version.last < first]
         folder = self._root.new_folder(f"batches_{first}_to_{batch_no}")
-        rows.write.option(SUCCESS_MARK_OPTION, "true").parquet(folder.path)
+        writer = rows.write.option(SUCCESS_MARK_OPTION, "true")
+        writer.parquet(folder.path, partitionBy=list(partition_by) or None)
         self._written = [*kept, Version(first, batch_no, folder)]
         self._retire(replacing)
 
-    def replace(self, batch_no: int, rows: DataFrame) -> None:
+    def replace(self, batch_no: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table."""
-        self.write(batch_no, rows, replacing=self.versions(before=batch_no))
+        self.write(batch_no, rows, self.versions(before=batch_no), partition_by)
 
     def leftovers(self, last_batch: int) -> list[Location]:
         """The folders that neither a reader nor a restart after ``last_batch`` needs."""

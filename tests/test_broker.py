@@ -22,7 +22,8 @@ def with_broker(spark, settings, monkeypatch):
     class OneRecord(SimpleDataSourceStreamReader):
         def __init__(self, options):
             stamp = datetime(2024, 3, 1, tzinfo=UTC)
-            self.record = (None, json.dumps(options).encode(), options["subscribe"], 1, 7, stamp, 1)
+            value, kind = json.dumps(options).encode(), int(options.get("stamped_by", 1))
+            self.record = (None, value, options["subscribe"], 1, 7, stamp, kind)
 
         def initialOffset(self):
             return {"read": 0}
@@ -63,6 +64,14 @@ def test_the_settings_reach_the_connector_and_its_records_get_the_table_schema(s
     }
 
 
+def test_a_record_stamped_by_its_sender_arrives_when_it_is_read(spark, with_broker, caplog):
+    settings = replace(with_broker, topics=replace(with_broker.topics, options={"stamped_by": 0}))
+    started = datetime.now().replace(microsecond=0)
+    arrived_at = drain(spark, settings, text_recording_job).first().arrived_at
+    assert started <= arrived_at <= datetime.now()
+    assert "LogAppendTime" in caplog.text
+
+
 def test_several_topics_share_one_subscription(spark, with_broker):
     assert drain(spark, with_broker, traffic_job).first().topic == "chat-lines,people"
 

@@ -147,7 +147,7 @@ def test_the_command_line_follows_a_running_job(spark, settings, printed_by, mon
     shown = re.findall(r"After batch (\d+):.*?rain \|(\d+)", capsys.readouterr().out, re.DOTALL)
     assert shown == [("0", "1"), ("1", "2")]
     (superseded,) = printed_by("leftovers", "word_counts_stream").split()
-    assert "batches_0_to_0" in superseded
+    assert "word_counts_stream.work/superseded" in superseded
 
 
 def test_the_command_line_lists_runs_watches_shows_and_reports(
@@ -212,3 +212,9 @@ def test_each_core_job_has_its_console_view(spark, recorded_dir, capsys):
             assert all(len(cell) <= 40 for line in lines for cell in line.split("|"))
     texts = sum(row.batch_rows for row in screens if row.job == "topic_text_stream")
     assert texts == TEXT_MESSAGES.read(spark, recorded_dir).count()
+
+
+def test_an_uncut_console_view_shows_whole_values(spark, settings):
+    deliver(settings, PERSON_MESSAGES, [record(person(LONG_LINE, "two\nlines"), 0)])
+    (entry,) = drain(spark, settings, JOBS["person_json_stream"].watched()).collect()
+    assert f"|{LONG_LINE}|two\\nlines|" in entry.screen

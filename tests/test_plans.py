@@ -6,11 +6,14 @@ import pytest
 
 from rillworks.catalog import JOBS
 from rillworks.plans.crime import reports
-from rillworks.plans.crime.records import monthly_figures, parse_lines
+from rillworks.plans.crime.records import monthly_figures
 from rillworks.plans.people.profiles import change_history
 from rillworks.plans.people.records import person_updates
 from rillworks.plans.topics.positions import topic_offset_gaps, topic_reader_lag
-from rillworks.sources.tables import CRIME_DROP_LINES, PERSON_MESSAGES
+from rillworks.plans.topics.sessions import activity, partial_sessions
+from rillworks.plans.topics.text import without_retries
+from rillworks.sources.drop_folder import parse_lines
+from rillworks.sources.tables import CRIME_DROP_LINES, PERSON_MESSAGES, TEXT_MESSAGES
 from rillworks.streaming.replay import Replay
 from tests.running import physical_plan
 
@@ -22,20 +25,24 @@ def last_batch_plan(replay, name, capsys):
     return capsys.readouterr().out
 
 
-def test_the_year_filter_and_three_columns_reach_the_csv_scan(spark, awkward_dir, capsys):
-    replay = Replay(spark, awkward_dir).with_dropped_files()
-    plan = last_batch_plan(replay, "crime_category_totals_stream", capsys)
+def test_the_year_filter_and_three_columns_reach_the_scan_of_a_stream(spark, awkward_dir, capsys):
+    plan = last_batch_plan(Replay(spark, awkward_dir), "crime_sql_view_stream", capsys)
     assert "EqualTo(year,2016)" in plan
     assert "ReadSchema: struct<major_category:string,value:string,year:string>" in plan
 
 
-@pytest.mark.parametrize(
-    ("name", "step"),
-    [("word_counts_stream", "partial_count"), ("sender_sessions_stream", "MergingSessions")],
-)
-def test_hot_keys_are_reduced_before_the_only_shuffle(spark, awkward_dir, capsys, name, step):
-    _, below_shuffle = last_batch_plan(Replay(spark, awkward_dir), name, capsys).split("Exchange")
-    assert step in below_shuffle
+def test_frequent_words_are_reduced_before_the_only_shuffle(spark, awkward_dir, capsys):
+    plan = last_batch_plan(Replay(spark, awkward_dir), "word_counts_stream", capsys)
+    _, below_shuffle = plan.split("Exchange")
+    assert "partial_count" in below_shuffle
+
+
+def test_busy_senders_and_floods_are_reduced_in_the_jvm_before_the_only_shuffle(spark, awkward_dir):
+    records = TEXT_MESSAGES.read(spark, awkward_dir)
+    for reduced in (partial_sessions(activity(records)), without_retries(records)):
+        _, below_shuffle = physical_plan(reduced).split("Exchange")
+        assert "HashAggregate" in below_shuffle
+        assert not re.search("Python|Arrow", physical_plan(reduced))
 
 
 @pytest.mark.parametrize("report", [reports.crime_category_rollup, reports.crime_top_areas])

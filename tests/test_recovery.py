@@ -1,17 +1,26 @@
 """Results do not depend on batch cuts, arrival order, restarts or a batch that runs twice."""
 
+import subprocess
+import sys
+from datetime import timedelta
+from itertools import groupby
+from pathlib import Path
+
 import pytest
 
 from rillworks.catalog import JOBS
 from rillworks.plans.crime import sql as crime_sql
 from rillworks.plans.people import sql as person_sql
+from rillworks.plans.sql import DECODED_MESSAGES_SQL
 from rillworks.plans.topics import sql as topic_sql
 from rillworks.plans.words import sql as word_sql
+from rillworks.plans.words.counts import audit_counts
 from rillworks.sources.tables import CRIME_DROP_LINES, CRIME_RECORDS, PERSON_MESSAGES, TEXT_MESSAGES
 from rillworks.streaming import versions
 from rillworks.streaming.replay import Replay
-from tests.comparison import assert_matches_sql
-from tests.running import started_together
+from tests.comparison import assert_matches_sql, rows_of, run_sql
+from tests.running import deliver, drain, started_together
+from tests.tables import record
 
 BOTH = [TEXT_MESSAGES, PERSON_MESSAGES]
 CASES = {
@@ -78,3 +87,67 @@ def test_a_lost_commit_makes_the_batch_run_again(spark, awkward_dir):
     repeated = rerun.query.recentProgress[0]
     assert repeated.batchId == 0 and repeated.numInputRows > 0
     assert_matches_sql(job.result(spark, replay.settings), word_sql.WORD_COUNTS_SQL, awkward_dir)
+
+
+def test_another_process_resumes_the_positions_and_counts(spark, settings, tmp_path):
+    deliver(settings, TEXT_MESSAGES, [record("rain rain", 0), record("hail", 1)])
+    drain(spark, settings, JOBS["word_counts_stream"])
+    deliver(settings, TEXT_MESSAGES, [record("rain snow", 2)])
+    folders = "".join(f'{name} = "{path}"\n' for name, path in vars(settings.folders).items())
+    settings_file = tmp_path / "settings.toml"
+    settings_file.write_text(f'[folders]\n{folders}[spark]\n"spark.ui.enabled" = false')
+    command = ["run", "word_counts_stream", "--until-drained", "--settings", settings_file]
+    subprocess.run(
+        [sys.executable, "-m", "rillworks", *command],
+        cwd=Path(__file__).parents[1],
+        check=True,
+        timeout=300,
+    )
+    audit = sorted(rows_of(audit_counts(spark, settings)))
+    assert audit == [("hail", 1, 1), ("rain", 3, 3), ("snow", 1, 1)]
+
+
+def closed_day_by_day(folder):
+    """The closed sessions as (sender, first, last, messages), and the number of late records."""
+    query = f"SELECT arrival_at::DATE, sender, event_at FROM ({DECODED_MESSAGES_SQL}) ORDER BY 1"
+    records = [
+        row for row in zip(*run_sql(query, folder).to_pydict().values()) if row[1] is not None
+    ]
+    gap, watermark, still_open, closed, late = timedelta(minutes=30), None, [], [], 0
+    for _, delivery in groupby(records, key=lambda row: row[0]):
+        parts = [(sender, at, at, 1) for _, sender, at in delivery]
+        timely = [part for part in parts if watermark is None or part[1] + gap > watermark]
+        late += len(parts) - len(timely)
+        newest = max(part[1] for part in parts) - timedelta(days=1)
+        watermark, merged = max(watermark or newest, newest), []
+        for sender, first, last, count in sorted(still_open + timely):
+            if merged and merged[-1][0] == sender and first <= merged[-1][2] + gap:
+                _, first, earlier_last, earlier_count = merged.pop()
+                last, count = max(last, earlier_last), count + earlier_count
+            merged.append((sender, first, last, count))
+        closed += [session for session in merged if session[2] + gap <= watermark]
+        still_open = [session for session in merged if session[2] + gap > watermark]
+    return sorted(closed), late
+
+
+def test_closed_sessions_and_their_ledger_survive_a_crash(spark, awkward_dir):
+    job, replay = JOBS["sender_sessions_closed"], Replay(spark, awkward_dir)
+    deliveries = replay.daily(TEXT_MESSAGES)
+    replay.play(job, deliveries[:3])
+    replay.lose_last_commit(job)
+    found = sorted(rows_of(replay.run(job, deliveries[3:]).drop("words")))
+    ledger = job.ledger(spark, replay.settings).collect()
+    assert (found, ledger[-1].late_so_far) == closed_day_by_day(awkward_dir)
+    assert len(ledger) == len(deliveries) and ledger[-1].late_so_far > 0
+
+
+def test_closed_days_and_their_ledger_survive_a_crash(spark, awkward_dir):
+    job, replay = JOBS["person_daily_counts_watermark"], Replay(spark, awkward_dir)
+    deliveries = replay.daily(PERSON_MESSAGES)
+    replay.play(job, deliveries[:2])
+    replay.lose_last_commit(job)
+    assert_matches_sql(
+        replay.run(job, deliveries[2:]), person_sql.CLOSED_DAY_COUNTS_SQL, awkward_dir
+    )
+    late = job.ledger(spark, replay.settings).selectExpr("sum(late_records) AS late_records")
+    assert_matches_sql(late, person_sql.DROPPED_AS_LATE_SQL, awkward_dir)

@@ -13,7 +13,7 @@ from rillworks.plans.words.sql import COUNT_TABLE_SQL
 from rillworks.sources import drop_folder
 from rillworks.sources.tables import TEXT_MESSAGES
 from rillworks.streaming import replay as replays
-from rillworks.streaming.replay import BACKLOG_BATCHES, Replay
+from rillworks.streaming.replay import Replay
 from tests.comparison import assert_matches_sql
 from tests.tables import at, record, write_file, write_tables
 
@@ -23,21 +23,22 @@ def batches_run(replay, job):
     return len(commits.names())
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
-    for no in range(spark.sparkContext.defaultParallelism + 4):
+def test_a_table_of_many_files_can_be_streamed_where_it_lies(spark, tmp_path):
+    for no in range(12):
         path = tmp_path / "text_messages.parquet" / f"part [{no}] 100%.parquet"
         write_file(path, TEXT_MESSAGES.name, [record(f"all own{no % 3}", no, timestamp=at(no))])
     replay = Replay(spark, str(tmp_path))
-    counted = replay.run_in_batches(count_table_job, TEXT_MESSAGES, 2, with_stop=True)
+    counted = replay.run_in_place(count_table_job, TEXT_MESSAGES, 2, with_stop=True)
     assert_matches_sql(counted, COUNT_TABLE_SQL, tmp_path)
     assert not replay.settings.tables
     assert batches_run(replay, count_table_job) in (3, 4)
 
 
-@pytest.mark.parametrize(("files", "batches"), [(5, 3), (3 * BACKLOG_BATCHES, BACKLOG_BATCHES)])
-def test_only_a_long_backlog_takes_more_than_two_files_a_batch(spark, tmp_path, files, batches):
-    lines = [(f"{no}.csv", 1, at(), f"Z1,Aton,Taking,Carts,{no},2016,5") for no in range(files)]
-    replay = Replay(spark, write_tables(tmp_path, crime_drop_lines=lines)).with_dropped_files()
+@pytest.mark.parametrize(("limit", "batches"), [({}, 24), ({"max_files": 16}, 3)])
+def test_a_backlog_takes_two_files_a_batch_unless_told_otherwise(spark, tmp_path, limit, batches):
+    lines = [(f"{no}.csv", 1, at(), f"Z1,Aton,Taking,Carts,{no},2016,5") for no in range(48)]
+    replay = Replay(spark, write_tables(tmp_path, crime_drop_lines=lines), **limit)
+    replay.with_dropped_files()
     assert_matches_sql(replay.run(convictions_job), crime_sql.CONVICTIONS_SQL, tmp_path)
     assert batches_run(replay, convictions_job) == batches
     assert not Path(replay.settings.drop_folder()).exists()
@@ -60,3 +61,15 @@ def test_deliveries_keep_apart_on_storage_without_atomic_moves(spark, recorded_d
     monkeypatch.setattr(replays, "ATOMIC_MOVES", ())
     totals = crime_category_totals_by_batch(spark, recorded_dir)
     assert_matches_sql(totals, crime_sql.CATEGORY_TOTALS_BY_BATCH_SQL, recorded_dir)
+
+
+def test_withdrawing_earlier_deliveries_changes_no_batch(spark, recorded_dir, monkeypatch):
+    monkeypatch.setattr(replays, "DELIVERIES_PER_RUN", 2)
+    totals = crime_category_totals_by_batch(spark, recorded_dir)
+    assert_matches_sql(totals, crime_sql.CATEGORY_TOTALS_BY_BATCH_SQL, recorded_dir)
+
+
+def test_files_with_the_longest_names_are_staged(spark, tmp_path):
+    lines = [(name, 1, at(), "Z1") for name in ("n" * 255, "é" * 125, "n" * 100, "n")]
+    folder = write_tables(tmp_path, crime_drop_lines=lines)
+    assert_matches_sql(crime_drop_intake(spark, folder), crime_sql.NUMBERED_LINES_SQL, folder)

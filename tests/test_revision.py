@@ -3,8 +3,10 @@
 from pyspark.sql import functions as F
 
 from rillworks.plans.people import messages
+from rillworks.plans.topics import sessions
 from rillworks.sources.tables import RECORD_SCHEMA
-from rillworks.streaming.revision import IS_NEW, MAX_LISTED_PERIODS, PERIOD, TouchedPeriods
+from rillworks.streaming.pruning import MAX_BOXES
+from rillworks.streaming.revision import IS_NEW, PERIOD, TouchedPeriods
 from tests.comparison import rows_of
 from tests.tables import at, person, record
 
@@ -17,7 +19,7 @@ def events_of(spark, as_events, texts, people):
 
 
 def test_only_the_periods_around_touched_ones_are_read(spark):
-    periods = spark.range(-20, 2 * MAX_LISTED_PERIODS).toDF(PERIOD)
+    periods = spark.range(-20, 8 * MAX_BOXES).toDF(PERIOD)
 
     def read_after(arrived):
         read = periods.where(TouchedPeriods(arrived).around(1, 2))
@@ -26,7 +28,9 @@ def test_only_the_periods_around_touched_ones_are_read(spark):
     few = periods.where(F.col(PERIOD).isin(-9, 4, 7))
     assert read_after(few) == [-10, -9, -8, -7, *range(3, 10)]
     assert read_after(periods.limit(0)) == []
-    assert len(read_after(periods.where(F.col(PERIOD) > 9))) == periods.count()
+    many = range(100, 100 + 3 * MAX_BOXES)
+    read = read_after(periods.where(F.col(PERIOD).between(many[0], many[-1])))
+    assert set(many) < set(read) and len(read) < len(many) + 20
 
 
 def test_a_new_name_relabels_only_the_messages_that_it_covers(spark):
@@ -48,3 +52,34 @@ def test_a_new_message_recounts_only_the_person_records_just_before_it(spark):
     texts.append(record("new", FIRST_NEW_OFFSET, timestamp=at(1, minutes=10)))
     revised = messages.recount(events_of(spark, messages.follow_up_events, texts, people))
     assert sorted(rows_of(revised.select("offset_no", "messages"))) == [(23, 2), (24, 1)]
+
+
+def test_a_clock_of_1970_reaches_only_up_to_its_senders_next_record(spark):
+    texts = [record("hi", day, timestamp=at(day)) for day in range(100)]
+    texts += [record("hi", 100 + day, "bob", at(day)) for day in range(100)]
+    people = [
+        record(person("Ann", "Elm"), 500, timestamp=at(1)),
+        record(person("Bob", "Oak"), 501, "bob"),
+        record(person("Ann", "Old"), FIRST_NEW_OFFSET, timestamp=at().replace(year=1970)),
+        record(person("Ann", "New"), FIRST_NEW_OFFSET + 1, timestamp=at(98)),
+    ]
+    events = events_of(spark, messages.naming_events, texts, people)
+    read = messages.history_in_reach(events).select("offset_no")
+    assert sorted(rows_of(read)) == [(0,), (1,), (98,), (99,), (500,)]
+    labels = messages.relabel(events).select("offset_no", "lastName")
+    assert sorted(rows_of(labels)) == [(0, "Old"), (98, "New"), (99, "New")]
+
+
+def test_a_batch_reads_the_sessions_of_its_own_days_and_rewrites_those_it_touches(spark):
+    def parts(*instants):
+        records = spark.createDataFrame(
+            [record("hi", 0, timestamp=x) for x in instants], RECORD_SCHEMA
+        )
+        return sessions.partial_sessions(sessions.activity(records))
+
+    stored = parts(*(at(day, hours=hour) for day in range(50) for hour in (3, 4, 9)))
+    new = parts(at(20, hours=3.5), at().replace(year=1970))
+    read = sessions.near(new, stored)
+    assert read.count() == 3
+    changed = sessions.changed_sessions(new, read).orderBy("first_at").select("messages")
+    assert rows_of(changed) == [(1,), (3,), (0,)]

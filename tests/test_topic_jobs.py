@@ -90,12 +90,16 @@ def test_retries_are_known_by_their_bytes_after_a_restart(run_after):
     assert run_after(text.retry_filter_job, retries) == first
 
 
-def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, settings):
-    deliver(settings, TEXT_MESSAGES, [record("again", no) for no in range(50_000)])
-    with text.retry_filter_job.start(spark, settings) as running:
-        running.catch_up()
-    (state,) = running.query.recentProgress[0].stateOperators
-    assert state.numRowsUpdated == 1 and state.customMetrics["numDroppedDuplicateRows"] < 50
+def test_a_flood_of_copies_is_one_message(run_after):
+    flood = [record("again", no) for no in range(50_000)]
+    assert run_after(text.retry_filter_job, flood) == [("ann", clock(), "again")]
+
+
+def test_the_archive_has_one_folder_per_utc_date_of_arrival(spark, settings, run_after):
+    arrivals = [at(), at(1, microseconds=-1), at(2)]
+    run_after(text.archive_job, [record("a", no, arrived_at=x) for no, x in enumerate(arrivals)])
+    folders = [name for name in text.archive_job.output(spark, settings).names() if name[0] != "_"]
+    assert folders == ["arrival_date=2024-03-01", "arrival_date=2024-03-03"]
 
 
 def test_bytes_that_move_between_key_and_value_make_another_message(run_after):
@@ -111,11 +115,35 @@ def test_a_late_record_joins_two_sessions(run_after):
     assert joined == [("ann", clock(), clock(hours=1), 3, 3)]
 
 
-def test_an_open_day_waits_in_the_checkpoint_and_is_appended_once(run_after):
+def test_sessions_close_behind_the_watermark_and_only_later_batches_drop(
+    spark, settings, run_after
+):
+    job, ancient = sessions.closed_sessions_job, at().replace(year=1969)
+    first = [record("a", 0, timestamp=ancient), record("a b", 1), record("", 2, "bob", at(1))]
+    closed = [("ann", *[ancient.replace(tzinfo=None)] * 2, 1, 1)]
+    assert run_after(job, first) == closed
+
+    late, timely = at(minutes=-30), at(minutes=-29)
+    second = [record("x", 3, timestamp=late), record("x", 4, timestamp=timely)]
+    second += [record("x", 5, None, late), record("", 6, "bob", at(1, minutes=30))]
+    closed.append(("ann", clock(minutes=-29), clock(), 2, 3))
+    assert run_after(job, second) == closed
+
+    closed.append(("bob", clock(1), clock(1, minutes=30), 2, 2))
+    assert run_after(job, [record("x", 7), record("x", 8), record("x", 9, "cy", at(9))]) == closed
+    ledger = [(0, None, 3, 0, 0), (1, clock(), 3, 1, 1), (2, clock(minutes=30), 3, 2, 3)]
+    assert rows_of(job.ledger(spark, settings)) == ledger
+
+
+def test_an_open_day_waits_in_the_checkpoint_and_is_appended_once(spark, settings, run_after):
     assert run_after(windows.daily_counts_job, [record("a a", 0)]) == []
     closing = [record("a", 1), record(None, 2, timestamp=at(2))]
     assert run_after(windows.daily_counts_job, closing) == [(clock(), "a", 3)]
-    assert run_after(windows.daily_counts_job, [record("a", 3)]) == [(clock(), "a", 3)]
+    assert run_after(windows.daily_counts_job, [record("a b", 3)]) == [(clock(), "a", 3)]
+    ledger = windows.daily_counts_job.ledger(spark, settings).where("records > 0")
+    assert rows_of(ledger.select("watermark", "late_records")) == [
+        (None, 0), (clock(-1), 0), (clock(1), 1)
+    ]
 
 
 def test_dropped_records_are_reported_by_number(spark, awkward_dir, capsys):
@@ -131,6 +159,25 @@ def test_the_watermark_of_the_parsing_job_drops_nothing(run_after):
     assert [first_name for first_name, *_ in parsed] == ["New", "Old"]
 
 
+def test_the_parsing_job_tracks_a_watermark_one_day_behind(spark, settings):
+    deliver(settings, PERSON_MESSAGES, [record("{}", 0, timestamp=at(30))])
+    with records.person_job.start(spark, settings) as running:
+        running.catch_up()
+    deliver(settings, PERSON_MESSAGES, [record("{}", 1)])
+    with records.person_job.start(spark, settings) as running:
+        running.catch_up()
+    assert running.query.recentProgress[-1].eventTime["watermark"] == "2024-03-30T00:00:00.000Z"
+
+
+def test_numbers_in_place_of_names_keep_their_own_text(spark):
+    values = ["12345678.5", "0.1234567890123456789012", "1e999", "-1.50", "7", '{"a":[1.0,"2.0}"]}']
+    broken = ['{"firstName": 01.5}', '{"firstName": 1.}', '{"firstName": "x", 1.5: 2.5}']
+    texts = [f'{{"lastName": "\\" 1.0,", "firstName": {value} }}' for value in values] + broken
+    sent = spark.createDataFrame([record(text, 0) for text in texts], RECORD_SCHEMA)
+    names = rows_of(records.with_person(sent).select("firstName", "lastName"))
+    assert names == [(value, '" 1.0,') for value in values] + [(None, None)] * len(broken)
+
+
 def test_a_late_update_does_not_revive_a_deleted_sender(run_after):
     def names_after(value, offset, days):
         update = record(value, offset, timestamp=at(days))

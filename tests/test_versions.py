@@ -3,13 +3,18 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from rillworks.plans.crime.sql import YEAR_TOTALS_SQL
+from rillworks.plans.crime.totals import year_totals_job
 from rillworks.plans.words.counts import top_words_job
 from rillworks.plans.words.sql import RISING_WORDS_SQL, TOP_WORDS_SQL
 from rillworks.plans.words.windows import trending_job
-from rillworks.sources.tables import TEXT_MESSAGES
+from rillworks.sources.tables import CRIME_RECORDS, TEXT_MESSAGES
 from rillworks.storage import Location
+from rillworks.streaming import versions
 from rillworks.streaming.replay import Replay
+from rillworks.streaming.sinks import VIEW_FILE, Upsert
 from rillworks.streaming.versions import (
     SMALL_VERSION_BYTES,
     WRITES_BEFORE_REMOVAL,
@@ -18,6 +23,7 @@ from rillworks.streaming.versions import (
     worth_rewriting,
 )
 from tests.comparison import assert_matches_sql, rows_of
+from tests.running import physical_plan
 
 
 @pytest.fixture
@@ -80,11 +86,50 @@ def test_a_crashed_job_recovers_without_its_leftovers(spark, awkward_dir, job, s
 def test_small_batches_do_not_rewrite_a_large_table_or_pile_up():
     batch = 10 * SMALL_VERSION_BYTES
     base = SimpleNamespace(size=10_000 * batch)
-    versions, written = [base], 0
+    chain, written = [base], 0
     for _ in range(1_000):
-        rewritten = worth_rewriting(versions)
+        rewritten = worth_rewriting(chain)
         merged = SimpleNamespace(size=batch + sum(version.size for version in rewritten))
-        versions = [*versions[: len(versions) - len(rewritten)], merged]
+        chain = [*chain[: len(chain) - len(rewritten)], merged]
         written += merged.size
-        assert versions[0] is base and len(versions) <= 12
+        assert chain[0] is base and len(chain) <= 12
     assert written < 10 * 1_000 * batch
+
+
+def test_plain_spark_reads_a_replaced_table_even_after_a_crash_in_mid_swap(
+    spark, awkward_dir, monkeypatch
+):
+    replay, move = Replay(spark, awkward_dir), Location.move_to
+    *early, crashed, last = replay.in_parts(CRIME_RECORDS, 4)
+    replay.play(year_totals_job, early)
+    crashed.arrive()
+
+    def move_and_fail(source, target):
+        move(source, target)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as crashing, pytest.raises(StreamingQueryException):
+        crashing.setattr(Location, "move_to", move_and_fail)
+        replay.play(year_totals_job)
+    replay.play(year_totals_job, [last])
+    path = year_totals_job.output(spark, replay.settings).path
+    for recursively in (False, True):
+        published = spark.read.parquet(path, recursiveFileLookup=recursively)
+        assert_matches_sql(published, YEAR_TOTALS_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize(("session", "broadcast"), [("spark", True), ("strained_spark", False)])
+def test_the_view_of_an_upsert_table_gives_plain_spark_the_current_rows(
+    request, tmp_path, monkeypatch, session, broadcast
+):
+    monkeypatch.setattr(versions, "SMALL_VERSION_BYTES", 0)
+    spark = request.getfixturevalue(session)
+    merge = Upsert(["key"], ["rank"]).open(Location(spark, str(tmp_path)))
+    base = [(no, 5) for no in range(1_000)]
+    for batch_no, rows in enumerate([[*base, (None, 5)], [(0, 6), (1, 4)], [(None, 7), (-1, 0)]]):
+        merge(spark.createDataFrame(rows, "key int, rank int").coalesce(1), batch_no)
+    current = spark.sql((tmp_path / VIEW_FILE).read_text())
+    assert sorted(rows_of(current), key=str) == sorted(
+        [(None, 7), (-1, 0), (0, 6), *base[1:]], key=str
+    )
+    assert ("LeftAnti, BuildRight" in physical_plan(current).split("Exchange")[0]) == broadcast
