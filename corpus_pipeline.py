@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, keeping each result as Parquet until the next is written."""
+    """Apply the stages to ``documents``, keeping each result as Parquet until the next is done."""
     work = scratch_folder(spark, "corpus-pipeline")
     docs, spent = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:

@@ -1,12 +1,13 @@
 """Corpus-wide answers about the keys in each document, without a row per key or a broadcast.
 
-Documents are dealt into blocks of a few megabytes, and the key space into as many shards. Each block
-reduces its keys to distinct ones and sends every shard its part as one packed row. The shard, which
-hears from all blocks, answers each entry, and the answers return to their block in the order asked.
+Documents are dealt into blocks of a few megabytes, and the key space into as many shards. Each
+block reduces its keys to distinct ones and sends every shard its part as one packed row. The shard,
+which hears from all blocks, answers each entry, and the answers return to their block in the order
+asked.
 
 Both kinds of group stay small as the corpus grows, since their number grows with it. A key that a
-third of all documents hold costs its shard only one entry per block. All passes over the blocks read
-one shuffle of the texts, and they depend on no row order, so Spark can repeat any lost task.
+third of all documents hold costs its shard only one entry per block. All passes over the blocks
+read one shuffle of the texts, and they depend on no row order, so Spark can repeat any lost task.
 """
 
 from __future__ import annotations
@@ -75,7 +76,9 @@ def totals(*counts: str) -> Question:
         _, groups = np.unique(keys, return_inverse=True)
         return [np.bincount(groups, values)[groups] for values in columns]
 
-    return Question({"key": "u8", **dict.fromkeys(counts, "i4")}, dict.fromkeys(counts, "f4"), add_up)
+    return Question(
+        {"key": "u8", **dict.fromkeys(counts, "i4")}, dict.fromkeys(counts, "f4"), add_up
+    )
 
 
 def weight() -> Column:
@@ -111,7 +114,9 @@ class Blocks:
         types = given.types
 
         def task(rows, messages):
-            return pa.table(compute(rows.sort_by(order), *_unpack(messages.sort_by("shard"), types)))
+            return pa.table(
+                compute(rows.sort_by(order), *_unpack(messages.sort_by("shard"), types))
+            )
 
         return blocks.cogroup(given.messages.groupBy("sender")).applyInArrow(task, schema)
 

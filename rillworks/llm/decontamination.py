@@ -60,8 +60,9 @@ def find_contamination(
     the passage must also have the same words in the same order.
 
     Returns a row per input row: ``doc_id``, ``n_words``, the sorted positions of the ``hit_words``
-    that lie in such passages, and the ``item_ids`` that occur, sorted as strings. Null texts have no
-    words and match nothing. Repeated items count once, and repeated documents get the same result.
+    that lie in such passages, and the ``item_ids`` that occur, sorted as strings. Null texts have
+    no words and match nothing. Repeated items count once, and repeated documents get the same
+    result.
     """
     if not 0 < containment <= 1:
         raise ValueError("the containment must be above 0 and at most 1")
@@ -152,7 +153,9 @@ def _verified(candidates: DataFrame, verbatim: bool) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(earliest, latest)))
         .withColumn("passage", F.slice(F.split("context", " "), first_word, size))
     )
-    shared = F.array_intersect(_shingles(F.col("passage"), width), _shingles(F.col("window"), width))
+    shared = F.array_intersect(
+        _shingles(F.col("passage"), width), _shingles(F.col("window"), width)
+    )
     contained = passages.where(F.size(shared) >= F.col("needed"))
     return contained.where(F.col("passage") == F.col("window")) if verbatim else contained
 

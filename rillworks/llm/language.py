@@ -80,7 +80,9 @@ def family_of(language: str) -> str:
     return next((name for name, codes in FAMILIES.items() if code in codes.split()), code)
 
 
-def fit_languages(labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> LanguageModel:
+def fit_languages(
+    labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS
+) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``max_documents`` rows, equally per language.
 
     Rows with a null ``lang`` or without a letter teach nothing.
@@ -108,11 +110,11 @@ def fit_languages(labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUMEN
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """A row per input row, from its whole text alone: ``doc_id``, ``lang_pred``, ``score``, ``family``.
+    """A row per input row: ``doc_id``, ``lang_pred``, ``score`` and ``family``.
 
-    The score rises from 0 to 1 with the narrowest margin among the decisions taken. A text that is
-    null or has no letter is ``und`` with score 0, and so is every text if nothing was learned.
-    Ties go to the first language in alphabetical order.
+    Only the text is judged, and all of it. The score rises from 0 to 1 with the narrowest margin
+    among the decisions taken. A text that is null or has no letter is ``und`` with score 0, and so
+    is every text if nothing was learned. Ties go to the first language in alphabetical order.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 

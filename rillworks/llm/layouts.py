@@ -57,7 +57,7 @@ LabelledPage = tuple[list[Leaf], list[bool]]
 
 
 def declared_content(leaf: Leaf) -> bool:
-    """Whether the markup puts the leaf in an article and in no furniture but a headline's header."""
+    """Whether the leaf lies in an article, and in no furniture but a headline's header."""
     furniture = leaf.path & _FURNITURE
     is_headline = "<h1>" in leaf.path and furniture == {"header"}
     return bool(leaf.path & _CONTENT) and (is_headline or not furniture)
@@ -91,8 +91,9 @@ def _veiled(html: str, random: Random) -> str:
         closing, tag, attributes = match.groups("")
         if closing or random.random() < nameless:
             return f"<{closing}div>"
-        names = _CLASS_NAMES.get(tag.lower())
-        return f'<div id="{random.choice(names.split())}"{attributes}>' if names else f"<div{attributes}>"
+        if names := _CLASS_NAMES.get(tag.lower()):
+            attributes = f' id="{random.choice(names.split())}"{attributes}'
+        return f"<div{attributes}>"
 
     return _CONTAINER.sub(rewrite, html)
 
@@ -126,7 +127,8 @@ class _Stage:
         return escape(" ".join(words[: self._random.randint(1, most_words)]))
 
     def _filler(self) -> str:
-        text = self._random.choice(_STOCK_PHRASES) if self._random.random() < 0.3 else self._text(60)
+        is_stock = self._random.random() < 0.3
+        text = self._random.choice(_STOCK_PHRASES) if is_stock else self._text(60)
         forms = ("{}", "<p>{}</p>", "<p>{}</p>", "<a>{}</a>", "<p>{} <a>{}</a></p>")
         return self._random.choice(forms).format(text, self._text(3))
 
@@ -144,7 +146,9 @@ class _Stage:
         return f"<ul>{self._several(7, lambda: f'<li><a>{self._text(words)}</a></li>')}</ul>"
 
     def _article(self) -> str:
-        headline = self._random.choice(("<h1>{}</h1>",) * 5 + ("<header><h1>{}</h1></header>", "<h2>{}</h2>", ""))
+        headline = self._random.choice(
+            ("<h1>{}</h1>",) * 5 + ("<header><h1>{}</h1></header>", "<h2>{}</h2>", "")
+        )
         paragraph = self._random.choice(("<p>{}</p>",) * 6 + ("<div>{}</div>", "{}<br><br>"))
         body = self._several(self._random.choice((2, 8, 20)), lambda: self._passage(paragraph))
         ending = self._some(0.1, self._footer, self._comments, self._form)
@@ -171,7 +175,8 @@ class _Stage:
 
     def _header(self) -> str:
         brand = self._random.choice(("<h1>{}</h1>", "<div><a>{}</a></div>", "<p>{}</p>"))
-        return f"<header>{brand.format(self._text(4))}{self._some(0.4, self._filler, self._menu)}</header>"
+        inner = brand.format(self._text(4)) + self._some(0.4, self._filler, self._menu)
+        return f"<header>{inner}</header>"
 
     def _menu(self) -> str:
         return f"<nav>{self._links()}</nav>"
@@ -190,7 +195,9 @@ class _Stage:
         return self._named(f"{_ADVERTS} {_APPEALS}", self._filler())
 
     def _notice(self) -> str:
-        return self._named(_NOTICES, self._filler() + self._some(0.5, lambda: "<button>OK</button>"))
+        return self._named(
+            _NOTICES, self._filler() + self._some(0.5, lambda: "<button>OK</button>")
+        )
 
     def _form(self) -> str:
         fields = f"<label>{self._text(4)}</label><input><button>{self._text(2)}</button>"

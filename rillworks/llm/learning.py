@@ -55,7 +55,9 @@ class SparseRows:
 
     @classmethod
     def from_columns(cls, table: pa.Table) -> SparseRows:
-        indexes, values = (pc.list_flatten(table[name]).to_numpy() for name in ("indexes", "values"))
+        indexes, values = (
+            pc.list_flatten(table[name]).to_numpy() for name in ("indexes", "values")
+        )
         return cls(pc.list_value_length(table["indexes"]).to_numpy(), indexes, values)
 
     def __len__(self) -> int:
@@ -91,7 +93,7 @@ class SparseRows:
 
 
 class Adam:
-    """Updates ``parameters`` in place (Kingma and Ba, 2015), at a rate that falls over ``steps``."""
+    """Updates ``parameters`` in place (Kingma and Ba, 2015); the rate falls over the ``steps``."""
 
     def __init__(self, parameters: Mapping[str, np.ndarray], rate: float, steps: int):
         self._parameters = parameters

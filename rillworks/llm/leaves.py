@@ -11,10 +11,13 @@ from typing import NamedTuple
 # Elements that begin and end a block of text, and those that never have content.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body br button caption center dd details dialog div dl dt "
-    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html label legend "
-    "li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split()
+    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html label "
+    "legend li main menu nav ol option p pre section select summary table tbody td tfoot th thead "
+    "tr ul".split()
+)
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Elements whose end tag may be left out, with the start tags that then end them.
 _ENDED_BY = {
@@ -131,7 +134,7 @@ class _Outline:
 
 
 def leaves_of(html: str) -> list[Leaf]:
-    """The leaves of any ``html``, however broken, with references decoded and white space tidied."""
+    """The leaves of ``html``, however broken, with references decoded and white space tidied."""
     outline = _Outline()
     parts = _MARKUP.split(html) + [None] * 4
     for text, _, closing, tag, attributes in zip(*[iter(parts)] * 5):
@@ -157,9 +160,10 @@ def _path(holder: _Element, leaf_count: int) -> frozenset[str]:
     path = holder.path
     for element in reversed(unnamed):
         # A frame around the whole page tells no leaf from another, whatever it is called.
-        frames_all = element.end - element.first == leaf_count > 1 and element.tag in ("div", "form")
-        if not (frames_all or element.tag in ("html", "body")) and len(path) < _PATH_NAMES:
-            path = path.union([element.tag], _names(element.attributes) if element.attributes else ())
+        holds_all = element.end - element.first == leaf_count > 1
+        is_frame = element.tag in ("html", "body") or holds_all and element.tag in ("div", "form")
+        if not is_frame and len(path) < _PATH_NAMES:
+            path = path.union([element.tag], element.attributes and _names(element.attributes))
         element.path = path
     return path
 

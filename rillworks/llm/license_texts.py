@@ -18,9 +18,13 @@ class Wording(NamedTuple):
 
 
 def _creative_commons(*variants: tuple[str, str]) -> Wording:
-    names = [name for code, title in variants for name in (f"CC {code}", f"Creative Commons {title}")]
+    names = [
+        name for code, title in variants for name in (f"CC {code}", f"Creative Commons {title}")
+    ]
     identifiers = " ".join(f"CC-{code}-4.0" for code, _ in variants)
-    return Wording(identifiers, tuple(f"{name} {version}" for name in names for version in (3.0, 4.0)))
+    return Wording(
+        identifiers, tuple(f"{name} {version}" for name in names for version in (3.0, 4.0))
+    )
 
 
 def _gnu(code: str, title: str) -> Wording:

@@ -155,7 +155,8 @@ def _similarity(words: Column, candidates: Column) -> Column:
     def best_overlap(own: Column) -> Column:
         size = F.greatest(F.size(own), F.lit(_SHORTEST_LINE))
         shares = F.transform(
-            candidates, lambda other: F.size(F.array_intersect(own, other)) / F.least(F.size(other), size)
+            candidates,
+            lambda other: F.size(F.array_intersect(own, other)) / F.least(F.size(other), size),
         )
         return F.array_max(shares)
 
@@ -169,7 +170,9 @@ def _paragraphs(texts: DataFrame) -> DataFrame:
 
 def _described(spark: SparkSession, paragraphs: Sequence[tuple[str, str]]) -> list[Row]:
     """The ``family`` and ``grams`` of labelled texts, by the very expressions of the scan."""
-    pairs = spark.range(1).select(F.explode(_literal(paragraphs, "array<array<string>>")).alias("p"))
+    pairs = spark.range(1).select(
+        F.explode(_literal(paragraphs, "array<array<string>>")).alias("p")
+    )
     worded = pairs.select(F.col("p")[0].alias("family"), _words(F.col("p")[1]).alias("words"))
     return worded.select("family", _grams(F.col("words")).alias("grams")).collect()
 

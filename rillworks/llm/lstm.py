@@ -85,7 +85,8 @@ class Reading:
         for earlier, step in reversed([(None, self._steps[0]), *handovers]):
             state = by_state[:, step]
             cell = by_cell[:, step] + state * cell_effect[:, step]
-            by_gates[:, step] = gate_effects[:, step] * np.concatenate([cell, cell, state, cell], -1)
+            causes = np.concatenate([cell, cell, state, cell], axis=-1)
+            by_gates[:, step] = gate_effects[:, step] * causes
             if earlier:
                 by_cell[:, earlier] = cell * retain[:, step]
                 by_state[:, earlier] += by_gates[:, step] @ parameters["recurrent"].mT

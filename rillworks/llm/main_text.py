@@ -89,7 +89,9 @@ def fit_on_labelled(pages: Sequence[LabelledPage]) -> BlockLabeller:
     """Train on pages given as their leaves and whether each one is main text."""
     random = np.random.default_rng(0)
     uses = Counter(name for leaves, _ in pages for name in set().union(*(x.path for x in leaves)))
-    common = sorted((name for name in uses if uses[name] >= 3), key=lambda name: (-uses[name], name))
+    common = sorted(
+        (name for name in uses if uses[name] >= 3), key=lambda name: (-uses[name], name)
+    )
     names = {name: slot for slot, name in enumerate(common[:_PATH_SLOTS])}
     parameters = initial_parameters(_EMBEDDING, _HIDDEN, random)
     width = len(names) + _WORD_SLOTS + SHAPE_SIZE + 1
@@ -111,7 +113,9 @@ def fit_on_labelled(pages: Sequence[LabelledPage]) -> BlockLabeller:
             labels = np.concatenate([pages[page][1] for page in batch])
             embedded = np.tanh(inputs @ parameters["embedding"])
             reading = Reading(parameters, embedded, lengths[batch])
-            gradients, by_input = reading.gradients((sigmoid(reading.logits) - labels) / len(labels))
+            gradients, by_input = reading.gradients(
+                (sigmoid(reading.logits) - labels) / len(labels)
+            )
             gradients["embedding"] = inputs.T @ (by_input * (1 - embedded**2))
             optimiser.step(gradients, embedding=1e-6)
     return labeller

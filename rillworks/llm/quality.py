@@ -129,7 +129,8 @@ def _telling_columns(rows: SparseRows, levels: np.ndarray) -> tuple[np.ndarray,
     for level in range(levels.max()):
         below = rows.transposed_dot(levels <= level, len(overall))
         share = (below.sum() + 1) / (overall.sum() + 2)
-        ratio = (below / share + _EVEN_EVIDENCE) / ((overall - below) / (1 - share) + _EVEN_EVIDENCE)
+        above = overall - below
+        ratio = (below / share + _EVEN_EVIDENCE) / (above / (1 - share) + _EVEN_EVIDENCE)
         leans = np.maximum(leans, np.abs(np.log(ratio)))
     slots = np.flatnonzero(np.bincount(rows.indexes) >= _MIN_DOCUMENTS_PER_TOKEN)
     return slots, leans[slots] ** 2

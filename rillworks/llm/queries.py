@@ -52,7 +52,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def graded_ratings(labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``grade`` from the labels ``quality`` and ``toxic``; null where they leave it open."""
+    """``doc_id`` and the ``grade`` that follows from ``quality`` and ``toxic``, if any does."""
     grade = (
         F.when(F.col("quality") == 0, JUNK)
         .when((F.col("quality") == 1) & (F.col("toxic") == 1), TOXIC)

@@ -10,7 +10,8 @@ WITH vectors AS (
     FROM vectors q JOIN vectors d ON q.vec_id <> d.vec_id
     WHERE q.vec_id % 100 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scores
 QUALIFY rank <= 10
@@ -18,21 +19,26 @@ QUALIFY rank <= 10
 
 REPEATED_PASSAGES_SQL = r"""
 WITH texts AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
 ), words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *,
+           CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
     FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ), repeats AS (
-    SELECT doc_id, word, place, count(passage) OVER (PARTITION BY passage) > 1 AS repeated FROM windows
+    SELECT doc_id, word, place, count(passage) OVER (PARTITION BY passage) > 1 AS repeated
+    FROM windows
 ), covered AS (
-    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+    SELECT *,
+           bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
     FROM repeats
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
@@ -48,7 +54,8 @@ WITH texts AS (
 ), items AS (
     SELECT item_id::VARCHAR AS item, {_FOLDED_WORDS} AS words FROM benchmark
 ), windows AS (
-    SELECT item, unnest([words[i : i + 9] FOR i IN range(1, greatest(len(words) - 8, 2))]) AS passage
+    SELECT item,
+           unnest([words[i : i + 9] FOR i IN range(1, greatest(len(words) - 8, 2))]) AS passage
     FROM items
     WHERE len(words) > 0
 ), passages AS (

@@ -3,8 +3,9 @@
 The first pass sketches the word windows of every block of documents. The sketch is sharded by
 window hash, so it widens with the corpus and is never held in one place: each shard merges its part
 of all blocks' sketches and tells them which windows it estimates to be repeated. A count-min sketch
-(Cormode and Muthukrishnan, 2005) can only overestimate, so no repeat is lost. The second pass groups
-just those windows, by a 128-bit digest of their words, and the third cuts the true repeats out.
+(Cormode and Muthukrishnan, 2005) can only overestimate, so no repeat is lost. The second pass
+groups just those windows, by a 128-bit digest of their words, and the third cuts the true repeats
+out.
 """
 
 from __future__ import annotations
@@ -41,8 +42,8 @@ def cut_repeats(
     """Cut every word that lies in a window whose words also start anywhere else in ``documents``.
 
     Words are separated by ASCII white space and compared unchanged. All occurrences go, also those
-    within one document. Returns a row per input row: ``doc_id``, the remaining ``text`` with its own
-    white space, ``n_words``, ``n_removed`` and the ``removed`` spans, counted in words from 0.
+    within one document. Returns a row per input row: ``doc_id``, the remaining ``text`` with its
+    own white space, ``n_words``, ``n_removed`` and the ``removed`` spans, counted in words from 0.
 
     A null text gives an empty one. A text shorter than a window stays whole. Repeated rows are
     repeats of each other. ``block_bytes`` bounds a task's memory and does not change the result.
@@ -92,7 +93,7 @@ def _hashed_windows(words: Words, width: int, shards: int) -> tuple[np.ndarray,
 
 
 def _sketch(width: int, shards: int, block: pa.Table) -> Columns:
-    """A block's sketch in sparse form: codes, each naming one counter per row, and what they add."""
+    """A block's sketch in sparse form: codes, each naming a counter per row, and what they add."""
     _, windows = _hashed_windows(Words(block["text"]), width, shards)
     return windows.shards, windows.keys, np.minimum(windows.sums(), 2)
 
@@ -169,7 +170,9 @@ def _cut(width: int, block: pa.Table, firsts: np.ndarray) -> dict:
     }
 
 
-def _texts_without(words: Words, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+def _texts_without(
+    words: Words, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.Array:
     """The texts less these spans of words, each with the white space that follows it."""
     text_ends = words.bounds[1:] - 1
     cut_from = words.starts[starts]

@@ -7,9 +7,9 @@ DOCUMENTS = "doc_id long, text string"
 
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "block", "carried", "count", "doc.id", "fingerprint", "grade", "in_target", "n_words", "position",
-    "score", "shingle", "stratum", "vector", "weight", "words", "_rank", "_salt",
-)
+    "block carried count doc.id fingerprint grade in_target n_words position score shingle "
+    "stratum vector weight words _rank _salt"
+).split()
 
 SYLLABLES = {
     "en": "th er on an re he in ed nd ha",
@@ -23,7 +23,9 @@ SYLLABLES = {
 def prose(seed, words, language="en"):
     choose = random.Random(f"{seed}{language}")
     syllables = SYLLABLES[language].split()
-    return " ".join("".join(choose.choices(syllables, k=choose.randint(2, 5))) for _ in range(words))
+    return " ".join(
+        "".join(choose.choices(syllables, k=choose.randint(2, 5))) for _ in range(words)
+    )
 
 
 def spaced_words(text):

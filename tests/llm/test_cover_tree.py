@@ -26,7 +26,9 @@ def by_all_pairs(queries, vectors, k):
 def clustered(count, spread):
     random = np.random.default_rng(7)
     centres = random.normal(0, 1000, (40, 6))
-    return (centres[random.integers(40, size=count)] + random.normal(0, spread, (count, 6))).astype(np.int64)
+    return (
+        centres[random.integers(40, size=count)] + random.normal(0, spread, (count, 6))
+    ).astype(np.int64)
 
 
 def searched(points, k=5):
@@ -63,9 +65,18 @@ def test_ties_copies_and_scores_beyond_double_precision():
 
 def test_blocks_merge_to_the_exact_result_despite_odd_rows(spark):
     random = np.random.default_rng(9)
-    good = [(n, random.normal(0, 0.3, 8).tolist() if n % 3 else [0.25] * 8) for n in range(-20, 150)]
+    good = [
+        (n, random.normal(0, 0.3, 8).tolist() if n % 3 else [0.25] * 8) for n in range(-20, 150)
+    ]
     good += [(200, [0.5, -0.0001]), (210, []), good[0]]
-    bad = [(300, None), (310, [1.0, None]), (320, [math.nan]), (330, [-math.inf]), (340, [1e30]), (None, [1.0])]
+    bad = [
+        (300, None),
+        (310, [1.0, None]),
+        (320, [math.nan]),
+        (330, [-math.inf]),
+        (340, [1e30]),
+        (None, [1.0]),
+    ]
     vectors = quantized(frame(spark, good + bad, EMBEDDINGS))
     found = top_inner_products(vectors.where("vec_id % 2 = 0"), vectors, 10, block_vectors=40)
     exact = {vec_id: [math.floor(1024 * x) for x in vector] for vec_id, vector in good}
@@ -74,6 +85,8 @@ def test_blocks_merge_to_the_exact_result_despite_odd_rows(spark):
 
 def test_few_or_no_candidates(spark):
     vectors = quantized(frame(spark, [(1, [1.0]), (2, [-1.0])], EMBEDDINGS))
-    assert rows_of(top_inner_products(vectors, vectors, 10)) == [(1, 1, 2, -(2**20)), (2, 1, 1, -(2**20))]
+    assert rows_of(top_inner_products(vectors, vectors, 10)) == [
+        (1, 1, 2, -(2**20)), (2, 1, 1, -(2**20))
+    ]
     assert top_inner_products(vectors, vectors.limit(0), 10).collect() == []
     assert top_inner_products(vectors.limit(0), vectors, 10).collect() == []

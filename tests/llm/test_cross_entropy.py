@@ -23,7 +23,8 @@ def loss(tokens, training, order, outcomes, prior_weight):
     for event in events(tokens, order):
         odds, prior = 1 / outcomes, outcomes
         for context, token in event:
-            odds, prior = (grams[context, token] + prior * odds) / (contexts[context] + prior), prior_weight
+            odds = (grams[context, token] + prior * odds) / (contexts[context] + prior)
+            prior = prior_weight
         bits -= math.log2(odds)
     return bits / len(tokens)
 
@@ -36,7 +37,10 @@ def ids(spark, members):
 def test_losses_are_those_of_models_fitted_on_all_other_documents(strained_spark, order):
     choose = random.Random(5)
     styles = ("a b c d E e", "d e f g h i")
-    texts = {n: " ".join(choose.choices(styles[n % 2].split(), k=20 + n)) + f" rare{n}" for n in range(24)}
+    texts = {
+        n: " ".join(choose.choices(styles[n % 2].split(), k=20 + n)) + f" rare{n}"
+        for n in range(24)
+    }
     target = [0, 2, 4, 6, 8, 8, None, 777]
     words = {n: spaced_words(ascii_lower(text)) for n, text in texts.items()}
     counts = Counter(word for n in words if n in target for word in words[n])
@@ -54,13 +58,19 @@ def test_losses_are_those_of_models_fitted_on_all_other_documents(strained_spark
         )
         assert row[1:3] == (row.doc_id in target, len(own))
         assert row[3:] == pytest.approx((wanted, general, wanted - general))
-    assert [row.doc_id % 2 for row in sorted(found, key=lambda row: row.score)] == [0] * 12 + [1] * 12
+    assert [
+        row.doc_id % 2 for row in sorted(found, key=lambda row: row.score)
+    ] == [0] * 12 + [1] * 12
 
 
 @pytest.mark.parametrize("target", [[9006, 9001], []])
 def test_odd_rows_and_an_empty_target(spark, target):
-    found = cross_entropy_difference(frame(spark, odd_rows()), ids(spark, target), block_bytes=50_000)
-    scored = sorted((row.doc_id, row.score is not None and math.isfinite(row.score)) for row in found.collect())
+    found = cross_entropy_difference(
+        frame(spark, odd_rows()), ids(spark, target), block_bytes=50_000
+    )
+    scored = sorted(
+        (row.doc_id, row.score is not None and math.isfinite(row.score)) for row in found.collect()
+    )
     assert scored == sorted((n, bool(spaced_words(text))) for n, text in with_ids(odd_rows()))
 
 

@@ -29,9 +29,8 @@ def by_sliding(rows, items, size, shingle_words, containment):
             wanted = shingles(window, width)
             for start in range(max(len(words) - len(window) + 1, 1)):
                 passage = words[start : start + len(window)]
-                if passage == window or (
-                    containment < 1 and len(wanted & shingles(passage, width)) >= containment * len(wanted)
-                ):
+                share = len(wanted & shingles(passage, width)) / len(wanted)
+                if passage == window or 1 > containment <= share:
                     hit.update(range(start, start + len(passage)))
                     found.add(item_id)
         yield doc_id, len(words), sorted(hit), sorted(found)
@@ -39,8 +38,17 @@ def by_sliding(rows, items, size, shingle_words, containment):
 
 def test_verbatim_windows_of_long_and_short_items(spark):
     quote = prose("quote", 14).split()
-    items = [(2, " ".join(quote)), (10, " ".join(quote[3:])), (10, " ".join(quote[3:])), (3, "It's TWO")]
-    items += [(4, "345"), (5, None), (6, "?!"), (None, "lines"), (7, "la " * 12), (8, "x y x y x y x y x y")]
+    items = [
+        (2, " ".join(quote)), (10, " ".join(quote[3:])), (10, " ".join(quote[3:])), (3, "It's TWO")
+    ]
+    items += [
+        (4, "345"),
+        (5, None),
+        (6, "?!"),
+        (None, "lines"),
+        (7, "la " * 12),
+        (8, "x y x y x y x y x y"),
+    ]
     rows = [
         (1, f"Before, {'-'.join(quote).upper()}; after {' '.join(quote[:10])}"),
         (2, " ".join(quote[:9])),
@@ -51,7 +59,9 @@ def test_verbatim_windows_of_long_and_short_items(spark):
     ]
     found = rows_of(find_contamination(frame(spark, rows), frame(spark, items, ITEMS)))
     assert found == sorted(by_sliding(rows, items, 10, 5, 1))
-    assert {row[0]: row[3] for row in found if row[3]} == {1: ["10", "2"], 4: ["7"], 9003: ["4"], 9004: ["3"]}
+    assert {row[0]: row[3] for row in found if row[3]} == {
+        1: ["10", "2"], 4: ["7"], 9003: ["4"], 9004: ["3"]
+    }
 
 
 @pytest.mark.parametrize("containment", [1, 0.75])

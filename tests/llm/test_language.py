@@ -19,7 +19,9 @@ def labelled(numbers, words):
 @pytest.fixture(scope="module")
 def model(spark):
     useless = [(900, None, "en"), (901, "123", "xx"), (902, "no label", None)]
-    return fit_languages(frame(spark, labelled(range(300), 20) + useless, LABELLED), max_documents=180)
+    return fit_languages(
+        frame(spark, labelled(range(300), 20) + useless, LABELLED), max_documents=180
+    )
 
 
 def test_only_languages_of_one_family_are_paired(model):
@@ -30,7 +32,9 @@ def test_only_languages_of_one_family_are_paired(model):
 
 
 def test_unseen_texts_are_judged_whole(spark, model):
-    rows = [*labelled(range(1000, 1100), 8), (1, f"{prose(1, 500, 'fr')} {prose(1, 5000, 'nl')}", "nl")]
+    rows = [
+        *labelled(range(1000, 1100), 8), (1, f"{prose(1, 500, 'fr')} {prose(1, 5000, 'nl')}", "nl")
+    ]
     found = rows_of(identify_languages(frame(spark, [row[:2] for row in rows]), model))
     assert [row[1] for row in found] == [row[2] for row in sorted(rows)]
 
@@ -46,7 +50,9 @@ def test_texts_without_letters_are_undetermined_and_rejected(spark, model):
 
 def test_nothing_to_learn_from(spark):
     ignorant = fit_languages(frame(spark, [], LABELLED))
-    assert rows_of(identify_languages(frame(spark, [(1, "words")]), ignorant)) == [(1, "und", 0, "und")]
+    assert rows_of(
+        identify_languages(frame(spark, [(1, "words")]), ignorant)
+    ) == [(1, "und", 0, "und")]
     assert identify_languages(frame(spark, []), ignorant).collect() == []
 
 

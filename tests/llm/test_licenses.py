@@ -11,11 +11,15 @@ from tests.llm.corpus import frame, odd_rows, prose, with_ids
 NOTICES = {
     "Our little tool is released under the MIT License, so enjoy it.": ["MIT"],
     "// SPDX-License-Identifier: Apache-2.0": ["Apache"],
-    "You can redistribute it under the terms of the GNU General Public License, version 2.": ["GPL"],
+    "You can redistribute it under the terms of the GNU General Public License, version 2.": [
+        "GPL"
+    ],
     "This library is available under the GNU Lesser General Public License.": ["LGPL"],
     "LICENSED UNDER THE GNU AFFERO GENERAL PUBLIC LICENSE": ["AGPL"],
     "Photo by a friend, licensed under CC BY-SA 4.0.": ["CC-BY-SA"],
-    "Figures are licensed under CC BY 4.0.\nCode: licensed under the BSD License.": ["BSD", "CC-BY"],
+    "Figures are licensed under CC BY 4.0.\nCode: licensed under the BSD License.": [
+        "BSD", "CC-BY"
+    ],
     "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy": ["MIT"],
     "© 2031 Nobody Ltd. All Rights Reserved.": ["proprietary"],
     "Licensed under the Fictional Widget License, Version 7.": [],
@@ -51,7 +55,9 @@ def test_every_stored_notice_is_found_without_python(spark, recorded_dir, model)
         row.doc_id: sorted(family for words, family in STORED_NOTICES.items() if words in row.text)
         for row in documents.collect()
     }
-    assert not re.search("Python|Arrow|Pandas|RDD", scan._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Pandas|RDD", scan._jdf.queryExecution().executedPlan().toString()
+    )
 
 
 def test_the_model_is_sparse_and_says_unknown_without_evidence(model):

@@ -15,7 +15,8 @@ from tests.llm.corpus import frame, prose, rows_of
 PAGES = "page_id long, url string, html string"
 
 LAYOUTS = {
-    "sectioned": """<header><h1>{0}</h1></header><nav>{links}</nav><div class="cookie-note">{1}</div>
+    "sectioned": """<header><h1>{0}</h1></header><nav>{links}</nav>
+        <div class="cookie-note">{1}</div>
         <main><article>{article}</article><section id="comments"><h3>2 replies</h3>
         <article><p>{2}</p></article><article><p>{3}</p></article></section></main>
         <aside><p>{4}</p></aside><footer><p>{5}</p></footer>""",
@@ -37,7 +38,10 @@ def labeller(spark, recorded_dir):
     ("html", "texts"),
     [
         ("<p>a <B>b</B>c\n\t&amp;lt; &#x41;<p>d<br>e", ["a bc &lt; A", "d", "e"]),
-        ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c -->1 < 2', ["1 < 2"]),
+        (
+            '<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c -->1 < 2',
+            ["1 < 2"],
+        ),
         ("<a title='a>b' href=x>one</div></span> two<![bad]><p", ["one two"]),
         ("<ul><li>a<li>b</ul>&#" + "9" * 5000 + ";<script>never closed", ["a", "b", "�"]),
         ("<div><b>" * 20_000 + "deep" + "<a " * 20_000, ["deep"]),
@@ -53,7 +57,9 @@ def test_the_gradient_through_time():
     parameters, lengths = initial_parameters(3, 2, random), np.array([2, 0, 4, 1])
     inputs, factors = random.normal(size=(7, 3)), random.normal(size=7)
     by_parameter, by_input = Reading(parameters, inputs, lengths).gradients(factors)
-    for values, gradient in [(inputs, by_input), *((parameters[n], by_parameter[n]) for n in parameters)]:
+    for values, gradient in [
+        (inputs, by_input), *((parameters[n], by_parameter[n]) for n in parameters)
+    ]:
         step = 1e-7 * random.normal(size=values.shape)
         before = Reading(parameters, inputs, lengths).logits @ factors
         values += step
@@ -63,10 +69,14 @@ def test_the_gradient_through_time():
 
 def test_context_reaches_both_ways_but_not_into_other_pages():
     random = np.random.default_rng(12)
-    parameters, lengths, inputs = initial_parameters(3, 4, random), np.array([2, 5, 3]), random.normal(size=(10, 3))
+    parameters, lengths, inputs = initial_parameters(
+        3, 4, random
+    ), np.array([2, 5, 3]), random.normal(size=(10, 3))
     before = Reading(parameters, inputs, lengths).logits
     inputs[4] += 1
-    assert np.flatnonzero(Reading(parameters, inputs, lengths).logits != before).tolist() == [2, 3, 4, 5, 6]
+    assert np.flatnonzero(
+        Reading(parameters, inputs, lengths).logits != before
+    ).tolist() == [2, 3, 4, 5, 6]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -86,7 +96,9 @@ def test_held_out_stored_pages(spark, recorded_dir, labeller):
     pages = read_table(spark, recorded_dir, "pages").where("page_id % 2 = 1")
     expected = []
     for page_id, url, html in pages.collect():
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
+        blocks = re.split(
+            "</?(?:p|h1|br)>", re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+        )
         texts = (" ".join(unescape(block.replace("<b>", "")).split()) for block in blocks)
         expected.append((page_id, url, "\n".join(filter(None, texts))))
     assert rows_of(extract_main_text(pages, labeller)) == sorted(expected)

@@ -15,7 +15,9 @@ from tests.llm.corpus import frame, odd_rows, prose, rows_of, with_ids
 
 
 def test_pieces_rebuild_every_document_and_fill_the_sequences(spark):
-    rows = [(n, prose(n if n % 3 else "copy", 5 * n if n % 3 else 300)) for n in range(90)] + odd_rows()
+    rows = [
+        (n, prose(n if n % 3 else "copy", 5 * n if n % 3 else 300)) for n in range(90)
+    ] + odd_rows()
     tokenizer = Tokenizer.from_str(tokenizer_definition())
     tokenizer.encode_special_tokens = True
     ids = {n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for n, text in rows}
@@ -25,27 +27,37 @@ def test_pieces_rebuild_every_document_and_fill_the_sequences(spark):
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         span = slice(piece.start, piece.start + piece.length)
         assert np.frombuffer(piece.ids, "<u4").tolist() == ids[piece.doc_id][span]
-        assert (piece.doc_tokens, piece.offset) == (len(ids[piece.doc_id]), sequences[piece.sequence_id])
+        assert (piece.doc_tokens, piece.offset) == (
+            len(ids[piece.doc_id]), sequences[piece.sequence_id]
+        )
         covered[piece.doc_id][span] += 1
         sequences[piece.sequence_id] += piece.length
     copies = Counter(n for n, _ in with_ids(rows))
     assert all((covered[n] == copies[n]).all() for n in ids)
     assert max(sequences.values()) == 2048
-    assert sum(size < 2048 for size in sequences.values()) <= len({number >> 32 for number in sequences})
+    assert sum(size < 2048 for size in sequences.values()) <= len(
+        {number >> 32 for number in sequences}
+    )
 
 
 def test_neighbours_share_a_topic_however_the_input_is_partitioned(spark):
     choose = random.Random(10)
     topics = [prose(topic, 30).split() for topic in range(6)]
-    documents = frame(spark, [(n, " ".join(choose.choices(topics[n % 6], k=25))) for n in range(120)])
+    documents = frame(
+        spark, [(n, " ".join(choose.choices(topics[n % 6], k=25))) for n in range(120)]
+    )
     pieces = packing.pack_documents(documents, sequence_tokens=256)
     order = [row.doc_id % 6 for row in pieces.orderBy("sequence_id", "offset").collect()]
     assert sum(a != b for a, b in zip(order, order[1:])) < 20
-    assert rows_of(pieces) == rows_of(packing.pack_documents(documents.repartition(2), sequence_tokens=256))
+    assert rows_of(pieces) == rows_of(
+        packing.pack_documents(documents.repartition(2), sequence_tokens=256)
+    )
 
 
 def test_a_group_of_copies_is_split_over_shards(spark):
-    pieces = packing.pack_documents(frame(spark, [(n, "same text") for n in range(1000)]), shard_bytes=27_000)
+    pieces = packing.pack_documents(
+        frame(spark, [(n, "same text") for n in range(1000)]), shard_bytes=27_000
+    )
     shards = Counter(row.sequence_id >> 32 for row in pieces.collect())
     assert len(shards) == 10 and max(shards.values()) < 150
 
@@ -65,7 +77,9 @@ def test_scores_follow_the_formula_with_corpus_wide_frequencies():
 
 @pytest.mark.parametrize(("count", "last"), [(11, [1, 1, 1, 9, 9, 9, 9, 9]), (12, [1, 1, 1, 1])])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, count, last):
-    pieces = packing.pack_documents(frame(spark, [(n, None) for n in range(count)]), sequence_tokens=8)
+    pieces = packing.pack_documents(
+        frame(spark, [(n, None) for n in range(count)]), sequence_tokens=8
+    )
     sequences = rows_of(packing.assemble_sequences(pieces, 8, pad_id=9))
     assert [np.frombuffer(row[2], "<u4").tolist() for row in sequences] == [[1] * 8, last]
 

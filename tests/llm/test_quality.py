@@ -19,7 +19,9 @@ def test_the_gradient_is_that_of_the_likelihood():
         return -np.log(np.diff(at_most, prepend=0, append=1)[np.arange(5), levels]).mean()
 
     numeric = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(8)]
-    assert np.concatenate(loss_slopes(point[:5], point[5:], levels)) == pytest.approx(numeric, abs=1e-6)
+    assert np.concatenate(loss_slopes(point[:5], point[5:], levels)) == pytest.approx(
+        numeric, abs=1e-6
+    )
 
 
 def test_four_grades_are_told_apart_and_odd_rows_are_graded(spark):
@@ -37,7 +39,9 @@ def test_four_grades_are_told_apart_and_odd_rows_are_graded(spark):
         assert (round(row.expected_grade), row.keep) == (row.doc_id % 4 + 1, row.doc_id % 4 >= 2)
 
 
-@pytest.mark.parametrize(("ratings", "expected"), [([], (1, 0, 0, False)), ([(1, 5)], (1, 5, 1, True))])
+@pytest.mark.parametrize(
+    ("ratings", "expected"), [([], (1, 0, 0, False)), ([(1, 5)], (1, 5, 1, True))]
+)
 def test_fewer_than_two_grades(spark, ratings, expected):
     documents = frame(spark, [(1, "text")])
     model = fit_quality(documents, spark.createDataFrame(ratings, RATINGS))
@@ -49,7 +53,9 @@ def test_held_out_accuracy_on_the_stored_ratings(spark, recorded_dir):
     documents = read_table(spark, recorded_dir, "documents")
     ratings = graded_ratings(read_table(spark, recorded_dir, "labels"))
     model = fit_quality(documents, ratings.where("doc_id % 4 > 0"))
-    judged = grade_documents(documents, model, CLEAN).join(ratings.where("doc_id % 4 = 0"), "doc_id")
+    judged = grade_documents(documents, model, CLEAN).join(
+        ratings.where("doc_id % 4 = 0"), "doc_id"
+    )
     assert np.mean([row.keep == (row.grade == CLEAN) for row in judged.collect()]) > 0.93
 
 

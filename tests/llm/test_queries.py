@@ -35,7 +35,9 @@ def test_a_query_returns_what_its_sql_states(spark, recorded_dir, query, stateme
 
 def stored(spark, folder, rows, quote):
     frame(spark, rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    frame(spark, [(1, quote)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    frame(spark, [(1, quote)], "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 

@@ -18,14 +18,20 @@ def signed(bits):
 
 def fingerprint(text):
     words = spaced_words(ascii_lower(text))
-    shingles = [" ".join(words[start : start + 4]) for start in range(max(len(words) - 3, bool(words)))]
-    hashes = np.array([xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64)
+    shingles = [
+        " ".join(words[start : start + 4]) for start in range(max(len(words) - 3, bool(words)))
+    ]
+    hashes = np.array(
+        [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64
+    )
     return signed(sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes)))
 
 
 def close_pairs(prints, radius):
     return [
-        (a, b) for (a, x), (b, y) in combinations(prints.items(), 2) if ((x ^ y) % 2**64).bit_count() <= radius
+        (a, b)
+        for (a, x), (b, y) in combinations(prints.items(), 2)
+        if ((x ^ y) % 2**64).bit_count() <= radius
     ]
 
 
@@ -39,7 +45,9 @@ def components(nodes, links):
 
 def test_fingerprints_and_groups(spark):
     base = prose("base", 400)
-    rows = [(n, f"{base} {prose(n, n)}") for n in range(40)] + [(100 + n, prose(n, n)) for n in range(9)]
+    rows = [(n, f"{base} {prose(n, n)}") for n in range(40)] + [
+        (100 + n, prose(n, n)) for n in range(9)
+    ]
     rows += [(1000 + n, "One THIRD are copies") for n in range(1200)] + odd_rows()
     prints = {doc_id: fingerprint(text) for doc_id, text in with_ids(rows)}
     first_with = {value: doc_id for doc_id, value in sorted(prints.items(), reverse=True)}
@@ -51,11 +59,15 @@ def test_fingerprints_and_groups(spark):
 
 
 @pytest.mark.parametrize(("radius", "segment_bits", "cell_points"), [(4, 2, 1024), (3, 8, 10)])
-def test_the_grid_join_loses_no_link_even_in_crowded_cells(spark, radius, segment_bits, cell_points):
+def test_the_grid_join_loses_no_link_even_in_crowded_cells(
+    spark, radius, segment_bits, cell_points
+):
     choose, prints = random.Random(3), {}
     for node in range(500):
         near = prints[choose.randrange(node)] % 2**64 if node > 5 else choose.getrandbits(64)
-        flips = sum(1 << bit for bit in choose.sample(range(64), choose.randint(radius - 1, radius + 1)))
+        flips = sum(
+            1 << bit for bit in choose.sample(range(64), choose.randint(radius - 1, radius + 1))
+        )
         prints[node] = signed(near ^ flips)
     points = spark.createDataFrame(list(prints.items()), "node long, fingerprint long")
     links = rows_of(simhash.spanning_links(points, len(prints), radius, segment_bits, cell_points))

@@ -23,8 +23,13 @@ def by_counting(rows, width):
 @pytest.mark.parametrize(("width", "block_bytes"), [(35, 100_000), (2, 10**9)])
 def test_exactly_the_repeated_windows_go(spark, width, block_bytes):
     common, too_short, echo = prose("common", 35), prose("short", 34), prose("echo", 40)
-    rows = [(n, f"{prose(n, 40)}\n{common if n % 3 else too_short}\t{prose(-n, n)}") for n in range(1, 60)]
-    rows += [(100, f"{echo} and {echo}"), (101, "la " * 36), (102, "lo " * 35), (103, common.upper())]
+    rows = [
+        (n, f"{prose(n, 40)}\n{common if n % 3 else too_short}\t{prose(-n, n)}")
+        for n in range(1, 60)
+    ]
+    rows += [
+        (100, f"{echo} and {echo}"), (101, "la " * 36), (102, "lo " * 35), (103, common.upper())
+    ]
     rows += odd_rows()
     found = [
         (
@@ -50,12 +55,16 @@ def test_the_sketch_loses_no_repeat_and_clears_most_other_windows():
 
 def test_cleaning_keeps_columns_and_white_space_and_shuffles_the_texts_once(spark):
     passage = prose("passage", 40)
-    rows = [(1, f"Top\n\n{passage}\nEnd  here", 0), (2, passage, 0), (3, " a\t b ", 77), (4, None, None)]
+    rows = [
+        (1, f"Top\n\n{passage}\nEnd  here", 0), (2, passage, 0), (3, " a\t b ", 77), (4, None, None)
+    ]
     documents = frame(spark, rows, "doc_id long, text string, n_chars int")
     cleaned = without_repeats(documents)
     assert cleaned.dtypes == documents.dtypes
     found = sorted(row[:4] for row in cleaned.collect())
-    assert found == [(1, "Top\n\nEnd  here", 14, "extra"), (3, " a\t b ", 77, "extra"), (4, None, None, "extra")]
+    assert found == [
+        (1, "Top\n\nEnd  here", 14, "extra"), (3, " a\t b ", 77, "extra"), (4, None, None, "extra")
+    ]
     assert cleaned._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 2
 
 
