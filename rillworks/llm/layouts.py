@@ -52,6 +52,7 @@ _FURNITURE = frozenset(
     for name in names.split()
 )
 _CONTAINER = re.compile(rf"<(/?)({'|'.join(_CLASS_NAMES)}|section|div)(\s[^<>]*)?>", re.IGNORECASE)
+_CELL = ("<table><tr><td", "</td></tr></table>")
 
 LabelledPage = tuple[list[Leaf], list[bool]]
 
@@ -84,16 +85,17 @@ def training_pages(htmls: Sequence[str], staged_count: int) -> Iterator[Labelled
 
 
 def _veiled(html: str, random: Random) -> str:
-    """The page with plain divisions for containers, of which some or all lose their names."""
-    nameless = random.choice((0, 0, 0.3, 1))
+    """The page with divisions or table cells for containers; some or all lose their names."""
+    nameless = random.choice((0, 0, 0.3, 1, 1))
+    start, end = _CELL if random.random() < 0.2 else ("<div", "</div>")
 
     def rewrite(match: re.Match) -> str:
         closing, tag, attributes = match.groups("")
-        if closing or random.random() < nameless:
-            return f"<{closing}div>"
+        if closing:
+            return end
         if names := _CLASS_NAMES.get(tag.lower()):
             attributes = f' id="{random.choice(names.split())}"{attributes}'
-        return f"<div{attributes}>"
+        return f"{start}>" if random.random() < nameless else f"{start}{attributes}>"
 
     return _CONTAINER.sub(rewrite, html)
 

@@ -26,6 +26,7 @@ LAYOUTS = {
         </div></div><div id="pageFooter">{5}</div></form>""",
     "nameless": """<div class="x1"><a href="/">{0}</a></div><div class="x2">{links}</div>
         <div class="x3">{article}</div><div class="x4">{links}</div><div class="x5">{5}</div>""",
+    "tabled": """<table><tr><td><a href="/">{0}</a><tr><td>{links}<td>{article}<tr><td>{5}""",
 }
 
 
