@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rillworks.plans import recording
-from rillworks.plans.crime import clusters, convictions, forecast, history, reports, totals
+from rillworks.plans.crime import clusters, convictions, forecast, history, publishing
 from rillworks.plans.crime import quality as crime_quality
 from rillworks.plans.crime import repair as crime_repair
+from rillworks.plans.crime import reports, totals
 from rillworks.plans.people import lateness, linking, messages, profiles, records
 from rillworks.plans.people import quality as person_quality
 from rillworks.plans.people import repair as person_repair
@@ -58,6 +59,8 @@ JOBS: dict[str, StreamJob] = {
         history.record_high_job,
         crime_quality.validation_job,
         crime_repair.repair_job,
+        publishing.report_job,
+        publishing.publish_job,
         text.text_job,
         text.archive_job,
         text.retry_filter_job,

@@ -114,6 +114,26 @@ SELECT file_name, line_no, status, if(status = 'ok', y, NULL) AS year,
        if(status = 'ok', m, NULL) AS month, if(status = 'ok', number, NULL) AS convictions
 FROM checked"""
 
+REPORT_BY_RUN_SQL = f"""
+WITH {_DROPPED}, {_FILES}, current AS (
+    SELECT run_no, city, major_category, y, number
+    FROM dropped JOIN files USING (file_name) JOIN ({LINE_STATUSES_SQL}) USING (file_name, line_no)
+    JOIN (VALUES (1), (2)) runs(run_no) ON run_no = 2 OR landed_at < TIMESTAMP '2024-03-06'
+    WHERE status = 'ok'
+    QUALIFY row_number() OVER (
+        PARTITION BY run_no, {_SERIES}, y, m ORDER BY file_no DESC, line_no DESC) = 1)
+SELECT run_no, city, major_category, y AS year, count(*) AS figures, sum(number) AS convictions
+FROM current GROUP BY ALL"""
+
+CRIME_MESSAGES_SQL = f"""
+WITH {_DROPPED}
+SELECT file_name, line_no, city_code AS key,
+       '{{"file_name":' || to_json(file_name) || ',"line_no":' || line_no || array_to_string(
+           [',"' || name || '":' || to_json(f[no])
+            FOR name, no IN string_split('{_FIELD_NAMES}', ', ')]
+           || ['}}'], '') AS value
+FROM dropped"""
+
 REPAIRED_LINES_SQL = rf"""
 WITH {_DROPPED}, held AS (
     SELECT file_name, line_no, status AS reason, dropped_at,

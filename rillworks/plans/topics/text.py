@@ -118,7 +118,7 @@ class FirstDeliveries(GrowingSink):
         return write
 
     def tables(self, folder: Location) -> list[VersionedTable]:
-        return [*super().tables(folder), VersionedTable(folder.sibling("digests"))]
+        return [*super().tables(folder), VersionedTable(folder / "_digests")]
 
     def preview(self, batch: DataFrame) -> DataFrame:
         return without_retries(batch).drop("digest", PERIOD)

@@ -45,6 +45,7 @@ class Topics:
     """How to reach the topics. Without a ``broker``, their recorded tables are read instead.
 
     ``start`` applies to a job without saved progress. ``options`` go to the Kafka connector.
+    ``crime`` is the topic that crime records are published to.
     """
 
     broker: str | None = None
@@ -52,6 +53,7 @@ class Topics:
     person: str = "people"
     start: str = "latest"
     options: Mapping[str, Any] = field(default_factory=dict)
+    crime: str = "crime-records"
 
     def __post_init__(self) -> None:
         if self.start not in START_POSITIONS:

@@ -20,6 +20,9 @@ from rillworks.storage import SUCCESS_MARK_OPTION
 
 LINES_PER_PIECE = 250_000
 
+# A folder ``landed=MICROSECONDS`` tells when a replayed file was really dropped.
+LANDED = "landed"
+
 _NAME = "name"
 _DIGITS_PER_FOLDER = 200
 _PIECE = "piece"
@@ -60,28 +63,35 @@ def raw_line_stream(
 ) -> DataFrame:
     """Stream the lines of the files in ``folder``, each with the split that it was read in."""
     path = F.col("_metadata.file_path")
-    piece = F.regexp_extract(path, rf"/{_PIECE}=(-?[0-9]+)/", 1).try_cast("long")
+    piece, landed = (
+        F.regexp_extract(path, rf"/{folder}=(-?[0-9]+)/", 1).try_cast("long")
+        for folder in (_PIECE, LANDED)
+    )
+    dropped_at = F.coalesce(F.timestamp_micros(landed), "_metadata.file_modification_time")
     return _line_stream(spark, folder, max_files, pattern).select(
         dropped_file_name().alias("file_name"),
         F.coalesce(piece, F.lit(0)).alias("piece"),
         path.alias("path"),
         F.col("_metadata.file_block_start").alias("start"),
-        F.col("_metadata.file_modification_time").alias("dropped_at"),
+        dropped_at.alias("dropped_at"),
         "csv_line",
     )
 
 
-def numbered_lines(batch: DataFrame) -> DataFrame:
+def numbered_lines(batch: DataFrame, whole_files: bool = True) -> DataFrame:
     """Turn a batch of the ``raw_line_stream`` into rows of the table ``crime_drop_lines``.
 
     Many tasks read a large file, so none knows its first line's number. The lines of every split
     are counted, and those of the earlier splits added. A batch keeps its splits however often it is
-    read, so every reading gives a line the same ``row_id``.
+    read, so every reading gives a line the same ``row_id``. Unless a batch is sure to hold
+    ``whole_files``, each piece is numbered from its own first line.
     """
     lines = batch.withColumn("row_id", F.monotonically_increasing_id())
     sizes = lines.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.min("row_id").alias("first"))
-    earlier = F.sum("size").over(Window.partitionBy("file_name").orderBy(*_SPLIT)) - F.col("size")
-    shifts = sizes.select(*_SPLIT, (earlier - F.col("first") + 1).alias("shift"))
+    unit = Window.partitionBy(["file_name"] if whole_files else ["file_name", "piece"])
+    first_no = 1 if whole_files else F.greatest(F.col("piece") * LINES_PER_PIECE, F.lit(1))
+    earlier = F.sum("size").over(unit.orderBy(*_SPLIT)) - F.col("size")
+    shifts = sizes.select(*_SPLIT, (earlier - F.col("first") + first_no).alias("shift"))
     shifted = Lookup.measured(shifts, _SPLIT).join(lines, spread_by=["row_id"])
     line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
     return shifted.select("file_name", line_no, "dropped_at", "csv_line")

@@ -13,6 +13,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from rillworks.operators.lookup import Lookup
 
@@ -67,6 +68,14 @@ def broker_stream(
     )
 
 
+def broker_writer(
+    records: DataFrame, broker: str, topic: str, options: Mapping[str, Any]
+) -> DataStreamWriter:
+    """Send the ``key`` and ``value`` of a stream to ``topic``, each at least once."""
+    writer = records.writeStream.format(CONNECTOR).options(**options)
+    return writer.option("kafka.bootstrap.servers", broker).option("topic", topic)
+
+
 def starting_offsets(topic: str, positions: DataFrame, partitions: int) -> str:
     """State ``positions`` as the connector wants them: naming every one of the ``partitions``."""
     known = positions.where(F.col("partition_no").between(0, partitions - 1)).collect()

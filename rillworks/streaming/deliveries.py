@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.functions.numbers import floor_divide
 from rillworks.operators.lookup import Lookup
 from rillworks.operators.ordered import SlicedOrder, sum_before
+from rillworks.sources.drop_folder import LANDED
 from rillworks.storage import OwnedLocation
 
 DELIVERY = "delivery"
@@ -23,6 +24,7 @@ class Delivery:
     staged: OwnedLocation
     inbox: OwnedLocation
     name: str
+    number: int
 
     def arrive(self) -> None:
         """Move the files to the inbox. A delivery without rows still starts a batch."""
@@ -37,7 +39,10 @@ class Delivery:
 
     def empty_successor(self) -> Delivery:
         """A delivery without rows, to the same inbox."""
-        return Delivery(self.staged / "nothing", self.inbox, f"{self.name}-next")
+        return replace(self, staged=self.staged / "nothing", name=f"{self.name}-next")
+
+    def empty_predecessor(self) -> Delivery:
+        return replace(self, staged=self.staged / "nothing", name=f"{self.name}-previous")
 
 
 def staged_deliveries(
@@ -51,13 +56,13 @@ def staged_deliveries(
     prefix = f"{DELIVERY}="
     found = (int(name.removeprefix(prefix)) for name in staged.names() if name.startswith(prefix))
     numbers = range(count) if count else sorted(found) or [0]
-    return [Delivery(staged / f"{prefix}{no}", inbox, f"{DELIVERY}-{no}") for no in numbers]
+    return [Delivery(staged / f"{prefix}{no}", inbox, f"{DELIVERY}-{no}", no) for no in numbers]
 
 
 def lines_split_at(lines: DataFrame, instant: datetime) -> DataFrame:
-    """Add ``DELIVERY``: 0 for the lines of files that landed before ``instant``, else 1."""
+    """Add ``DELIVERY``: 0 for the lines of files that ``LANDED`` before ``instant``, else 1."""
     files = _landings(lines).withColumn(DELIVERY, (F.col("landed_at") >= instant).cast("int"))
-    return _with_delivery(lines, files)
+    return _with_delivery(lines, files, F.unix_micros("landed_at").alias(LANDED))
 
 
 def lines_in_turns(lines: DataFrame, files_per_turn: int) -> DataFrame:
@@ -73,6 +78,6 @@ def _landings(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.min("dropped_at").alias("landed_at"))
 
 
-def _with_delivery(lines: DataFrame, files: DataFrame) -> DataFrame:
-    deliveries = Lookup.stored(files.select("file_name", DELIVERY), ["file_name"])
+def _with_delivery(lines: DataFrame, files: DataFrame, *more: Column) -> DataFrame:
+    deliveries = Lookup.stored(files.select("file_name", DELIVERY, *more), ["file_name"])
     return deliveries.join(lines, spread_by=["line_no"])

@@ -111,7 +111,7 @@ class StreamJob:
 
         stream = self.plan(feeds, **parameters)
         self.sink.prepare(output, feeds)
-        writer = self.sink.writer(stream, output).outputMode(self.sink.mode)
+        writer = self.sink.writer(stream, output, settings).outputMode(self.sink.mode)
         # Spark's logs and metrics go by this name, which no two running queries may share.
         writer = writer.queryName(f"{self.name}-{zlib.crc32(checkpoint.path.encode()):08x}")
         if until_drained:

@@ -53,6 +53,7 @@ def count_per_day(
         .drop("window")
     )
     arrivals = timed.select(
+        "arrived_at",
         (F.unix_micros(period_start(F.col("event_time"), DAY)) + DAY).alias(_DAY_END),
         (F.unix_micros("event_time") - duration(delay)).alias(_MOVES_TO),
     )
@@ -67,14 +68,14 @@ class ClosedDays(GrowingSink):
 
         def write(batch: DataFrame, batch_no: int) -> None:
             seen, is_late = Observation(), F.col(_DAY_END) <= ledger.watermark(batch_no)
-            observed = batch.observe(seen, *figures(F.col(_MOVES_TO), is_late))
-            table.add(batch_no, self.preview(observed))
-            ledger.enter(batch_no, seen.get)
+            counted = [*figures(F.col(_MOVES_TO), is_late), F.count("n").alias("emitted")]
+            table.add(batch_no, self.preview(batch.observe(seen, *counted)))
+            ledger.enter(batch_no, seen.get, emits_late=True)
 
         return write
 
     def preview(self, batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("n").isNotNull()).drop(_DAY_END, _MOVES_TO)
+        return batch.where(F.col("n").isNotNull()).drop("arrived_at", _DAY_END, _MOVES_TO)
 
 
 @dataclass(frozen=True)

@@ -10,51 +10,62 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillworks.functions.instants import utc_date
 from rillworks.storage import Location
 from rillworks.streaming.versions import NoOutput
 
 log = logging.getLogger(__name__)
 
-_SCHEMA = "batch_no long, watermark long, records long, late_records long, late_so_far long"
+_SCHEMA = (
+    "batch_no long, run_no int, arrival_date date, watermark long, records long, "
+    "late_records long, late_so_far long, emitted long, closed_on date"
+)
+_BEFORE_FIRST = {"run_no": 0, "arrival_date": None, "next_watermark": None, "late_so_far": 0}
 
 
 def figures(moves_to: Column, is_late: Column) -> list[Column]:
-    """The aggregates that ``Ledger.enter`` takes. A row counts as a record if it ``moves_to``."""
+    """The aggregates that a ``Ledger`` takes, over rows that are records if they ``arrived_at``."""
     return [
-        F.count(moves_to).alias("records"),
+        F.count("arrived_at").alias("records"),
+        utc_date(F.max("arrived_at")).cast("string").alias("arrival_date"),
         F.count_if(is_late).alias("late_records"),
         F.max(moves_to).alias("next_watermark"),
     ]
 
 
 class Ledger:
-    """One JSON file per batch beside a job's output. Instants are microseconds since 1970.
+    """One JSON file per batch in a job's output folder. Instants are microseconds since 1970.
 
-    An entry follows from its batch and the entry before, so a batch that runs twice is judged and
-    entered as it was the first time.
+    An entry follows from its batch and the entry before, so a batch that runs twice is judged as it
+    was the first time and entered once.
     """
 
     def __init__(self, output: Location):
         self._folder = output / "_ledger"
+        self._run_no: int | None = None
 
     def exists(self) -> bool:
         return self._folder.exists()
 
-    def entry(self, batch_no: int) -> dict[str, Any]:
-        if batch_no < 0:
-            return {"next_watermark": None, "late_so_far": 0}
-        return json.loads((self._folder / f"{batch_no}.json").read_text())
-
     def watermark(self, batch_no: int) -> Column:
         """The watermark that earlier batches left; null for the first, which so drops nothing."""
-        return F.lit(self.entry(batch_no - 1)["next_watermark"]).cast("long")
+        return F.lit(self._entry(batch_no - 1)["next_watermark"]).cast("long")
 
-    def enter(self, batch_no: int, found: Mapping[str, Any]) -> None:
-        earlier = self.entry(batch_no - 1)
+    def enter(self, batch_no: int, found: Mapping[str, Any], emits_late: bool = False) -> None:
+        """Store a batch's ``figures``, with the rows that it ``emitted`` if those were counted.
+
+        A job that ``emits_late`` writes rows one batch after the one whose records closed them.
+        """
+        earlier = self._entry(batch_no - 1)
+        self._run_no = self._run_no or earlier["run_no"] + 1
         marks = {earlier["next_watermark"], found["next_watermark"]} - {None}
+        arrival_date = found["arrival_date"] or earlier["arrival_date"]
         entry = {
             **found,
             "batch_no": batch_no,
+            "run_no": self._run_no,
+            "arrival_date": arrival_date,
+            "closed_on": earlier["arrival_date"] if emits_late else arrival_date,
             "watermark": earlier["next_watermark"],
             "next_watermark": max(marks, default=None),
             "late_so_far": earlier["late_so_far"] + found["late_records"],
@@ -65,10 +76,28 @@ class Ledger:
     def total(self) -> int:
         """The late records of all batches."""
         numbers = (int(name.removesuffix(".json")) for name in self._folder.names())
-        return self.entry(max(numbers, default=-1))["late_so_far"]
+        return self._entry(max(numbers, default=-1))["late_so_far"]
 
     def read(self) -> DataFrame:
         if not self.exists():
             raise NoOutput(f"there is no ledger at {self._folder.path}")
         entries = self._folder.spark.read.schema(_SCHEMA).json((self._folder / "*.json").path)
         return entries.withColumn("watermark", F.timestamp_micros("watermark")).orderBy("batch_no")
+
+    def _entry(self, batch_no: int) -> Mapping[str, Any]:
+        if batch_no < 0:
+            return _BEFORE_FIRST
+        return json.loads((self._folder / f"{batch_no}.json").read_text())
+
+
+def by_arrival_date(ledger: DataFrame) -> DataFrame:
+    """Per date with records: its first run and watermark, and what it brought, lost and closed."""
+    deliveries = ledger.where("records > 0").groupBy("arrival_date").agg(
+        F.min("run_no").alias("run_no"),
+        F.sum("records").alias("records"),
+        F.min_by("watermark", "batch_no").alias("watermark"),
+        F.sum("late_records").alias("dropped"),
+    )
+    closed = ledger.groupBy(F.col("closed_on").alias("arrival_date"))
+    emitted = closed.agg(F.sum("emitted").alias("emitted"))
+    return deliveries.join(emitted, "arrival_date", "left").fillna({"emitted": 0})

@@ -42,7 +42,8 @@ class SwappedTable:
         """The table of an earlier run is only moved aside; one of this run is removed."""
         fresh, superseded = self._work.new_folder(_NEXT), self._work.new_folder("superseded")
         rows.write.option(SUCCESS_MARK_OPTION, "true").parquet(fresh.path)
-        self._folder.move_to(superseded)
+        if self._folder.exists():
+            self._folder.move_to(superseded)
         fresh.move_to(self._folder)
         if self._holds_own_rows:
             superseded.remove()

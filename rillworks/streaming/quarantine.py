@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.functions.evaluation import once_per_row
 from rillworks.storage import Location
 from rillworks.streaming.sinks import Append
 
@@ -47,12 +46,6 @@ def route(
     )
 
 
-def passing(checked: DataFrame) -> DataFrame:
-    """The rows whose ``status`` is ``ok``."""
-    status = F.col("status")
-    return checked.withColumn("status", once_per_row(status)).where(status == "ok")
-
-
 def typed_rows(stored: DataFrame) -> DataFrame:
     """The typed table; only its own folder is read."""
     return stored.where(F.col(OUTCOME) == TYPED).drop(OUTCOME, "status")

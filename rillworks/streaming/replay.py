@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rillworks.functions.instants import utc_date
 from rillworks.session import SESSION_DEFAULTS, defaults_applied
 from rillworks.settings import Batches, Folders, Settings, Topics
-from rillworks.sources.drop_folder import write_in_pieces
+from rillworks.sources.drop_folder import LANDED, write_in_pieces
 from rillworks.sources.tables import CRIME_DROP_LINES, Table
 from rillworks.storage import Location, scratch_folder
 from rillworks.streaming.deliveries import (
@@ -209,7 +209,7 @@ class Replay:
     def drop_files_split_at(self, instant: datetime) -> list[Delivery]:
         """Two deliveries: the files that landed before ``instant``, and the others."""
         lines = lines_split_at(self._read(CRIME_DROP_LINES), instant)
-        return self._stage_files(lines, count=2)
+        return self._stage_files(lines, LANDED, count=2)
 
     def drop_files_in_order(self) -> list[Delivery]:
         """The files by landing time and then name, as many per delivery as a batch takes."""
@@ -219,9 +219,11 @@ class Replay:
         self._limit_batches(max_files=max(1, *(each.staged.file_count() for each in deliveries)))
         return deliveries
 
-    def _stage_files(self, lines: DataFrame, count: int | None = None) -> list[Delivery]:
+    def _stage_files(
+        self, lines: DataFrame, *folders: str, count: int | None = None
+    ) -> list[Delivery]:
         staged = self._input / "staged" / "drop"
-        write_in_pieces(lines, staged.path, DELIVERY)
+        write_in_pieces(lines, staged.path, DELIVERY, *folders)
         return staged_deliveries(staged, self._drop, count)
 
     def _limit_batches(self, **limits: int) -> None:

@@ -13,7 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rillworks.operators.lookup import BYTES_PER_HASHED_ROW, broadcast_limit
 from rillworks.operators.ranking import winners
+from rillworks.settings import Settings, Topics
 from rillworks.sources.tables import file_stream
+from rillworks.sources.topics import broker_writer
 from rillworks.storage import Location
 from rillworks.streaming.feeds import Feeds
 from rillworks.streaming.plain import (
@@ -53,7 +55,7 @@ class Sink(ABC):
         """Store what must be there before the first batch. Called at every start."""
 
     @abstractmethod
-    def writer(self, stream: DataFrame, folder: Location) -> DataStreamWriter:
+    def writer(self, stream: DataFrame, folder: Location, settings: Settings) -> DataStreamWriter:
         """Direct ``stream`` to ``folder``."""
 
     @abstractmethod
@@ -88,7 +90,7 @@ class BatchSink(Sink):
     def open(self, folder: Location) -> BatchWriter:
         """The function that stores the batches of one run, each given with its number."""
 
-    def writer(self, stream: DataFrame, folder: Location) -> DataStreamWriter:
+    def writer(self, stream: DataFrame, folder: Location, settings: Settings) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.open(folder))
 
     def read(self, folder: Location) -> DataFrame:
@@ -105,7 +107,7 @@ class Append(Sink):
     partition_by: Sequence[str] = ()
     mode = "append"
 
-    def writer(self, stream: DataFrame, folder: Location) -> DataStreamWriter:
+    def writer(self, stream: DataFrame, folder: Location, settings: Settings) -> DataStreamWriter:
         save_schema(folder, stream.schema)
         writer = stream.writeStream.format("parquet").option("path", folder.path)
         return writer.partitionBy(*self.partition_by)
@@ -117,6 +119,20 @@ class Append(Sink):
         return file_stream(folder.spark, saved_schema(folder)).parquet(folder.path)
 
 
+class Publish(Append):
+    """Send records to the ``topic`` chosen from the settings; without a broker, append them."""
+
+    def __init__(self, topic: Callable[[Topics], str]):
+        super().__init__()
+        self._topic = topic
+
+    def writer(self, stream: DataFrame, folder: Location, settings: Settings) -> DataStreamWriter:
+        topics = settings.topics
+        if not topics.broker:
+            return super().writer(stream, folder, settings)
+        return broker_writer(stream, topics.broker, self._topic(topics), topics.options)
+
+
 class GrowingSink(BatchSink):
     """A sink that adds its batches to a ``GrowingTable``."""
 

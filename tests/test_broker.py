@@ -5,20 +5,27 @@ from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
-from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceStreamWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
+from rillworks.catalog import run_jobs
+from rillworks.plans.crime.publishing import publish_job
 from rillworks.plans.recording import text_recording_job
 from rillworks.plans.topics.positions import takeover_job
 from rillworks.plans.topics.traffic import traffic_job
 from rillworks.settings import Batches, Topics
 from rillworks.sources import topics
-from rillworks.sources.tables import READER_OFFSETS, RECORD_SCHEMA
+from rillworks.sources.tables import CRIME_DROP_LINES, READER_OFFSETS, RECORD_SCHEMA
 from tests.running import deliver, drain
 from tests.tables import at
 
 
 @pytest.fixture
-def with_broker(spark, settings, monkeypatch):
+def with_broker(spark, settings, monkeypatch, tmp_path):
     class OneRecord(SimpleDataSourceStreamReader):
         def __init__(self, options):
             stamp = datetime(2024, 3, 1, tzinfo=UTC)
@@ -34,6 +41,16 @@ def with_broker(spark, settings, monkeypatch):
         def readBetweenOffsets(self, start, end):
             return iter([self.record][start["read"] : end["read"]])
 
+    class ToFile(DataSourceStreamWriter):
+        def __init__(self, options):
+            self.address = [options["kafka.bootstrap.servers"], options["topic"]]
+
+        def write(self, rows):
+            for row in rows:
+                sent = [*self.address, row.key.decode(), row.value.decode()]
+                (tmp_path / "sent.json").write_text(json.dumps(sent))
+            return WriterCommitMessage()
+
     class StandIn(DataSource):
         def schema(self):
             return (
@@ -44,6 +61,9 @@ def with_broker(spark, settings, monkeypatch):
         def simpleStreamReader(self, schema):
             return OneRecord(dict(self.options))
 
+        def streamWriter(self, schema, overwrite):
+            return ToFile(self.options)
+
     spark.dataSource.register(StandIn)
     monkeypatch.setattr(topics, "CONNECTOR", StandIn.name())
     return replace(settings, topics=Topics("broker.invalid:9092", options={"minPartitions": 64}))
@@ -85,3 +105,11 @@ def test_a_takeover_seeks_if_it_knows_the_partitions(spark, with_broker, paramet
     settings = replace(with_broker, jobs={takeover_job.name: parameters})
     options = json.loads(drain(spark, settings, takeover_job).first().value)
     assert options["startingoffsets"] == start
+
+
+def test_crime_records_are_published_to_the_configured_topic(spark, with_broker, tmp_path):
+    deliver(with_broker, CRIME_DROP_LINES, [("a.csv", 3, at(), "Z1,,Taking")])
+    run_jobs(spark, with_broker, [publish_job], until_drained=True)
+    value = '{"file_name":"a.csv","line_no":3,"city_code":"Z1","major_category":"Taking"}'
+    sent = json.loads((tmp_path / "sent.json").read_text())
+    assert sent == ["broker.invalid:9092", "crime-records", "Z1", value]

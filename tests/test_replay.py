@@ -1,11 +1,13 @@
 """What a replay copies, how many batches it runs and what it leaves. All rows are made up."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from rillworks.plans.crime import sql as crime_sql
 from rillworks.plans.crime.convictions import convictions_job
+from rillworks.plans.crime.publishing import crime_drop_to_report
 from rillworks.plans.crime.totals import crime_category_totals_by_batch
 from rillworks.plans.recording import crime_drop_intake
 from rillworks.plans.words.counts import count_table_job
@@ -49,8 +51,9 @@ def test_a_backlog_takes_two_files_a_batch_unless_told_otherwise(spark, tmp_path
     [
         (crime_category_totals_by_batch, crime_sql.CATEGORY_TOTALS_BY_BATCH_SQL),
         (crime_drop_intake, crime_sql.NUMBERED_LINES_SQL),
+        (partial(crime_drop_to_report, max_files=25), crime_sql.REPORT_BY_RUN_SQL),
     ],
-    ids=["batches", "lines"],
+    ids=["batches", "lines", "report"],
 )
 def test_a_file_in_pieces_keeps_its_batch_and_order(spark, awkward_dir, monkeypatch, query, sql):
     monkeypatch.setattr(drop_folder, "LINES_PER_PIECE", 25)
