@@ -60,10 +60,13 @@ class Lookup:
         """Add the table's columns to ``rows``; ``how`` is ``inner`` or one of the left joins.
 
         A large table is copied once per salt, and the rows of each key are dealt over the copies
-        by the columns ``spread_by``. Adaptive execution splits further what is still too large.
+        by the columns ``spread_by``. Adaptive execution splits further what is still too large. Rows
+        whose keys are unique need no such columns, and the table then no copies.
         """
         if self.size <= self._limit:
             return rows.join(F.broadcast(self.table), self._keys, how)
+        if not spread_by:
+            return rows.join(self.table.hint("merge"), self._keys, how)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(self._salts)))
         copies = self.table.withColumn("_salt", F.explode(F.lit(list(range(self._salts)))))
         return salted.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")

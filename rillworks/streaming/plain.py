@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from rillworks.storage import SUCCESS_MARK, SUCCESS_MARK_OPTION, Location
+from rillworks.storage import SUCCESS_MARK, SUCCESS_MARK_OPTION, Location, OwnedLocation
 from rillworks.streaming.versions import NoOutput, VersionedTable
 
 _SCHEMA_FILE = "_schema.json"
@@ -16,7 +16,9 @@ _NEXT = "next"
 
 def save_schema(folder: Location, schema: StructType) -> None:
     """A stored schema keeps an empty table readable and folder values at their declared type."""
-    (folder / _SCHEMA_FILE).write_text(schema.json())
+    file = folder / _SCHEMA_FILE
+    if not (file.exists() and file.read_text() == schema.json()):
+        file.write_text(schema.json())
 
 
 def saved_schema(folder: Location) -> StructType:
@@ -36,18 +38,29 @@ class SwappedTable:
     def __init__(self, folder: Location):
         self._folder = folder
         self._work = folder.sibling("work")
-        self._holds_own_rows = False
+        self._last_filled: str | None = None
 
     def replace(self, rows: DataFrame) -> None:
-        """The table of an earlier run is only moved aside; one of this run is removed."""
-        fresh, superseded = self._work.new_folder(_NEXT), self._work.new_folder("superseded")
+        self.swap_in(self.stage(rows))
+
+    def stage(self, rows: DataFrame) -> OwnedLocation:
+        fresh = self._work.new_folder(_NEXT)
         rows.write.option(SUCCESS_MARK_OPTION, "true").parquet(fresh.path)
-        if self._folder.exists():
-            self._folder.move_to(superseded)
-        fresh.move_to(self._folder)
-        if self._holds_own_rows:
+        return fresh
+
+    def swap_in(self, fresh: Location, partition: str | None = None) -> None:
+        """Put staged rows in place of the table, or of one ``partition`` of it.
+
+        What an earlier run left there is only moved aside; what this run put there is removed.
+        """
+        target = self._folder / partition if partition else self._folder
+        superseded = self._work.new_folder("superseded")
+        if target.exists():
+            target.move_to(superseded)
+        fresh.move_to(target)
+        if target.path == self._last_filled:
             superseded.remove()
-        self._holds_own_rows = True
+        self._last_filled = target.path
 
     def read(self) -> DataFrame:
         if not (self._folder / SUCCESS_MARK).exists():
@@ -86,8 +99,7 @@ class GrowingTable:
         return staged.folder
 
     def admit(self, staged: Location, schema: StructType) -> None:
-        if not (self._folder / _SCHEMA_FILE).exists():
-            save_schema(self._folder, schema)
+        save_schema(self._folder, schema)
         _move_files(staged, self._folder)
 
 

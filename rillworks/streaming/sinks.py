@@ -5,11 +5,11 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from rillworks.operators.lookup import BYTES_PER_HASHED_ROW, broadcast_limit
 from rillworks.operators.ranking import winners
@@ -38,7 +38,7 @@ from rillworks.streaming.versions import (
 Transform = Callable[[DataFrame], DataFrame]
 BatchWriter = Callable[[DataFrame, int], None]
 
-# The file in which an upsert table states its current rows as a Spark SQL query.
+# The file in which a table of versions states its current rows as a Spark SQL query.
 VIEW_FILE = "current.sql"
 
 
@@ -185,7 +185,7 @@ class Replace(BatchSink):
 
 @dataclass(frozen=True)
 class History(BatchSink):
-    """Keep the whole result of every batch, in a folder and with a column named ``label``.
+    """Keep the whole result of every batch, in a plain table that is partitioned by ``label``.
 
     The label is the batch's number, or the greatest value in its column ``label_from``. A later
     batch with the same label replaces the earlier one. ``finish`` applies once the label is known.
@@ -197,34 +197,28 @@ class History(BatchSink):
     mode = "complete"
 
     def open(self, folder: Location) -> BatchWriter:
-        @lru_cache(maxsize=1)
-        def table_of(value: object) -> VersionedTable:
-            return VersionedTable(folder / f"{self.label}={value}")
-
-        def publish(rows: DataFrame, batch_no: int, value: object, value_type: str) -> None:
-            label = F.lit(value).cast(value_type).alias(self.label)
-            table_of(value).replace(batch_no, self.finish(rows).select(label, "*"))
+        table = SwappedTable(folder)
 
-        def by_number(batch: DataFrame, batch_no: int) -> None:
-            publish(batch, batch_no, batch_no, "long")
+        def write(batch: DataFrame, batch_no: int) -> None:
+            seen, label = Observation(), self._label_of(batch_no)
+            rows = self.finish(batch.observe(seen, label)).drop(self.label_from or self.label)
+            save_schema(folder, StructType([*batch.select(label).schema, *rows.schema]))
+            fresh = table.stage(rows)
+            if (value := seen.get[self.label]) is None:
+                fresh.remove()
+            else:
+                table.swap_in(fresh, f"{self.label}={value}")
 
-        def by_greatest(batch: DataFrame, batch_no: int) -> None:
-            batch.persist()
-            try:
-                value = batch.agg(F.max(self.label_from)).first()[0]
-                value_type = dict(batch.dtypes)[self.label_from]
-                publish(batch.drop(self.label_from), batch_no, value, value_type)
-            finally:
-                batch.unpersist()
+        return write
 
-        return by_greatest if self.label_from else by_number
+    def _label_of(self, batch_no: int) -> Column:
+        return F.max(self.label_from or F.lit(batch_no).cast("long")).alias(self.label)
 
     def read(self, folder: Location) -> DataFrame:
-        versions = [version for table in self.tables(folder) for version in table.versions()]
-        return read_versions(folder, versions)
+        return read_plain(folder)
 
-    def tables(self, folder: Location) -> list[VersionedTable]:
-        return [VersionedTable(folder / name) for name in folder.names()]
+    def leftovers(self, folder: Location, last_batch: int) -> list[Location]:
+        return SwappedTable(folder).leftovers()
 
     def preview(self, batch: DataFrame) -> DataFrame:
         return self.finish(batch)
@@ -244,6 +238,7 @@ class Accumulate(BatchSink):
             versions = table.versions(before=batch_no)
             last = read_versions(folder, versions) if versions else None
             table.replace(batch_no, self.step(batch, last))
+            (folder / VIEW_FILE).write_text(_rows_of(*table.versions()))
 
         return write
 
@@ -306,7 +301,7 @@ class Upsert(BatchSink):
 
     def _view(self, folder: Location, versions: Sequence[Version]) -> str:
         """While the newer versions' keys fit in a broadcast, the others pass without a shuffle."""
-        base, *newer = (f"SELECT * FROM parquet.{_quoted(each.folder.path)}" for each in versions)
+        base, *newer = map(_rows_of, versions)
         if not newer:
             return f"{base} WHERE {self.live}"
         keys = ", ".join(map(_quoted, self.keys))
@@ -343,5 +338,9 @@ WHERE {live}
 """
 
 
+def _rows_of(version: Version) -> str:
+    return f"SELECT * FROM parquet.{_quoted(version.folder.path)}"
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
