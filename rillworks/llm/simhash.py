@@ -91,7 +91,9 @@ def _fingerprints(shingle_words: int, batch: pa.RecordBatch) -> dict:
     counts = np.where(words.counts > 0, words.counts - widths + 1, 0)
     owners = owners_of(counts)
     shingles = words.phrases(ranges(words.first[:-1], counts), widths[owners])
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(owners))
+    hashes = np.fromiter(
+        map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(owners)
+    )
 
     # The votes for eight bits at a time come from a histogram of that byte in each text.
     byte_bits = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
@@ -186,9 +188,8 @@ def spanning_links(
 def _join_tiles(rows: pa.Table, radius: int) -> pa.Table:
     """Sweep all tiles at once: in step n, every point meets the nth one after it in its tile."""
     rows = rows.sort_by("tile")
-    tiles, points, prints = (
-        rows[name].to_numpy().view(np.uint64) for name in ("tile", "point", "fingerprint")
-    )
+    tiles = rows["tile"].to_numpy()
+    points, prints = (rows[name].to_numpy().view(np.uint64) for name in ("point", "fingerprint"))
     nodes, members = np.unique(rows["node"].to_numpy(), return_inverse=True)
     roots = np.arange(len(nodes))
     left = np.arange(len(rows))
