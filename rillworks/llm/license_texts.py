@@ -8,6 +8,12 @@ from typing import NamedTuple
 
 UNKNOWN = "unknown"
 
+# The number of paragraphs that are composed from each wording.
+VARIANTS = 16
+
+# Long wordings are often wrapped, so they are learned as overlapping lines of this length.
+LINE_WORDS = 10
+
 
 class Wording(NamedTuple):
     """A family's SPDX identifiers, its names as they follow "under", and its standard sentences."""
@@ -134,15 +140,15 @@ def templates(wording: Wording) -> list[str]:
     ]
 
 
-def labelled_paragraphs(variants: int = 16) -> Iterator[tuple[str, str]]:
+def labelled_paragraphs() -> Iterator[tuple[str, str]]:
     """(family, paragraph) pairs: each wording in several settings, and long ones also as lines."""
     choose = random.Random(0)
     for family, wording in {**FAMILIES, UNKNOWN: _STRANGERS}.items():
         for template in templates(wording):
-            for _ in range(variants):
+            for variant in range(VARIANTS):
                 lead = f"{choose.choice(_VERBS)} under {choose.choice(('', '', 'the terms of'))}"
                 words = template.replace("licensed under", lead).split()
-                if len(words) > 16:
-                    start = choose.randrange(len(words) - 9)
-                    words = words[start : start + choose.randint(10, 20)]
+                if len(words) > 1.6 * LINE_WORDS:
+                    start = variant % 7 * (len(words) - LINE_WORDS) // 6
+                    words = words[start : start + LINE_WORDS]
                 yield family, " ".join([choose.choice(_OPENINGS), *words, choose.choice(_CLOSINGS)])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rillworks.functions.evaluation import once_per_row
 from rillworks.llm.documents import texts_of
 from rillworks.llm.learning import Adam, bounded_sample
-from rillworks.llm.license_texts import FAMILIES, UNKNOWN, labelled_paragraphs, templates
+from rillworks.llm.license_texts import FAMILIES, UNKNOWN, VARIANTS, labelled_paragraphs, templates
 
 MAX_BACKGROUND_PARAGRAPHS = 2000
 MIN_SIMILARITY = 0.5
@@ -64,7 +64,10 @@ def fit_licenses(
     for place, row in enumerate(examples):
         features[place, [columns[gram] for gram in row.grams if gram in columns]] = 1
     labels = np.array([CLASSES.index(row.family) for row in examples])
-    held_out = np.arange(len(labels)) % 4 == 0
+
+    # Some unknown licences are held out altogether, as the scan will meet others never seen.
+    numbers = np.arange(len(labels))
+    held_out = (numbers % 4 == 0) | (labels == 0) & (numbers // VARIANTS % 3 == 0)
     weights, biases = _fit_regression(features[~held_out], labels[~held_out])
     weights, biases = _calibrated(weights, biases, features[held_out], labels[held_out])
     used = {gram: row.round(4).tolist() for gram, row in zip(vocabulary, weights) if row.any()}
@@ -215,14 +218,20 @@ def _fit_regression(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarra
 def _calibrated(
     weights: np.ndarray, biases: np.ndarray, features: np.ndarray, labels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The model with the temperature and the bias of the unknown class that fit held-out rows."""
+    """The model with the temperature and the bias of the unknown class that fit held-out rows.
+
+    The targets allow for one unseen mistake per class (Platt, 1999), so that rows which are all
+    judged rightly do not drive the model to certainty.
+    """
+    doubt = 1 / (np.bincount(labels)[labels, None] + 2)
+    targets = (1 - doubt) * np.eye(len(CLASSES))[labels] + doubt / len(CLASSES)
     evidence, unknown = features @ weights, np.eye(len(CLASSES))[0]
 
     def loss(setting: tuple[float, float]) -> float:
         temperature, shift = setting
         chances = _softmax((evidence + biases + shift * unknown) / temperature)
-        return -np.log(chances[np.arange(len(labels)), labels] + 1e-12).mean()
+        return -(targets * np.log(chances + 1e-12)).sum()
 
-    shifts = [shift for shift in np.linspace(-2, 2, 9) if shift > biases[1:].max()]
-    temperature, shift = min(product(np.geomspace(0.5, 2, 9), shifts), key=loss)
+    shifts = [shift for shift in np.linspace(-3, 3, 13) if shift > biases[1:].max()]
+    temperature, shift = min(product(np.geomspace(0.5, 4, 13), shifts), key=loss)
     return weights / temperature, (biases + shift * unknown) / temperature
