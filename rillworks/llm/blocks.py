@@ -29,6 +29,8 @@ BLOCK_BYTES = 4 * 2**20
 # What a row weighs besides its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 256
 
+_BYTES_PER_KEY = 8
+
 Columns = Sequence[np.ndarray]
 
 
@@ -86,8 +88,17 @@ def weight() -> Column:
     return F.octet_length("text").cast("long") + ROW_BYTES
 
 
+def block_size(total: int, block_bytes: int) -> int:
+    """The ``block_bytes``, raised beyond some terabytes so that blocks never outnumber their keys.
+
+    A key that occurs in every block then at most doubles its shard.
+    """
+    return max(block_bytes, math.isqrt(_BYTES_PER_KEY * total))
+
+
 def block_count(texts: DataFrame, block_bytes: int) -> int:
-    return math.ceil((texts.agg(F.sum(weight())).first()[0] or 1) / block_bytes)
+    total = texts.agg(F.sum(weight())).first()[0] or 1
+    return math.ceil(total / block_size(total, block_bytes))
 
 
 @dataclass(frozen=True)

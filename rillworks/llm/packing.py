@@ -2,17 +2,17 @@
 
 Documents are dealt into shards of a few megabytes by a min-hash of their words, so that texts with
 much in common tend to meet. Each shard has a BM25 inverted index over all its documents' words,
-weighted by document frequencies of the whole corpus. The document that opens a sequence is its seed:
-the index ranks the unused documents against it, and the best ones fill the sequence. The one that
-overflows is cut and becomes the next seed, so only the last sequence of a shard needs padding.
+weighted by document frequencies of the whole corpus. The document that opens a sequence is its
+seed: the index ranks the unused documents against it, and the best ones fill the sequence. The one
+that overflows is cut and becomes the next seed, so only the last sequence of a shard needs padding.
 
-See Zhao et al., "Analysing the Impact of Sequence Composition on Language Model Pre-Training" (2024).
+See Zhao et al., "Analysing the Impact of Sequence Composition on Language Model Pre-Training"
+(2024).
 """
 
 from __future__ import annotations
 
 import math
-import os
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.llm.arrays import blobs, mix, offsets_of, ranges
-from rillworks.llm.blocks import BLOCK_BYTES, Blocks, Columns, DistinctKeys, totals, weight
+from rillworks.llm.blocks import (
+    BLOCK_BYTES,
+    Blocks,
+    Columns,
+    DistinctKeys,
+    block_size,
+    totals,
+    weight,
+)
 from rillworks.llm.documents import map_slices, texts_of
 from rillworks.llm.tokens import Encoder, splits_at_words, tokenizer_definition
 from rillworks.llm.words import NOT_ALPHANUMERIC, Words
@@ -57,15 +65,17 @@ def pack_documents(
 ) -> DataFrame:
     """Cut every document's ids, closed by ``end_id``, into pieces that fill sequences.
 
-    Returns a row per piece: ``doc_id``, its ``start`` and ``length`` in the document, its ``ids`` as
-    little-endian 32-bit numbers, ``doc_tokens``, and its ``sequence_id`` and ``offset`` there.
-    A null or empty text is just the end id. Repeated rows are each packed. Equal scores go to the
+    Returns a row per piece: ``doc_id``, its ``start`` and ``length`` in the document, its ``ids``
+    as little-endian 32-bit numbers, ``doc_tokens``, and its ``sequence_id`` and ``offset`` there. A
+    null or empty text is just the end id. Repeated rows are each packed. Equal scores go to the
     smaller ``doc_id``, so the result does not depend on how the input is partitioned.
     """
     definition = tokenizer_definition(tokenizer_path)
     shards, size = _shards(texts_of(documents), shard_bytes)
     frequencies = shards.ask(totals("documents"), partial(_document_frequencies, shards.count))
-    shared = documents.sparkSession.sparkContext.broadcast((definition, splits_at_words(definition)))
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (definition, splits_at_words(definition))
+    )
     packer = _Packer(shared, size, shards.count, sequence_tokens, end_id)
     return shards.map(packer.pieces, _PIECES, frequencies)
 
@@ -105,13 +115,15 @@ def _shards(texts: DataFrame, shard_bytes: int) -> tuple[Blocks, CorpusSize]:
         words = _terms(batch["text"])
         return {"bucket": _buckets(words), "weight": batch["weight"], "words": words.counts}
 
+    weighed = texts.withColumn("weight", weight())
     census = (
-        map_slices(texts.withColumn("weight", weight()), measure, "bucket long, weight long, words long")
+        map_slices(weighed, measure, "bucket long, weight long, words long")
         .groupBy("bucket")
         .agg(F.sum("weight"), F.count("*"), F.sum("words"))
     )
     buckets, weights, rows, words = (part.to_numpy() for part in census.toArrow().sort_by("bucket"))
     line = texts.sparkSession.sparkContext.broadcast((buckets, offsets_of(weights)))
+    shard_bytes = block_size(int(weights.sum()), shard_bytes)
 
     def route(batch: pa.RecordBatch) -> dict:
         buckets, offsets = line.value
@@ -127,7 +139,7 @@ def _shards(texts: DataFrame, shard_bytes: int) -> tuple[Blocks, CorpusSize]:
 
 
 class Postings:
-    """A shard's (term, document, count) triples, sorted by term, over its distinct ``vocabulary``."""
+    """A shard's (term, document, count) triples, sorted by term, and its ``vocabulary``."""
 
     def __init__(self, texts: pa.Array, shard_count: int):
         words = _terms(texts)
@@ -200,8 +212,6 @@ class _Packer:
 
     def pieces(self, shard: pa.Table, frequencies: np.ndarray) -> dict:
         if self.encoder is None:
-            # Spark gives a task one core; the tokenizer would start a thread for each it can see.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self.encoder = Encoder(*self.tokenizer.value)
         ids, offsets = self.encoder.encode(shard["text"])
         ids, lengths = np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
