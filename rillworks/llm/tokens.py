@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import re
 from array import array
 from pathlib import Path
 
@@ -17,7 +19,13 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _REMEMBERED_CHUNKS = 400_000
 _LONGEST_REMEMBERED = 64
-_CHUNKS_PER_CALL = 2000
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+")
+
+# How a byte-level model spells the bytes: printable ones as in Latin-1, the others from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -54,6 +62,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._by_words = by_words
         self._known: dict[bytes, bytes] = {}
 
@@ -66,34 +75,43 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = blobs(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids(chunks.dictionary.to_numpy(False)), pa.large_binary())
+        distinct, recall = chunks.dictionary.to_numpy(zero_copy_only=False), self._known.get
+        encoded = pa.array(
+            [recall(chunk) or self._ids(chunk) for chunk in distinct], pa.large_binary()
+        )
         ids, offsets = flat_bytes(encoded.take(chunks.indices))
         return np.frombuffer(ids, np.uint32), offsets[np.searchsorted(cuts, bounds)] // 4
 
-    def _ids(self, chunks: np.ndarray) -> list[bytes]:
-        found = list(map(self._known.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _CHUNKS_PER_CALL):
-            places = missing[start : start + _CHUNKS_PER_CALL]
-            texts = [chunks[place].decode() for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                found[place] = array("I", encoding.ids).tobytes()
-        for place in missing[: _REMEMBERED_CHUNKS - len(self._known)]:
-            if len(chunks[place]) <= _LONGEST_REMEMBERED:
-                self._known[chunks[place]] = found[place]
-        return found
+    def _ids(self, chunk: bytes) -> bytes:
+        text = chunk.decode()
+        if self._by_words and _PLAIN_WORD.fullmatch(text):
+            # One word needs no splitting, and the model alone takes a quarter of the time.
+            tokens = self._model.tokenize(codecs.charmap_decode(chunk, "strict", _BYTE_LETTERS)[0])
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        else:
+            ids = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if len(chunk) <= _LONGEST_REMEMBERED and len(self._known) < _REMEMBERED_CHUNKS:
+            self._known[chunk] = ids
+        return ids
 
 
 def _token_breaks(data: np.ndarray) -> np.ndarray:
     """Flag gaps between neighbouring bytes that no byte-level token can span.
 
-    These are the gaps between a visible ASCII character and white space, before the space that
-    leads such a character, and between an ASCII letter and a full stop or comma.
+    These lie between a visible character and white space, before the space that leads a visible
+    character, after a lone line break, and between a letter and a full stop or comma. Only ASCII
+    and the two-byte characters from U+00C0 on, none of which is white space, are taken as visible.
     """
-    visible, space = (data > 0x20) & (data < 0x7F), data == ord(" ")
+    space, line_break = data == ord(" "), data == ord("\n")
+    opening = (data >= 0xC3) & (data <= 0xDF)
+    visible = (data > 0x20) & (data < 0x7F) | opening
+    visible[1:] |= opening[:-1]
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    breaks = visible[:-1] & (space | (data == ord("\n")))[1:]
+    # All of U+00C0 to U+00FF are letters, but for the signs of multiplication and division.
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+
+    breaks = visible[:-1] & (space | line_break)[1:]
     breaks |= letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
     breaks[:-1] |= space[1:-1] & visible[2:]
+    breaks[1:] |= visible[:-2] & line_break[1:-1] & visible[2:]
     return breaks

@@ -70,5 +70,6 @@ def test_cleaning_keeps_columns_and_white_space_and_shuffles_the_texts_once(spar
 
 def test_an_empty_table_and_bytes_that_are_not_text(spark):
     assert cut_repeats(frame(spark, [])).collect() == []
+    # The broken byte is made up for this test.
     corrupted = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF2062' AS STRING) AS text")
     assert cut_repeats(corrupted).first()[:3] == (1, "a� b", 2)

@@ -11,7 +11,7 @@ from rillworks.llm.tokens import Encoder, splits_at_words, tokenizer_definition
 from rillworks.llm.words import NOT_ALPHANUMERIC, Words
 from tests.llm.corpus import plain_words, spaced_words
 
-TEXTS = st.lists(st.text("aAsZ'd1 \n\t.,_é  \x85\x1c\x00日", max_size=60), max_size=6)
+TEXTS = st.lists(st.text("aAsZ'd1 \n\t.,_éí×÷Ж  \x85\x1c\x00日", max_size=60), max_size=6)
 QUICKLY = settings(deadline=None, database=None, max_examples=200)
 
 
@@ -26,7 +26,9 @@ def tokenizers():
 @given(TEXTS)
 def test_words_are_those_of_the_patterns(texts):
     array = pa.array(texts, pa.string())
-    for words, split in ((Words(array), spaced_words), (Words(array, NOT_ALPHANUMERIC, True), plain_words)):
+    for words, split in (
+        (Words(array), spaced_words), (Words(array, NOT_ALPHANUMERIC, True), plain_words)
+    ):
         assert words.counts.tolist() == [len(split(text)) for text in texts]
         found = [word.decode() for word in words.phrases(words.windows(1), 1)]
         assert found == [word for text in texts for word in split(text)]
