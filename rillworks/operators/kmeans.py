@@ -1,7 +1,7 @@
 """Many K-means runs over sparse vectors of a fixed width, all advanced by the same passes.
 
 A pass reads the vectors once, whatever the number of runs. Tasks sum up their own points, so the
-shuffle and the centres that return to the driver are bounded by runs x clusters x width.
+shuffle and the collected centres are bounded by runs x clusters x width.
 """
 
 from __future__ import annotations

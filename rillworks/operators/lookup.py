@@ -59,8 +59,8 @@ class Lookup:
     def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         """Add the table's columns to ``rows``; ``how`` is ``inner`` or one of the left joins.
 
-        A large table is copied once per salt, and the rows of each key are dealt over the copies
-        by the columns ``spread_by``. Adaptive execution splits further what is still too large. Rows
+        A large table is copied once per salt, and the rows of each key are dealt over the copies by
+        the columns ``spread_by``. Adaptive execution splits further what is still too large. Rows
         whose keys are unique need no such columns, and the table then no copies.
         """
         if self.size <= self._limit:
