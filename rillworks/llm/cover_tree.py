@@ -41,14 +41,13 @@ _NO_SCORE = np.iinfo(np.int64).min
 def quantized(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     """``vec_id`` and an integer ``vector`` with floor(scale * x) for each x of ``embedding``.
 
-    A vector takes no part if it is null, has a null or non-finite component, or is so long that its
-    product with itself would not fit in 64 bits.
+    A vector takes no part if it is null, or if a component is null, not finite or beyond 64 bits.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squares = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
+    is_usable = F.forall("scaled", lambda x: F.abs(x) < 2.0**63)
     return (
         embeddings.select(F.col("vec_id").cast("long"), once_per_row(scaled).alias("scaled"))
-        .where(F.col("vec_id").isNotNull() & (squares < 2.0**63))
+        .where(F.col("vec_id").isNotNull() & is_usable)
         .select("vec_id", F.transform("scaled", lambda x: F.floor(x)).alias("vector"))
     )
 
@@ -60,7 +59,7 @@ def top_inner_products(
 
     Both inputs are ``quantized``. A query never finds its own id, ties go to the smaller id, and
     fewer than ``k`` candidates give fewer rows. Repeated rows count once. A shorter vector is
-    padded with zeros.
+    padded with zeros, and a score that overflows 64 bits is held at their limit.
     """
     query_blocks, data_blocks = (
         max(1, math.ceil(rows.count() / block_vectors)) for rows in (queries, data)
@@ -164,9 +163,7 @@ class DualTreeSearch:
         self.queries, self.data, self.k, self.scored = queries, data, k, 0
         self._scores = np.full((len(queries.ids), k), _NO_SCORE)
         self._found = np.zeros((len(queries.ids), k), np.int64)
-        largest = queries.norms.max() * data.norms.max()
-        self._slack = 1e-9 * largest
-        self._floats_are_exact = largest < 2.0**52
+        self._slack = 1e-9 * queries.norms.max() * data.norms.max()
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query ids, data ids and scores of all results."""
@@ -214,13 +211,21 @@ class DualTreeSearch:
         alive = highest >= worst - self._slack
         return nodes[alive][np.argsort(-highest[alive])]
 
+    def _products(self, rows: slice, points: np.ndarray) -> np.ndarray:
+        """Inner products, in the fastest arithmetic that is exact for vectors of this length."""
+        queries, data = self.queries, self.data
+        largest = queries.norms[rows].max() * data.norms[points].max()
+        if largest < 2.0**52:
+            return (queries.floats[rows] @ data.floats[points].T).astype(np.int64)
+        if largest < 2.0**62:
+            return queries.points[rows] @ data.points[points].T
+        unbounded = queries.points[rows].astype(object) @ data.points[points].T.astype(object)
+        return np.clip(unbounded, _NO_SCORE + 1, -_NO_SCORE - 1).astype(np.int64)
+
     def _score(self, group: int, points: np.ndarray) -> None:
         """Merge the exact products of a group with these data ``points`` into its results."""
         rows, ids, k = self._rows(group), self.data.ids[points], self.k
-        if self._floats_are_exact:
-            scores = (self.queries.floats[rows] @ self.data.floats[points].T).astype(np.int64)
-        else:
-            scores = self.queries.points[rows] @ self.data.points[points].T
+        scores = self._products(rows, points)
         self.scored += scores.size
         scores[self.queries.ids[rows, None] == ids] = _NO_SCORE
         found = np.hstack([self._found[rows], np.broadcast_to(ids, scores.shape)])

@@ -68,7 +68,7 @@ def test_blocks_merge_to_the_exact_result_despite_odd_rows(spark):
     good = [
         (n, random.normal(0, 0.3, 8).tolist() if n % 3 else [0.25] * 8) for n in range(-20, 150)
     ]
-    good += [(200, [0.5, -0.0001]), (210, []), good[0]]
+    good += [(200, [0.5, -0.0001]), (210, []), (220, [1e10, 3.0]), good[0]]
     bad = [
         (300, None),
         (310, [1.0, None]),
@@ -83,6 +83,11 @@ def test_blocks_merge_to_the_exact_result_despite_odd_rows(spark):
     assert rows_of(found) == list(by_all_pairs([n for n in exact if n % 2 == 0], exact, 10))
 
 
+def test_a_score_beyond_64_bits_is_held_at_the_limit(spark):
+    vectors = quantized(frame(spark, [(1, [1e12]), (2, [1e12])], EMBEDDINGS))
+    assert {row.score for row in top_inner_products(vectors, vectors, 1).collect()} == {2**63 - 1}
+
+
 def test_few_or_no_candidates(spark):
     vectors = quantized(frame(spark, [(1, [1.0]), (2, [-1.0])], EMBEDDINGS))
     assert rows_of(top_inner_products(vectors, vectors, 10)) == [
