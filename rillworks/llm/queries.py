@@ -16,8 +16,9 @@ from rillworks.llm.quality import fit_quality, grade_documents
 from rillworks.llm.simhash import near_duplicate_groups
 from rillworks.llm.substrings import cut_repeats
 
-# The grades that the two labels of a rated document amount to.
-JUNK, TOXIC, CLEAN = range(3)
+# The grades that the two labels of a rated document amount to. Toxic is the lowest, as its
+# evidence grows with every offensive word and would overshoot a grade in the middle.
+TOXIC, JUNK, CLEAN = range(3)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,8 +55,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def graded_ratings(labels: DataFrame) -> DataFrame:
     """``doc_id`` and the ``grade`` that follows from ``quality`` and ``toxic``, if any does."""
     grade = (
-        F.when(F.col("quality") == 0, JUNK)
-        .when((F.col("quality") == 1) & (F.col("toxic") == 1), TOXIC)
+        F.when(F.col("toxic") == 1, TOXIC)
+        .when((F.col("quality") == 0) & (F.col("toxic") == 0), JUNK)
         .when((F.col("quality") == 1) & (F.col("toxic") == 0), CLEAN)
     )
     return labels.select("doc_id", grade.alias("grade"))
