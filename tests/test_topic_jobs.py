@@ -131,7 +131,7 @@ def test_sessions_close_behind_the_watermark_and_only_later_batches_drop(
 
     closed.append(("bob", clock(1), clock(1, minutes=30), 2, 2))
     assert run_after(job, [record("x", 7), record("x", 8), record("x", 9, "cy", at(9))]) == closed
-    ledger = [(0, None, 3, 0, 0), (1, clock(), 3, 1, 1), (2, clock(minutes=30), 3, 2, 3)]
+    ledger = [(0, None, 3, 0, 0), (1, clock(), 4, 1, 1), (2, clock(minutes=30), 3, 2, 3)]
     columns = ("batch_no", "watermark", "records", "late_records", "late_so_far")
     assert rows_of(job.ledger(spark, settings).select(*columns)) == ledger
 
