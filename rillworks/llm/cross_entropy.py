@@ -14,6 +14,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,16 +65,15 @@ def cross_entropy_difference(
     if not 1 <= order * _ID_BITS < 64:
         raise ValueError("the order must be 1, 2 or 3")
     wanted = target.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    members = Lookup.stored(wanted.withColumn("in_target", F.lit(True)), ["doc_id"])
-    texts = texts_of(documents)
-    marked = members.join(texts, ["doc_id"], "left").fillna({"in_target": False})
-    words = _vocabulary(marked.where("in_target"))
+    members, texts = Lookup.stored(wanted.dropna(), ["doc_id"]), texts_of(documents)
+    words = _vocabulary(members.join(texts, spread_by=(), how="left_semi"))
     vocabulary = documents.sparkSession.sparkContext.broadcast(words)
-    encoded = marked.mapInArrow(
-        lambda batches: _encode(vocabulary.value, batches),
-        "doc_id long, in_target boolean, tokens binary",
+    encoded = texts.mapInArrow(
+        lambda batches: _encode(vocabulary.value, batches), "doc_id long, tokens binary"
     )
-    blocks = Blocks.by_id(encoded, block_count(texts, block_bytes), ("doc_id", "tokens"))
+    # The target's ids meet their documents in the blocks, as rows without tokens.
+    rows = encoded.unionByName(members.table, allowMissingColumns=True)
+    blocks = Blocks.by_id(rows, block_count(texts, block_bytes), ("doc_id", "tokens"))
     counts = blocks.ask(totals("target", "background"), partial(_count, order, blocks.count))
     outcomes = len(words) + _FIRST_WORD - _END
     score = partial(_score, order, prior_weight, outcomes, blocks.count)
@@ -104,21 +104,23 @@ def _encode(vocabulary: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterat
         worded = words.counts > 0
         ids = np.insert(ids, words.first[1:][worded], _END)
         tokens = blobs(ids.tobytes(), ids.itemsize * offsets_of(words.counts + worded))
-        yield pa.record_batch(
-            {"doc_id": batch["doc_id"], "in_target": batch["in_target"], "tokens": tokens}
-        )
+        yield pa.record_batch({"doc_id": batch["doc_id"], "tokens": tokens})
 
 
 class _Grams:
     """The n-grams of every order that end at each token of a block, as exact integer keys."""
 
     def __init__(self, block: pa.Table, order: int, shards: int):
-        data, offsets = flat_bytes(block["tokens"])
+        documents = block.filter(pc.field("tokens").is_valid())
+        target_ids = block.filter(pc.field("tokens").is_null())["doc_id"]
+        self.ids = documents["doc_id"].to_numpy()
+        self.members = np.isin(self.ids, target_ids.to_numpy())
+        data, offsets = flat_bytes(documents["tokens"])
         tokens = np.frombuffer(data, np.uint32)
         self.sizes = np.diff(offsets) // tokens.itemsize
         self.owners = owners_of(self.sizes)
         self.firsts = offsets_of(self.sizes)[:-1][self.sizes > 0]
-        self.in_target = block["in_target"].to_numpy()[self.owners]
+        self.in_target = self.members[self.owners]
         keys = [tokens.astype(np.uint64)]
         for distance in range(1, order):
             tokens = self.previous(tokens, _START)
@@ -176,12 +178,12 @@ def _score(
             seen = counts[places] - counted * own
             odds = (seen + prior * odds) / (contexts + prior)
             contexts, prior = grams.previous(seen, documents), prior_weight
-        bits = np.bincount(grams.owners, -np.log2(odds), len(block))
+        bits = np.bincount(grams.owners, -np.log2(odds), len(grams.ids))
         return pa.array(bits / np.maximum(grams.sizes, 1), mask=grams.sizes == 0)
 
     return {
-        "doc_id": block["doc_id"],
-        "in_target": block["in_target"],
+        "doc_id": grams.ids,
+        "in_target": grams.members,
         "n_tokens": grams.sizes,
         "target_loss": loss(target_counts, grams.in_target),
         "background_loss": loss(background_counts, np.ones_like(grams.in_target)),
