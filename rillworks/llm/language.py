@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rillworks.llm.arrays import offsets_of, owners_of, run_starts
 from rillworks.llm.documents import map_slices, texts_of
 from rillworks.llm.learning import SPARSE_COLUMNS, SparseRows, bounded_sample
+from rillworks.storage import materialize
 
 UNDETERMINED = "und"
 MAX_TRAINING_DOCUMENTS = 6000
@@ -141,10 +142,12 @@ def in_known_language(
     documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """The ``documents``, unchanged, that are in a learned language with at least ``min_score``."""
-    accepted = identify_languages(documents, model).where(
-        (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    rejected = identify_languages(documents, model).where(
+        (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
     )
-    return documents.join(accepted.select("doc_id"), "doc_id", "left_semi")
+    # Once stored, the rejected ids have a known size; if they are few, no text is shuffled.
+    rejected = materialize(rejected.select("doc_id"), "rejected")
+    return documents.where(F.col("doc_id").isNotNull()).join(rejected, "doc_id", "left_anti")
 
 
 def _character_grams(texts: pa.Array) -> SparseRows:
