@@ -4,10 +4,13 @@ from pyspark.sql import functions as F
 
 from rillworks.plans.people import messages
 from rillworks.plans.topics import sessions
+from rillworks.session import conf_applied
 from rillworks.sources.tables import RECORD_SCHEMA
+from rillworks.storage import materialize
 from rillworks.streaming.pruning import MAX_BOXES
 from rillworks.streaming.revision import IS_NEW, PERIOD, TouchedPeriods
 from tests.comparison import rows_of
+from tests.running import physical_plan
 from tests.tables import at, person, record
 
 FIRST_NEW_OFFSET = 1_000
@@ -64,7 +67,11 @@ def test_a_clock_of_1970_reaches_only_up_to_its_senders_next_record(spark):
         record(person("Ann", "New"), FIRST_NEW_OFFSET + 1, timestamp=at(98)),
     ]
     events = events_of(spark, messages.naming_events, texts, people)
+    events = materialize(events, "events")
     read = messages.history_in_reach(events).select("offset_no")
+    with conf_applied(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        pushed = physical_plan(read).split("PushedFilters")[1].split("ReadSchema")[0]
+    assert "(bucket," in pushed and "(period," in pushed
     assert sorted(rows_of(read)) == [(0,), (1,), (98,), (99,), (500,)]
     labels = messages.relabel(events).select("offset_no", "lastName")
     assert sorted(rows_of(labels)) == [(0, "Old"), (98, "New"), (99, "New")]

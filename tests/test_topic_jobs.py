@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -154,6 +155,18 @@ def test_dropped_records_are_reported_by_number(spark, awkward_dir, capsys):
     assert f"late_records = {expected}\n" in capsys.readouterr().out
 
 
+def test_the_late_filter_reads_each_batch_once_and_its_folders_do_not_pile_up(spark, settings):
+    output, folders = Path(lateness.late_filter_job.output(spark, settings).path), []
+    deliver(settings, PERSON_MESSAGES, [])
+    with lateness.late_filter_job.start(spark, settings) as running:
+        for no in range(8):
+            deliver(settings, PERSON_MESSAGES, [record("{}", no, timestamp=at(x)) for x in (0, 9)])
+            running.catch_up()
+            folders.append(sum(path.is_dir() for path in output.rglob("*")))
+    assert folders[-3] == folders[-2] == folders[-1]
+    assert sum(batch.numInputRows for batch in running.query.recentProgress) == 16
+
+
 def test_the_watermark_of_the_parsing_job_drops_nothing(run_after):
     run_after(records.person_job, people=[record(person("New", "One"), 0, timestamp=at(30))])
     parsed = run_after(records.person_job, people=[record(person("Old", "One"), 1)])
