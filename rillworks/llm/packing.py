@@ -13,12 +13,12 @@ See Zhao et al., "Analysing the Impact of Sequence Composition on Language Model
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ from rillworks.llm.blocks import (
     weight,
 )
 from rillworks.llm.documents import map_slices, texts_of
-from rillworks.llm.tokens import Encoder, splits_at_words, tokenizer_definition
+from rillworks.llm.tokens import Encoder, encoder_for_tasks
 from rillworks.llm.words import NOT_ALPHANUMERIC, Words
 
 SEQUENCE_TOKENS = 2048
@@ -70,14 +70,11 @@ def pack_documents(
     null or empty text is just the end id. Repeated rows are each packed. Equal scores go to the
     smaller ``doc_id``, so the result does not depend on how the input is partitioned.
     """
-    definition = tokenizer_definition(tokenizer_path)
+    encoder = encoder_for_tasks(documents.sparkSession, tokenizer_path)
     shards, size = _shards(texts_of(documents), shard_bytes)
     frequencies = shards.ask(totals("documents"), partial(_document_frequencies, shards.count))
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (definition, splits_at_words(definition))
-    )
-    packer = _Packer(shared, size, shards.count, sequence_tokens, end_id)
-    return shards.map(packer.pieces, _PIECES, frequencies)
+    pack = partial(_pack_shard, encoder, size, shards.count, sequence_tokens, end_id)
+    return shards.map(pack, _PIECES, frequencies)
 
 
 def assemble_sequences(
@@ -199,36 +196,31 @@ def greedy_order(index: Bm25Index, lengths: np.ndarray, sequence_tokens: int) ->
     return order
 
 
-@dataclass
-class _Packer:
-    """Packs the shards of one task, which share an encoder and the words that it remembers."""
-
-    tokenizer: Broadcast
-    size: CorpusSize
-    shard_count: int
-    sequence_tokens: int
-    end_id: int
-    encoder: Encoder | None = None
-
-    def pieces(self, shard: pa.Table, frequencies: np.ndarray) -> dict:
-        if self.encoder is None:
-            self.encoder = Encoder(*self.tokenizer.value)
-        ids, offsets = self.encoder.encode(shard["text"])
-        ids, lengths = np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
-        index = Bm25Index(Postings(shard["text"], self.shard_count), frequencies, self.size)
-        order = greedy_order(index, lengths, self.sequence_tokens)
-
-        parts = np.split(ids.astype("<u4", copy=False), np.cumsum(lengths)[:-1])
-        stream, bounds = b"".join(parts[document] for document in order), offsets_of(lengths[order])
-        cuts = np.union1d(bounds, np.arange(0, bounds[-1], self.sequence_tokens))
-        ranks = np.searchsorted(bounds, cuts[:-1], "right") - 1
-        sequences, places = np.divmod(cuts[:-1], self.sequence_tokens)
-        return {
-            "doc_id": shard["doc_id"].take(order[ranks]),
-            "start": cuts[:-1] - bounds[ranks],
-            "length": np.diff(cuts),
-            "ids": blobs(stream, 4 * cuts),
-            "doc_tokens": lengths[order[ranks]],
-            "sequence_id": shard["block"][0].as_py() << 32 | sequences,
-            "offset": places,
-        }
+def _pack_shard(
+    encoder: Callable[[], Encoder],
+    size: CorpusSize,
+    shard_count: int,
+    sequence_tokens: int,
+    end_id: int,
+    shard: pa.Table,
+    frequencies: np.ndarray,
+) -> dict:
+    ids, offsets = encoder().encode(shard["text"])
+    ids, lengths = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+    index = Bm25Index(Postings(shard["text"], shard_count), frequencies, size)
+    order = greedy_order(index, lengths, sequence_tokens)
+
+    parts = np.split(ids.astype("<u4", copy=False), np.cumsum(lengths)[:-1])
+    stream, bounds = b"".join(parts[document] for document in order), offsets_of(lengths[order])
+    cuts = np.union1d(bounds, np.arange(0, bounds[-1], sequence_tokens))
+    ranks = np.searchsorted(bounds, cuts[:-1], "right") - 1
+    sequences, places = np.divmod(cuts[:-1], sequence_tokens)
+    return {
+        "doc_id": shard["doc_id"].take(order[ranks]),
+        "start": cuts[:-1] - bounds[ranks],
+        "length": np.diff(cuts),
+        "ids": blobs(stream, 4 * cuts),
+        "doc_tokens": lengths[order[ranks]],
+        "sequence_id": shard["block"][0].as_py() << 32 | sequences,
+        "offset": places,
+    }

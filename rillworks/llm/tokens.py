@@ -7,17 +7,19 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from rillworks.llm.arrays import blobs, flat_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_CHUNKS = 400_000
+_REMEMBERED_CHUNKS = 600_000
 _LONGEST_REMEMBERED = 64
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+")
 
@@ -50,6 +52,22 @@ def splits_at_words(definition: str) -> bool:
     )
 
 
+def encoder_for_tasks(spark: SparkSession, path: str | None = None) -> Callable[[], Encoder]:
+    """A function that gives a task an ``Encoder``; executors need no copy of the file at ``path``.
+
+    A worker keeps a broadcast value between tasks, so its tasks share one encoder and its memory.
+    """
+    definition = tokenizer_definition(path)
+    shared = spark.sparkContext.broadcast({"settings": (definition, splits_at_words(definition))})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(*shared.value["settings"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens.
 
@@ -76,9 +94,8 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         chunks = blobs(data, cuts).dictionary_encode()
         distinct, recall = chunks.dictionary.to_numpy(zero_copy_only=False), self._known.get
-        encoded = pa.array(
-            [recall(chunk) or self._ids(chunk) for chunk in distinct], pa.large_binary()
-        )
+        found = [recall(chunk) or self._ids(chunk) for chunk in distinct]
+        encoded = pa.array(found, pa.large_binary())
         ids, offsets = flat_bytes(encoded.take(chunks.indices))
         return np.frombuffer(ids, np.uint32), offsets[np.searchsorted(cuts, bounds)] // 4
 
