@@ -2,7 +2,8 @@
 
 Parquet can skip by constants but not by a join, and a filter can list only so many. So the touched
 places are covered by a bounded number of boxes: exactly while they are few, and by coarser boxes as
-they multiply. A cover may let extra rows through, never too few.
+they multiply. A cover may let extra rows through, never too few. Boxes that together form a box
+are stated as one, since every term of a filter has to be planned, compiled and tried on each row.
 """
 
 from __future__ import annotations
@@ -34,12 +35,27 @@ def cover(rows: DataFrame, *sides: tuple[str | Column, str | Column]) -> list[Bo
     )
     found = top_per_group(rounded, ["bits"], [F.col("edges")], MAX_BOXES + 1).collect()
     bits = min(set(_ROUNDINGS) - {row.bits for row in found if row.place > MAX_BOXES})
-    return sorted(
+    return fused(
         tuple((low << bits, (high + 1 << bits) - 1) for low, high in zip(ends[::2], ends[1::2]))
         for ends in (row.edges for row in found if row.bits == bits)
     )
 
 
+def fused(boxes: Iterable[Box]) -> list[Box]:
+    """The same places in fewer boxes: those that touch on one side and agree on the rest unite."""
+    boxes = list(boxes)
+    for _ in range(len(boxes[0]) if boxes else 0):
+        united: list[Box] = []
+        for *others, (low, high) in sorted(boxes):
+            if united and united[-1][1:] == tuple(others) and low <= united[-1][0][1] + 1:
+                (low, reached), *_ = united.pop()
+                high = max(high, reached)
+            # The side just dealt with moves to the front, so that each is the last one once.
+            united.append(((low, high), *others))
+        boxes = united
+    return sorted(boxes)
+
+
 def any_of(conditions: Iterable[str]) -> Column:
     return F.expr(" OR ".join(conditions) or "false")
 

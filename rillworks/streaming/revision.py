@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.storage import Location
-from rillworks.streaming.pruning import cover, inside
+from rillworks.streaming.pruning import cover, fused, inside
 from rillworks.streaming.sinks import BatchSink, BatchWriter, Transform, Upsert, unchanged
 from rillworks.streaming.versions import VersionedTable, with_versions, worth_rewriting
 
@@ -31,11 +31,8 @@ class TouchedPeriods:
 
     def around(self, before: int, after: int, column: str = PERIOD) -> Column:
         """Whether ``column`` is at most so many periods ``before`` or ``after`` a touched one."""
-        ranges: list[tuple[int, int]] = []
-        for first, last in self._ranges:
-            adjoins = ranges and first - before <= ranges[-1][1] + 1
-            ranges.append((ranges.pop()[0] if adjoins else first - before, last + after))
-        return inside([(side,) for side in ranges], column)
+        widened = [((first - before, last + after),) for first, last in self._ranges]
+        return inside(fused(widened), column)
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,9 @@
 """A batch revises only the results that it bears on. All senders and names here are made up."""
 
+from itertools import product
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rillworks.plans.people import messages
@@ -7,13 +11,14 @@ from rillworks.plans.topics import sessions
 from rillworks.session import conf_applied
 from rillworks.sources.tables import RECORD_SCHEMA
 from rillworks.storage import materialize
-from rillworks.streaming.pruning import MAX_BOXES
+from rillworks.streaming.pruning import MAX_BOXES, cover, fused
 from rillworks.streaming.revision import IS_NEW, PERIOD, TouchedPeriods
 from tests.comparison import rows_of
 from tests.running import physical_plan
 from tests.tables import at, person, record
 
 FIRST_NEW_OFFSET = 1_000
+SIDES = st.builds(lambda low, extent: (low, low + extent), st.integers(-3, 3), st.integers(0, 2))
 
 
 def events_of(spark, as_events, texts, people):
@@ -21,6 +26,22 @@ def events_of(spark, as_events, texts, people):
     return as_events(*topics).withColumn(IS_NEW, F.col("offset_no") >= FIRST_NEW_OFFSET)
 
 
+def places_in(boxes):
+    return {place for box in boxes for place in product(*(range(a, b + 1) for a, b in box))}
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(SIDES, SIDES), max_size=30))
+def test_fused_boxes_hold_the_same_places(boxes):
+    assert places_in(fused(boxes)) == places_in(boxes)
+    assert len(fused(boxes)) <= len(set(boxes))
+
+
+def test_a_batch_that_touches_everything_is_covered_by_one_box(spark):
+    grid = spark.range(4096).selectExpr("id % 512 AS x", "id div 512 AS y")
+    assert cover(grid, ("x", "x"), ("y", "y")) == [((0, 511), (0, 7))]
+
+
 def test_only_the_periods_around_touched_ones_are_read(spark):
     periods = spark.range(-20, 8 * MAX_BOXES).toDF(PERIOD)
 
