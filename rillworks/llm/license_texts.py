@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 UNKNOWN = "unknown"
@@ -23,27 +24,41 @@ class Wording(NamedTuple):
     sentences: tuple[str, ...] = ()
 
 
-def _creative_commons(*variants: tuple[str, str]) -> Wording:
-    names = [
-        name for code, title in variants for name in (f"CC {code}", f"Creative Commons {title}")
-    ]
-    identifiers = " ".join(f"CC-{code}-4.0" for code, _ in variants)
-    return Wording(
-        identifiers, tuple(f"{name} {version}" for name in names for version in (3.0, 4.0))
-    )
+# The versions of the Creative Commons licences, and how their conditions have been spelt.
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+_COMMONS_CONDITIONS = {
+    "BY": ("Attribution",),
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "ND": ("NoDerivatives", "NoDerivs", "No Derivative Works"),
+    "SA": ("ShareAlike", "Share Alike"),
+}
 
 
-def _gnu(code: str, title: str) -> Wording:
+def _creative_commons(*codes: str) -> Wording:
+    """These licences by their titles, by their codes as in a photo credit, and by their links."""
+    names, sentences = [], []
+    for code in codes:
+        names.append(f"CC {code}")
+        for conditions in product(*(_COMMONS_CONDITIONS[part] for part in code.split("-"))):
+            title = f"Creative Commons {'-'.join(conditions)}"
+            names += [f"a {title}", f"the {title}"]
+        sentences += [f"CC {code} {version}" for version in _COMMONS_VERSIONS]
+        sentences.append(f"creativecommons.org/licenses/{code.lower()}/")
+    return Wording(" ".join(f"CC-{code}-4.0" for code in codes), tuple(names), tuple(sentences))
+
+
+def _gnu(code: str, title: str, *versions: str) -> Wording:
+    short = [f"{article}{code}v{number[0]}" for number in versions for article in ("", "the ")]
     return Wording(
-        f"{code}-3.0-only {code}-3.0-or-later",
-        (f"the GNU {title}", f"the GNU {code}", f"the {code}", f"{code}v2", f"{code}v3"),
+        " ".join(f"{code}-{number}{reach}" for number in versions for reach in ("", "-or-later")),
+        (f"the GNU {title}", f"the GNU {code}", f"the {code}", *short),
         (f"You should have received a copy of the GNU {title}",),
     )
 
 
 # The public names and the standard wording of each licence family.
 FAMILIES = {
-    "AGPL": _gnu("AGPL", "Affero General Public License"),
+    "AGPL": _gnu("AGPL", "Affero General Public License", "3.0"),
     "Apache": Wording(
         "Apache-2.0",
         ("the Apache License, Version 2.0", "the Apache License", "Apache 2.0"),
@@ -61,18 +76,15 @@ FAMILIES = {
             "permitted provided that the following conditions are met",
             "Redistributions of source code must retain the above copyright notice, this list of "
             "conditions and the following disclaimer.",
+            "governed by a BSD-style license",
         ),
     ),
-    "CC-BY": _creative_commons(("BY", "Attribution")),
-    "CC-BY-NC": _creative_commons(
-        ("BY-NC", "Attribution-NonCommercial"),
-        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
-    ),
-    "CC-BY-ND": _creative_commons(("BY-ND", "Attribution-NoDerivatives")),
-    "CC-BY-SA": _creative_commons(("BY-SA", "Attribution-ShareAlike")),
-    "GPL": _gnu("GPL", "General Public License"),
-    "LGPL": _gnu("LGPL", "Lesser General Public License"),
+    "CC-BY": _creative_commons("BY"),
+    "CC-BY-NC": _creative_commons("BY-NC", "BY-NC-SA", "BY-NC-ND"),
+    "CC-BY-ND": _creative_commons("BY-ND"),
+    "CC-BY-SA": _creative_commons("BY-SA"),
+    "GPL": _gnu("GPL", "General Public License", "2.0", "3.0"),
+    "LGPL": _gnu("LGPL", "Lesser General Public License", "2.1", "3.0"),
     "MIT": Wording(
         "MIT",
         ("the MIT License", "the MIT licence", "an MIT-style license"),
@@ -82,6 +94,7 @@ FAMILIES = {
             "without restriction",
             "The above copyright notice and this permission notice shall be included in all copies "
             "or substantial portions of the Software.",
+            "governed by an MIT-style license",
         ),
     ),
     "MPL": Wording(
@@ -101,6 +114,7 @@ FAMILIES = {
         (
             "This is free and unencumbered software released into the public domain.",
             "dedicated to the public domain",
+            "creativecommons.org/publicdomain/zero/",
         ),
     ),
 }
@@ -123,18 +137,24 @@ _STRANGERS = Wording(
         "The House of Commons debated the rights of creative workers",
         "Wir fahren mit dem Zug, und sie kommt mit",
         "Send a copy by mail, and cc the editor by Friday",
+        "Put the whole team in cc by Monday",
+        "A non-commercial club, in which all share alike, needs no attribution",
     ),
 )
 
+_FIELDS = ("SPDX-License-Identifier", "License")
 _OPENINGS = ("", "This work is", "This file is", "The text is", "Copyright 2020 The Authors.")
 _VERBS = ("licensed", "released", "distributed", "available", "published", "provided")
-_CLOSINGS = ("", "", "version 2", "version 3", "or later", "International", "See the file LICENSE.")
+_CLOSINGS = (
+    *("", "", "License", "version 2", "version 3", "or later", "See the file LICENSE."),
+    *("2.5 Generic", "3.0 Unported", "4.0 International"),
+)
 
 
 def templates(wording: Wording) -> list[str]:
     """The texts with which a paragraph is compared to confirm this family."""
     return [
-        *(f"SPDX-License-Identifier: {identifier}" for identifier in wording.identifiers.split()),
+        *(f"{field}: {value}" for value, field in product(wording.identifiers.split(), _FIELDS)),
         *(f"licensed under {name}" for name in wording.names),
         *wording.sentences,
     ]

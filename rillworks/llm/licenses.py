@@ -28,8 +28,12 @@ MIN_SIMILARITY = 0.5
 
 CLASSES = (UNKNOWN, *FAMILIES)
 
-# A paragraph may be one line of a longer template, but counts as at least this many bigrams.
-_SHORTEST_LINE = 10
+# A line break ends a paragraph, unless it wraps a line of 40 characters or more in mid-sentence.
+_PARAGRAPH_END = r"\n(?<![^\n]{39}[^.!?\s] ?\r?\n)"
+
+# A paragraph may quote only part of a long template, alone or amid other text. The quotation is
+# taken to have the paragraph's number of bigrams, held between these two.
+_SHORTEST_QUOTE, _LONGEST_QUOTE = 10, 20
 _STEPS, _BATCH, _RATE, _LASSO = 700, 256, 0.2, 2e-4
 
 
@@ -77,7 +81,7 @@ def fit_licenses(
 def license_paragraphs(
     documents: DataFrame, model: LicenseModel, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """A row per line of a text that the classifier gives to a family.
+    """A row per paragraph that the classifier gives to a family; wrapped lines are read as one.
 
     The columns are ``doc_id``, ``paragraph`` (from 0), ``family``, its ``probability``, the
     ``similarity`` to the family's nearest template, and whether that has it ``confirmed``.
@@ -153,22 +157,23 @@ def _grams(words: Column) -> Column:
 
 
 def _similarity(words: Column, candidates: Column) -> Column:
-    """The best overlap with a template's bigrams, as a share of the shorter of the two texts."""
+    """The best overlap with a template's bigrams, as a share of it or of a quotation from it."""
 
     def best_overlap(own: Column) -> Column:
-        size = F.greatest(F.size(own), F.lit(_SHORTEST_LINE))
+        size = F.least(F.greatest(F.size(own), F.lit(_SHORTEST_QUOTE)), F.lit(_LONGEST_QUOTE))
         shares = F.transform(
             candidates,
             lambda other: F.size(F.array_intersect(own, other)) / F.least(F.size(other), size),
         )
-        return F.array_max(shares)
+        return F.least(F.array_max(shares), F.lit(1.0))
 
     return F.transform(F.array(_bigrams(words)), best_overlap)[0]
 
 
 def _paragraphs(texts: DataFrame) -> DataFrame:
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    return lines.select("doc_id", "paragraph", once_per_row(_words(F.col("line"))).alias("words"))
+    parts = F.posexplode(F.split("text", _PARAGRAPH_END)).alias("paragraph", "text")
+    words = once_per_row(_words(F.col("text"))).alias("words")
+    return texts.select("doc_id", parts).select("doc_id", "paragraph", words)
 
 
 def _described(spark: SparkSession, paragraphs: Sequence[tuple[str, str]]) -> list[Row]:
@@ -198,14 +203,18 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _fit_regression(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Non-negative weights under an L1 penalty, with the unknown class as the fixed baseline."""
+    """Non-negative weights under an L1 penalty, with the unknown class as the fixed baseline.
+
+    Half of a batch is unknown. The families share the rest evenly, however many wordings they have.
+    """
+    odds = np.where(labels == 0, len(FAMILIES), 1) / np.bincount(labels)[labels]
     weights = np.zeros((features.shape[1], len(CLASSES)), np.float32)
     biases = np.zeros(len(CLASSES), np.float32)
     biases[1:] = -6
     optimiser = Adam({"weights": weights, "biases": biases}, _RATE, _STEPS)
     random = np.random.default_rng(0)
     for _ in range(_STEPS):
-        chosen = random.integers(len(labels), size=_BATCH)
+        chosen = random.choice(len(labels), _BATCH, p=odds / odds.sum())
         errors = _softmax(features[chosen] @ weights + biases)
         errors[np.arange(_BATCH), labels[chosen]] -= 1
         errors[:, 0] = 0

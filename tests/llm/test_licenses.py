@@ -1,6 +1,7 @@
 """The licence scan on notices that it was not trained on. The notices are made up."""
 
 import re
+import textwrap
 
 import pytest
 
@@ -25,6 +26,21 @@ NOTICES = {
     "Licensed under the Fictional Widget License, Version 7.": [],
     "The pub is licensed under the new law, and the general public may enter.": [],
     "Er kam mit einem Apache.": [],
+    "Image: Somebody (CC BY 2.0)": ["CC-BY"],
+    "See http://creativecommons.org/licenses/by-sa/2.5/deed.de": ["CC-BY-SA"],
+    "Waiver: https://creativecommons.org/publicdomain/zero/1.0/": ["public-domain"],
+    "SPDX-License-Identifier: MIT\r\nSPDX-License-Identifier: LGPL-2.1": ["LGPL", "MIT"],
+}
+
+LONG_NOTICES = {
+    "This library is free software; you can redistribute it and/or modify it under the terms of "
+    "the GNU Lesser General Public License as published by the Free Software Foundation.": ["LGPL"],
+    "Except where otherwise noted, the content of this site is licensed under a Creative Commons "
+    "Attribution Non-Commercial Share Alike 4.0 International License.": ["CC-BY-NC"],
+    "This is an open access article distributed under the terms of the Creative Commons "
+    "Attribution License, which permits unrestricted use in any medium.": ["CC-BY"],
+    "This program and the accompanying materials are made available under the terms of the "
+    "Eclipse Public License 2.0 which accompanies this distribution.": [],
 }
 
 STORED_NOTICES = {
@@ -48,6 +64,18 @@ def test_unseen_notices_and_look_alikes(spark, model):
     assert all(row.license in (row.licenses or ["unknown"]) for row in found)
 
 
+def test_a_notice_means_the_same_wherever_its_lines_are_wrapped(spark, model):
+    cases = [
+        (ending.join(f"# {line}" for line in textwrap.wrap(notice, width)), families)
+        for notice, families in LONG_NOTICES.items()
+        for width in range(52, 100, 3)
+        for ending in ("\n", "\r\n")
+    ]
+    rows = [(n, text) for n, (text, _) in enumerate(cases)]
+    found = sorted(scan_licenses(frame(spark, rows), model).collect())
+    assert [row.licenses for row in found] == [families for _, families in cases]
+
+
 def test_every_stored_notice_is_found_without_python(spark, recorded_dir, model):
     documents = read_table(spark, recorded_dir, "documents")
     scan = scan_licenses(documents, model)
