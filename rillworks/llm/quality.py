@@ -21,14 +21,20 @@ from rillworks.llm.words import NOT_ALPHANUMERIC, Words
 
 MAX_TRAINING_DOCUMENTS = 10_000
 
+# Words, their stems and runs of punctuation are hashed into ranges of their own.
 _SLOTS = 2**20
-_STUTTER = 2 * _SLOTS
+_STEMS, _MARKS, _STUTTER = _SLOTS, 2 * _SLOTS, 3 * _SLOTS
+_STEM_BYTES = (4, 6, 8)
+
+# A stem weighs as much as a word if it comes once in so many words, and at most twice that.
+_STEM_SPAN = 50
+
 _NOT_PUNCTUATION = bytes(code for code in range(256) if code <= 32 or code not in NOT_ALPHANUMERIC)
 _MIN_DOCUMENTS_PER_TOKEN = 3
 
 # The number of documents in which every token is assumed to have leant neither way.
 _EVEN_EVIDENCE = 30
-_STEPS, _BATCH, _RATE, _LASSO = 400, 128, 0.15, 0.01
+_STEPS, _BATCH, _RATE, _LASSO = 400, 128, 0.15, 0.003
 
 
 @dataclass(frozen=True)
@@ -100,22 +106,26 @@ def grade_documents(
 
 
 def _tokens(texts: pa.Array) -> SparseRows:
-    """Hashed words by their presence; runs of punctuation and stuttered words by their rate.
+    """Hashed words by their presence; stems, runs of punctuation and stutters by their rate.
 
     One offensive word spoils a text of any length, whereas symbols and repeats do so only in bulk.
+    Stems speak for the forms of a word that no rating has shown. Harmless words share them by
+    chance, so in a long text a single one says little.
     """
     words, marks = Words(texts, NOT_ALPHANUMERIC, fold_case=True), Words(texts, _NOT_PUNCTUATION)
     owners, slots = words.owners(), words.hashes() % _SLOTS
     stutters = owners[~run_starts(owners, slots)]
-    rows = SparseRows.counted(
-        np.concatenate([owners, marks.owners(), stutters]),
-        np.concatenate(
-            [slots, _SLOTS + marks.hashes() % _SLOTS, np.full(len(stutters), _STUTTER, np.uint64)]
-        ),
-        len(texts),
-    )
+    kinds = [
+        (owners, slots),
+        (marks.owners(), _MARKS + marks.hashes() % _SLOTS),
+        (stutters, np.full(len(stutters), _STUTTER, np.uint64)),
+    ]
+    for size in _STEM_BYTES:
+        kinds.append((owners[words.lengths >= size], _STEMS + words.stem_hashes(size) % _SLOTS))
+    rows = SparseRows.counted(*map(np.concatenate, zip(*kinds)), len(texts))
     rates = rows.values / (np.maximum(words.counts, marks.counts) + 4)[owners_of(rows.sizes)]
-    return SparseRows(rows.sizes, rows.indexes, np.where(rows.indexes < _SLOTS, 1, 4 * rates))
+    by_rate = np.where(rows.indexes < _MARKS, np.minimum(_STEM_SPAN * rates, 2), 4 * rates)
+    return SparseRows(rows.sizes, rows.indexes, np.where(rows.indexes < _STEMS, 1, by_rate))
 
 
 def _telling_columns(rows: SparseRows, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -53,7 +53,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, which takes in eight bytes of all words at a time."""
-        lanes = np.ndarray(len(self._plain), "<u8", self._plain + bytes(8), strides=(1,))
+        lanes = self._lanes()
         hashes = self.lengths.astype(np.uint64) * np.uint64(_BASE)
         hashes = mix(hashes ^ lanes[self.starts] & _LANE_MASKS[np.minimum(self.lengths, 8)])
         longer = np.flatnonzero(self.lengths > 8)
@@ -66,6 +66,10 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self._plain[start : start + length])
         return hashes
 
+    def stem_hashes(self, size: int) -> np.ndarray:
+        """A hash of the first ``size`` bytes, at most eight, of every word that has so many."""
+        return mix(self._lanes()[self.starts[self.lengths >= size]] & _LANE_MASKS[size])
+
     def windows(self, width: int) -> np.ndarray:
         """The first word of every run of ``width`` words that lies within one text."""
         return ranges(self.first[:-1], np.maximum(self.counts - width + 1, 0))
@@ -86,3 +90,7 @@ class Words:
         places = offsets_of(self.lengths + 1)
         starts, ends = places[firsts], places[firsts + widths] - 1
         return (joined[start:end] for start, end in zip(memoryview(starts), memoryview(ends)))
+
+    def _lanes(self) -> np.ndarray:
+        """The eight bytes from every position on, as one number each."""
+        return np.ndarray(len(self._plain), "<u8", self._plain + bytes(8), strides=(1,))

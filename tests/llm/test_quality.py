@@ -39,6 +39,17 @@ def test_four_grades_are_told_apart_and_odd_rows_are_graded(spark):
         assert (round(row.expected_grade), row.keep) == (row.doc_id % 4 + 1, row.doc_id % 4 >= 2)
 
 
+def test_unseen_forms_of_a_bad_word_are_caught_by_their_stem(spark):
+    def text(n):
+        # "grumbl" is an insult made up for this test; no two texts give it the same ending.
+        return prose(n, 60) + (f" grumbl{n}a grumbl{n}b" if n % 4 == 0 else "")
+
+    documents = frame(spark, [(n, text(n)) for n in range(500)])
+    ratings = spark.createDataFrame([(n, int(n % 4 > 0)) for n in range(300)], RATINGS)
+    found = grade_documents(documents, fit_quality(documents, ratings), min_grade=1)
+    assert rows_of(found.where("NOT keep").select("doc_id")) == [(n,) for n in range(0, 500, 4)]
+
+
 @pytest.mark.parametrize(
     ("ratings", "expected"), [([], (1, 0, 0, False)), ([(1, 5)], (1, 5, 1, True))]
 )

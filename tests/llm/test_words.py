@@ -40,6 +40,13 @@ def test_hashes_tell_words_apart_by_any_byte():
     assert len(set(first)) == len(distinct) and (first == second).all()
 
 
+def test_stems_are_shared_by_the_words_that_begin_alike():
+    words = Words(pa.array(["Walking wall we", "", "walk"]), fold_case=True)
+    walking, wall, walk = words.stem_hashes(4)
+    assert walking == walk != wall
+    assert len(words.stem_hashes(8)) == 0
+
+
 @QUICKLY
 @given(texts=TEXTS)
 def test_encoding_by_words_gives_the_ids_of_whole_texts(tokenizers, texts):
