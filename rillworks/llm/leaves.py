@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from html import unescape
 from itertools import accumulate
 from typing import NamedTuple
@@ -43,6 +44,8 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A name such as "has-sidebar" tells what an element holds, not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*", re.IGNORECASE)
 _HIDING = re.compile(r"\shidden\b|display:\s*none", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -148,28 +151,41 @@ def leaves_of(html: str) -> list[Leaf]:
     if not outline.texts:
         return []
     count = len(outline.texts)
-    paths = [_path(holder, count) | {f"<{holder.block.tag}>"} for holder in outline.holders]
+    headlines = [place for place, holder in enumerate(outline.holders) if holder.block.tag == "h1"]
+    paths = [
+        _path(holder, count, headlines) | {f"<{holder.block.tag}>"} for holder in outline.holders
+    ]
     return list(map(Leaf, outline.texts, paths, _shapes(outline)))
 
 
-def _path(holder: _Element, leaf_count: int) -> frozenset[str]:
+def _path(holder: _Element, leaf_count: int, headlines: list[int]) -> frozenset[str]:
     unnamed = []
     while holder.path is None:
         unnamed.append(holder)
         holder = holder.parent
     path = holder.path
     for element in reversed(unnamed):
-        # A frame around the whole page tells no leaf from another, whatever it is called.
-        holds_all = element.end - element.first == leaf_count > 1
-        is_frame = element.tag in ("html", "body") or holds_all and element.tag in ("div", "form")
-        if not is_frame and len(path) < _PATH_NAMES:
+        if len(path) < _PATH_NAMES and not _is_frame(element, leaf_count, headlines):
             path = path.union([element.tag], element.attributes and _names(element.attributes))
         element.path = path
     return path
 
 
+def _is_frame(element: _Element, leaf_count: int, headlines: list[int]) -> bool:
+    """Whether the element only wraps the page, so that its names tell no leaf from another.
+
+    Some sites put the page into a form. Unlike one to fill in, that form holds the headline.
+    """
+    holds_all = element.end - element.first == leaf_count > 1
+    if element.tag == "form":
+        headed = bisect_left(headlines, element.first) < bisect_left(headlines, element.end)
+        return holds_all or headed
+    return element.tag in ("html", "body") or holds_all and element.tag == "div"
+
+
 def _names(attributes: str) -> list[str]:
-    names = [part.lower() for part in _NAME_PART.findall(" ".join(_NAMING.findall(attributes)))]
+    naming = _MODIFIER.sub("", " ".join(_NAMING.findall(attributes)))
+    names = [part.lower() for part in _NAME_PART.findall(naming)]
     return [*names, "hidden"] if _HIDING.search(attributes) else names
 
 

@@ -27,6 +27,10 @@ LAYOUTS = {
     "nameless": """<div class="x1"><a href="/">{0}</a></div><div class="x2">{links}</div>
         <div class="x3">{article}</div><div class="x4">{links}</div><div class="x5">{5}</div>""",
     "tabled": """<table><tr><td><a href="/">{0}</a><tr><td>{links}<td>{article}<tr><td>{5}""",
+    "in a form": """<form><div id="header">{links}</div><div id="content">{article}</div>
+        <div id="footer">{5}</div></form><div class="cookie">{1}</div><form><p>{3}</p></form>""",
+    "with modifiers": """<div class="top">{links}</div><div class="grid has-sidebar no-comments">
+        <div class="story">{article}</div><div class="sidebar"><p>{4}</p></div></div><p>{1}</p>""",
 }
 
 
