@@ -151,9 +151,15 @@ class _Stage:
         headline = self._random.choice(
             ("<h1>{}</h1>",) * 5 + ("<header><h1>{}</h1></header>", "<h2>{}</h2>", "")
         )
-        paragraph = self._random.choice(("<p>{}</p>",) * 6 + ("<div>{}</div>", "{}<br><br>"))
+        paragraph = self._random.choice((
+            *("<p>{}</p>",) * 7,
+            "<div>{}</div>",
+            "{}<br><br>",
+            "<section><p>{}</p></section>",
+            "<section><div><p>{}</p></div></section>",
+        ))
         body = self._several(self._random.choice((2, 8, 20)), lambda: self._passage(paragraph))
-        ending = self._some(0.1, self._footer, self._comments, self._form)
+        ending = self._some(0.1, self._footer, self._credits, self._comments, self._form)
         return f"<article>{headline.format(self._text(12))}{self._framed(body)}{ending}</article>"
 
     def _passage(self, paragraph: str) -> str:
@@ -191,6 +197,10 @@ class _Stage:
     def _footer(self) -> str:
         return f"<footer>{self._framed(self._filler() + self._some(0.4, self._links))}</footer>"
 
+    def _credits(self) -> str:
+        """An article's own footer, whose class also names the article."""
+        return self._named("entry-footer post-footer article-footer", self._text(20), "footer")
+
     def _advert(self) -> str:
         if self._random.random() < 0.15:
             return self._named(f"{_ADVERTS} {_NOTICES}", self._text(60), "p")
@@ -212,8 +222,10 @@ class _Stage:
             '<div class="comment"><p>{1}</p></div>',
             "<ul><li>{}: {}</li></ul>",
             "<article><h4>{}</h4><p>{}</p></article>",
+            '<li><article><div class="comment-content"><p>{1}</p></div></article></li>',
             "<p>{1}</p>",
         ))
         heading = self._random.choice(("", "<h2>Comments</h2>", f"<h3>{self._text(3)}</h3>"))
-        entries = self._several(6, lambda: entry.format(self._text(2), self._text()))
+        most = self._random.choice((3, 6, 6, 40))
+        entries = self._several(most, lambda: entry.format(self._text(2), self._text()))
         return self._named(_COMMENTS, heading + entries)

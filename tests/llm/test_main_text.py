@@ -97,6 +97,15 @@ def test_unseen_layouts(labeller, layout):
     assert sum(map(str.__eq__, labeller.main_texts(htmls), expected)) >= 38
 
 
+def test_paragraphs_that_each_have_a_wrapper_of_their_own(labeller):
+    wrapped = '<section><div class="text"><p>{}</p></div></section>'
+    for count in (1, 4, 20, 300):
+        blocks = [prose((count, n), 3 + n % 40) + "." for n in range(count + 1)]
+        article = f"<h1>{blocks[0]}</h1>{''.join(map(wrapped.format, blocks[1:]))}"
+        html = f"<nav><a>Home</a></nav><article>{article}</article><footer>{prose(0, 8)}</footer>"
+        assert labeller.main_texts([html]) == ["\n".join(blocks)]
+
+
 def test_held_out_stored_pages(spark, recorded_dir, labeller):
     pages = read_table(spark, recorded_dir, "pages").where("page_id % 2 = 1")
     expected = []
