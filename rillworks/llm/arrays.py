@@ -9,6 +9,9 @@ import pyarrow as pa
 _MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 _LAST_SHIFT = 31
 
+# The numbers from which a varint needs one more byte.
+_VARINT_STEPS = 1 << 7 * np.arange(1, 9, dtype=np.int64)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, so that every bit depends on all of the input."""
@@ -62,6 +65,23 @@ def blobs(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whole numbers from 0 up at seven bits a byte, with the offsets that divide those bytes."""
+    values = values.astype(np.int64)
+    sizes = 1 + np.searchsorted(_VARINT_STEPS, values, "right")
+    shifts, offsets = 7 * ranges(np.zeros_like(sizes), sizes), offsets_of(sizes)
+    data = (np.repeat(values, sizes) >> shifts).astype(np.uint8) | 0x80
+    data[offsets[1:] - 1] &= 0x7F
+    return data, offsets
+
+
+def from_varints(data: bytes | np.ndarray) -> np.ndarray:
+    digits = np.frombuffer(data, np.uint8)
+    sizes = np.diff(np.flatnonzero(digits < 0x80), prepend=-1)
+    shifts = 7 * ranges(np.zeros_like(sizes), sizes)
+    return np.add.reduceat((digits & 0x7F).astype(np.int64) << shifts, offsets_of(sizes)[:-1])
+
+
 def lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     """Consecutive runs of ``values`` as an Arrow list column."""
     return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), values)

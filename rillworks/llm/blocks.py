@@ -22,13 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rillworks.llm.arrays import blobs, flat_bytes, mix, run_starts
+from rillworks.llm.arrays import blobs, flat_bytes, from_varints, mix, run_starts, to_varints
 
 BLOCK_BYTES = 4 * 2**20
 
 # What a row weighs besides its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 256
 
+# A column type beside NumPy's, for counts: small ones take one byte. Not for a first column asked.
+VARINT = "varint"
+
 _BYTES_PER_KEY = 8
 
 Columns = Sequence[np.ndarray]
@@ -50,6 +53,15 @@ class Answers:
     messages: DataFrame
     types: Mapping[str, str]
 
+    def only(self, name: str) -> Answers:
+        return Answers(self.messages.select("sender", "shard", name), {name: self.types[name]})
+
+    def followed_by(self, other: Answers) -> Answers:
+        """The answers to two questions as one; their columns must differ in name."""
+        own = self.messages.withColumns(dict.fromkeys(other.types, F.lit(b"")))
+        others = other.messages.withColumns(dict.fromkeys(self.types, F.lit(b"")))
+        return Answers(own.unionByName(others), {**self.types, **other.types})
+
 
 class DistinctKeys:
     """The distinct ``keys`` of a block, ordered by their ``shards``.
@@ -83,6 +95,12 @@ def totals(*counts: str) -> Question:
     )
 
 
+def exact_totals(*counts: str) -> Question:
+    """Like ``totals``, but as whole numbers, which take less space and more time to pack."""
+    types = dict.fromkeys(counts, VARINT)
+    return Question({"key": "u8", **types}, types, totals(*counts).answer)
+
+
 def weight() -> Column:
     """What a document counts towards the size of its block."""
     return F.octet_length("text").cast("long") + ROW_BYTES
@@ -165,11 +183,20 @@ def _message_schema(types: Mapping[str, str]) -> str:
 
 
 def _pack(columns: Columns, types: Mapping[str, str], offsets: np.ndarray) -> dict[str, pa.Array]:
+    def pack(values: np.ndarray, kind: str) -> pa.Array:
+        if kind == VARINT:
+            data, bounds = to_varints(values)
+            return blobs(data, bounds[offsets])
+        return blobs(values.astype(kind).tobytes(), offsets * np.dtype(kind).itemsize)
+
     return {
-        name: blobs(values.astype(kind).tobytes(), offsets * np.dtype(kind).itemsize)
+        name: pack(values, kind)
         for (name, kind), values in zip(types.items(), columns, strict=True)
     }
 
 
 def _unpack(messages: pa.Table, types: Mapping[str, str]) -> Columns:
-    return [np.frombuffer(flat_bytes(messages[name])[0], kind) for name, kind in types.items()]
+    def unpack(data: bytes, kind: str) -> np.ndarray:
+        return from_varints(data) if kind == VARINT else np.frombuffer(data, kind)
+
+    return [unpack(flat_bytes(messages[name])[0], kind) for name, kind in types.items()]

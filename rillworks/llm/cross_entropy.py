@@ -2,41 +2,44 @@
 
 See Moore and Lewis, "Intelligent Selection of Language Model Training Data" (2010). The two n-gram
 models are matched: they have one vocabulary, order and smoothing, and differ only in their counts.
-Every n-gram of every document is counted, and none is pruned. The counts stay sharded over the
-cluster, where each block of documents looks up those that it needs.
+Every n-gram of every document is counted, and none is pruned. The vocabulary and the counts stay
+sharded over the cluster under 64-bit hashes, and each block of documents looks up what it needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.llm.arrays import blobs, flat_bytes, offsets_of, owners_of
-from rillworks.llm.blocks import BLOCK_BYTES, Blocks, Columns, DistinctKeys, block_count, totals
-from rillworks.llm.documents import map_slices, slices, texts_of
+from rillworks.llm.arrays import blobs, flat_bytes, mix, offsets_of, owners_of
+from rillworks.llm.blocks import (
+    BLOCK_BYTES,
+    Blocks,
+    Columns,
+    DistinctKeys,
+    block_count,
+    exact_totals,
+)
+from rillworks.llm.documents import map_slices, texts_of
 from rillworks.llm.words import Words
 from rillworks.operators.lookup import Lookup
-from rillworks.storage import materialize
 
 ORDER = 2
 
 # The weight, in observations, that a context gives to the model of the next lower order.
 PRIOR_WEIGHT = 500.0
 
-# A word is in the vocabulary if the target has it this often, and once in this many words. The
-# second condition bounds the vocabulary, so that it can be broadcast and an id fits in 21 bits.
+# A word is in the vocabulary if the target has it this often.
 MIN_OCCURRENCES = 2
-RAREST_WORD = 2_000_000
 
-_ID_BITS = 21
-_ALL_TOKENS, _START, _END, _UNKNOWN, _FIRST_WORD = range(5)
+# The keys that stand beside the hashes of words.
+_ALL_TOKENS, _START, _END, _UNKNOWN = np.arange(4, dtype=np.uint64)
 
 _RESULT = (
     "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
@@ -53,81 +56,105 @@ def cross_entropy_difference(
     """Score all ``documents``; those whose ``doc_id`` is in ``target`` show what is wanted.
 
     The background model counts all documents. Tokens are the words between ASCII white space with
-    A to Z lower-cased, and an end mark. Both models read a word outside the vocabulary as the same
-    unknown token. A document's own counts are left out while it is scored, so that the target's
-    members have no advantage.
+    A to Z lower-cased, and an end mark. The vocabulary is every word that the target holds at least
+    twice, and both models read any other word as the same unknown token. A document's own counts
+    are left out while it is scored, so that the target's members have no advantage.
 
     Returns a row per input row: ``doc_id``, ``in_target``, ``n_tokens``, ``target_loss`` and
     ``background_loss`` in bits per token, and their difference as ``score``. Lower is closer to the
     target. Null and wordless texts have no tokens and null scores. Repeated rows count as often as
     they occur. Under an empty target every word is unknown.
     """
-    if not 1 <= order * _ID_BITS < 64:
-        raise ValueError("the order must be 1, 2 or 3")
+    if order < 1:
+        raise ValueError("the order must be at least 1")
     wanted = target.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     members, texts = Lookup.stored(wanted.dropna(), ["doc_id"]), texts_of(documents)
-    words = _vocabulary(members.join(texts, spread_by=(), how="left_semi"))
-    vocabulary = documents.sparkSession.sparkContext.broadcast(words)
-    encoded = texts.mapInArrow(
-        lambda batches: _encode(vocabulary.value, batches), "doc_id long, tokens binary"
+    known_words = _vocabulary_size(members.join(texts, spread_by=(), how="left_semi"))
+    outcomes = known_words + len((_END, _UNKNOWN))
+    # The target's ids meet their documents in the blocks, as rows without a text.
+    packed = map_slices(texts, _compress, "doc_id long, size int, packed binary")
+    rows = packed.unionByName(members.table, allowMissingColumns=True)
+    blocks = Blocks.by_id(rows, block_count(texts, block_bytes), ("doc_id", "packed"))
+    words = blocks.ask(
+        exact_totals("target_words", "background_words"), partial(_count_words, blocks.count)
+    )
+    grams = blocks.ask(
+        exact_totals("target_grams", "background_grams"),
+        partial(_count_grams, order, blocks.count),
+        words.only("target_words"),
     )
-    # The target's ids meet their documents in the blocks, as rows without tokens.
-    rows = encoded.unionByName(members.table, allowMissingColumns=True)
-    blocks = Blocks.by_id(rows, block_count(texts, block_bytes), ("doc_id", "tokens"))
-    counts = blocks.ask(totals("target", "background"), partial(_count, order, blocks.count))
-    outcomes = len(words) + _FIRST_WORD - _END
     score = partial(_score, order, prior_weight, outcomes, blocks.count)
-    losses = blocks.map(score, _RESULT, counts)
+    losses = blocks.map(score, _RESULT, words.followed_by(grams))
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _vocabulary(texts: DataFrame) -> np.ndarray:
-    """The sorted hashes of at most ``RAREST_WORD`` words."""
-
+def _vocabulary_size(texts: DataFrame) -> int:
     def count(batch: pa.RecordBatch) -> dict:
         words, counts = np.unique(Words(batch["text"], fold_case=True).hashes(), return_counts=True)
         return {"word": words.view(np.int64), "n": counts}
 
-    partial_counts = map_slices(texts, count, "word long, n long")
-    words = materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), "target-words")
-    total = words.agg(F.sum("n")).first()[0] or 0
-    common = words.where(F.col("n") >= max(MIN_OCCURRENCES, total / RAREST_WORD))
-    return np.sort(common.select("word").toArrow()["word"].to_numpy())
+    words = map_slices(texts, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return words.where(F.col("n") >= MIN_OCCURRENCES).count()
+
 
+def _compress(batch: pa.RecordBatch) -> dict:
+    """The texts lie in the shuffle until the last pass, and its own codec shrinks them little."""
+    codec, texts = pa.Codec("zstd"), batch["text"].cast(pa.binary())
+    packed = [codec.compress(text, asbytes=True) for text in texts.to_pylist()]
+    return {"doc_id": batch["doc_id"], "size": pc.binary_length(texts), "packed": packed}
 
-def _encode(vocabulary: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index = pd.Index(vocabulary)
-    for batch in slices(batches):
-        words = Words(batch["text"], fold_case=True)
-        found = index.get_indexer(words.hashes().view(np.int64))
-        ids = np.where(found < 0, _UNKNOWN, found + _FIRST_WORD).astype(np.uint32)
-        worded = words.counts > 0
-        ids = np.insert(ids, words.first[1:][worded], _END)
-        tokens = blobs(ids.tobytes(), ids.itemsize * offsets_of(words.counts + worded))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "tokens": tokens})
 
+def _decompress(documents: pa.Table) -> pa.Array:
+    offsets = offsets_of(documents["size"].to_numpy())
+    frames, _ = flat_bytes(documents["packed"])
+    return blobs(pa.decompress(frames, offsets[-1], "zstd", asbytes=True), offsets)
 
-class _Grams:
-    """The n-grams of every order that end at each token of a block, as exact integer keys."""
 
-    def __init__(self, block: pa.Table, order: int, shards: int):
-        documents = block.filter(pc.field("tokens").is_valid())
-        target_ids = block.filter(pc.field("tokens").is_null())["doc_id"]
+class _Documents:
+    """A block's documents: their ``ids``, which are ``members`` of the target, and their words."""
+
+    def __init__(self, block: pa.Table, shards: int):
+        documents = block.filter(pc.field("packed").is_valid())
+        target_ids = block.filter(pc.field("packed").is_null())["doc_id"]
         self.ids = documents["doc_id"].to_numpy()
         self.members = np.isin(self.ids, target_ids.to_numpy())
-        data, offsets = flat_bytes(documents["tokens"])
-        tokens = np.frombuffer(data, np.uint32)
-        self.sizes = np.diff(offsets) // tokens.itemsize
+        words = Words(_decompress(documents), fold_case=True)
+        self.lengths = words.counts
+        self.words = DistinctKeys(words.hashes(), shards)
+
+
+class _Grams(_Documents):
+    """The n-grams of every order that end at each token of a block.
+
+    ``target_words`` has the target's count of each of the block's ``words``. As those are counted
+    already, ``distinct`` has only the marks and the hashes of longer n-grams. ``places`` points
+    into ``distinct`` followed by ``words``.
+    """
+
+    def __init__(self, block: pa.Table, target_words: np.ndarray, order: int, shards: int):
+        super().__init__(block, shards)
+        worded = self.lengths > 0
+        self.sizes = self.lengths + worded
         self.owners = owners_of(self.sizes)
-        self.firsts = offsets_of(self.sizes)[:-1][self.sizes > 0]
+        self.firsts = offsets_of(self.sizes)[:-1][worded]
         self.in_target = self.members[self.owners]
-        keys = [tokens.astype(np.uint64)]
-        for distance in range(1, order):
+        known, ends = target_words >= MIN_OCCURRENCES, np.cumsum(self.lengths)[worded]
+
+        def by_token(by_word: np.ndarray, unknown: int, end: int) -> np.ndarray:
+            return np.insert(np.where(known, by_word, unknown)[self.words.places], ends, end)
+
+        tokens = by_token(self.words.keys, _UNKNOWN, _END)
+        keys = [tokens]
+        for _ in range(1, order):
             tokens = self.previous(tokens, _START)
-            keys.append(keys[-1] | tokens.astype(np.uint64) << np.uint64(_ID_BITS * distance))
-        self.distinct = DistinctKeys(np.concatenate([*keys, np.uint64([_ALL_TOKENS])]), shards)
-        self.places = self.distinct.places[:-1].reshape(order, len(tokens))
-        self.total_place = self.distinct.places[-1]
+            keys.append(mix(mix(keys[-1]) + tokens))
+        marks = np.array([_ALL_TOKENS, _UNKNOWN, _END])
+        self.distinct = DistinctKeys(np.concatenate([marks, *keys[1:]]), shards)
+        mark_places, longer = np.split(self.distinct.places, [len(marks)])
+        self.total_place, unknown_place, self.end_place = mark_places
+        word_places = len(self.distinct.keys) + np.arange(len(known))
+        single = by_token(word_places, unknown_place, self.end_place)
+        self.places = np.concatenate([single, longer]).reshape(order, len(tokens))
 
     def previous(self, values: np.ndarray, at_start: np.ndarray | int) -> np.ndarray:
         """The value of the token before each token, or ``at_start`` for a document's first."""
@@ -140,7 +167,7 @@ class _Grams:
         places = self.places[:, tokens]
         counts = np.bincount(places.ravel(), minlength=len(self.distinct.keys))
         counts[self.total_place] = places.shape[1]
-        return counts
+        return counts[: len(self.distinct.keys)]
 
     def own_counts(self) -> Iterator[np.ndarray]:
         """For each order, how often each token's n-gram occurs in its own document."""
@@ -150,8 +177,14 @@ class _Grams:
             yield counts[inverse]
 
 
-def _count(order: int, shards: int, block: pa.Table) -> Columns:
-    grams = _Grams(block, order, shards)
+def _count_words(shards: int, block: pa.Table) -> Columns:
+    documents = _Documents(block, shards)
+    words, in_target = documents.words, np.repeat(documents.members, documents.lengths)
+    return words.shards, words.keys, words.sums(in_target), words.sums()
+
+
+def _count_grams(order: int, shards: int, block: pa.Table, target_words: np.ndarray) -> Columns:
+    grams = _Grams(block, target_words, order, shards)
     keys = grams.distinct
     return keys.shards, keys.keys, grams.counts(grams.in_target), grams.counts(slice(None))
 
@@ -162,16 +195,20 @@ def _score(
     outcomes: int,
     shards: int,
     block: pa.Table,
-    target_counts: np.ndarray,
-    background_counts: np.ndarray,
+    target_words: np.ndarray,
+    background_words: np.ndarray,
+    target_grams: np.ndarray,
+    background_grams: np.ndarray,
 ) -> dict:
-    grams = _Grams(block, order, shards)
+    grams = _Grams(block, target_words, order, shards)
+    target_counts = np.concatenate([target_grams, target_words])
+    background_counts = np.concatenate([background_grams, background_words])
     own_counts = list(grams.own_counts())
 
     def loss(counts: np.ndarray, counted: np.ndarray) -> pa.Array:
         """Single tokens get one extra count each; every higher order leans on the one below."""
         counts = counts.astype(float)
-        documents = counts[grams.distinct.keys == _END].sum() - counted[grams.firsts]
+        documents = counts[grams.end_place] - counted[grams.firsts]
         contexts = counts[grams.total_place] - counted * grams.sizes[grams.owners]
         odds, prior = 1 / outcomes, outcomes
         for places, own in zip(grams.places, own_counts):

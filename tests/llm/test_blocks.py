@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 
+from rillworks.llm.arrays import from_varints, to_varints
 from rillworks.llm.blocks import BLOCK_BYTES, Blocks, DistinctKeys, Question, block_size, totals
 from tests.llm.corpus import rows_of
 
@@ -40,3 +41,9 @@ def test_a_hot_key_does_not_swell_its_shard(spark):
 def test_blocks_grow_only_for_a_huge_corpus():
     assert block_size(10**12, BLOCK_BYTES) == BLOCK_BYTES
     assert BLOCK_BYTES < block_size(10**14, BLOCK_BYTES) < 8 * BLOCK_BYTES
+
+
+def test_varints_keep_counts_of_every_size():
+    edges = [2**bits - less for bits in range(63) for less in (1, 0)] + [2**63 - 1]
+    for counts in (edges, []):
+        assert from_varints(to_varints(np.array(counts))[0]).tolist() == counts

@@ -33,7 +33,7 @@ def ids(spark, members):
     return frame(spark, [(member,) for member in members], "doc_id long")
 
 
-@pytest.mark.parametrize("order", [1, 3])
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
 def test_losses_are_those_of_models_fitted_on_all_other_documents(strained_spark, order):
     choose = random.Random(5)
     styles = ("a b c d E e", "d e f g h i")
@@ -76,3 +76,23 @@ def test_odd_rows_and_an_empty_target(spark, target):
 
 def test_an_empty_table(spark):
     assert cross_entropy_difference(frame(spark, []), ids(spark, [1])).collect() == []
+
+
+def test_a_word_seen_twice_is_known_however_large_the_target(spark):
+    rows = [(n, "a " * 100_000) for n in range(41)]
+    rows += [(41, "seldom"), (42, "seldom once"), (43, "seldom"), (44, "once")]
+    found = cross_entropy_difference(frame(spark, rows), ids(spark, range(43)), order=1)
+    losses = {row.doc_id: row.target_loss for row in found.collect()}
+    words, ends, outcomes = 4_100_003, 43, len(["a", "seldom", " unknown", " end"])
+    for doc_id, seen in ((43, 2), (44, 1)):
+        odds = [(count + 1) / (words + ends + outcomes) for count in (seen, ends)]
+        assert losses[doc_id] == pytest.approx(-sum(map(math.log2, odds)) / 2)
+
+
+def test_blocks_without_documents_or_without_words(spark):
+    documents = frame(spark, [(1, ""), (2, None), (3, " "), (4, "a a b")])
+    scattered, together = (
+        sorted(cross_entropy_difference(documents, ids(spark, range(40)), block_bytes=n).collect())
+        for n in (1, 10_000)
+    )
+    assert scattered == together and [row.n_tokens for row in together] == [0, 0, 0, 4]
