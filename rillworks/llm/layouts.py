@@ -51,6 +51,7 @@ _FURNITURE = frozenset(
     )
     for name in names.split()
 )
+_TELLING = _CONTENT | _FURNITURE | {"a"}
 _CONTAINER = re.compile(rf"<(/?)({'|'.join(_CLASS_NAMES)}|section|div)(\s[^<>]*)?>", re.IGNORECASE)
 _CELL = ("<table><tr><td", "</td></tr></table>")
 
@@ -64,24 +65,26 @@ def declared_content(leaf: Leaf) -> bool:
     return bool(leaf.path & _CONTENT) and (is_headline or not furniture)
 
 
-def training_pages(htmls: Sequence[str], staged_count: int) -> Iterator[LabelledPage]:
-    """Those ``htmls`` that declare an article, and ``staged_count`` pages made of their text."""
+def training_pages(htmls: Sequence[str], staged_count: int) -> Iterator[tuple[str, list[bool]]]:
+    """Those ``htmls`` that declare an article, and ``staged_count`` pages made of their text.
+
+    Each comes as its html and whether each of its leaves is main text.
+    """
     random = Random(0)
     prose = []
     for html in htmls:
-        leaves = leaves_of(html)
+        leaves = leaves_of(html, _TELLING)
         labels = [declared_content(leaf) for leaf in leaves]
         prose += [leaf.text for leaf in leaves if "a" not in leaf.path]
         if any(labels):
-            yield leaves, labels
-            if len(veiled := leaves_of(_veiled(html, random))) == len(leaves):
+            yield html, labels
+            if len(leaves_of(veiled := _veiled(html, random), known=())) == len(leaves):
                 yield veiled, labels
     stage = _Stage(random, prose or _STOCK_PHRASES)
     for _ in range(staged_count):
         html = stage.page()
-        leaves = leaves_of(html)
-        labels = [declared_content(leaf) for leaf in leaves]
-        yield leaves if random.random() < 0.3 else leaves_of(_veiled(html, random)), labels
+        labels = [declared_content(leaf) for leaf in leaves_of(html, _TELLING)]
+        yield html if random.random() < 0.3 else _veiled(html, random), labels
 
 
 def _veiled(html: str, random: Random) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
+from collections.abc import Container
 from html import unescape
 from itertools import accumulate
 from typing import NamedTuple
@@ -49,9 +50,6 @@ _MODIFIER = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*", re.IGNORECAS
 _HIDING = re.compile(r"\shidden\b|display:\s*none", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
-# A path stops growing at this many names, so that endless nesting costs no more than its length.
-_PATH_NAMES = 256
-
 SHAPE_SIZE = 8
 
 
@@ -122,6 +120,9 @@ class _Outline:
         while self._current.end is None:
             self._current.end, self._current = len(self.texts), self._current.parent
 
+    def headlines(self) -> list[int]:
+        return [place for place, holder in enumerate(self.holders) if holder.block.tag == "h1"]
+
     def _close(self, tag: str) -> None:
         remaining = self._open.get(tag, 0) - 1
         while 0 <= remaining < self._open[tag]:
@@ -136,8 +137,39 @@ class _Outline:
         self._parts, self._linked = [], 0
 
 
-def leaves_of(html: str) -> list[Leaf]:
-    """The leaves of ``html``, however broken, with references decoded and white space tidied."""
+def leaves_of(html: str, known: Container[str] | None = None) -> list[Leaf]:
+    """The leaves of ``html``, however broken, with references decoded and white space tidied.
+
+    A path has all its names at any depth, or only the ``known`` ones if those are given. Give them
+    for pages from the web, so that endless nesting under new names costs no more than its length.
+    """
+    outline = _outline(html)
+    if not outline.texts:
+        return []
+    count, headlines = len(outline.texts), outline.headlines()
+    paths = [
+        _path(holder, count, headlines, known) | {f"<{holder.block.tag}>"}
+        for holder in outline.holders
+    ]
+    return list(map(Leaf, outline.texts, paths, _shapes(outline)))
+
+
+def path_names(html: str) -> set[str]:
+    """All names on the paths of the page's leaves, found without building each path."""
+    outline = _outline(html)
+    count, headlines = len(outline.texts), outline.headlines()
+    names, visited = set(), set()
+    for element in outline.holders:
+        names.add(f"<{element.block.tag}>")
+        while element.depth and element not in visited:
+            visited.add(element)
+            if not _is_frame(element, count, headlines):
+                names.update([element.tag], element.attributes and _names(element.attributes))
+            element = element.parent
+    return names
+
+
+def _outline(html: str) -> _Outline:
     outline = _Outline()
     parts = _MARKUP.split(html) + [None] * 4
     for text, _, closing, tag, attributes in zip(*[iter(parts)] * 5):
@@ -148,25 +180,23 @@ def leaves_of(html: str) -> list[Leaf]:
         if tag:
             outline.add_tag(tag.lower(), attributes, bool(closing))
     outline.finish()
-    if not outline.texts:
-        return []
-    count = len(outline.texts)
-    headlines = [place for place, holder in enumerate(outline.holders) if holder.block.tag == "h1"]
-    paths = [
-        _path(holder, count, headlines) | {f"<{holder.block.tag}>"} for holder in outline.holders
-    ]
-    return list(map(Leaf, outline.texts, paths, _shapes(outline)))
+    return outline
 
 
-def _path(holder: _Element, leaf_count: int, headlines: list[int]) -> frozenset[str]:
+def _path(
+    holder: _Element, leaf_count: int, headlines: list[int], known: Container[str] | None
+) -> frozenset[str]:
     unnamed = []
     while holder.path is None:
         unnamed.append(holder)
         holder = holder.parent
     path = holder.path
     for element in reversed(unnamed):
-        if len(path) < _PATH_NAMES and not _is_frame(element, leaf_count, headlines):
-            path = path.union([element.tag], element.attributes and _names(element.attributes))
+        if not _is_frame(element, leaf_count, headlines):
+            names = (element.tag, *(element.attributes and _names(element.attributes)))
+            kept = [name for name in names if known is None or name in known]
+            if not path.issuperset(kept):
+                path = path.union(kept)
         element.path = path
     return path
 

@@ -9,7 +9,7 @@ the whole page. See Leonhardt et al., "Boilerplate Removal using a Neural Sequen
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, compress
 
@@ -22,7 +22,7 @@ from rillworks.llm.arrays import offsets_of
 from rillworks.llm.documents import map_slices, valid_text
 from rillworks.llm.layouts import LabelledPage, training_pages
 from rillworks.llm.learning import Adam, bounded_sample, sigmoid
-from rillworks.llm.leaves import SHAPE_SIZE, Leaf, leaves_of
+from rillworks.llm.leaves import SHAPE_SIZE, Leaf, leaves_of, path_names
 from rillworks.llm.lstm import Parameters, Reading, initial_parameters
 from rillworks.llm.words import NOT_ALPHANUMERIC, Words
 
@@ -57,7 +57,7 @@ class BlockLabeller:
         return np.hstack([paths[path_numbers], shares, shapes], dtype=np.float32)
 
     def main_texts(self, htmls: Sequence[str]) -> list[str]:
-        pages = [leaves_of(html) for html in htmls]
+        pages = [leaves_of(html, self.names) for html in htmls]
         leaves, lengths = list(chain(*pages)), np.array([len(page) for page in pages])
         embedded = np.zeros((len(leaves), _EMBEDDING), np.float32)
         for start in range(0, len(leaves), _LEAVES_PER_CHUNK):
@@ -82,17 +82,23 @@ def fit_block_labeller(
     """
     small = _htmls(pages).where(F.octet_length("text") <= max_page_bytes)
     sample = sorted(bounded_sample(small, max_pages, "page_id").select("page_id", "text").collect())
-    return fit_on_labelled(list(training_pages([row.text for row in sample], staged_pages)))
+    labelled = list(training_pages([row.text for row in sample], staged_pages))
+    names = _name_slots(path_names(html) for html, _ in labelled)
+    return fit_on_labelled([(leaves_of(html, names), labels) for html, labels in labelled])
 
 
-def fit_on_labelled(pages: Sequence[LabelledPage]) -> BlockLabeller:
-    """Train on pages given as their leaves and whether each one is main text."""
-    random = np.random.default_rng(0)
-    uses = Counter(name for leaves, _ in pages for name in set().union(*(x.path for x in leaves)))
+def _name_slots(names_by_page: Iterable[set[str]]) -> dict[str, int]:
+    uses = Counter(chain.from_iterable(names_by_page))
     common = sorted(
         (name for name in uses if uses[name] >= 3), key=lambda name: (-uses[name], name)
     )
-    names = {name: slot for slot, name in enumerate(common[:_PATH_SLOTS])}
+    return {name: slot for slot, name in enumerate(common[:_PATH_SLOTS])}
+
+
+def fit_on_labelled(pages: Sequence[LabelledPage]) -> BlockLabeller:
+    """Train on pages given as their leaves and whether each one is main text."""
+    random = np.random.default_rng(0)
+    names = _name_slots(set().union(*(leaf.path for leaf in leaves)) for leaves, _ in pages)
     parameters = initial_parameters(_EMBEDDING, _HIDDEN, random)
     width = len(names) + _WORD_SLOTS + SHAPE_SIZE + 1
     parameters["embedding"] = random.normal(0, 0.05, (width, _EMBEDDING))

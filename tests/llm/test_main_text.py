@@ -2,11 +2,12 @@
 
 import re
 from html import unescape
+from itertools import islice, product
 
 import numpy as np
 import pytest
 
-from rillworks.llm.leaves import leaves_of
+from rillworks.llm.leaves import leaves_of, path_names
 from rillworks.llm.lstm import Reading, initial_parameters
 from rillworks.llm.main_text import extract_main_text, fit_block_labeller
 from rillworks.llm.queries import read_table
@@ -34,6 +35,10 @@ LAYOUTS = {
 }
 
 
+def odd_names(count):
+    return ["".join(letters) for letters in islice(product("jkqvwxz", repeat=6), count)]
+
+
 @pytest.fixture(scope="module")
 def labeller(spark, recorded_dir):
     return fit_block_labeller(read_table(spark, recorded_dir, "pages").where("page_id % 2 = 0"))
@@ -57,6 +62,19 @@ def test_leaves(html, texts):
     assert [leaf.text for leaf in leaves_of(html)] == texts
 
 
+def test_endless_nesting_under_new_names_keeps_just_the_known_ones():
+    names = odd_names(20_000)
+    html = "<main>" + "".join(f'<div class="{name}">' for name in names) + "<nav><p>deep"
+    assert [leaf.path for leaf in leaves_of(html, {"main", "nav"})] == [{"main", "nav", "<p>"}]
+    assert path_names(html) == {*names, "main", "div", "nav", "p", "<p>"}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_page_has_the_names_of_all_its_paths(layout):
+    paths = [leaf.path for leaf in leaves_of(LAYOUTS[layout])]
+    assert path_names(LAYOUTS[layout]) == set().union(*paths)
+
+
 def test_the_gradient_through_time():
     random = np.random.default_rng(11)
     parameters, lengths = initial_parameters(3, 2, random), np.array([2, 0, 4, 1])
@@ -106,6 +124,14 @@ def test_paragraphs_that_each_have_a_wrapper_of_their_own(labeller):
         assert labeller.main_texts([html]) == ["\n".join(blocks)]
 
 
+def test_inner_containers_count_below_a_wrapper_with_many_names(labeller):
+    story, reply = prose(1, 30) + ".", prose(2, 60) + "."
+    inner = f'<div class="comments"><p>{reply}<p>{reply}</div><article><p>{story}</article>'
+    html = f'<nav><a>Home</a></nav><div class="{" ".join(odd_names(300))}">{inner}</div>'
+    assert labeller.main_texts([html]) == [story]
+    assert "article" in leaves_of(html)[-1].path
+
+
 def test_held_out_stored_pages(spark, recorded_dir, labeller):
     pages = read_table(spark, recorded_dir, "pages").where("page_id % 2 = 1")
     expected = []
