@@ -6,6 +6,7 @@ import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
@@ -43,3 +44,22 @@ def started_together(
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def task_total(spark: SparkSession, metric: str) -> Callable[[], int]:
+    """A function that sums a task ``metric`` over the stages that have run since this call."""
+    context = spark.sparkContext._jsc.sc()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def newest_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        stages = context.statusStore().stageList([], False, False, no_quantiles, [])
+        return map(stages.apply, range(stages.size()))
+
+    seen = next((stage.stageId() for stage in newest_first()), -1)
+
+    def total() -> int:
+        since = takewhile(lambda stage: stage.stageId() > seen, newest_first())
+        return sum(getattr(stage, metric)() for stage in since)
+
+    return total
