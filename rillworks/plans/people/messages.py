@@ -7,7 +7,7 @@ record counts however late it comes, so each batch revises the earlier results t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.functions.instants import DAY, HOUR
@@ -35,6 +35,9 @@ _FOREVER = 2**62
 # The order of marks at one instant, which puts a message at either end of a span inside it.
 _OPENS, _MESSAGE, _CLOSES = range(3)
 
+# So many slots of time form a stretch, for which one number can say which of them are touched.
+_SLOTS_PER_STRETCH = 48
+
 
 def _events(records: DataFrame, is_message: bool, *kept: str) -> DataFrame:
     at = F.unix_micros("timestamp")
@@ -56,9 +59,12 @@ def naming_events(messages: DataFrame, people: DataFrame) -> DataFrame:
     return written.unionByName(named, allowMissingColumns=True).withColumn(BUCKET, bucket)
 
 
-def _with_last_update(events: DataFrame, *carried: str) -> DataFrame:
-    """The messages, with the ``carried`` columns of the person record in force as ``update``."""
-    timeline = SlicedOrder(events, ["sender"], ["at", "is_message", *RECORD])
+def _with_last_update(events: DataFrame, like: DataFrame, *carried: str) -> DataFrame:
+    """The messages, with the ``carried`` columns of the person record in force as ``update``.
+
+    The timeline is sliced by a sample of ``like``: similar events that are cheap to read.
+    """
+    timeline = SlicedOrder(like, ["sender"], ["at", "is_message", *RECORD])
     update = timeline.previous(F.when(~F.col("is_message"), F.struct(*carried)))
     written = timeline.scan(events, update=update).where("is_message")
     return written.withColumn("update", F.col("update.value"))
@@ -70,7 +76,7 @@ def _labels(written: DataFrame) -> DataFrame:
 
 def label_messages(events: DataFrame) -> DataFrame:
     """Give each message the names in its sender's last person record at or before its time."""
-    return _labels(_with_last_update(events, *_NAMES))
+    return _labels(_with_last_update(events, events, *_NAMES))
 
 
 def _reaches(people: DataFrame) -> DataFrame:
@@ -97,10 +103,10 @@ def history_in_reach(events: DataFrame) -> DataFrame:
 
 def relabel(events: DataFrame) -> DataFrame:
     """Label the new messages, and again the old ones for which a new person record is in force."""
-    arrived = events.where(IS_NEW)
+    arrived, readable = events.where(IS_NEW), history_in_reach(events)
     senders = Lookup.measured(arrived.select("sender").distinct(), ["sender"])
-    history = senders.join(history_in_reach(events), RECORD, "left_semi")
-    written = _with_last_update(arrived.unionByName(history), *_NAMES, IS_NEW)
+    in_reach = arrived.unionByName(senders.join(readable, RECORD, "left_semi"))
+    written = _with_last_update(in_reach, arrived.unionByName(readable), *_NAMES, IS_NEW)
     return _labels(written.where(F.col(IS_NEW) | F.col("update")[IS_NEW]))
 
 
@@ -124,18 +130,24 @@ def follow_up_events(messages: DataFrame, people: DataFrame) -> DataFrame:
     return _events(with_sender(messages), True).union(_events(updates, False))
 
 
-def count_follow_ups(events: DataFrame) -> DataFrame:
+def _marks(events: DataFrame) -> DataFrame:
+    at = F.col("at")
+    kinds = F.when(F.col("is_message"), F.lit([_MESSAGE])).otherwise(F.lit([_OPENS, _CLOSES]))
+    return events.withColumn("kind", F.explode(kinds)).withColumn(
+        "mark_at", F.when(F.col("kind") == _CLOSES, at + FOLLOW_UP_SPAN).otherwise(at)
+    )
+
+
+def count_follow_ups(events: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """For each person record: its sender's messages in the span from its time, and the first.
 
     The record marks both ends of its span on the timeline. The messages after the opening mark,
-    less those after the closing mark, are the ones inside.
+    less those after the closing mark, are the ones inside. If ``events`` are costly to compute,
+    the timeline can be sliced by a sample of ``like``: similar events that are cheap to read.
     """
-    at, is_message = F.col("at"), F.col("is_message")
-    kinds = F.when(is_message, F.lit([_MESSAGE])).otherwise(F.lit([_OPENS, _CLOSES]))
-    marks = events.withColumn("kind", F.explode(kinds)).withColumn(
-        "mark_at", F.when(F.col("kind") == _CLOSES, at + FOLLOW_UP_SPAN).otherwise(at)
-    )
-    scanned = SlicedOrder(marks, ["sender"], ["mark_at", "kind", *RECORD]).scan(
+    at, is_message, marks = F.col("at"), F.col("is_message"), _marks(events)
+    sampled = marks if like is None else _marks(like)
+    scanned = SlicedOrder(sampled, ["sender"], ["mark_at", "kind", *RECORD]).scan(
         marks, later=sum_after(is_message.cast("int")), next_at=min_after(F.when(is_message, at))
     )
     inside = F.max("later") - F.min("later")
@@ -144,20 +156,33 @@ def count_follow_ups(events: DataFrame) -> DataFrame:
     return spans.agg(inside.alias("messages"), first_at.alias("first_message_at"))
 
 
+def _stretch_and_bit(slot: Column) -> dict[str, Column]:
+    place = F.pmod(slot, F.lit(_SLOTS_PER_STRETCH)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    return {"stretch": floor_divide(slot, _SLOTS_PER_STRETCH), "bit": bit}
+
+
 def recount(events: DataFrame) -> DataFrame:
     """Count for the new person records, and again for those whose span may hold a new message.
 
     With time cut into slots of one span, those lie in the slot of a new event of their sender or
-    in the one before. Their messages reach one slot further.
+    in the one before. Their messages reach one slot further. Only old events are looked up, in a
+    table that has one row per sender and stretch, and in it one bit per slot.
     """
     arrived, slot = events.where(IS_NEW), floor_divide(F.col("at"), FOLLOW_UP_SPAN)
+    step, bit = F.col("step"), F.col("bit")
     nearby = arrived.withColumn("step", F.explode(F.lit([-1, 0, 1])))
-    slots = nearby.groupBy("sender", (slot + F.col("step")).alias("slot")).agg(
-        F.bool_or(F.col("step") <= 0).alias("recounted")
+    slots = (
+        nearby.withColumns(_stretch_and_bit(slot + step))
+        .groupBy("sender", "stretch")
+        .agg(F.bit_or(bit).alias("read"), F.bit_or(F.when(step <= 0, bit)).alias("recounted"))
     )
-    readable = events.where(TouchedPeriods(arrived).around(1, 1)).withColumn("slot", slot)
-    in_reach = Lookup.measured(slots, ["sender", "slot"]).join(readable, spread_by=RECORD)
-    return count_follow_ups(in_reach.where(F.col("is_message") | F.col("recounted")))
+    readable = events.where(TouchedPeriods(arrived).around(1, 1))
+    old = readable.where(~F.col(IS_NEW)).withColumns(_stretch_and_bit(slot))
+    found = Lookup.measured(slots, ["sender", "stretch"]).join(old, spread_by=RECORD)
+    needed = F.when(F.col("is_message"), F.col("read")).otherwise(F.col("recounted"))
+    history = found.where(needed.bitwiseAND(bit) != 0).select(*events.columns)
+    return count_follow_ups(arrived.union(history), like=readable)
 
 
 @stream_job("person_update_followups_stream", Revise(RECORD, count_follow_ups, recount))

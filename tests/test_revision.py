@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rillworks.operators.lookup import BROADCAST_BYTES_SETTING
 from rillworks.plans.people import messages
 from rillworks.plans.topics import sessions
 from rillworks.session import conf_applied
@@ -14,7 +15,7 @@ from rillworks.storage import materialize
 from rillworks.streaming.pruning import MAX_BOXES, cover, fused
 from rillworks.streaming.revision import IS_NEW, PERIOD, TouchedPeriods
 from tests.comparison import rows_of
-from tests.running import physical_plan
+from tests.running import physical_plan, task_total
 from tests.tables import at, person, record
 
 FIRST_NEW_OFFSET = 1_000
@@ -78,6 +79,25 @@ def test_a_new_message_recounts_only_the_person_records_just_before_it(spark):
     assert sorted(rows_of(revised.select("offset_no", "messages"))) == [(23, 2), (24, 1)]
 
 
+def test_a_batch_too_large_to_broadcast_shuffles_few_rows_per_event(spark):
+    def records(count, minutes):
+        return [
+            record("", no // 2 + no % 2 * FIRST_NEW_OFFSET, f"s{no % 25}", at(minutes=minutes * no))
+            for no in range(count)
+        ]
+
+    events = events_of(spark, messages.follow_up_events, records(2_000, 2), records(1_000, 3))
+    events = materialize(events, "events")
+    with conf_applied(spark, {BROADCAST_BYTES_SETTING: "-1"}):
+        shuffled = task_total(spark, "shuffleWriteRecords")
+        revised = rows_of(messages.recount(events))
+        assert shuffled() < 3 * 3_000
+    earlier = rows_of(messages.count_follow_ups(events.where(~F.col(IS_NEW))))
+    current = {row[:2]: row for row in earlier + revised}
+    assert sorted(current.values()) == sorted(rows_of(messages.count_follow_ups(events)))
+    assert not set(earlier) <= set(current.values())
+
+
 def test_a_clock_of_1970_reaches_only_up_to_its_senders_next_record(spark):
     texts = [record("hi", day, timestamp=at(day)) for day in range(100)]
     texts += [record("hi", 100 + day, "bob", at(day)) for day in range(100)]
