@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.llm.arrays import blobs, mix, offsets_of, ranges
+from rillworks.llm.arrays import blobs, mix, offsets_of, owners_of
 from rillworks.llm.blocks import (
     BLOCK_BYTES,
     Blocks,
@@ -43,6 +43,9 @@ END_ID = 1
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
+# Used documents leave the index whenever only this share of those in it is still unused.
+_UNUSED_SHARE = 0.75
+
 _BUCKETS = 2**20
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -141,10 +144,11 @@ class Postings:
     def __init__(self, texts: pa.Array, shard_count: int):
         words = _terms(texts)
         self.lengths = words.counts
-        self.vocabulary = DistinctKeys(words.hashes(), shard_count)
-        pairs, self.counts = np.unique(
-            self.vocabulary.places << 32 | words.owners(), return_counts=True
-        )
+        # Most words are repeats, and hashing drops them faster than sorting does.
+        hashes = pa.array(words.hashes()).dictionary_encode()
+        self.vocabulary = DistinctKeys(hashes.dictionary.to_numpy(), shard_count)
+        terms = self.vocabulary.places[hashes.indices.to_numpy()]
+        pairs, self.counts = np.unique(terms << 32 | words.owners(), return_counts=True)
         self.terms, self.documents = pairs >> 32, pairs & 0xFFFFFFFF
         self.sizes = np.bincount(self.terms)
 
@@ -163,32 +167,53 @@ class Bm25Index:
         relative_lengths = postings.lengths * (size.documents / max(size.words, 1))
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_lengths)
         saturated = postings.counts / (postings.counts + damping[postings.documents])
-        self._postings = postings
-        self._weights = rarity[postings.terms] * (SATURATION + 1) * saturated
-        self._starts = offsets_of(postings.sizes)
+        weights = rarity[postings.terms] * (SATURATION + 1) * saturated
+        self._count = len(postings.lengths)
 
         # A term that only one document of the shard has can find it no neighbour.
-        shared = postings.sizes[postings.terms] > 1
+        is_shared = postings.sizes > 1
+        shared, sizes = is_shared[postings.terms], postings.sizes[is_shared]
         owners = postings.documents[shared]
-        self._queries = np.sort(owners << 32 | postings.terms[shared]) & 0xFFFFFFFF
-        self._query_starts = offsets_of(np.bincount(owners, minlength=len(postings.lengths)))
+        self._queries = np.sort(owners << 32 | owners_of(sizes)) & 0xFFFFFFFF
+        self._query_starts = offsets_of(np.bincount(owners, minlength=self._count))
+        self._store(owners.astype(np.int32), weights[shared], offsets_of(sizes))
 
     def scores(self, seed: int) -> np.ndarray:
         """The score of every other document for the distinct words of document ``seed``."""
-        terms = self._queries[self._query_starts[seed] : self._query_starts[seed + 1]]
-        hits = ranges(self._starts[terms], self._postings.sizes[terms])
-        documents = self._postings.documents[hits]
-        return np.bincount(documents, self._weights[hits], len(self._postings.lengths))
+        terms = pa.array(self._queries[self._query_starts[seed] : self._query_starts[seed + 1]])
+        documents = _numbers(self._documents.take(terms), np.int32)
+        return np.bincount(documents, _numbers(self._weights.take(terms), float), self._count)
+
+    def drop(self, dropped: np.ndarray) -> None:
+        """Spend no more work on the flagged documents. They score 0, and can still be seeds."""
+        documents, weights = _numbers(self._documents, np.int32), _numbers(self._weights, float)
+        kept = np.flatnonzero(~dropped[documents])
+        self._store(documents[kept], weights[kept], np.searchsorted(kept, self._starts))
+
+    def _store(self, documents: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> None:
+        """As blobs, a term's postings are fetched by one copy rather than entry by entry."""
+        self._documents = blobs(documents, documents.itemsize * starts)
+        self._weights = blobs(weights, weights.itemsize * starts)
+        self._starts = starts
+
+
+def _numbers(packed: pa.Array, kind: type) -> np.ndarray:
+    """The numbers in a whole array of blobs, without copying them."""
+    return np.frombuffer(packed.buffers()[2][: packed.total_values_length], kind)
 
 
 def greedy_order(index: Bm25Index, lengths: np.ndarray, sequence_tokens: int) -> np.ndarray:
     """The order in which documents of these token ``lengths`` fill one sequence after another."""
     used = np.zeros(len(lengths), bool)
     order = np.empty(len(lengths), np.int64)
-    document, filled = 0, 0
+    document, filled, indexed = 0, 0, len(lengths)
     for place in range(len(lengths)):
         order[place], used[document] = document, True
         if filled == 0 or filled + lengths[document] > sequence_tokens:
+            unused = len(lengths) - place - 1
+            if unused < _UNUSED_SHARE * indexed:
+                index.drop(used)
+                indexed = unused
             scores = np.where(used, -1, index.scores(document))
         scores[document] = -1
         filled = (filled + lengths[document]) % sequence_tokens

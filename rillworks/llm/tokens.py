@@ -5,23 +5,29 @@ from __future__ import annotations
 import codecs
 import json
 import os
-import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
-from rillworks.llm.arrays import blobs, flat_bytes
+from rillworks.llm.arrays import blobs, flat_bytes, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _REMEMBERED_CHUNKS = 600_000
 _LONGEST_REMEMBERED = 64
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+")
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
+
+# Words go to the model together, each closed by a byte that no UTF-8 text holds.
+_WORDS_PER_CALL = 32
+_DIVIDER = b"\xff"
 
 # How a byte-level model spells the bytes: printable ones as in Latin-1, the others from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -82,7 +88,9 @@ class Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._by_words = by_words
-        self._known: dict[bytes, bytes] = {}
+        self._divider_id = _divider_id(self._tokenizer)
+        self._known_chunks = pa.array([], pa.binary())
+        self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all non-null ``texts`` in a row, and the offsets that divide them."""
@@ -93,42 +101,103 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = blobs(data, cuts).dictionary_encode()
-        distinct, recall = chunks.dictionary.to_numpy(zero_copy_only=False), self._known.get
-        found = [recall(chunk) or self._ids(chunk) for chunk in distinct]
-        encoded = pa.array(found, pa.large_binary())
-        ids, offsets = flat_bytes(encoded.take(chunks.indices))
+        ids, offsets = flat_bytes(self._ids(chunks.dictionary).take(chunks.indices))
         return np.frombuffer(ids, np.uint32), offsets[np.searchsorted(cuts, bounds)] // 4
 
-    def _ids(self, chunk: bytes) -> bytes:
-        text = chunk.decode()
-        if self._by_words and _PLAIN_WORD.fullmatch(text):
-            # One word needs no splitting, and the model alone takes a quarter of the time.
-            tokens = self._model.tokenize(codecs.charmap_decode(chunk, "strict", _BYTE_LETTERS)[0])
-            ids = array("I", [token.id for token in tokens]).tobytes()
-        else:
-            ids = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if len(chunk) <= _LONGEST_REMEMBERED and len(self._known) < _REMEMBERED_CHUNKS:
-            self._known[chunk] = ids
-        return ids
+    def _ids(self, chunks: pa.Array) -> pa.Array:
+        """A blob of ids for each of the distinct ``chunks``."""
+        places = pc.index_in(self._known_chunks, chunks)
+        known, recalled = places.drop_null().to_numpy(), self._known_ids.filter(places.is_valid())
+        new = np.delete(np.arange(len(chunks)), known)
+        new_chunks = chunks.take(new)
+        new_ids = self._tokenize(new_chunks)
+        self._remember(new_chunks, new_ids)
+        return _merged(recalled, known, new_ids, new)
+
+    def _remember(self, chunks: pa.Array, ids: pa.Array) -> None:
+        short = np.flatnonzero(pc.binary_length(chunks).to_numpy() <= _LONGEST_REMEMBERED)
+        kept = short[: _REMEMBERED_CHUNKS - len(self._known_chunks)]
+        if len(kept):
+            self._known_chunks = pa.concat_arrays([self._known_chunks, chunks.take(kept)])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids.take(kept)])
+
+    def _tokenize(self, chunks: pa.Array) -> pa.Array:
+        texts = chunks.cast(pa.string())
+        plain = np.asarray(pc.match_substring_regex(texts, _PLAIN_WORD)) & self._by_words
+        words, others = np.flatnonzero(plain), np.flatnonzero(~plain)
+        other_ids = _id_blobs(
+            self._tokenizer.encode(text, add_special_tokens=False).ids
+            for text in texts.take(others).to_pylist()
+        )
+        return _merged(self._word_ids(chunks.take(words)), words, other_ids, others)
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """Plain words need no splitting, and the model alone takes a quarter of the time."""
+        if self._divider_id is None:
+            return _id_blobs(map(self._model_ids, words.to_pylist()))
+        data, bounds = flat_bytes(pc.binary_join_element_wise(words, b"", _DIVIDER))
+        found = array("I")
+        for start, end in pairwise([*bounds[:-1:_WORDS_PER_CALL], len(data)]):
+            found.fromlist(self._model_ids(data[start:end]))
+        ids = np.frombuffer(found, np.uint32)
+        ends = np.flatnonzero(ids == self._divider_id)
+        offsets = offsets_of(np.diff(ends, prepend=-1) - 1)
+        return blobs(np.delete(ids, ends), 4 * offsets).cast(pa.large_binary())
+
+    def _model_ids(self, data: bytes) -> list[int]:
+        return [token.id for token in self._model.tokenize(_spelled(data))]
+
+
+def _spelled(data: bytes) -> str:
+    return codecs.charmap_decode(data, "strict", _BYTE_LETTERS)[0]
+
+
+def _divider_id(tokenizer: Tokenizer) -> int | None:
+    """The divider's id, if words between dividers are sure to get the ids that they get alone."""
+    model, divider = tokenizer.model, _spelled(_DIVIDER)
+    if not isinstance(model, BPE):
+        return None
+    if model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix:
+        return None
+    holders = [token for token in tokenizer.get_vocab(False) if divider in token]
+    return model.token_to_id(divider) if holders == [divider] else None
+
+
+def _id_blobs(ids: Iterable[list[int]]) -> pa.Array:
+    return pa.array([array("I", part).tobytes() for part in ids], pa.large_binary())
+
+
+def _merged(
+    first: pa.Array, first_places: np.ndarray, second: pa.Array, second_places: np.ndarray
+) -> pa.Array:
+    """The values of both arrays at their places, which together count from 0 without a gap."""
+    order = np.empty(len(first) + len(second), np.int64)
+    order[np.concatenate([first_places, second_places])] = np.arange(len(order))
+    return pa.concat_arrays([first, second]).take(order)
 
 
 def _token_breaks(data: np.ndarray) -> np.ndarray:
     """Flag gaps between neighbouring bytes that no byte-level token can span.
 
     These lie between a visible character and white space, before the space that leads a visible
-    character, after a lone line break, and between a letter and a full stop or comma. Only ASCII
-    and the two-byte characters from U+00C0 on, none of which is white space, are taken as visible.
+    character, after a lone line break, and where a letter, a digit or a sign follows one of another
+    kind, except after an apostrophe. Only ASCII and the two-byte characters from U+00C0 on, none of
+    which is white space, are taken as visible, and only ASCII as digits and signs.
     """
     space, line_break = data == ord(" "), data == ord("\n")
     opening = (data >= 0xC3) & (data <= 0xDF)
     visible = (data > 0x20) & (data < 0x7F) | opening
     visible[1:] |= opening[:-1]
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    digit = data - np.uint8(ord("0")) < 10
+    sign = visible & (data < 0x7F) & ~(letter | digit)
     # All of U+00C0 to U+00FF are letters, but for the signs of multiplication and division.
     letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
 
     breaks = visible[:-1] & (space | line_break)[1:]
-    breaks |= letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
+    breaks |= letter[:-1] & (digit | sign)[1:]
+    breaks |= digit[:-1] & (letter | sign)[1:]
+    breaks |= (sign & (data != ord("'")))[:-1] & (letter | digit)[1:]
     breaks[:-1] |= space[1:-1] & visible[2:]
     breaks[1:] |= visible[:-2] & line_break[1:-1] & visible[2:]
     return breaks

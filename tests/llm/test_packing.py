@@ -75,6 +75,24 @@ def test_scores_follow_the_formula_with_corpus_wide_frequencies():
         assert score == pytest.approx(expected)
 
 
+def test_used_documents_leave_the_index_without_changing_other_scores():
+    texts = pa.array([f"the {prose(n % 150, 20 + n % 50)}" for n in range(200)] + ["", "alone"])
+    postings = packing.Postings(texts, shard_count=3)
+    size = packing.CorpusSize(len(texts), postings.lengths.sum())
+    whole, scored = packing.Bm25Index(postings, postings.sizes, size), []
+
+    class Watched(packing.Bm25Index):
+        def scores(self, seed):
+            scored.append(super().scores(seed))
+            return scored[-1]
+
+    order = packing.greedy_order(Watched(postings, postings.sizes, size), np.full(len(texts), 8), 8)
+    for place, (seed, scores) in enumerate(zip(order, scored, strict=True)):
+        unused = order[place + 1 :]
+        assert (scores[unused] == whole.scores(seed)[unused]).all()
+    assert np.count_nonzero(scored) < 0.6 * len(texts) ** 2
+
+
 @pytest.mark.parametrize(("count", "last"), [(11, [1, 1, 1, 9, 9, 9, 9, 9]), (12, [1, 1, 1, 1])])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, count, last):
     pieces = packing.pack_documents(
